@@ -1,0 +1,63 @@
+"""The tables and the per-id metrics, by name in Spark SQL."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+from almoner.functions.decimals import TOTAL
+from almoner.operators import finance, organizations, rollups, volunteering
+from almoner.schema import STORED_TABLES
+from almoner.sources.tables import Tables
+
+
+class Metric(NamedTuple):
+    """A SQL function that looks up one column of a report, and its answer for an id not in it."""
+
+    report: DataFrame
+    key: str
+    column: str
+    if_absent: str = "0"
+    sql_type: str = TOTAL
+
+
+def keyed_metrics(tables: Tables) -> dict[str, Metric]:
+    gifts = rollups.gifts_by(tables.donation, "project_id")
+    utilization = finance.budget_utilization(tables)
+    balances = finance.project_balance_report(tables)
+    hours = rollups.hours_by_volunteer(tables.event_volunteers)
+    levels = volunteering.volunteer_status(tables)
+    summaries = organizations.organization_summary(tables)
+    reach = rollups.volunteers_by_organization(tables)
+    return {
+        "project_donations": Metric(gifts, "project_id", "raised"),
+        "budget_utilization": Metric(utilization, "project_id", "utilization_pct"),
+        "project_balance": Metric(balances, "project_id", "balance", "NULL"),
+        "volunteer_hours": Metric(hours, "volunteer_id", "total_hours"),
+        "volunteer_status": Metric(levels, "volunteer_id", "status", "'NOT FOUND'", "string"),
+        "ngo_total_raised": Metric(summaries, "ngo_id", "total_raised", "NULL"),
+        "ngo_volunteer_count": Metric(reach, "ngo_id", "volunteer_count", "0", "bigint"),
+    }
+
+
+def register_sql(spark: SparkSession, tables: Tables) -> dict[str, Metric]:
+    """Make each stored table a temporary view, and each metric a function of one id.
+
+    The functions are written in SQL, so Spark inlines them: a literal id is pushed down to the
+    scans, and a column of ids becomes one join instead of a query per row.
+    """
+    for name in STORED_TABLES:
+        if name in tables:
+            tables[name].createOrReplaceTempView(name)
+    metrics = keyed_metrics(tables)
+    for name, metric in metrics.items():
+        values = metric.report.select(metric.key, metric.column).toDF("key", "value")
+        values.createOrReplaceTempView(f"{name}_by_id")
+        spark.sql(
+            f"""
+            CREATE OR REPLACE TEMPORARY FUNCTION {name}(id BIGINT) RETURNS {metric.sql_type}
+            RETURN coalesce((SELECT max(value) FROM {name}_by_id WHERE key = id), {metric.if_absent})
+            """
+        )
+    return metrics

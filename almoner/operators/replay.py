@@ -1,0 +1,202 @@
+"""Judging the whole mixed request feed, each request seeing the effects of all earlier ones.
+
+The feed falls into four parts that can't affect each other: gifts, expenses, tasks, and
+volunteers together with their participations. In two of them, verdicts depend on each other
+across keys. An edit moves spend only if its expense got past the cap; a volunteer can be
+deleted only while they have no participations, which in turn need their volunteer.
+
+Those parts are solved by iteration rather than by one sequential walk. A pass assumes which
+requests are blocked by other rows, derives in parallel what every request would then see, and
+judges all of them again. A verdict depends only on earlier ones, so each pass settles at least
+the earliest wrong one, and the only fixed point is the row-by-row result. The number of passes
+follows the longest chain of changed verdicts, not the number of requests.
+"""
+
+from __future__ import annotations
+
+import dataclasses
+from collections.abc import Callable, Sequence
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from almoner.functions.decimals import or_zero
+from almoner.operators.budget_cap import DEFAULT_CAP, project_limits, track_spend
+from almoner.operators.changes import (
+    is_stored,
+    pair_moves,
+    refuse_by_presence,
+    screen_changes,
+    with_presence,
+)
+from almoner.operators.intake import PAIR, as_participations, count_stored, with_next_ids
+from almoner.operators.joins import flag_known, join_summary, union_all
+from almoner.operators.requests import Timeline
+from almoner.operators.rollups import spend_by_project
+from almoner.operators.rules import (
+    accept_rest,
+    exceeds_column_size,
+    flag_parents,
+    is_accepted,
+    is_kind,
+    lacks_parent,
+    refuse,
+    undecided,
+)
+from almoner.operators.windows import max_before, sum_before
+from almoner.schema import EVENT_VOLUNTEERS, EXPENSES, VOLUNTEER
+from almoner.sources.scratch import materialize
+from almoner.sources.tables import Tables
+
+# Volunteers come and go during the feed, so that foreign key is checked at each request's moment.
+_PARTICIPATION = dataclasses.replace(
+    EVENT_VOLUNTEERS,
+    fields=tuple(
+        dataclasses.replace(field, parent=None) if field.parent == VOLUNTEER.name else field
+        for field in EVENT_VOLUNTEERS.fields
+    ),
+)
+
+
+def _settle(requests: DataFrame, judge_again: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Repeat a pass until the `_found_blocked` that it adds equals the `_blocked` it assumed."""
+    assumed = requests.withColumn("_blocked", F.lit(False))
+    while True:
+        judged = materialize(judge_again(assumed))
+        if judged.where(F.col("_found_blocked") != F.col("_blocked")).isEmpty():
+            return judged
+        assumed = judged.select(*requests.columns, F.col("_found_blocked").alias("_blocked"))
+
+
+def _passes() -> Column:
+    return undecided() & ~F.col("_blocked")
+
+
+def _creates() -> Column:
+    """An INSERT that only another row can still block."""
+    return undecided() & is_kind("INSERT") & ~F.col("_present")
+
+
+def _trace_keys(by_key: Timeline, requests: DataFrame, remembered: Sequence[str]) -> DataFrame:
+    """Add `_present`, the `_previous` row of the key, and its latest create or delete (`_life`).
+
+    The last two follow a blocked create as if it had been admitted.
+    """
+    requests = with_presence(by_key, requests, _passes(), is_stored())
+    row = F.struct("seq", F.struct(*remembered).alias("row"))
+    life = F.struct("seq", (~F.col("_blocked")).alias("admitted"), is_kind("INSERT").alias("open"))
+    traced = by_key.scan(
+        requests,
+        _previous=max_before(F.when(_creates() | (_passes() & is_kind("UPDATE")), row)),
+        _life=max_before(F.when(_creates() | (_passes() & is_kind("DELETE")), life)),
+    )
+    return traced.withColumn("_previous", F.coalesce("_previous.row", "_stored"))
+
+
+def replay_expenses(tables: Tables, batch: DataFrame, cap: Decimal = DEFAULT_CAP) -> DataFrame:
+    """Judge any number of changes per expense, with the budget cap on creates.
+
+    Edits and deletes go to the cap as steps that depend on their create. A chain inside one
+    project is thereby resolved in one pass, and only moves between projects need another.
+    """
+    remembered = ("project_id", "amount")
+    limits = materialize(project_limits(tables.projects, spend_by_project(tables.expenses), cap))
+    by_expense = Timeline(batch, [EXPENSES.key])
+
+    def judge_again(requests: DataFrame) -> DataFrame:
+        follows = undecided() & ~is_kind("INSERT") & F.coalesce("_life.open", is_stored())
+        return track_spend(
+            _trace_keys(by_expense, requests, remembered),
+            limits,
+            applies=_creates() | follows,
+            replaces=F.col("_previous"),
+            depends_on=F.when(follows, F.col("_life")),
+        ).withColumnRenamed("_over_budget", "_found_blocked")
+
+    settled = _settle(screen_changes(tables, EXPENSES, batch, remembered), judge_again)
+    keyed = refuse_by_presence(settled, F.col("_present"))
+    return accept_rest(refuse(keyed, OVER_BUDGET=F.col("_blocked")))
+
+
+def _screen_volunteering(
+    tables: Tables, volunteers: DataFrame, participations: DataFrame, calls: DataFrame
+) -> DataFrame:
+    """All three kinds of request in one frame, with what the stored tables say about each."""
+    registrations = refuse(
+        flag_parents(as_participations(calls), tables, _PARTICIPATION),
+        TOO_LARGE=exceeds_column_size(_PARTICIPATION),
+        NO_PARENT=lacks_parent(_PARTICIPATION),
+    )
+    on_participations = union_all(
+        [screen_changes(tables, _PARTICIPATION, participations, PAIR), registrations]
+    )
+    on_volunteers = screen_changes(tables, VOLUNTEER, volunteers).drop("_stored")
+
+    stored, key = tables.event_volunteers, [VOLUNTEER.key]
+    pairs = count_stored(stored, union_all([participations, calls]), PAIR, "_stored_holders")
+    children = count_stored(stored, volunteers.where(is_kind("DELETE")), key, "_stored_children")
+    requests = union_all(
+        [
+            join_summary(on_participations, pairs, PAIR).withColumn("_of_volunteer", F.lit(False)),
+            join_summary(on_volunteers, children, key).withColumn("_of_volunteer", F.lit(True)),
+        ]
+    )
+    return flag_known(requests, tables.volunteer, VOLUNTEER.key, "_volunteer_stored")
+
+
+def replay_volunteering(
+    tables: Tables, volunteers: DataFrame, participations: DataFrame, calls: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Judge changes to volunteers, changes to participations and registration calls together.
+
+    Returns the judged requests for each of the two tables. Registrations are numbered above
+    every `ev_id` in the table or the batch, so none takes an id that a later form names.
+    """
+    requests = materialize(_screen_volunteering(tables, volunteers, participations, calls))
+    by_participation = Timeline(requests, [EVENT_VOLUNTEERS.key])
+    likely_moves = pair_moves(requests, takes=F.lit(True), frees=F.col("_stored"))
+    by_pair = Timeline(likely_moves, PAIR)
+    by_volunteer = Timeline(likely_moves, [VOLUNTEER.key])
+
+    of_volunteer, present = F.col("_of_volunteer"), F.col("_present")
+    adds_pair = ~of_volunteer & is_kind("INSERT", "REGISTER")
+    pair_held = adds_pair & (or_zero("_stored_holders") + F.col("_pair_moved") > 0)
+    children = or_zero("_stored_children") + F.col("_children_moved")
+    has_children = of_volunteer & is_kind("DELETE") & (children > 0)
+    volunteer_gone = ~of_volunteer & ~is_kind("DELETE") & ~F.col("_volunteer_present")
+
+    def judge_again(assumed: DataFrame) -> DataFrame:
+        applied = ~of_volunteer & _passes() & (present == is_kind("UPDATE", "DELETE"))
+        moves = pair_moves(
+            _trace_keys(by_participation, assumed, PAIR),
+            takes=applied & ~is_kind("DELETE"),
+            frees=F.when(applied & present, F.col("_previous")),
+        )
+        moves = by_pair.scan(moves, _pair_moved=sum_before(F.col("_holders")))
+        own = by_volunteer.scan(moves, _children_moved=sum_before(F.col("_holders"))).where("_own")
+        own = with_presence(
+            by_volunteer,
+            own,
+            passes=of_volunteer & undecided() & ~has_children,
+            stored=F.col("_volunteer_stored"),
+            name="_volunteer_present",
+        )
+        return own.withColumn("_found_blocked", undecided() & (pair_held | volunteer_gone))
+
+    settled = refuse(
+        _settle(requests, judge_again), NO_PARENT=volunteer_gone, HAS_PARTICIPATIONS=has_children
+    )
+    key_present = F.when(of_volunteer, F.col("_volunteer_present")).otherwise(present)
+    settled = refuse(refuse_by_presence(settled, key_present), ALREADY_REGISTERED=pair_held)
+
+    used_ids = union_all([tables.event_volunteers.select("ev_id"), participations.select("ev_id")])
+    registered = with_next_ids(
+        accept_rest(settled.where(is_kind("REGISTER"))), is_accepted(), used_ids
+    )
+    posted = accept_rest(settled.where(~of_volunteer & ~is_kind("REGISTER")))
+    verdict = ["verdict", "error_code"]
+    return (
+        accept_rest(settled.where(of_volunteer)).select(*volunteers.columns, *verdict),
+        posted.unionByName(registered).select(*participations.columns, *verdict),
+    )
