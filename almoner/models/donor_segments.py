@@ -56,12 +56,14 @@ def find_centres(donors: DataFrame, segments: int = 4) -> DataFrame:
         .select("point", "weight")
     ).withColumn("features", array_to_vector("point"))
 
-    centres = []
-    if not cells.isEmpty():
+    # With no more cells than segments there is nothing to learn: each cell is a centre.
+    centres = [cell.point for cell in cells.select("point").take(segments + 1)]
+    if len(centres) > segments:
         learners = [KMeans(k=segments, weightCol="weight", seed=s, tol=0.01) for s in range(STARTS)]
         fits = concurrently(spark, *(lambda each=each: each.fit(cells) for each in learners))
         best = min(fits, key=lambda fit: fit.summary.trainingCost)
-        centres = sorted((c.tolist() for c in best.clusterCenters()), key=lambda c: c[::-1])
+        centres = [centre.tolist() for centre in best.clusterCenters()]
+    centres.sort(key=lambda centre: centre[AXES.index("money")])
     return spark.createDataFrame(
         [(number, *centre) for number, centre in enumerate(centres)],
         ", ".join(["segment int", *(f"{axis} double" for axis in AXES)]),

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.decimals import or_zero
+from almoner.functions.logic import any_of
 from almoner.operators.budget_cap import DEFAULT_CAP, project_limits, track_spend
 from almoner.operators.changes import (
     is_stored,
@@ -125,6 +126,7 @@ def _screen_volunteering(
     """All three kinds of request in one frame, with what the stored tables say about each."""
     registrations = refuse(
         flag_parents(as_participations(calls), tables, _PARTICIPATION),
+        MISSING=any_of(F.col(key).isNull() for key in PAIR),
         TOO_LARGE=exceeds_column_size(_PARTICIPATION),
         NO_PARENT=lacks_parent(_PARTICIPATION),
     )
