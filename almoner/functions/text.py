@@ -16,6 +16,11 @@ def empty_as_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def normalized_label(name: str) -> Column:
+    """A label in lower case, without surrounding spaces; null if nothing remains."""
+    return empty_as_null(F.lower(F.trim(name)))
+
+
 def contains_text(value: Column, wanted: str) -> Column:
     """Whether the value holds `wanted`, ignoring case. Accents and spaces matter."""
     return F.lower(value.cast("string")).contains(F.lower(F.lit(wanted)))

@@ -11,7 +11,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almoner.functions.text import empty_as_null
+from almoner.functions.text import normalized_label
 from almoner.sources.tables import Tables
 
 WORD_SLOTS = 1 << 14
@@ -26,7 +26,7 @@ def split_expenses(tables: Tables, year: int) -> tuple[DataFrame, DataFrame]:
     """
     words = F.regexp_extract_all(F.lower(F.coalesce("description", F.lit(""))), F.lit(r"\p{L}+"), 0)
     size = F.concat_ws(":", F.lit("size"), F.floor(F.log2(F.abs("amount") + 1)).cast("string"))
-    label = empty_as_null(F.lower(F.trim("category")))
+    label = normalized_label("category")
     described = tables.expenses.select(
         "expense_id",
         label.alias("known_label"),

@@ -32,7 +32,8 @@ from almoner.sources.scratch import materialize
 # A project may spend up to this multiple of its budget.
 DEFAULT_CAP = Decimal("1.5")
 
-SLICE_ROWS = 500_000
+# The fewest and most steps in a slice. A shorter one would cost more to schedule than to fold.
+SLICE_LIMITS = (20_000, 2_000_000)
 
 
 def project_limits(projects: DataFrame, spend: DataFrame, cap: Decimal = DEFAULT_CAP) -> DataFrame:
@@ -78,7 +79,7 @@ def track_spend(
     steps = requests.select(
         "*",
         F.inline(F.array_compact(F.array(added, F.when(applies & ~is_kind("INSERT"), released)))),
-        depends_on["seq"].alias("_origin"),
+        F.coalesce(depends_on["seq"], "seq").alias("_origin"),
         F.coalesce(depends_on["admitted"], F.lit(True)).alias("_origin_admitted"),
     )
     steps = join_summary(steps, limits, ["_project"]).withColumns(
@@ -102,24 +103,31 @@ def track_spend(
 
 def _fold(steps: DataFrame) -> DataFrame:
     """Walk every slice in arrival order, adding `_over_budget` and the `_spend` after each step."""
-    inputs = ["_project", SLICE, "seq", "_opening", "_ceiling", "_cents", "_capped"]
-    inputs += ["_origin", "_origin_admitted"]
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(batch: pa.RecordBatch, *names: str) -> Iterator[tuple[int, ...]]:
+            numbers = (batch[name].cast(pa.int64()).fill_null(0).to_numpy() for name in names)
+            return zip(*(column.tolist() for column in numbers), strict=True)
+
         current, spend, admitted = None, 0, {}
         for batch in batches:
             refusals, spends = [], []
-            rows = zip(*(batch.column(name).to_pylist() for name in inputs), strict=True)
-            for project, part, seq, opening, ceiling, cents, capped, origin, assumed in rows:
-                if (project, part) != current:
-                    current, spend, admitted = (project, part), opening, {}
+            for part, (opening, ceiling), (seq, cents, capped), (origin, assumed) in zip(
+                rows(batch, "_in_project", "_project", SLICE),
+                rows(batch, "_opening", "_ceiling"),
+                rows(batch, "seq", "_cents", "_capped"),
+                rows(batch, "_origin", "_origin_admitted"),
+                strict=True,
+            ):
+                if part != current:
+                    current, spend, admitted = part, opening, {}
                 if capped:
                     counts = admitted[seq] = spend + cents <= ceiling
                 else:
                     counts = admitted.get(origin, assumed)
                 if counts:
                     spend += cents
-                refusals.append(capped and not counts)
+                refusals.append(bool(capped) and not counts)
                 spends.append(spend)
             judged = batch.append_column("_over_budget", pa.array(refusals, pa.bool_()))
             yield judged.append_column("_spend", pa.array(spends, pa.int64()))
@@ -134,7 +142,7 @@ def _fold(steps: DataFrame) -> DataFrame:
 
 def _with_slice_openings(steps: DataFrame) -> DataFrame:
     """Add `SLICE`, and make `_opening` the spend at the start of that slice."""
-    window = SplitWindow.fit(steps, ["_project"], [asc("seq")], SLICE_ROWS)
+    window = SplitWindow.fit(steps, ["_project"], [asc("seq")], SLICE_LIMITS)
     sliced = window.with_slice(steps)
     if not window.cuts:
         return sliced
@@ -148,7 +156,7 @@ def _with_slice_openings(steps: DataFrame) -> DataFrame:
     totals = split.groupBy(F.col("_project").alias("project"), "slice").agg(
         F.first("_opening").alias("opening"),
         F.first("_ceiling").alias("ceiling"),
-        F.count("_origin").alias("dependent_steps"),
+        F.count_if(F.col("_origin") != F.col("seq")).alias("dependent_steps"),
         F.min(F.when(capped, cents)).alias("smallest_capped"),
         F.sum(cents).alias("net"),
         F.sum(F.greatest(cents, F.lit(0))).alias("gross"),

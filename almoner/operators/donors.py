@@ -91,12 +91,12 @@ def _contact_links(donor: DataFrame) -> DataFrame:
         F.when(email.contains("@"), email), F.when(F.length(phone) >= MIN_PHONE_DIGITS, phone)
     )
     contacts = donor.select("donor_id", F.explode(usable).alias("contact")).dropna()
-    shared = materialize(
+    shared = (
         contacts.groupBy("contact")
         .agg(F.min("donor_id").alias("first_id"), F.count("*").alias("records"))
         .where(F.col("records") > 1)
     )
-    return contacts.join(shared, "contact").select("donor_id", "first_id")
+    return join_summary(contacts, shared, ["contact"], "inner").select("donor_id", "first_id")
 
 
 def donor_identity_groups(tables: Tables) -> DataFrame:

@@ -23,13 +23,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join detail rows to a summary that has one row per value of the numeric `keys`.
+    """Join detail rows to a summary that has one row, or a few, per value of `keys`.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, and
-    a summary is usually partitioned by its keys already. Adding 0 to the keys hides that, so
+    a summary is usually partitioned by its keys already. Recomputing the keys hides that, so
     the small side is shuffled once more and the hot key no longer lands in a single task.
     """
-    return rows.join(summary.withColumns({key: F.col(key) + 0 for key in keys}), list(keys), how)
+    recomputed = summary.withColumns({key: F.greatest(key, key) for key in keys})
+    return rows.join(recomputed, list(keys), how)
 
 
 def join_null_safe(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,7 +41,7 @@ def join_null_safe(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) ->
 
 
 def restrict_to(rows: DataFrame, wanted: DataFrame | None, keys: Sequence[str]) -> DataFrame:
-    """The rows whose numeric `keys` occur in `wanted`, or all rows if that is None.
+    """The rows whose `keys` occur in `wanted`, or all rows if that is None.
 
     A short `wanted` is broadcast, so a large table is filtered without being shuffled.
     """

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from almoner.functions.csv_fields import parse_field, type_fault
-from almoner.operators.joins import union_all
+from almoner.operators.joins import join_summary, union_all
 from almoner.operators.loading import data_lines
 from almoner.schema import STORED_TABLES, Field
 from almoner.sources.scratch import materialize
@@ -47,16 +47,16 @@ def check_primary_keys(upload: DataFrame) -> DataFrame:
     """Lines whose key is empty (NULL_KEY), and all lines that share one (REPEATED_KEY)."""
     is_empty = (F.col("fields")[0] == "").alias("is_empty")
     keys = materialize(data_lines(upload).select("line_id", "entity", "row_key", is_empty))
-    repeats = materialize(
+    repeats = (
         keys.where(F.col("row_key").isNotNull())
         .groupBy("entity", "row_key")
-        .agg(F.count("*").alias("occurrences"))
+        .agg(F.count("*").alias("occurrences"), F.lit("REPEATED_KEY").alias("rule"))
         .where(F.col("occurrences") > 1)
     )
     return union_all(
         [
             keys.where("is_empty").withColumn("rule", F.lit("NULL_KEY")),
-            keys.join(repeats, ["entity", "row_key"]).withColumn("rule", F.lit("REPEATED_KEY")),
+            join_summary(keys, repeats, ["entity", "row_key"], "inner"),
         ]
     ).select("line_id", "entity", "rule", "row_key", "occurrences")
 
@@ -70,12 +70,12 @@ def check_foreign_keys(upload: DataFrame) -> DataFrame:
     ).where(F.col("id").isNotNull())
     is_key = F.col("parent_entity").isNull()
     # Finding the missing ids by aggregation first collapses a parent with very many children.
-    missing = materialize(
+    missing = (
         ids.groupBy(F.coalesce("parent_entity", "entity").alias("parent_entity"), "id")
         .agg(F.bool_or(is_key).alias("exists"))
         .where(~F.col("exists"))
     )
-    return ids.join(missing, ["parent_entity", "id"]).select(
+    return join_summary(ids, missing, ["parent_entity", "id"], "inner").select(
         "line_id",
         "entity",
         "column_name",

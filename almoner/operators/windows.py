@@ -12,6 +12,7 @@ are exact whatever the sample holds.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -96,18 +97,19 @@ class SplitWindow:
         rows: DataFrame,
         partition_by: Sequence[str],
         order_by: Sequence[SortKey],
-        slice_rows: int | None = None,
+        slice_limits: tuple[float, float] = (0, math.inf),
     ) -> SplitWindow:
-        """Sample `rows` to cut groups into slices of about `slice_rows` rows.
+        """Sample `rows` to find the cut points.
 
-        By default a slice is a fraction of one task's fair share. `rows` is read twice, so
-        it should be a stored or materialized table.
+        A slice is a fraction of one task's fair share of the rows, kept within `slice_limits`.
+        `rows` is read twice, so it should be a stored or materialized table.
         """
         keys = [*map(asc, partition_by), *order_by]
         key_rows = rows.select(*(key.name for key in keys))
         count = rows.count()
         fair_share = count / (SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
-        slice_rows = max(slice_rows or fair_share, count / MAX_SLICES, SAMPLES_PER_SLICE)
+        fewest, most = slice_limits
+        slice_rows = max(min(fair_share, most), fewest, count / MAX_SLICES, SAMPLES_PER_SLICE)
 
         cuts = []
         if count > slice_rows:

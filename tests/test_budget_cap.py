@@ -14,7 +14,7 @@ from tests.support.records import posts, values
 
 @pytest.fixture(autouse=True)
 def short_slices(monkeypatch):
-    monkeypatch.setattr(budget_cap, "SLICE_ROWS", 40)
+    monkeypatch.setattr(budget_cap, "SLICE_LIMITS", (40, 40))
 
 
 @pytest.mark.parametrize(

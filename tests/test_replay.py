@@ -29,7 +29,7 @@ def test_feed_full_of_collisions(spark, awkward_dir, tmp_path):
 
 
 def test_feed_whose_busiest_project_is_sliced(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(budget_cap, "SLICE_ROWS", 25)
+    monkeypatch.setattr(budget_cap, "SLICE_LIMITS", (25, 25))
     data_dir = write_folder(tmp_path / "data", **awkward_records(seed=2, requests=900))
     assert_replays_row_by_row(spark, data_dir, tmp_path / "out")
 

@@ -34,7 +34,7 @@ def rows(spark):
 )
 def test_scan_equals_a_plain_window(rows, groups, order):
     amount = F.col("amount")
-    window = SplitWindow.fit(rows, groups, order, slice_rows=60)
+    window = SplitWindow.fit(rows, groups, order, slice_limits=(60, 60))
     assert window.cuts
     actual = window.scan(
         rows,
@@ -86,4 +86,4 @@ def test_no_slice_exceeds_a_fair_share_even_among_ties(rows):
 
 def test_the_number_of_cuts_is_bounded(rows, monkeypatch):
     monkeypatch.setattr(windows, "MAX_SLICES", 5)
-    assert 0 < len(SplitWindow.fit(rows, [], [asc("id")], slice_rows=20).cuts) <= 10
+    assert 0 < len(SplitWindow.fit(rows, [], [asc("id")], slice_limits=(20, 20)).cuts) <= 10
