@@ -1,6 +1,7 @@
 """Reporting, validation and intake jobs for non-profit records, on PySpark."""
 
 from almoner.session import build_session
+from almoner.sources.outputs import read_published
 from almoner.sources.tables import Tables, read_tables
 
-__all__ = ["Tables", "build_session", "read_tables"]
+__all__ = ["Tables", "build_session", "read_published", "read_tables"]

@@ -29,7 +29,7 @@ def keyed_metrics(tables: Tables) -> dict[str, Metric]:
     hours = rollups.hours_by_volunteer(tables.event_volunteers)
     levels = volunteering.volunteer_status(tables)
     summaries = organizations.organization_summary(tables)
-    reach = rollups.volunteers_by_organization(tables)
+    reach = rollups.volunteering_by_organization(tables)
     return {
         "project_donations": Metric(gifts, "project_id", "raised"),
         "budget_utilization": Metric(utilization, "project_id", "utilization_pct"),

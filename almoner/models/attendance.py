@@ -55,7 +55,7 @@ def attendance_record(tables: Tables, year: int) -> DataFrame:
     )
 
 
-def fit_attendance_model(tables: Tables, record: DataFrame) -> LogisticRegressionModel:
+def fit_attendance(tables: Tables, record: DataFrame) -> LogisticRegressionModel:
     """Predict each past outcome from the rest of its volunteer's record.
 
     Equal examples are merged and weighted, so the iterations run over a small table.

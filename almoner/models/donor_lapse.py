@@ -61,7 +61,7 @@ def describe_donors(tables: Tables, year: int) -> DataFrame:
     return materialize(described.where(F.col("prior_gifts") > 0).join(donors, "donor_id"))
 
 
-def fit_lapse_model(described: DataFrame, year: int) -> LogisticRegressionModel:
+def fit_lapse(described: DataFrame, year: int) -> LogisticRegressionModel:
     """Learn from the years before `year`, so that none of its gifts is a feature or a label."""
     examples = described.where(F.col("as_of_year") < year).select(
         *FEATURES, F.col("lapsed").alias("label"), F.lit(1.0).alias("weight")

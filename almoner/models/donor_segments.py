@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from almoner.functions.decimals import as_total, or_zero
 from almoner.session import concurrently
 from almoner.sources.scratch import materialize
-from almoner.sources.tables import Tables
+from almoner.sources.tables import Tables, literal_table
 
 AXES = ("recency", "frequency", "money")
 
@@ -64,7 +64,8 @@ def find_centres(donors: DataFrame, segments: int = 4) -> DataFrame:
         best = min(fits, key=lambda fit: fit.summary.trainingCost)
         centres = [centre.tolist() for centre in best.clusterCenters()]
     centres.sort(key=lambda centre: centre[AXES.index("money")])
-    return spark.createDataFrame(
+    return literal_table(
+        spark,
         [(number, *centre) for number, centre in enumerate(centres)],
         ", ".join(["segment int", *(f"{axis} double" for axis in AXES)]),
     ).coalesce(1)

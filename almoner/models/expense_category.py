@@ -39,7 +39,7 @@ def split_expenses(tables: Tables, year: int) -> tuple[DataFrame, DataFrame]:
     return hashed.where("teaches"), hashed.where("not teaches")
 
 
-def fit_category_model(examples: DataFrame) -> PipelineModel:
+def fit_categories(examples: DataFrame) -> PipelineModel:
     stages = [StringIndexer(inputCol="taught", outputCol="label"), NaiveBayes(smoothing=SMOOTHING)]
     return Pipeline(stages=stages).fit(examples.withColumnRenamed("known_label", "taught"))
 

@@ -4,21 +4,30 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.functions.decimals import as_total, from_cents, or_zero
+from almoner.functions.decimals import as_total, from_cents
 from almoner.functions.logic import any_of
 from almoner.functions.ordering import asc
+from almoner.functions.text import empty_as_null
 from almoner.operators.budget_cap import DEFAULT_CAP, project_limits
 from almoner.operators.intake import PAIR
-from almoner.operators.joins import union_all
+from almoner.operators.joins import join_summary, union_all
 from almoner.operators.rollups import spend_by_project
-from almoner.operators.rules import gift_not_positive
+from almoner.operators.rules import gift_not_positive, too_large_for
 from almoner.operators.windows import SplitWindow, row_number
-from almoner.schema import STORED_TABLES
-from almoner.sources.tables import Tables
+from almoner.schema import (
+    DONATION,
+    EVENT_TASKS,
+    EVENT_VOLUNTEERS,
+    EXPENSES,
+    STORED_TABLES,
+    Field,
+    Table,
+)
+from almoner.sources.scratch import materialize
+from almoner.sources.tables import Tables, literal_table
 
 
 def audit_stored_links(tables: Tables) -> DataFrame:
@@ -28,7 +37,7 @@ def audit_stored_links(tables: Tables) -> DataFrame:
     names, and one aggregation by link and id brings the two sides together.
     """
     links = [
-        {"child_table": table.name, "column_name": field.name, "parent_table": field.parent}
+        (table.name, field.name, field.parent)
         for table in STORED_TABLES.values()
         for field in table.foreign_keys
     ]
@@ -37,12 +46,11 @@ def audit_stored_links(tables: Tables) -> DataFrame:
         ends = [
             F.struct(
                 F.lit(number).alias("link"),
-                F.col(link["column_name"]).alias("id"),
-                F.lit(side == "parent_table").alias("as_parent"),
+                F.col(column).alias("id"),
+                F.lit(name == parent).alias("as_parent"),
             )
-            for number, link in enumerate(links)
-            for side in ("child_table", "parent_table")
-            if link[side] == name
+            for number, (child, column, parent) in enumerate(links)
+            if name in (child, parent)
         ]
         return tables[name].select(F.inline(F.array(*ends)))
 
@@ -61,10 +69,78 @@ def audit_stored_links(tables: Tables) -> DataFrame:
         "max_children": F.max(F.when(known, children)),
     }
     found = families.groupBy("link").agg(*(value.alias(name) for name, value in findings.items()))
-    declared = families.sparkSession.createDataFrame(
-        pa.Table.from_pylist([{"link": number, **link} for number, link in enumerate(links)])
+    declared = literal_table(
+        found.sparkSession,
+        ((number, *link) for number, link in enumerate(links)),
+        "link int, child_table string, column_name string, parent_table string",
+    )
+    return declared.join(found, "link", "left").fillna(0).drop("link")
+
+
+def _column_counts(rows: DataFrame, table: Table) -> DataFrame:
+    """The counts for all of a table's columns, from one scan."""
+
+    def counts(field: Field) -> Column:
+        value = empty_as_null(field.name) if field.max_length else F.col(field.name)
+        return F.struct(
+            F.lit(table.name).alias("table_name"),
+            F.lit(field.name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(value.isNull()).alias("empty_rows"),
+            F.count_if(value.isNull() & F.lit(field.required)).alias("missing_rows"),
+            F.count_if(too_large_for(field)).alias("too_large_rows"),
+        )
+
+    return rows.agg(F.array(*map(counts, table.fields)).alias("counts")).select(F.inline("counts"))
+
+
+def audit_stored_values(tables: Tables) -> DataFrame:
+    """One row per stored column: how many values are empty, and how many break a constraint.
+
+    `missing_rows` are empty although the column is required. `repeated_rows`, for a key column,
+    counts the rows beyond the first of each key.
+    """
+    keys = union_all(
+        tables[name].select(
+            F.lit(name).alias("table_name"),
+            F.lit(table.key).alias("column_name"),
+            F.col(table.key).alias("id"),
+        )
+        for name, table in STORED_TABLES.items()
+    )
+    repeats = keys.groupBy("table_name", "column_name").agg(
+        (F.count("id") - F.count_distinct("id")).alias("repeated_rows")
+    )
+    counts = union_all(_column_counts(tables[name], table) for name, table in STORED_TABLES.items())
+    return counts.join(repeats, ["table_name", "column_name"], "left").fillna(0)
+
+
+def find_double_entries(tables: Tables) -> DataFrame:
+    """Gifts, expenses, tasks and participations that equal an earlier one in all but their key.
+
+    `first_key` is the lowest key with the same content. Rows are compared by a SHA-256 digest,
+    so that their text isn't shuffled.
+    """
+
+    def entries(table: Table) -> DataFrame:
+        content = F.struct(*(F.col(name).cast("string") for name in table.columns[1:]))
+        return tables[table.name].select(
+            F.lit(table.name).alias("table_name"),
+            F.col(table.key).alias("row_key"),
+            F.unhex(F.sha2(F.to_json(content), 256)).alias("content"),
+        )
+
+    rows = materialize(union_all(map(entries, (DONATION, EXPENSES, EVENT_TASKS, EVENT_VOLUNTEERS))))
+    repeated = (
+        rows.groupBy("table_name", "content")
+        .agg(F.min("row_key").alias("first_key"), F.count("*").alias("entries"))
+        .where(F.col("entries") > 1)
+    )
+    return (
+        join_summary(rows, repeated, ["table_name", "content"], "inner")
+        .where(F.col("row_key") > F.col("first_key"))
+        .drop("content")
     )
-    return declared.join(found, "link", "left").select(*links[0], *map(or_zero, findings))
 
 
 def _breaches(rows: DataFrame, key: str, **rules: tuple[Column, Column | None]) -> DataFrame:

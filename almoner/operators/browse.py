@@ -98,6 +98,10 @@ def browse_expenses(
         expenses = expenses.where(F.col("expense_date") >= _moment(date_from, dt.time.min))
     if date_to:
         expenses = expenses.where(F.col("expense_date") <= _moment(date_to, dt.time.max))
+    if "ledger_year" in expenses.columns and (date_from or date_to):
+        # In a yearly ledger, the folders of other years aren't even opened.
+        years = (date_from or dt.date.min).year, (date_to or dt.date.max).year
+        expenses = expenses.where(F.col("ledger_year").between(*years))
     approvers = tables.staff.select("staff_id", full_name().alias("approved_by"))
     rows = (
         expenses.join(_project_names(tables), "project_id")

@@ -28,6 +28,7 @@ from almoner.operators.rules import is_kind, undecided
 from almoner.operators.windows import SLICE, SplitWindow
 from almoner.session import concurrently
 from almoner.sources.scratch import materialize
+from almoner.sources.tables import literal_table
 
 # A project may spend up to this multiple of its budget.
 DEFAULT_CAP = Decimal("1.5")
@@ -169,8 +170,9 @@ def _with_slice_openings(steps: DataFrame) -> DataFrame:
         for _, slices in itertools.groupby(ordered, key=lambda row: row.project)
     ]
     spark = steps.sparkSession
-    openings = spark.createDataFrame(
-        list(itertools.chain.from_iterable(concurrently(spark, *relays))),
+    openings = literal_table(
+        spark,
+        itertools.chain.from_iterable(concurrently(spark, *relays)),
         f"_project long, {SLICE} int, _carried long",
     )
     return (

@@ -180,7 +180,7 @@ def last_changes(judged: DataFrame, table: Table) -> DataFrame:
 def apply_changes(tables: Tables, table: Table, judged: DataFrame) -> DataFrame:
     """The stored table after the accepted changes, with the `last_seq` that wrote each row."""
     touched = judged.where(is_accepted()).select(table.key).distinct()
-    untouched = tables[table.name].join(touched, table.key, "left_anti")
+    untouched = tables[table.name].select(*table.columns).join(touched, table.key, "left_anti")
     written = last_changes(judged, table).where(~is_kind("DELETE"))
     return untouched.unionByName(
         as_table_rows(written, table, F.col("seq").alias("last_seq")), allowMissingColumns=True

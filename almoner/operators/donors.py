@@ -80,10 +80,11 @@ def donor_cohort_retention(tables: Tables) -> DataFrame:
     )
 
 
-def _contact_links(donor: DataFrame) -> DataFrame:
-    """Link each record to the lowest one with the same e-mail address or phone number.
+def _contact_hubs(donor: DataFrame) -> DataFrame:
+    """For each record that shares a contact: the `hub` of that contact, and of its other one.
 
-    That is one link per record and contact, however many records share a switchboard number.
+    A contact's hub is the lowest record that has it. Records are never paired with each other,
+    so a switchboard number costs one row per record however many share it.
     """
     email = F.lower(F.trim("email"))
     phone = F.regexp_replace("phone", "[^0-9]", "")
@@ -96,7 +97,11 @@ def _contact_links(donor: DataFrame) -> DataFrame:
         .agg(F.min("donor_id").alias("first_id"), F.count("*").alias("records"))
         .where(F.col("records") > 1)
     )
-    return join_summary(contacts, shared, ["contact"], "inner").select("donor_id", "first_id")
+    return (
+        join_summary(contacts, shared, ["contact"], "inner")
+        .groupBy("donor_id")
+        .agg(F.min("first_id").alias("hub"), F.max("first_id").alias("other_hub"))
+    )
 
 
 def donor_identity_groups(tables: Tables) -> DataFrame:
@@ -104,12 +109,13 @@ def donor_identity_groups(tables: Tables) -> DataFrame:
 
     A returning donor with several records is then classed by all their gifts together.
     """
-    groups = connected_components(_contact_links(tables.donor)).toDF("donor_id", "group_id")
-    members = (
-        tables.donor.select("donor_id")
-        .join(groups, "donor_id", "left")
-        .select("donor_id", F.coalesce("group_id", "donor_id").alias("group_id"))
+    hubs = materialize(_contact_hubs(tables.donor))
+    # Only a record with two different hubs joins anything, so this graph is small.
+    groups = connected_components(hubs.select("hub", "other_hub")).toDF("hub", "group_id")
+    members = tables.donor.join(join_summary(hubs, groups, ["hub"]), "donor_id", "left").select(
+        "donor_id", F.coalesce("group_id", "hub", "donor_id").alias("group_id")
     )
+    members = materialize(members)
     totals = (
         members.join(gifts_by(tables.donation, "donor_id"), "donor_id", "left")
         .groupBy("group_id")

@@ -91,7 +91,7 @@ def judge_participations(tables: Tables, batch: DataFrame) -> DataFrame:
 
 def append_rows(tables: Tables, table: Table, requests: DataFrame) -> DataFrame:
     """The stored table with the rows of these requests added."""
-    return tables[table.name].unionByName(as_table_rows(requests, table))
+    return tables[table.name].select(*table.columns).unionByName(as_table_rows(requests, table))
 
 
 def as_participations(calls: DataFrame) -> DataFrame:

@@ -53,12 +53,13 @@ def judge_upload(upload: DataFrame) -> dict[str, DataFrame]:
     upload, so a refusal cascades. Of several valid lines with one key, the first loads.
     """
     lines = materialize(data_lines(upload), partition_by=["entity"])
+    by_key = Timeline(lines, ["row_key"], order="line_id")
     judged: dict[str, DataFrame] = {}
     loaded = Tables(lambda name: loaded_rows(judged[name], STORED_TABLES[name]))
 
     def judge(name: str) -> None:
         own_lines = lines.where(F.col("entity") == name)
-        judged[name] = materialize(_judge_lines(own_lines, STORED_TABLES[name], loaded))
+        judged[name] = materialize(_judge_lines(own_lines, STORED_TABLES[name], loaded, by_key))
 
     order = graphlib.TopologicalSorter(
         {name: [key.parent for key in table.foreign_keys] for name, table in STORED_TABLES.items()}
@@ -74,7 +75,7 @@ def loaded_rows(judged: DataFrame, table: Table) -> DataFrame:
     return judged.where(F.col("verdict") == LOADED).select(*table.columns)
 
 
-def _judge_lines(lines: DataFrame, table: Table, loaded: Tables) -> DataFrame:
+def _judge_lines(lines: DataFrame, table: Table, loaded: Tables, by_key: Timeline) -> DataFrame:
     values, bad_values = {}, []
     for position, field in enumerate(table.fields):
         text = F.col("fields")[position]
@@ -91,9 +92,7 @@ def _judge_lines(lines: DataFrame, table: Table, loaded: Tables) -> DataFrame:
         MISSING=lacks_required_value(table),
     )
     linked = refuse(flag_parents(parsed, loaded, table), NO_PARENT=lacks_parent(table))
-    counted = Timeline(lines, ["row_key"], order="line_id").scan(
-        linked, _earlier=sum_before(undecided().cast("int"))
-    )
+    counted = by_key.scan(linked, _earlier=sum_before(undecided().cast("int")))
     return refuse(counted, DUPLICATE_KEY=F.col("_earlier") > 0).select(
         *UPLOAD_LINES.columns,
         "row_key",

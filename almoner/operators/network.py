@@ -6,20 +6,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.operators.joins import join_summary
+from almoner.session import shuffle_partitions
 from almoner.sources.scratch import materialize
 from almoner.sources.tables import Tables
 
-# The links of a larger event or busier volunteer are spread over several join keys.
-LINKS_PER_LANE = 20_000
+# The links of a large event or busy volunteer are dealt into lanes of about this many.
+LINKS_PER_LANE = 2_000
+# Scores are written this often, which bounds both the plan and the work lost with an executor.
 ITERATIONS_PER_WRITE = 2
 
 
-def volunteer_network_rank(tables: Tables, iterations: int = 10, damping: float = 0.85) -> DataFrame:
+def volunteer_network_rank(
+    tables: Tables, iterations: int = 10, damping: float = 0.85
+) -> DataFrame:
     """PageRank over shared attendance; the scores add up to the number of volunteers.
 
     Score flows from volunteers to their events and back, split equally at each step. Pairs of
     volunteers are never formed, so the work is linear in attendance however large an event is.
+    The links are partitioned once in each direction; after that only scores are shuffled.
     """
+    links = _attendance_links(tables)
+    to_events = _lanes(links, "volunteer", "event").persist()
+    to_volunteers = _lanes(links, "event", "volunteer").persist()
+    scores = links.select("volunteer", "volunteer_degree", F.lit(1.0).alias("score")).distinct()
+    try:
+        for iteration in range(1, iterations + 1):
+            at_events = _pass_on(scores, to_events, "volunteer", "event")
+            received = _pass_on(at_events, to_volunteers, "event", "volunteer")
+            scores = received.withColumn("score", 1 - damping + damping * F.col("score"))
+            if iteration % ITERATIONS_PER_WRITE == 0 or iteration == iterations:
+                scores = materialize(scores)
+    finally:
+        to_events.unpersist()
+        to_volunteers.unpersist()
+    return scores.toDF("volunteer_id", "events_attended", "score")
+
+
+def _attendance_links(tables: Tables) -> DataFrame:
+    """Who was present where, with the number of links at either end."""
     links = (
         tables.event_volunteers.where(F.col("participation_status") == "PRESENT")
         .select(F.col("volunteer_id").alias("volunteer"), F.col("event_id").alias("event"))
@@ -28,25 +52,26 @@ def volunteer_network_rank(tables: Tables, iterations: int = 10, damping: float
     sized = links
     for side in ("volunteer", "event"):
         degrees = links.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
-        sized = join_summary(sized, degrees, [side], "inner")
-    links = materialize(sized)
-
-    scores = links.select("volunteer", "volunteer_degree", F.lit(1.0).alias("score")).distinct()
-    for done in range(iterations):
-        if done and done % ITERATIONS_PER_WRITE == 0:
-            scores = materialize(scores)
-        at_events = _pass_on(scores, links, "volunteer", "event")
-        scores = _pass_on(at_events, links, "event", "volunteer").withColumn(
-            "score", 1 - damping + damping * F.col("score")
-        )
-    return scores.toDF("volunteer_id", "events_attended", "score")
+        sized = join_summary(sized, degrees, [side])
+    return materialize(sized)
 
 
 def _lane_count(side: str) -> Column:
     return F.ceil(F.col(f"{side}_degree") / LINKS_PER_LANE)
 
 
-def _pass_on(scores: DataFrame, links: DataFrame, source: str, target: str) -> DataFrame:
+def _lanes(links: DataFrame, source: str, target: str) -> DataFrame:
+    """One row per source and lane, listing the targets in that lane."""
+    return (
+        links.withColumn("lane", F.pmod(F.xxhash64(target), _lane_count(source)))
+        .repartition(shuffle_partitions(links.sparkSession), source, "lane")
+        .groupBy(source, "lane")
+        .agg(F.collect_list(F.struct(target, f"{target}_degree")).alias("targets"))
+        .sortWithinPartitions(source, "lane")
+    )
+
+
+def _pass_on(scores: DataFrame, lanes: DataFrame, source: str, target: str) -> DataFrame:
     """Split each source's score equally among its links, and sum what each target receives."""
     shares = scores.select(
         source,
@@ -54,8 +79,8 @@ def _pass_on(scores: DataFrame, links: DataFrame, source: str, target: str) -> D
         (F.col("score") / F.col(f"{source}_degree")).alias("share"),
     )
     return (
-        links.withColumn("lane", F.pmod(F.xxhash64(target), _lane_count(source)))
-        .join(shares, [source, "lane"])
+        lanes.join(shares, [source, "lane"])
+        .select(F.inline("targets"), "share")
         .groupBy(target, f"{target}_degree")
         .agg(F.sum("share").alias("score"))
     )

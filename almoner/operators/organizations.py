@@ -19,7 +19,7 @@ from almoner.operators.rollups import (
     fundraising_by_organization,
     gifts_by,
     staffing_by_organization,
-    volunteers_by_organization,
+    volunteering_by_organization,
 )
 from almoner.operators.windows import (
     TIED,
@@ -146,7 +146,7 @@ def organization_summary(tables: Tables, ids: DataFrame | None = None) -> DataFr
     """Money raised and different volunteers reached. An unknown id is only marked as not found."""
     summaries = (
         tables.ngo.join(fundraising_by_organization(tables), "ngo_id", "left")
-        .join(volunteers_by_organization(tables), "ngo_id", "left")
+        .join(volunteering_by_organization(tables), "ngo_id", "left")
         .select(
             "ngo_id",
             "name",
@@ -198,15 +198,9 @@ def _activity_by_organization(tables: Tables) -> DataFrame:
         F.count("*").alias("task_count"),
         F.count_if(F.col("status") == "COMPLETED").alias("completed"),
     )
-    turnout = tables.event_volunteers.groupBy("event_id").agg(
-        F.count("*").alias("participations"),
-        F.count_if(F.col("participation_status") == "PRESENT").alias("present"),
-        F.sum("hours_volunteered").alias("total_hours"),
-    )
-    event_measures = ("task_count", "completed", "participations", "present", "total_hours")
+    event_measures = ("task_count", "completed")
     events = (
         tables.project_events.join(tasks, "event_id", "left")
-        .join(turnout, "event_id", "left")
         .groupBy("project_id")
         .agg(F.count("*").alias("event_count"), *(F.sum(m).alias(m) for m in event_measures))
     )
@@ -230,28 +224,25 @@ def _activity_by_organization(tables: Tables) -> DataFrame:
         _organizations(tables)
         .join(staffing_by_organization(tables.staff), "ngo_id", "left")
         .join(projects, "ngo_id", "left")
+        .join(volunteering_by_organization(tables), "ngo_id", "left")
     )
 
 
 def organization_scorecard(tables: Tables) -> DataFrame:
     """Each organization's staffing, money, events, tasks and volunteering on one line."""
-    return (
-        _activity_by_organization(tables)
-        .join(volunteers_by_organization(tables), "ngo_id", "left")
-        .select(
-            "ngo_id",
-            "ngo_name",
-            or_zero("staff_count"),
-            total_or_zero("total_payroll"),
-            or_zero("project_count"),
-            total_or_zero("total_raised"),
-            total_or_zero("total_spent"),
-            or_zero("event_count"),
-            or_zero("volunteer_count"),
-            total_or_zero("total_hours"),
-            percent("completed", "task_count").alias("task_completion_pct"),
-            percent("present", "participations").alias("attendance_pct"),
-        )
+    return _activity_by_organization(tables).select(
+        "ngo_id",
+        "ngo_name",
+        or_zero("staff_count"),
+        total_or_zero("total_payroll"),
+        or_zero("project_count"),
+        total_or_zero("total_raised"),
+        total_or_zero("total_spent"),
+        or_zero("event_count"),
+        or_zero("volunteer_count"),
+        total_or_zero("total_hours"),
+        percent("completed", "task_count").alias("task_completion_pct"),
+        percent("present", "participations").alias("attendance_pct"),
     )
 
 

@@ -48,13 +48,21 @@ def as_batch(requests: DataFrame) -> DataFrame:
 
 
 class Timeline:
-    """The rows of each key in arrival order. A row that lacks its key stands alone."""
+    """The rows of each key in arrival order. A row that lacks its key stands alone.
+
+    `batch` shows which keys are so frequent that their rows must be split over tasks.
+    """
 
     def __init__(self, batch: DataFrame, keys: Sequence[str], order: str = "seq"):
+        self._batch = batch
         self._alone = F.when(any_of(F.col(key).isNull() for key in keys), F.col(order))
         self._window = SplitWindow.fit(
             batch.withColumn("_alone", self._alone), [*keys, "_alone"], [asc(order)]
         )
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
+        """Add one column per measure to `rows`, which derive from the batch."""
+        if self._window.cuts and rows is not self._batch:
+            # A split key is read twice, which would double the work of every rule before this.
+            rows = materialize(rows)
         return self._window.scan(rows.withColumn("_alone", self._alone), **measures).drop("_alone")

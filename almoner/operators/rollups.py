@@ -79,10 +79,15 @@ def participations_by_organization(tables: Tables) -> DataFrame:
     return join_summary(tables.event_volunteers, events, ["event_id"], "inner")
 
 
-def volunteers_by_organization(tables: Tables) -> DataFrame:
-    """Per `ngo_id`: `volunteer_count`, the different volunteers at its events in any status."""
+def volunteering_by_organization(tables: Tables) -> DataFrame:
+    """Per `ngo_id`: different volunteers in any status, participations, presences and hours."""
     return (
         participations_by_organization(tables)
         .groupBy("ngo_id")
-        .agg(F.count_distinct("volunteer_id").alias("volunteer_count"))
+        .agg(
+            F.count_distinct("volunteer_id").alias("volunteer_count"),
+            F.count("*").alias("participations"),
+            F.count_if(F.col("participation_status") == "PRESENT").alias("present"),
+            F.sum("hours_volunteered").alias("total_hours"),
+        )
     )

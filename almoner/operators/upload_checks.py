@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -18,28 +17,27 @@ from almoner.operators.joins import join_summary, union_all
 from almoner.operators.loading import data_lines
 from almoner.schema import STORED_TABLES, Field
 from almoner.sources.scratch import materialize
+from almoner.sources.tables import literal_table
 
 
 def _cells(upload: DataFrame, wanted: Callable[[int, Field], bool]) -> DataFrame:
     """One row per well-formed line and wanted column, with `field_text` and its declaration."""
-    declarations = [
-        {
-            "entity": table.name,
-            "position": position,
-            "column_name": field.name,
-            "type_name": field.dtype.simpleString(),
-            "max_length": field.max_length,
-            "parent_entity": field.parent,
-        }
-        for table in STORED_TABLES.values()
-        for position, field in enumerate(table.fields)
-        if wanted(position, field)
-    ]
-    columns = upload.sparkSession.createDataFrame(pa.Table.from_pylist(declarations))
+    columns = literal_table(
+        upload.sparkSession,
+        (
+            (table.name, position, f.name, f.dtype.simpleString(), f.max_length, f.parent)
+            for table in STORED_TABLES.values()
+            for position, f in enumerate(table.fields)
+            if wanted(position, f)
+        ),
+        "entity string, position int, column_name string, type_name string, max_length int, "
+        "parent_entity string",
+    )
     # The outer form keeps Spark from parsing each line again just to filter out the nulls.
     cells = data_lines(upload).select(
         "line_id", "entity", "row_key", F.posexplode_outer("fields").alias("position", "field_text")
     )
+    # The schema bounds the broadcast side: one row per declared column.
     return cells.join(F.broadcast(columns), ["entity", "position"])
 
 

@@ -29,7 +29,7 @@ from almoner.sources.scratch import materialize
 SLICE = "_slice"
 TIED = "_tied"
 
-SLICES_PER_PARTITION = 2
+SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 20
 # Bounds the sample, the cut points and the broadcast carry table at any input size.
 MAX_SLICES = 10_000

@@ -37,3 +37,13 @@ def audit_stored_links(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def audit_stored_rules(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find stored rows that the intake rules would have refused or completed."""
     return audits.audit_stored_rules(read_tables(spark, data_dir))
+
+
+def audit_stored_values(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Audit every stored column for empty, missing, oversized and repeated values."""
+    return audits.audit_stored_values(read_tables(spark, data_dir))
+
+
+def find_double_entries(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Find stored rows that look entered twice: equal in everything but their key."""
+    return audits.find_double_entries(read_tables(spark, data_dir))

@@ -14,6 +14,10 @@ from almoner.sources.tables import DataDir, read_tables
 from almoner.sources.uploads import read_upload
 
 
+def _open_load(spark: SparkSession, data_dir: DataDir, output_dir: str | None) -> JobOutput:
+    return open_output(spark, "load", data_dir, output_dir, reads=[UPLOAD_LINES.name])
+
+
 def _load(spark: SparkSession, data_dir: DataDir, output: JobOutput) -> DataFrame:
     """Publish the tables and the quarantine, and last the verdicts, which mark the load done."""
 
@@ -40,7 +44,7 @@ def load_csv_upload(
     gets the ten typed tables and a `quarantine`, and can serve as any other job's data folder.
     Returns every data line's verdict. The intake rules don't apply to a load.
     """
-    return _load(spark, data_dir, open_output(spark, "load", data_dir, output_dir))
+    return _load(spark, data_dir, _open_load(spark, data_dir, output_dir))
 
 
 def load_and_report(
@@ -50,7 +54,7 @@ def load_and_report(
 
     The report is read from the written tables and published as `organization_overview`.
     """
-    output = open_output(spark, "load", data_dir, output_dir)
+    output = _open_load(spark, data_dir, output_dir)
     _load(spark, data_dir, output)
     loaded = read_tables(spark, output.folder.path)
     return output.publish("organization_overview", organization_overview(loaded))

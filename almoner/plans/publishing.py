@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.functions.decimals import as_total
 from almoner.operators.joins import union_all
+from almoner.operators.loading import data_lines
 from almoner.plans import reports
 from almoner.plans.reading_order import in_reading_order
+from almoner.schema import STORED_TABLES
 from almoner.session import concurrently
 from almoner.sources.outputs import open_output
 from almoner.sources.tables import DataDir, read_tables
+from almoner.sources.uploads import read_csv_files, write_csv_files
 
 STANDARD_REPORTS = {
     report.__name__: report
@@ -52,7 +57,7 @@ def publish_reports(
     """
     if only is not None and only not in STANDARD_REPORTS:
         raise ValueError(f"{only!r} is not one of: {', '.join(STANDARD_REPORTS)}")
-    output = open_output(spark, "publish_reports", data_dir, output_dir)
+    output = open_output(spark, "publish_reports", data_dir, output_dir, reads=STORED_TABLES)
 
     def publish(name: str) -> DataFrame:
         published = output.resume(
@@ -73,7 +78,7 @@ def write_yearly_ledgers(
     is spread over as many tasks as the table is.
     """
     tables = read_tables(spark, data_dir)
-    output = open_output(spark, "write_yearly_ledgers", data_dir, output_dir)
+    output = open_output(spark, "write_yearly_ledgers", data_dir, output_dir, reads=LEDGER_DATES)
 
     def write(ledger: str, date: str) -> DataFrame:
         rows = tables[ledger].withColumn("ledger_year", F.year(date))
@@ -92,3 +97,26 @@ def write_yearly_ledgers(
             F.max("at").alias("last_at"),
         )
     )
+
+
+def export_csv_tables(
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
+) -> DataFrame:
+    """Export the ten tables as CSV files that another installation can load.
+
+    The files are published together as `csv` and read back as a check. Per table with rows,
+    the result counts the lines written and the well-formed ones among them. The two differ if
+    a text holds a line break, which the format can't carry.
+    """
+    tables = read_tables(spark, data_dir)
+    output = open_output(spark, "export_csv_tables", data_dir, output_dir, reads=STORED_TABLES)
+
+    def write_all(folder: str) -> None:
+        writes = (partial(write_csv_files, tables[n], t, folder) for n, t in STORED_TABLES.items())
+        concurrently(spark, *writes)
+
+    return (
+        data_lines(read_csv_files(spark, output.publish_with("csv", write_all)))
+        .groupBy(F.col("entity").alias("table_name"))
+        .agg(F.count("*").alias("lines"), F.count("fields").alias("well_formed_lines"))
+    )

@@ -123,12 +123,12 @@ def intake_and_refresh_risk(
     opening = with_project_money(tables.projects.select("project_id"), tables).withColumnsRenamed(
         {"raised": "total_donations", "spent": "total_expenses"}
     )
-    totals = UpsertTable(output.folder / "project_totals", ["project_id"])
+    totals_folder = output.folder / "project_totals"
 
     def batch(table: Table) -> DataFrame:
         return as_batch(form_posts(tables.form_requests, table, INSERTS))
 
-    gifts, expenses, _ = concurrently(
+    gifts, expenses, totals = concurrently(
         spark,
         lambda: output.resume(
             "donation_verdicts", lambda: intake.judge_donations(tables, batch(DONATION))
@@ -136,7 +136,7 @@ def intake_and_refresh_risk(
         lambda: output.resume(
             "expenses_verdicts", lambda: intake.judge_expenses(tables, batch(EXPENSES), cap)
         ),
-        lambda: totals.open_with(opening, output.stamp),
+        lambda: UpsertTable.start(totals_folder, opening, ["project_id"], output.stamp),
     )
     movements = finance.risk_movements(
         totals.read(before=output.stamp), gifts.where(is_accepted()), expenses.where(is_accepted())

@@ -16,6 +16,9 @@ T = TypeVar("T")
 SCALE_SETTINGS = {
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Count a partition as skewed sooner than by default, at 3 times the median and 64 MB.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Keep sketches of a few thousand groups in memory rather than sort their input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Streams remember every request number, so their state belongs on disk, not on the heap.

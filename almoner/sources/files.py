@@ -47,8 +47,11 @@ class Location:
     def signature(self) -> str:
         """Text that changes when files are added, removed or rewritten here."""
         summary = self._fs.getContentSummary(self._path)
-        modified = self._fs.getFileStatus(self._path).getModificationTime()
-        return f"{self.uri()} {summary.getFileCount()} {summary.getLength()} {modified}"
+        entries = sorted(
+            (status.getPath().getName(), status.getModificationTime())
+            for status in self._fs.listStatus(self._path)
+        )
+        return f"{self.uri()} {summary.getFileCount()} {summary.getLength()} {entries}"
 
 
 class TemporaryFolder(Location):

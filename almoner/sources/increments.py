@@ -15,16 +15,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from almoner.sources.files import Location
-from almoner.sources.versions import Version, VersionedFolder
+from almoner.sources.versions import Kind, Version, VersionedFolder
 
 UPSERTS_PER_SNAPSHOT = 20
 
-_OPENING = "opening-"
-_SNAPSHOT = "snapshot-"
+# Key columns are marked in the stored schema, so that a reader needs only the folder.
+_KEY_MARK = {"key": True}
 
 
 def _before(versions: Sequence[Version], stamp: str | None) -> list[Version]:
-    return list(itertools.takewhile(lambda version: version.stamp != stamp, versions))
+    return list(itertools.takewhile(lambda v: v.kind == Kind.FULL or v.stamp != stamp, versions))
+
+
+def _from_last(versions: Sequence[Version], *kinds: Kind) -> Sequence[Version]:
+    starts = [index for index, version in enumerate(versions) if version.kind in kinds]
+    return versions[starts[-1] :] if starts else []
 
 
 class BatchLog:
@@ -35,7 +40,7 @@ class BatchLog:
 
     def append(self, rows: DataFrame, stamp: str) -> None:
         if all(version.stamp != stamp for version in self._folder.versions()):
-            self._folder.write(rows, stamp)
+            self._folder.add(Kind.APPEND, stamp, rows.write.parquet)
 
     def read(self, before: str | None = None) -> DataFrame | None:
         """All rows so far; None if no batch has been appended."""
@@ -44,53 +49,57 @@ class BatchLog:
 
 
 class UpsertTable:
-    """A keyed table, stored as a full snapshot and the rows changed since.
+    """A keyed table, stored as all of its rows at some point and the rows changed since.
 
     A batch writes only the rows that it changes. Every `UPSERTS_PER_SNAPSHOT` batches they are
-    folded into a new snapshot, which keeps reading cheap.
+    folded into a snapshot, which keeps reading cheap.
     """
 
-    def __init__(self, location: Location, keys: Sequence[str]):
+    def __init__(self, location: Location, schema: StructType | None = None):
         self._folder = VersionedFolder(location)
-        self._keys = list(keys)
-        self._schema: StructType | None = None
-
-    def open_with(self, rows: DataFrame, stamp: str = "state") -> UpsertTable:
-        """Start the table from `rows`, unless it was last started under this stamp."""
-        self._schema = rows.schema
-        history = self._history()
-        if not history or history[0].stamp != _OPENING + stamp:
-            self._folder.write(rows, _OPENING + stamp)
-        return self
+        self._schema = schema or self._folder.read(self._history()[0]).schema
+        self._keys = [field.name for field in self._schema if field.metadata == _KEY_MARK]
+
+    @classmethod
+    def start(cls, location: Location, rows: DataFrame, keys: Sequence[str], stamp: str) -> UpsertTable:
+        """Write the opening rows, unless the table was last started under this stamp."""
+        for key in keys:
+            rows = rows.withMetadata(key, _KEY_MARK)
+        table = cls(location, rows.schema)
+        history = table._history()
+        if not history or history[0].stamp != stamp:
+            table._folder.add(Kind.FULL, stamp, rows.write.parquet)
+        return table
 
     def upsert(self, rows: DataFrame, stamp: str) -> None:
         """Insert or replace one row per key. A row whose `deleted` is true removes its key."""
         history = self._history()
-        if any(version.stamp == stamp for version in history):
+        if any(version.stamp == stamp for version in history[1:]):
             return
-        self._folder.write(rows.withColumn("upsert_number", F.lit(len(history))), stamp)
-        if len(self._since_snapshot(history)) >= UPSERTS_PER_SNAPSHOT:
-            self._folder.write(self.read(), _SNAPSHOT + stamp)
+        numbered = rows.withColumn("upsert_number", F.lit(history[-1].number))
+        self._folder.add(Kind.UPSERT, stamp, numbered.write.parquet)
+        if len(_from_last(history, Kind.FULL, Kind.SNAPSHOT)) >= UPSERTS_PER_SNAPSHOT:
+            self._folder.add(Kind.SNAPSHOT, stamp, self.read().write.parquet)
 
     def add(self, increments: DataFrame, stamp: str) -> None:
-        """Add to the numeric columns of these keys. A new key starts from nothing."""
-        current = self.read(before=stamp)
-        touched = current.join(increments.select(*self._keys).distinct(), self._keys, "left_semi")
-        measures = [field for field in current.schema if field.name not in self._keys]
+        """Add to the other columns of these keys. A new key starts from nothing."""
+        keys = increments.select(*self._keys).distinct()
+        touched = self.read(before=stamp).join(keys, self._keys, "left_semi")
+        measures = [field for field in self._schema if field.name not in self._keys]
         sums = (
-            touched.unionByName(increments.select(*current.columns))
+            touched.unionByName(increments)
             .groupBy(*self._keys)
             .agg(*(F.sum(f.name).cast(f.dataType).alias(f.name) for f in measures))
         )
         self.upsert(sums, stamp)
 
     def read(self, before: str | None = None) -> DataFrame:
-        snapshot, *upserts = self._since_snapshot(_before(self._history(), before))
-        rows = self._folder.read(snapshot, schema=self._schema)
+        base, *upserts = _from_last(_before(self._history(), before), Kind.FULL, Kind.SNAPSHOT)
+        rows = self._folder.read(base, schema=self._schema)
         if not upserts:
             return rows
         marks = [StructField("deleted", BooleanType()), StructField("upsert_number", IntegerType())]
-        changes = self._folder.read(*upserts, schema=StructType([*rows.schema, *marks]))
+        changes = self._folder.read(*upserts, schema=StructType([*self._schema, *marks]))
         unchanged = rows.join(changes, self._keys, "left_anti").select(*rows.columns)
         if len(upserts) > 1:
             latest = F.max_by(F.struct(*changes.columns), "upsert_number").alias("latest")
@@ -98,13 +107,18 @@ class UpsertTable:
         kept = changes.where(~F.col("deleted").eqNullSafe(True))
         return unchanged.unionByName(kept.select(*rows.columns))
 
-    def _history(self) -> list[Version]:
-        return self._from_last(self._folder.versions(), (_OPENING,))
-
-    def _since_snapshot(self, history: list[Version]) -> list[Version]:
-        return self._from_last(history, (_OPENING, _SNAPSHOT))
-
-    @staticmethod
-    def _from_last(versions: list[Version], prefixes: tuple[str, ...]) -> list[Version]:
-        starts = [i for i, version in enumerate(versions) if version.stamp.startswith(prefixes)]
-        return versions[starts[-1] :] if starts else []
+    def _history(self) -> Sequence[Version]:
+        return _from_last(self._folder.versions(), Kind.FULL)
+
+
+def read_current(location: Location, schema: StructType | None = None) -> DataFrame:
+    """The present rows of an output, whether it was written whole, as a log or by upserts."""
+    folder = VersionedFolder(location)
+    latest = folder.latest()
+    if latest is None:
+        raise FileNotFoundError(f"Nothing is published in {location.path}")
+    if latest.kind == Kind.APPEND:
+        return BatchLog(location).read()
+    if latest.kind == Kind.UPSERT:
+        return UpsertTable(location).read()
+    return folder.read(latest, schema=schema)

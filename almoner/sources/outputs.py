@@ -5,17 +5,17 @@ from __future__ import annotations
 import hashlib
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.schema import ALL_TABLES
+from almoner.schema import FORM_REQUESTS, STORED_TABLES
 from almoner.session import concurrently
 from almoner.sources.files import Location
+from almoner.sources.increments import read_current
 from almoner.sources.scratch import scratch_scope, shared_folder
 from almoner.sources.tables import DataDir, data_folders, find_table
-from almoner.sources.versions import Version, VersionedFolder
+from almoner.sources.versions import Kind, Version, VersionedFolder
 
 log = logging.getLogger(__name__)
 
@@ -33,9 +33,13 @@ class JobOutput:
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write `rows` unless that is done already, and return what was written."""
+        path = self.publish_with(name, rows.write.partitionBy(*partition_by).parquet)
+        return self.folder.spark.read.schema(rows.schema).parquet(path)
+
+    def publish_with(self, name: str, write: Callable[[str], None]) -> str:
+        """Have `write` fill the result's folder unless that is done already; return its path."""
         target = VersionedFolder(self.folder / name)
-        version = self._finished(target) or target.write(rows, self.stamp, partition_by)
-        return target.read(version, schema=rows.schema)
+        return (self._finished(target) or target.add(Kind.FULL, self.stamp, write)).path
 
     def publish_all(self, **results: DataFrame) -> dict[str, DataFrame]:
         """Publish several independent results side by side."""
@@ -53,23 +57,25 @@ class JobOutput:
         with scratch_scope(self.folder.spark):
             return self.publish(name, build())
 
-    def publish_model(self, name: str, fit: Callable[[], Model], kind: type[Model]) -> Model:
-        """Fit and save a model unless that is done already, and return the saved one."""
-        target = VersionedFolder(self.folder / name)
-        version = self._finished(target) or target.add(self.stamp, fit().save)
-        return kind.load(version.path)
-
     def _finished(self, target: VersionedFolder) -> Version | None:
         latest = target.latest()
         return latest if latest and latest.stamp == self.stamp else None
 
 
 def open_output(
-    spark: SparkSession, job: str, data_dir: DataDir, output_dir: str | None, *parameters: object
+    spark: SparkSession,
+    job: str,
+    data_dir: DataDir,
+    output_dir: str | None,
+    *parameters: object,
+    reads: Iterable[str] = (*STORED_TABLES, FORM_REQUESTS.name),
 ) -> JobOutput:
-    """The output of `job`, run with `parameters` on the present content of `data_dir`."""
-    tables = filter(None, (find_table(spark, data_dir, name) for name in ALL_TABLES))
-    inputs = [location.signature() for location in (*data_folders(spark, data_dir), *tables)]
+    """The output of `job`, run with `parameters` on the present files of the tables it `reads`.
+
+    If the data folder holds none of those tables, all of its files count as the input.
+    """
+    tables = [found for name in reads if (found := find_table(spark, data_dir, name))]
+    inputs = [location.signature() for location in tables or data_folders(spark, data_dir)]
     digest = hashlib.sha256(repr((job, inputs, parameters)).encode()).hexdigest()
     return JobOutput(output_folder(spark, job, data_dir, output_dir), digest[:12])
 
@@ -92,9 +98,5 @@ def output_folder(
 
 
 def read_published(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """The latest complete version of a result in a job's output folder."""
-    target = VersionedFolder(Location(spark, output_dir) / name)
-    latest = target.latest()
-    if latest is None:
-        raise FileNotFoundError(f"Nothing is published as {name!r} in {output_dir}")
-    return target.read(latest)
+    """The present rows of a result in the output folder of a batch or streaming job."""
+    return read_current(Location(spark, output_dir) / name)

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import functools
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from almoner.schema import ALL_TABLES
 from almoner.session import apply_scale_settings
 from almoner.sources.files import Location
+from almoner.sources.increments import read_current
 from almoner.sources.versions import VersionedFolder
 
 # One folder, or several laid over each other: the last one that holds a table supplies it.
@@ -54,14 +58,16 @@ class Tables:
 def read_tables(spark: SparkSession, data_dir: DataDir) -> Tables:
     """Open the Parquet tables of a folder under their declared schemas.
 
-    A table is `<name>.parquet` (a file or a folder), or the latest version that a job
-    published under `<name>/`. One job's output folder can thus be the next one's input.
+    A table is `<name>.parquet` (a file or a folder), or what a job published as `<name>`. One
+    job's output folder can thus be the next one's input. The session gets the scale settings.
     """
     apply_scale_settings(spark)
 
     def open_table(name: str) -> DataFrame:
-        path = locate_table(spark, data_dir, name).path
-        return spark.read.schema(ALL_TABLES[name].struct).parquet(path)
+        location, schema = locate_table(spark, data_dir, name), ALL_TABLES[name].struct
+        if location.path.endswith(".parquet"):
+            return spark.read.schema(schema).parquet(location.path)
+        return read_current(location, schema)
 
     return Tables(open_table)
 
@@ -72,12 +78,12 @@ def data_folders(spark: SparkSession, data_dir: DataDir) -> list[Location]:
 
 
 def find_table(spark: SparkSession, data_dir: DataDir, name: str) -> Location | None:
-    """Where the current rows of a table lie, if the folders hold it."""
+    """Where a table lies, if the folders hold it."""
     for folder in reversed(data_folders(spark, data_dir)):
         if (plain := folder / f"{name}.parquet").exists():
             return plain
-        if published := VersionedFolder(folder / name).latest():
-            return Location(spark, published.path)
+        if VersionedFolder(folder / name).latest():
+            return folder / name
     return None
 
 
@@ -87,3 +93,10 @@ def locate_table(spark: SparkSession, data_dir: DataDir, name: str) -> Location:
     if location is None:
         raise FileNotFoundError(f"No table {name!r} in {data_dir}")
     return location
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows as a DataFrame. Going through Arrow spares Spark a Python task to read them."""
+    struct = StructType.fromDDL(schema)
+    named = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)

@@ -1,4 +1,4 @@
-"""Reading an upload of CSV files as numbered lines."""
+"""CSV files: reading an upload as numbered lines, and writing tables in the same format."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from almoner.functions.decimals import or_zero
-from almoner.schema import UPLOAD_LINES
+from almoner.functions.text import empty_as_null
+from almoner.schema import UPLOAD_LINES, Table
 from almoner.sources.scratch import materialize
 from almoner.sources.tables import DataDir, data_folders, find_table, read_tables
 
@@ -20,15 +21,15 @@ def read_upload(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def read_csv_files(spark: SparkSession, *folders: str) -> DataFrame:
-    """Number the lines of the `*.csv` files in these folders, taking files in name order.
+    """Number the lines of the `*.csv` files under these folders, taking files in path order.
 
-    `donation.csv` and `donation_0002.csv` both fill `donation`. Spark reads a large file as
-    many blocks; lines are numbered inside each block and shifted by the lines of earlier
-    blocks, so no file has to pass through one task.
+    `donation.csv`, `donation_0002.csv` and `donation/part-7.csv` all fill `donation`. Spark reads
+    a large file as many blocks; lines are numbered inside each block and shifted by the lines of
+    earlier blocks, so no file has to pass through one task.
     """
-    block = ["file_name", "file_path", "file_block_start"]
+    block = ["file_path", "file_name", "file_block_start"]
     lines = materialize(
-        spark.read.text(list(folders), pathGlobFilter="*.csv").select(
+        spark.read.text(list(folders), pathGlobFilter="*.csv", recursiveFileLookup=True).select(
             *(f"_metadata.{name}" for name in block),
             F.monotonically_increasing_id().alias("read_as"),
             F.col("value").alias("line_text"),
@@ -45,10 +46,23 @@ def read_csv_files(spark: SparkSession, *folders: str) -> DataFrame:
         shift(Window.partitionBy()).alias("in_upload"),
         shift(Window.partitionBy("file_path")).alias("in_file"),
     )
+    by_name = F.lower(F.regexp_replace("file_name", r"(_[0-9]+)?\.csv$", ""))
+    by_folder = F.lower(F.regexp_extract("file_path", r"([^/]*)/part-[^/]*$", 1))
     return lines.join(shifts, block).select(
         (F.col("read_as") + F.col("in_upload")).alias("line_id"),
         "file_name",
-        F.lower(F.regexp_replace("file_name", r"(_[0-9]+)?\.csv$", "")).alias("entity"),
+        F.coalesce(empty_as_null(by_folder), by_name).alias("entity"),
         (F.col("read_as") + F.col("in_file")).cast("int").alias("line_no"),
         "line_text",
     )
+
+
+def write_csv_files(rows: DataFrame, table: Table, folder: str) -> None:
+    """Write a table as `<folder>/<table>/part-*.csv`. The format keeps times to the second."""
+    rows.select(*table.columns).write.options(
+        header=True,
+        escape='"',
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
+    ).csv(f"{folder}/{table.name}")

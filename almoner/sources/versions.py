@@ -1,13 +1,14 @@
 """Parquet outputs that are never half-written and never overwritten.
 
-Each write goes to a new subfolder, `v<number>-<stamp>`, and counts only once it holds the
-`_SUCCESS` marker. Readers therefore see the old rows or the new ones, never a mix.
-The stamp names what was written, so that a restarted job can tell what is already done.
+Each write goes to a new subfolder, `v<number>-<kind>-<stamp>`, and counts only once it holds
+the `_SUCCESS` marker. Readers therefore see the old rows or the new ones, never a mix. The stamp
+names the run or batch that wrote it, so that a restarted job can tell what is already done.
 Nothing is deleted; how long old versions are kept is up to whoever owns the folder.
 """
 
 from __future__ import annotations
 
+import enum
 import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -17,12 +18,23 @@ from pyspark.sql.types import StructType
 
 from almoner.sources.files import Location
 
-_VERSION_NAME = re.compile(r"v(\d+)-(.+)")
+
+class Kind(enum.StrEnum):
+    """What a version holds."""
+
+    FULL = "full"  # all rows, replacing whatever came before
+    APPEND = "append"  # more rows of a log
+    UPSERT = "upsert"  # the changed rows of a keyed table
+    SNAPSHOT = "snapshot"  # all rows of a keyed table, with the upserts so far folded in
+
+
+_VERSION_NAME = re.compile(rf"v(\d+)-({'|'.join(Kind)})-(.+)")
 _COMPLETE = "_SUCCESS"
 
 
 class Version(NamedTuple):
     number: int
+    kind: Kind
     stamp: str
     path: str
 
@@ -40,22 +52,21 @@ class VersionedFolder:
     def latest(self) -> Version | None:
         return max(self.versions(), default=None)
 
-    def add(self, stamp: str, write: Callable[[str], None]) -> Version:
+    def add(self, kind: Kind, stamp: str, write: Callable[[str], None]) -> Version:
         """Have `write` fill the folder of a new version, and mark that as complete."""
         attempts = self._parse(self.location.children())
         number = attempts[-1].number + 1 if attempts else 1
-        folder = self.location / f"v{number:06d}-{stamp}"
+        folder = self.location / f"v{number:06d}-{kind}-{stamp}"
         write(folder.path)
         (folder / _COMPLETE).create_empty_file()
-        return Version(number, stamp, folder.path)
-
-    def write(self, rows: DataFrame, stamp: str, partition_by: Sequence[str] = ()) -> Version:
-        return self.add(stamp, rows.write.partitionBy(*partition_by).parquet)
+        return Version(number, kind, stamp, folder.path)
 
     def read(self, *versions: Version, schema: StructType | None = None) -> DataFrame:
         reader = self.location.spark.read
         return (reader.schema(schema) if schema else reader).parquet(*(v.path for v in versions))
 
     def _parse(self, names: Sequence[str]) -> list[Version]:
-        matches = filter(None, map(_VERSION_NAME.fullmatch, names))
-        return sorted(Version(int(m[1]), m[2], f"{self.location.path}/{m[0]}") for m in matches)
+        return sorted(
+            Version(int(match[1]), Kind(match[2]), match[3], f"{self.location.path}/{match[0]}")
+            for match in filter(None, map(_VERSION_NAME.fullmatch, names))
+        )

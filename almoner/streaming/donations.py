@@ -86,8 +86,8 @@ def stream_donation_changes(
 ) -> DataFrame:
     """Keep the gift table and each project's total current under creates, edits and deletes.
 
-    Writes the tables `gifts` and `project_totals`, and returns the latter. Totals move by the
-    difference between the old and new rows of a batch; they are never summed again.
+    Writes the tables `donation` and `project_totals`, and returns the latter. Totals move by
+    the difference between the old and new rows of a batch; they are never summed again.
     """
     job = StreamJob(spark, "stream_donation_changes", data_dir, output_dir)
     stored = job.tables
@@ -96,7 +96,7 @@ def stream_donation_changes(
     ).select("project_id", or_zero("gift_count"), total_or_zero("raised").alias("total_donations"))
     gifts, totals = concurrently(
         spark,
-        lambda: job.table("gifts", [DONATION.key], stored.donation),
+        lambda: job.table(DONATION.name, [DONATION.key], stored.donation.select(*DONATION.columns)),
         lambda: job.table("project_totals", ["project_id"], opening_totals),
     )
 

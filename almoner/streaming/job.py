@@ -52,7 +52,7 @@ class StreamJob:
 
     def table(self, name: str, keys: Sequence[str], opening: DataFrame) -> UpsertTable:
         """A written table that starts as `opening` when the job first runs."""
-        return UpsertTable(self._folder / name, keys).open_with(opening)
+        return UpsertTable.start(self._folder / name, opening, keys, "opening")
 
     def run(
         self,

@@ -33,9 +33,9 @@ def stop_while_writing(output, nth=1):
         (Path(path) / "part-00000.parquet").write_bytes(b"PAR1")
         raise RuntimeError("stopped on purpose")
 
-    def add(folder, stamp, write):
+    def add(folder, kind, stamp, write):
         stops = Path(folder.location.path).name == output and next(writes) == nth
-        return real_add(folder, stamp, write_halfway if stops else write)
+        return real_add(folder, kind, stamp, write_halfway if stops else write)
 
     with mock.patch.object(VersionedFolder, "add", add):
         yield

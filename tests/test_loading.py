@@ -8,13 +8,13 @@ from almoner.functions.csv_fields import split_fields
 from almoner.operators import upload_checks
 from almoner.operators.joins import union_all
 from almoner.operators.loading import judge_upload
-from almoner.plans import loading
+from almoner.plans import loading, publishing
 from almoner.schema import STORED_TABLES
 from almoner.sources.outputs import read_published
 from almoner.sources.uploads import read_csv_files
 from tests.support.awkward import csv_field
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.records import files_in, read_folder, values
+from tests.support.records import files_in, read_folder, values, write_folder
 from tests.support.settings import session_settings
 
 
@@ -104,6 +104,19 @@ def test_csv_files_load_back_into_the_tables_they_came_from(spark, samples, tmp_
     ]
 
 
+def test_an_export_loads_back_unchanged(spark, samples, tmp_path):
+    publishing.export_csv_tables(spark, samples / "sf0.001", str(tmp_path / "export"))
+    loading.load_csv_upload(spark, next(tmp_path.glob("export/csv/v*")), str(tmp_path / "out"))
+    original, loaded = (read_tables(spark, f) for f in (samples / "sf0.001", tmp_path / "out"))
+    for name in STORED_TABLES:
+        assert_same_rows(rows_of(loaded[name]), rows_of(original[name]))
+
+
+def test_an_export_shows_up_text_that_the_format_cannot_carry(spark, tmp_path):
+    data_dir = write_folder(tmp_path, donor=[{"name": ' "a", \\'}, {"name": "two\nlines"}])
+    assert rows_of(publishing.export_csv_tables(spark, data_dir)) == [("donor", 3, 1)]
+
+
 def test_a_restart_after_the_load_only_reports(spark, samples, tmp_path, monkeypatch):
     loading.load_csv_upload(spark, samples / "sf0.001", str(tmp_path))
     loaded = files_in(tmp_path)

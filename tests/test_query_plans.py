@@ -1,5 +1,6 @@
 """The plans have the shape that large, skewed tables need."""
 
+import datetime as dt
 import inspect
 import re
 
@@ -10,7 +11,8 @@ from almoner import read_tables
 from almoner.catalog import JOBS
 from almoner.functions.sql_metrics import register_sql
 from almoner.operators import browse, joins
-from almoner.plans import lookups, reports
+from almoner.plans import browsing, lookups, publishing, reports
+from tests.support.compare import assert_matches_sql
 from tests.support.settings import session_settings
 
 READ_ONLY_JOBS = [n for n, job in JOBS.items() if "output_dir" not in inspect.signature(job).parameters]
@@ -78,6 +80,15 @@ def test_filters_and_literal_ids_reach_the_scan(spark, sample_dir, plan_of):
     assert "EqualTo(project_id,3)" in plan_of(spark.sql("SELECT project_balance(3)"))
 
 
+def test_a_date_range_skips_the_other_years_of_a_ledger(spark, sample_dir, tmp_path, plan_of):
+    publishing.write_yearly_ledgers(spark, sample_dir, str(tmp_path))
+    tables = read_tables(spark, [sample_dir, tmp_path])
+    listed = browse.browse_expenses(tables, date_from=dt.date(2023, 5, 1), limit=10)
+    assert re.search(r"PartitionFilters: \[[^\]]*ledger_year#\d+ >= 2023", plan_of(listed))
+    job = browsing.browse_expenses
+    assert_matches_sql(job(spark, [sample_dir, tmp_path]), job, sample_dir)
+
+
 @pytest.mark.parametrize(
     "join",
     [

@@ -3,12 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from almoner import read_tables
+from almoner import read_published, read_tables
 from almoner.catalog import defining_sql
 from almoner.plans import intake, publishing, replay, reports
-from almoner.sources.files import Location
-from almoner.sources.increments import UpsertTable
-from almoner.sources.outputs import read_published
 from tests.support.compare import assert_matches_sql, assert_same_rows, duck, rows_of
 from tests.support.records import amounts, files_in, values, write_folder
 from tests.support.settings import stop_while_writing
@@ -85,7 +82,7 @@ def test_refreshed_totals_count_no_request_twice(spark, awkward_dir, tmp_path):
     movements = stop_and_restart(spark, job, awkward_dir, tmp_path, "project_totals", nth=2)
     assert_matches_sql(movements, job, awkward_dir)
 
-    totals = UpsertTable(Location(spark, tmp_path / "project_totals"), ["project_id"]).read()
+    totals = read_published(spark, tmp_path, "project_totals")
     opening = reports.project_risk_corrected(spark, awkward_dir)
     untouched = opening.join(movements, "project_id", "left_anti").select(*totals.columns)
     assert_same_rows(rows_of(totals), rows_of(untouched.union(movements.select(*totals.columns))))

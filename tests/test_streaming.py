@@ -8,10 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from almoner import read_published, read_tables
 from almoner.plans.intake import merge_donation_changes
 from almoner.sources import increments
-from almoner.sources.files import Location
-from almoner.sources.increments import BatchLog, UpsertTable
 from almoner.streaming import donations, expenses, volunteers
 from almoner.streaming.job import Pace
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -74,7 +73,7 @@ def test_the_streamed_gift_table_equals_the_merged_one(spark, awkward_dir, tmp_p
     feed = Feed(awkward_dir, tmp_path / "data", in_order=True)
     feed.deliver(0, 1, 2)
     donations.stream_donation_changes(spark, feed.data_dir, str(tmp_path / "out"), FILE_BY_FILE)
-    gifts = UpsertTable(Location(spark, tmp_path / "out" / "gifts"), ["donation_id"]).read()
+    gifts = read_tables(spark, tmp_path / "out").donation
     merged = merge_donation_changes(spark, awkward_dir).drop("last_seq")
     assert_same_rows(rows_of(gifts), rows_of(merged))
 
@@ -86,7 +85,7 @@ def test_a_stream_may_start_before_its_first_file(spark, awkward_dir, tmp_path):
     feed.deliver(0, 1, 2)
     assert_matches_sql(job(spark, feed.data_dir, str(output_dir)), job, awkward_dir)
     verdicts = {
-        name: set(values(BatchLog(Location(spark, output_dir / name)).read(), "verdict"))
+        name: set(values(read_published(spark, output_dir, name), "verdict"))
         for name in ("accepted", "refused")
     }
     assert verdicts == {"accepted": {"ACCEPTED"}, "refused": {"NO_PARENT", "ALREADY_REGISTERED"}}
