@@ -57,7 +57,9 @@ def register_sql(spark: SparkSession, tables: Tables) -> dict[str, Metric]:
         spark.sql(
             f"""
             CREATE OR REPLACE TEMPORARY FUNCTION {name}(id BIGINT) RETURNS {metric.sql_type}
-            RETURN coalesce((SELECT max(value) FROM {name}_by_id WHERE key = id), {metric.if_absent})
+            RETURN coalesce(
+                (SELECT max(value) FROM {name}_by_id WHERE key = id), {metric.if_absent}
+            )
             """
         )
     return metrics

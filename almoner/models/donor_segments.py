@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.decimals import as_total, or_zero
-from almoner.session import concurrently
+from almoner.session import concurrent_map
 from almoner.sources.scratch import materialize
 from almoner.sources.tables import Tables, literal_table
 
@@ -60,7 +60,7 @@ def find_centres(donors: DataFrame, segments: int = 4) -> DataFrame:
     centres = [cell.point for cell in cells.select("point").take(segments + 1)]
     if len(centres) > segments:
         learners = [KMeans(k=segments, weightCol="weight", seed=s, tol=0.01) for s in range(STARTS)]
-        fits = concurrently(spark, *(lambda each=each: each.fit(cells) for each in learners))
+        fits = concurrent_map(spark, lambda learner: learner.fit(cells), learners)
         best = min(fits, key=lambda fit: fit.summary.trainingCost)
         centres = [centre.tolist() for centre in best.clusterCenters()]
     centres.sort(key=lambda centre: centre[AXES.index("money")])

@@ -13,6 +13,7 @@ folding that one slice where they don't. All slices are then folded in parallel
 from __future__ import annotations
 
 import itertools
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from decimal import Decimal
 
@@ -26,7 +27,7 @@ from almoner.functions.ordering import asc
 from almoner.operators.joins import join_null_safe, join_summary
 from almoner.operators.rules import is_kind, undecided
 from almoner.operators.windows import SLICE, SplitWindow
-from almoner.session import concurrently
+from almoner.session import concurrent_map
 from almoner.sources.scratch import materialize
 from almoner.sources.tables import literal_table
 
@@ -164,16 +165,13 @@ def _with_slice_openings(steps: DataFrame) -> DataFrame:
         F.sum(forced).alias("forced_net"),
         F.sum(F.least(forced, F.lit(0))).alias("forced_relief"),
     )
-    ordered = sorted(totals.collect(), key=lambda row: (row.project is None, row.project, row.slice))
-    relays = [
-        lambda slices=list(slices): _relay(split, slices)
-        for _, slices in itertools.groupby(ordered, key=lambda row: row.project)
-    ]
+    by_project = defaultdict(list)
+    for row in sorted(totals.collect(), key=lambda row: row.slice):
+        by_project[row.project].append(row)
     spark = steps.sparkSession
+    relayed = concurrent_map(spark, lambda slices: _relay(split, slices), by_project.values())
     openings = literal_table(
-        spark,
-        itertools.chain.from_iterable(concurrently(spark, *relays)),
-        f"_project long, {SLICE} int, _carried long",
+        spark, itertools.chain(*relayed), f"_project long, {SLICE} int, _carried long"
     )
     return (
         join_null_safe(sliced, F.broadcast(openings), ["_project", SLICE])

@@ -106,7 +106,9 @@ def judge_volunteer_changes(tables: Tables, batch: DataFrame) -> DataFrame:
     return accept_rest(_in_arrival_order(requests, batch, VOLUNTEER))
 
 
-def judge_expense_changes(tables: Tables, batch: DataFrame, cap: Decimal = DEFAULT_CAP) -> DataFrame:
+def judge_expense_changes(
+    tables: Tables, batch: DataFrame, cap: Decimal = DEFAULT_CAP
+) -> DataFrame:
     """Changes to expenses, the first per key only.
 
     Edits and deletes move spend at their place in the arrival order, and creates face the cap.

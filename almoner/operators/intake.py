@@ -38,8 +38,12 @@ PAIR = ("event_id", "volunteer_id")
 
 
 def count_stored(stored: DataFrame, batch: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """How many stored rows have each of the batch's values of `keys`."""
-    return restrict_to(stored, batch, keys).groupBy(*keys).agg(F.count("*").alias(name))
+    """How many stored rows have each of the batch's values of `keys`.
+
+    Counting comes first, so that a hot key is collapsed before any shuffle. If the batch is small
+    enough to broadcast, Spark moves the restriction below the count by itself.
+    """
+    return restrict_to(stored.groupBy(*keys).agg(F.count("*").alias(name)), batch, keys)
 
 
 def flag_taken(

@@ -20,7 +20,7 @@ from almoner.operators.rules import (
 )
 from almoner.operators.windows import sum_before
 from almoner.schema import STORED_TABLES, UPLOAD_LINES, Table
-from almoner.session import concurrently
+from almoner.session import concurrent_map
 from almoner.sources.scratch import materialize
 from almoner.sources.tables import Tables
 
@@ -66,7 +66,7 @@ def judge_upload(upload: DataFrame) -> dict[str, DataFrame]:
     )
     order.prepare()
     while ready := order.get_ready():
-        concurrently(upload.sparkSession, *(lambda name=name: judge(name) for name in ready))
+        concurrent_map(upload.sparkSession, judge, ready)
         order.done(*ready)
     return judged
 

@@ -33,9 +33,10 @@ from almoner.operators.changes import (
 )
 from almoner.operators.intake import PAIR, as_participations, count_stored, with_next_ids
 from almoner.operators.joins import flag_known, join_summary, union_all
-from almoner.operators.requests import Timeline
+from almoner.operators.requests import CHANGES, Timeline
 from almoner.operators.rollups import spend_by_project
 from almoner.operators.rules import (
+    ACCEPTED,
     accept_rest,
     exceeds_column_size,
     flag_parents,
@@ -46,7 +47,7 @@ from almoner.operators.rules import (
     undecided,
 )
 from almoner.operators.windows import max_before, sum_before
-from almoner.schema import EVENT_VOLUNTEERS, EXPENSES, VOLUNTEER
+from almoner.schema import DONATION, EVENT_VOLUNTEERS, EXPENSES, PROJECT_EVENTS, VOLUNTEER, Table
 from almoner.sources.scratch import materialize
 from almoner.sources.tables import Tables
 
@@ -149,7 +150,7 @@ def _screen_volunteering(
 
 def replay_volunteering(
     tables: Tables, volunteers: DataFrame, participations: DataFrame, calls: DataFrame
-) -> tuple[DataFrame, DataFrame]:
+) -> dict[Table, DataFrame]:
     """Judge changes to volunteers, changes to participations and registration calls together.
 
     Returns the judged requests for each of the two tables. Registrations are numbered above
@@ -198,7 +199,49 @@ def replay_volunteering(
     )
     posted = accept_rest(settled.where(~of_volunteer & ~is_kind("REGISTER")))
     verdict = ["verdict", "error_code"]
-    return (
-        accept_rest(settled.where(of_volunteer)).select(*volunteers.columns, *verdict),
-        posted.unionByName(registered).select(*participations.columns, *verdict),
+    return {
+        VOLUNTEER: accept_rest(settled.where(of_volunteer)).select(*volunteers.columns, *verdict),
+        EVENT_VOLUNTEERS: posted.unionByName(registered).select(*participations.columns, *verdict),
+    }
+
+
+def _journal(requests: DataFrame, **entries: Column) -> DataFrame:
+    return requests.withColumns(entries).select(
+        "seq",
+        "kind",
+        "entity",
+        "row_key",
+        "verdict",
+        F.col("error_code").cast("int"),
+        F.col("rows_changed").cast("long"),
     )
+
+
+def journal_of_changes(table: Table, judged: DataFrame) -> DataFrame:
+    return _journal(
+        judged, entity=F.lit(table.name), row_key=F.col(table.key), rows_changed=is_accepted()
+    )
+
+
+def journal_of_closings(counted: DataFrame) -> DataFrame:
+    return _journal(
+        counted,
+        entity=F.lit(PROJECT_EVENTS.name),
+        row_key=F.col("event_id"),
+        verdict=F.lit(ACCEPTED),
+        error_code=F.lit(None),
+        rows_changed=F.col("tasks_closed"),
+    )
+
+
+def journal_of_other_requests(feed: DataFrame) -> DataFrame:
+    """The requests that ask for no change that is supported, lookups above all."""
+    editable = [table.name for table in (DONATION, EXPENSES, VOLUNTEER, EVENT_VOLUNTEERS)]
+    is_post = is_kind(*CHANGES) & F.col("entity").isin(editable)
+    return _journal(
+        feed.where(~is_post & ~is_kind("REGISTER", "CLOSE_TASKS")),
+        row_key=F.coalesce("ngo_id", "project_id", "volunteer_id"),
+        verdict=F.lit("NO_CHANGE"),
+        error_code=F.lit(None),
+        rows_changed=F.lit(0),
+    ).distinct()

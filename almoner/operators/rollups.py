@@ -72,7 +72,7 @@ def staffing_by_organization(staff: DataFrame) -> DataFrame:
 
 
 def participations_by_organization(tables: Tables) -> DataFrame:
-    """Participations whose event and project exist, with `ngo_id`, `project_id` and `event_date`."""
+    """Participations whose event and project exist, with their `ngo_id` and `event_date`."""
     events = tables.project_events.select("event_id", "project_id", "event_date").join(
         tables.projects.select("project_id", "ngo_id"), "project_id"
     )

@@ -41,7 +41,7 @@ def _judge_posts(
 
 
 def _append(tables: Tables, output: JobOutput, table: Table, judge: Judge) -> DataFrame:
-    """Judge the new rows for `table`, publish it with the accepted ones, and return the verdicts."""
+    """Judge the new rows for `table`, publish it with the accepted ones, return the verdicts."""
     judged = _judge_posts(tables, output, table, INSERTS, judge)
     output.publish_all(
         quarantine=judged.where(~is_accepted()),
@@ -115,7 +115,9 @@ def register_volunteers(
     tables = read_tables(spark, data_dir)
     output = open_output(spark, "register_volunteers", data_dir, output_dir)
     calls = registration_calls(tables.form_requests)
-    outcomes = output.resume("outcomes", lambda: intake.judge_registrations(tables, as_batch(calls)))
+    outcomes = output.resume(
+        "outcomes", lambda: intake.judge_registrations(tables, as_batch(calls))
+    )
     registered = outcomes.where(F.col("outcome") == "REGISTERED")
     output.publish(EVENT_VOLUNTEERS.name, intake.append_rows(tables, EVENT_VOLUNTEERS, registered))
     return outcomes

@@ -85,6 +85,7 @@ def sql_keyed_metrics(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Register the per-id metrics as SQL functions, and call each for every id."""
     tables = read_tables(spark, data_dir)
     metrics = register_sql(spark, tables)
+    columns = ("metric", "id", "number_value", "text_value")
 
     def calls(table: Table) -> DataFrame:
         rows = [
@@ -96,6 +97,6 @@ def sql_keyed_metrics(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         ]
         ids = _wanted(spark, tables, table, None).dropna().distinct().toDF("id")
         answers = spark.sql(f"SELECT array({', '.join(rows)}) AS answers FROM {{ids}}", ids=ids)
-        return answers.select(F.inline("answers")).toDF("metric", "id", "number_value", "text_value")
+        return answers.select(F.inline("answers")).toDF(*columns)
 
     return union_all(map(calls, (PROJECTS, VOLUNTEER, NGO)))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from almoner.operators.loading import data_lines
 from almoner.plans import reports
 from almoner.plans.reading_order import in_reading_order
 from almoner.schema import STORED_TABLES
-from almoner.session import concurrently
+from almoner.session import concurrent_map
 from almoner.sources.outputs import open_output
 from almoner.sources.tables import DataDir, read_tables
 from almoner.sources.uploads import read_csv_files, write_csv_files
@@ -65,8 +63,7 @@ def publish_reports(
         )
         return published.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
 
-    names = [only] if only else STANDARD_REPORTS
-    return union_all(concurrently(spark, *(lambda name=name: publish(name) for name in names)))
+    return union_all(concurrent_map(spark, publish, [only] if only else STANDARD_REPORTS))
 
 
 def write_yearly_ledgers(
@@ -80,15 +77,15 @@ def write_yearly_ledgers(
     tables = read_tables(spark, data_dir)
     output = open_output(spark, "write_yearly_ledgers", data_dir, output_dir, reads=LEDGER_DATES)
 
-    def write(ledger: str, date: str) -> DataFrame:
+    def write(ledger: str) -> DataFrame:
+        date = LEDGER_DATES[ledger]
         rows = tables[ledger].withColumn("ledger_year", F.year(date))
         return output.publish(ledger, rows, partition_by=["ledger_year"]).select(
             F.lit(ledger).alias("ledger"), "ledger_year", "amount", F.col(date).alias("at")
         )
 
-    written = concurrently(spark, *(lambda item=item: write(*item) for item in LEDGER_DATES.items()))
     return (
-        union_all(written)
+        union_all(concurrent_map(spark, write, LEDGER_DATES))
         .groupBy("ledger", "ledger_year")
         .agg(
             F.count("*").alias("row_count"),
@@ -112,8 +109,7 @@ def export_csv_tables(
     output = open_output(spark, "export_csv_tables", data_dir, output_dir, reads=STORED_TABLES)
 
     def write_all(folder: str) -> None:
-        writes = (partial(write_csv_files, tables[n], t, folder) for n, t in STORED_TABLES.items())
-        concurrently(spark, *writes)
+        concurrent_map(spark, lambda name: write_csv_files(tables, name, folder), STORED_TABLES)
 
     return (
         data_lines(read_csv_files(spark, output.publish_with("csv", write_all)))

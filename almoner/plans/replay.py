@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from almoner.operators import changes, finance, intake, replay
 from almoner.operators.budget_cap import DEFAULT_CAP
@@ -19,38 +18,13 @@ from almoner.operators.requests import (
     registration_calls,
 )
 from almoner.operators.rollups import with_project_money
-from almoner.operators.rules import ACCEPTED, is_accepted, is_kind
-from almoner.schema import (
-    DONATION,
-    EVENT_VOLUNTEERS,
-    EXPENSES,
-    PROJECT_EVENTS,
-    VOLUNTEER,
-    Table,
-)
-from almoner.session import concurrently
+from almoner.operators.rules import is_accepted
+from almoner.schema import DONATION, EVENT_TASKS, EVENT_VOLUNTEERS, EXPENSES, VOLUNTEER, Table
+from almoner.session import concurrent_map, concurrently
 from almoner.sources.increments import UpsertTable
 from almoner.sources.outputs import open_output
 from almoner.sources.tables import DataDir, read_tables
 
-EDITABLE_TABLES = (DONATION, EXPENSES, VOLUNTEER, EVENT_VOLUNTEERS)
-
-
-def _journal(requests: DataFrame, entity: Column, row_key: Column, changed: Column) -> DataFrame:
-    return requests.select(
-        "seq",
-        "kind",
-        entity.alias("entity"),
-        row_key.alias("row_key"),
-        "verdict",
-        "error_code",
-        changed.cast("long").alias("rows_changed"),
-    )
-
-
-def _with_verdict(requests: DataFrame, verdict: str) -> DataFrame:
-    return requests.withColumns({"verdict": F.lit(verdict), "error_code": F.lit(None).cast("int")})
-
 
 def replay_all_requests(
     spark: SparkSession,
@@ -68,43 +42,36 @@ def replay_all_requests(
     output = open_output(spark, "replay_all_requests", data_dir, output_dir, cap)
     feed = tables.form_requests
 
-    def apply_feed() -> DataFrame:
-        parts = [form_posts(feed, table, CHANGES) for table in EDITABLE_TABLES]
-        parts += [registration_calls(feed), closing_calls(feed)]
-        gifts, expenses, volunteers, participations, registrations, closings = concurrently(
-            spark, *(lambda part=part: as_batch(part) for part in parts)
-        )
-        judged_gifts, judged_expenses, judged_volunteering = concurrently(
-            spark,
-            lambda: changes.judge_donation_changes(tables, gifts),
-            lambda: replay.replay_expenses(tables, expenses, cap),
-            lambda: replay.replay_volunteering(tables, volunteers, participations, registrations),
-        )
-        written = output.publish_all(
-            donation_verdicts=judged_gifts,
-            expenses_verdicts=judged_expenses,
-            volunteer_verdicts=judged_volunteering[0],
-            event_volunteers_verdicts=judged_volunteering[1],
-            event_tasks=intake.close_tasks(tables, closings),
-        )
-        judged = {table: written[f"{table.name}_verdicts"] for table in EDITABLE_TABLES}
-        output.publish_all(
-            **{t.name: changes.apply_changes(tables, t, rows) for t, rows in judged.items()}
-        )
+    def posts(table: Table) -> DataFrame:
+        return as_batch(form_posts(feed, table, CHANGES))
+
+    def apply(table: Table, judged: DataFrame) -> DataFrame:
+        judged = output.publish(f"{table.name}_verdicts", judged)
+        output.publish(table.name, changes.apply_changes(tables, table, judged))
+        return replay.journal_of_changes(table, judged)
 
-        closed = _with_verdict(intake.count_closed_tasks(tables, closings), ACCEPTED)
-        edits = is_kind(*CHANGES) & F.col("entity").isin(*(t.name for t in EDITABLE_TABLES))
-        others = _with_verdict(feed.where(~edits & ~is_kind("REGISTER", "CLOSE_TASKS")), "NO_CHANGE")
-        looked_up = F.coalesce("ngo_id", "project_id", "volunteer_id")
-        return union_all(
-            [
-                *(_journal(judged[t], F.lit(t.name), F.col(t.key), is_accepted()) for t in judged),
-                _journal(closed, F.lit(PROJECT_EVENTS.name), closed.event_id, closed.tasks_closed),
-                _journal(others, F.col("entity"), looked_up, F.lit(0)).distinct(),
-            ]
+    def gifts() -> DataFrame:
+        return apply(DONATION, changes.judge_donation_changes(tables, posts(DONATION)))
+
+    def expenses() -> DataFrame:
+        return apply(EXPENSES, replay.replay_expenses(tables, posts(EXPENSES), cap))
+
+    def volunteering() -> DataFrame:
+        judged = replay.replay_volunteering(
+            tables, posts(VOLUNTEER), posts(EVENT_VOLUNTEERS), as_batch(registration_calls(feed))
         )
+        return union_all(concurrent_map(spark, lambda table: apply(table, judged[table]), judged))
+
+    def tasks() -> DataFrame:
+        calls = as_batch(closing_calls(feed))
+        output.publish(EVENT_TASKS.name, intake.close_tasks(tables, calls))
+        return replay.journal_of_closings(intake.count_closed_tasks(tables, calls))
+
+    def journal() -> DataFrame:
+        parts = concurrently(spark, gifts, expenses, volunteering, tasks)
+        return union_all([*parts, replay.journal_of_other_requests(feed)])
 
-    return output.resume("journal", apply_feed)
+    return output.resume("journal", journal)
 
 
 def intake_and_refresh_risk(

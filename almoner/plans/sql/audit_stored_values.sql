@@ -23,7 +23,8 @@ WITH
     FROM (SELECT COLUMNS(*)::VARCHAR FROM expenses)
 ),
 specs AS (
-    SELECT entity, generate_subscripts(columns, 1) AS place, string_split(unnest(columns), ' ') AS spec
+    SELECT
+        entity, generate_subscripts(columns, 1) AS place, string_split(unnest(columns), ' ') AS spec
     FROM declared
 )
 SELECT

@@ -4,7 +4,10 @@ SELECT
     event_id,
     if(
         seq = min(seq) OVER (PARTITION BY event_id),
-        (SELECT count(*) FROM event_tasks WHERE event_id = calls.event_id AND status <> 'COMPLETED'),
+        (
+            SELECT count(*) FROM event_tasks
+            WHERE event_id = calls.event_id AND status <> 'COMPLETED'
+        ),
         0
     ) AS tasks_closed
 FROM calls

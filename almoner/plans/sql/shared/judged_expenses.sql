@@ -26,6 +26,8 @@ steps AS (
 -- include spend_walk
 , judged_expenses AS (
     SELECT
-        k.*, coalesce(fault, if(refused, 'OVER_BUDGET', 'ACCEPTED')) AS verdict, spend AS spend_after
+        k.*,
+        coalesce(fault, if(refused, 'OVER_BUDGET', 'ACCEPTED')) AS verdict,
+        spend AS spend_after
     FROM keyed_expenses k LEFT JOIN spend_walk USING (seq)
 )

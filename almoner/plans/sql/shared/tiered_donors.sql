@@ -6,7 +6,7 @@
         name,
         total AS total_amount,
         ['BRONZE', 'SILVER', 'GOLD', 'PLATINUM'][
-            1 + coalesce((total >= 500000)::INT + (total >= 1000000)::INT + (total >= 5000000)::INT, 0)
+            1 + len(list_filter([500000, 1000000, 5000000], lambda lowest: total >= lowest))
         ] AS category
     FROM donor_totals
 )

@@ -36,7 +36,8 @@ typed_cells AS (
                 true
             ) THEN 'TOO_LARGE'
             WHEN kind = 'time' AND NOT coalesce(
-                field_text SIMILAR TO '[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3])(:[0-5][0-9]){2})?'
+                field_text SIMILAR TO
+                    '[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3])(:[0-5][0-9]){2})?'
                     AND year(try_cast(field_text AS TIMESTAMP)) >= 1,
                 false
             ) THEN 'UNPARSABLE'

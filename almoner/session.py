@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import contextvars
-from collections.abc import Callable, Mapping
+import functools
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+S = TypeVar("S")
 T = TypeVar("T")
 
 # These settings change how work is spread and held, never a result.
@@ -67,3 +69,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
             for action in actions
         ]
         return [future.result() for future in running]
+
+
+def concurrent_map(spark: SparkSession, action: Callable[[S], T], items: Iterable[S]) -> list[T]:
+    """Run one action `concurrently` for each item."""
+    return concurrently(spark, *(functools.partial(action, item) for item in items))

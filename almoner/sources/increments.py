@@ -61,7 +61,9 @@ class UpsertTable:
         self._keys = [field.name for field in self._schema if field.metadata == _KEY_MARK]
 
     @classmethod
-    def start(cls, location: Location, rows: DataFrame, keys: Sequence[str], stamp: str) -> UpsertTable:
+    def start(
+        cls, location: Location, rows: DataFrame, keys: Sequence[str], stamp: str
+    ) -> UpsertTable:
         """Write the opening rows, unless the table was last started under this stamp."""
         for key in keys:
             rows = rows.withMetadata(key, _KEY_MARK)

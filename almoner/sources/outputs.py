@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.schema import FORM_REQUESTS, STORED_TABLES
-from almoner.session import concurrently
+from almoner.session import concurrent_map
 from almoner.sources.files import Location
 from almoner.sources.increments import read_current
 from almoner.sources.scratch import scratch_scope, shared_folder
@@ -43,8 +43,8 @@ class JobOutput:
 
     def publish_all(self, **results: DataFrame) -> dict[str, DataFrame]:
         """Publish several independent results side by side."""
-        writes = [lambda item=item: self.publish(*item) for item in results.items()]
-        return dict(zip(results, concurrently(self.folder.spark, *writes), strict=True))
+        written = concurrent_map(self.folder.spark, lambda n: self.publish(n, results[n]), results)
+        return dict(zip(results, written, strict=True))
 
     def resume(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Like `publish`, for a result that takes work to build, which a rerun then skips.

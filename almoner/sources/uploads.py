@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from almoner.functions.decimals import or_zero
 from almoner.functions.text import empty_as_null
-from almoner.schema import UPLOAD_LINES, Table
+from almoner.schema import STORED_TABLES, UPLOAD_LINES
 from almoner.sources.scratch import materialize
-from almoner.sources.tables import DataDir, data_folders, find_table, read_tables
+from almoner.sources.tables import DataDir, Tables, data_folders, find_table, read_tables
 
 
 def read_upload(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -41,28 +41,31 @@ def read_csv_files(spark: SparkSession, *folders: str) -> DataFrame:
         earlier = window.orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
         return or_zero(F.sum("size").over(earlier)) + 1 - F.col("first")
 
-    shifts = blocks.select(
-        *block,
-        shift(Window.partitionBy()).alias("in_upload"),
-        shift(Window.partitionBy("file_path")).alias("in_file"),
+    by_name = F.regexp_replace("file_name", r"(_[0-9]+)?\.csv$", "")
+    by_folder = F.regexp_extract("file_path", r"/([^/]*)/part-[^/]*$", 1)
+    placed = materialize(
+        blocks.select(
+            *block,
+            F.lower(F.coalesce(empty_as_null(by_folder), by_name)).alias("entity"),
+            shift(Window.partitionBy()).alias("in_upload"),
+            shift(Window.partitionBy("file_path")).alias("in_file"),
+        )
     )
-    by_name = F.lower(F.regexp_replace("file_name", r"(_[0-9]+)?\.csv$", ""))
-    by_folder = F.lower(F.regexp_extract("file_path", r"([^/]*)/part-[^/]*$", 1))
-    return lines.join(shifts, block).select(
+    return lines.join(placed, block).select(
         (F.col("read_as") + F.col("in_upload")).alias("line_id"),
         "file_name",
-        F.coalesce(empty_as_null(by_folder), by_name).alias("entity"),
+        "entity",
         (F.col("read_as") + F.col("in_file")).cast("int").alias("line_no"),
         "line_text",
     )
 
 
-def write_csv_files(rows: DataFrame, table: Table, folder: str) -> None:
-    """Write a table as `<folder>/<table>/part-*.csv`. The format keeps times to the second."""
-    rows.select(*table.columns).write.options(
+def write_csv_files(tables: Tables, name: str, folder: str) -> None:
+    """Write a table as `<folder>/<name>/part-*.csv`. The format keeps times to the second."""
+    tables[name].select(*STORED_TABLES[name].columns).write.options(
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
-    ).csv(f"{folder}/{table.name}")
+    ).csv(f"{folder}/{name}")

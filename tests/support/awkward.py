@@ -25,7 +25,7 @@ SIZES = {
     "expenses": 80,
 }
 
-NAMES = ["Elmar", "elena", "MARA", "Émile", "Мария", " Ann ", 'Jo "Day"', "Care, Water", "a\\b", "😀"]
+NAMES = ["Elmer", "elena", "MARA", "Émile", "Мария", " Ann ", 'Jo "Day"', "Care, Inc", "a\\b", "😀"]
 LABELS = {
     "skills": ["First Aid", "first aid", "Teaching, First Aid", "IT", "IT ", "Ｚ", "😀", ""],
     "availability": ["Weekends", "WEEKDAYS", "Evenings"],

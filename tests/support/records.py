@@ -60,7 +60,7 @@ def write_folder(folder, **records):
 
 
 def read_folder(folder):
-    return {name: pq.read_table(Path(folder) / f"{name}.parquet").to_pylist() for name in ALL_TABLES}
+    return {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in ALL_TABLES}
 
 
 def amounts(*values, **shared):

@@ -25,8 +25,12 @@ def short_slices(monkeypatch):
 def test_sliced_project_equals_a_walk(build, budget, lowest):
     generator = random.Random(lowest)
     requests = [
-        {"expense_id": key, "staff_id": 1}
-        | {"project_id": generator.choice([1, 1, 1, 2, None]), "amount": generator.randint(lowest, 99)}
+        {
+            "expense_id": key,
+            "staff_id": 1,
+            "project_id": generator.choice([1, 1, 1, 2, None]),
+            "amount": generator.randint(lowest, 99),
+        }
         for key in range(500)
     ]
     tables = build(

@@ -24,10 +24,8 @@ def test_quotients_are_rounded_once(spark):
             ("99999999999999999999.99", "0.01"),
         ]
     ]
-    pairs += [
-        (Decimal(generator.randint(-(10**9), 10**9)) / 100, Decimal(generator.randint(1, 400)) / 100)
-        for _ in range(500)
-    ]
+    cents = [(generator.randint(-(10**9), 10**9), generator.randint(1, 400)) for _ in range(500)]
+    pairs += [(Decimal(n) / 100, Decimal(d) / 100) for n, d in cents]
     frame = spark.createDataFrame(pairs, "n decimal(38,2), d decimal(38,2)")
     for n, d, quotient, share in frame.select("*", ratio("n", "d"), percent("n", "d")).collect():
         assert Fraction(quotient) == half_up_cents(Fraction(n) / Fraction(d))

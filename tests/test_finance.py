@@ -16,7 +16,8 @@ def test_only_the_corrected_reports_count_equal_amounts_again(build, corrected,
         projects=[{"budget": 1000}], donation=amounts(100, 100, 50), expenses=amounts(80, 80)
     )
     report = finance.project_financial_health(tables, corrected)
-    assert values(report, "total_donated", "total_expenses", "net_balance", "funding_pct") == [health]
+    columns = ("total_donated", "total_expenses", "net_balance", "funding_pct")
+    assert values(report, *columns) == [health]
     graded = finance.project_risk(tables, corrected)
     assert values(graded, "expense_ratio_pct", "risk_level") == [risk]
 
@@ -75,7 +76,10 @@ def test_statements_answer_for_unknown_ids(spark, build):
         return values(statement(tables, ids), *columns, by="project_id")
 
     assert answers(finance.budget_utilization, "utilization_pct") == ["0.00", "25.00"]
-    assert answers(finance.project_statement, "found", "status") == [(False, None), (True, "DEFICIT")]
+    assert answers(finance.project_statement, "found", "status") == [
+        (False, None),
+        (True, "DEFICIT"),
+    ]
     assert answers(finance.project_balance_report, "balance", "status") == [
         (None, None),
         ("-50.00", "NEGATIVE BALANCE"),

@@ -19,7 +19,8 @@ def test_trend_skips_empty_months_and_restarts_each_year(build):
     gifts = {"2023-11-05": 100, "2023-12-31 23:59:59": 200, "2024-03-01": 600, None: 30}
     tables = build(donation=[{"donation_date": day, "amount": a} for day, a in gifts.items()])
     trend = fundraising.monthly_donation_trend(tables)
-    assert values(trend, "mo", "cumulative_yearly", "moving_avg_3mo", "growth_rate_pct", by="mo") == [
+    columns = ("mo", "cumulative_yearly", "moving_avg_3mo", "growth_rate_pct")
+    assert values(trend, *columns, by="mo") == [
         (None, "30.00", "276.67", "-95.00"),
         ("03", "600.00", "300.00", "200.00"),
         ("11", "100.00", "100.00", None),
@@ -54,7 +55,8 @@ def test_an_unknown_total_comes_first_and_spoils_only_the_listed_running_total(b
     tables = build(**donors_giving(50, None))
     listed = fundraising.top_donors(tables)
     assert values(listed, "donor_id", "cumulative", by="position") == [(2, None), (1, None)]
-    assert values(fundraising.donor_pareto(tables), "running_total", by="donor_id") == ["50.00", None]
+    pareto = fundraising.donor_pareto(tables)
+    assert values(pareto, "running_total", by="donor_id") == ["50.00", None]
 
 
 def test_tiers_start_at_their_limits(build):
@@ -71,7 +73,8 @@ def test_tiers_start_at_their_limits(build):
 
 def test_a_quarter_is_unknown_only_if_it_holds_the_whole_year_without_amounts(build):
     tables = build(donation=[{"donation_date": "2023-02-01"}, {"amount": 7}])
-    assert values(fundraising.seasonal_donations(tables), "q1", "q2", "annual_total", by="year") == [
+    report = fundraising.seasonal_donations(tables)
+    assert values(report, "q1", "q2", "annual_total", by="year") == [
         ("0.00", "0.00", "7.00"),
         (None, "0.00", None),
     ]

@@ -36,7 +36,8 @@ def test_an_invalid_row_does_not_claim_its_key(build):
     names = ("", "😀" * 51, "😀" * 50, "A")
     tables = build(form_requests=posts("volunteer", *(person | {"first_name": n} for n in names)))
     judged = intake.judge_volunteers(tables, batch(tables, VOLUNTEER))
-    assert values(judged, "verdict", by="seq") == ["MISSING", "TOO_LARGE", "ACCEPTED", "DUPLICATE_KEY"]
+    verdicts = values(judged, "verdict", by="seq")
+    assert verdicts == ["MISSING", "TOO_LARGE", "ACCEPTED", "DUPLICATE_KEY"]
 
 
 def test_a_refused_expense_uses_no_budget(build):
@@ -70,11 +71,12 @@ def test_registrations_get_consecutive_ids(build):
         {"volunteer_id": 1},
         {"volunteer_id": 3},
     ]
+    feed = posts("event_volunteers", *(call | {"event_id": 1} for call in calls), kind="REGISTER")
     tables = build(
         volunteer=[{}] * 3,
         project_events=[{}],
         event_volunteers=[{"ev_id": 7}],
-        form_requests=posts("event_volunteers", *(c | {"event_id": 1} for c in calls), kind="REGISTER"),
+        form_requests=feed,
     )
     outcomes = intake.judge_registrations(tables, registration_calls(tables.form_requests))
     assert values(outcomes, "outcome", "ev_id", "hours_volunteered", by="seq") == [

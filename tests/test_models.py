@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from almoner import read_tables
+from almoner.catalog import JOBS
 from almoner.models import forecast, matching
 from almoner.plans import modelling
 from almoner.sources.outputs import read_published
@@ -107,9 +108,9 @@ def test_predictions_ignore_the_outcomes_that_they_are_tested_on(spark, samples,
     records["donation"] = [g for g in records["donation"] if not is_held_out(g["donation_date"])]
     altered = write_folder(tmp_path, **records)
 
-    jobs = (modelling.donor_lapse_model, modelling.attendance_model, modelling.expense_category_model)
-    for job in jobs:
-        original, changed = (rows_of(job(spark, folder)) for folder in (samples / "sf0.001", altered))
+    for name in ("donor_lapse_model", "attendance_model", "expense_category_model"):
+        original = rows_of(JOBS[name](spark, samples / "sf0.001"))
+        changed = rows_of(JOBS[name](spark, altered))
         assert_same_rows([(r[0], r[-1]) for r in changed], [(r[0], r[-1]) for r in original])
 
 
@@ -202,7 +203,8 @@ def test_matching_equals_scoring_every_pair(spark, samples, awkward_dir, source)
 def suggestions(spark, sample_dir):
     """Suggestions made at the start of 2024, with what became of them.
 
-    `hit` is whether the volunteer then helped the organization, and `chance` how likely anyone was to.
+    `hit` is whether the volunteer then helped the organization; `chance` is the share of all
+    volunteers who did.
     """
     connection = duck(sample_dir)
     suggested = modelling.volunteer_project_matching(spark, sample_dir, dt.date(2024, 1, 1))
@@ -216,7 +218,8 @@ def suggestions(spark, sample_dir):
         later AS (SELECT DISTINCT ngo_id, volunteer_id FROM visits WHERE event_year = 2024)
         SELECT
             NOT EXISTS (
-                FROM visits WHERE project_id = s.project_id AND skill = s.skill AND event_year < 2024
+                FROM visits
+                WHERE project_id = s.project_id AND skill = s.skill AND event_year < 2024
             ),
             EXISTS (FROM later WHERE ngo_id = p.ngo_id AND volunteer_id = s.volunteer_id),
             (SELECT count(*) FROM later WHERE ngo_id = p.ngo_id) / (SELECT count(*) FROM volunteer)

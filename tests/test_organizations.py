@@ -6,11 +6,12 @@ from almoner.operators import organizations
 from tests.support.records import amounts, values
 
 
-@pytest.mark.parametrize(("corrected", "expected"), [(False, (4, "3500.00")), (True, (2, "1500.00"))])
+@pytest.mark.parametrize(
+    ("corrected", "expected"), [(False, (4, "3500.00")), (True, (2, "1500.00"))]
+)
 def test_standard_staff_report_counts_a_project_once_per_gift(build, corrected, expected):
-    tables = build(
-        ngo=[{}], staff=[{}], projects=[{"budget": 1000}, {"budget": 500}], donation=amounts(1, 2, 3)
-    )
+    projects = [{"budget": 1000}, {"budget": 500}]
+    tables = build(ngo=[{}], staff=[{}], projects=projects, donation=amounts(1, 2, 3))
     report = organizations.staff_performance(tables, corrected)
     assert values(report, "projects_managed", "total_budget_managed") == [expected]
 

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from almoner import read_tables
 from almoner.catalog import JOBS
 from almoner.functions.sql_metrics import register_sql
-from almoner.operators import browse, joins
+from almoner.operators import browse, intake, joins
 from almoner.plans import browsing, lookups, publishing, reports
 from tests.support.compare import assert_matches_sql
 from tests.support.settings import session_settings
 
-READ_ONLY_JOBS = [n for n, job in JOBS.items() if "output_dir" not in inspect.signature(job).parameters]
+READ_ONLY_JOBS = [
+    name for name, job in JOBS.items() if "output_dir" not in inspect.signature(job).parameters
+]
 
 # These order one row per month, year, category or organization, or the rows of a top list.
 MAY_USE_A_GLOBAL_WINDOW = {
@@ -80,6 +82,13 @@ def test_filters_and_literal_ids_reach_the_scan(spark, sample_dir, plan_of):
     assert "EqualTo(project_id,3)" in plan_of(spark.sql("SELECT project_balance(3)"))
 
 
+def test_a_small_batch_filters_the_stored_table_before_any_shuffle(spark, sample_dir, plan_of):
+    tables = read_tables(spark, sample_dir)
+    counts = intake.count_stored(tables.event_volunteers, tables.form_requests, intake.PAIR, "rows")
+    plan = plan_of(counts)
+    assert plan.index("partial_count") < plan.index("LeftSemi")
+
+
 def test_a_date_range_skips_the_other_years_of_a_ledger(spark, sample_dir, tmp_path, plan_of):
     publishing.write_yearly_ledgers(spark, sample_dir, str(tmp_path))
     tables = read_tables(spark, [sample_dir, tmp_path])

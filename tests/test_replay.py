@@ -1,7 +1,5 @@
 """Replaying the mixed feed in bulk gives what applying it request by request gives."""
 
-import pytest
-
 from almoner import read_tables
 from almoner.operators import budget_cap
 from almoner.plans.replay import replay_all_requests

@@ -62,7 +62,8 @@ def test_stream_survives_a_stop_in_its_second_batch(
     monkeypatch.setattr(increments, "UPSERTS_PER_SNAPSHOT", 2)
     feed, output_dir = Feed(awkward_dir, tmp_path / "data", in_order), str(tmp_path / "out")
     feed.deliver(0, 1)
-    with stop_while_writing(output, nth), pytest.raises(StreamingQueryException, match="on purpose"):
+    stopped = pytest.raises(StreamingQueryException, match="on purpose")
+    with stop_while_writing(output, nth), stopped:
         job(spark, feed.data_dir, output_dir, FILE_BY_FILE)
     feed.deliver(2)
     job(spark, feed.data_dir, output_dir, FILE_BY_FILE)

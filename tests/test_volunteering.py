@@ -20,10 +20,8 @@ def test_engagement_weighs_events_hours_and_presence(build):
 
 def test_levels_start_at_their_limits(spark, build):
     hours = ("9.99", 10, 50, 100)
-    tables = build(
-        volunteer=[{}] * 4,
-        event_volunteers=[{"volunteer_id": i, "hours_volunteered": h} for i, h in enumerate(hours, 1)],
-    )
+    shifts = [{"volunteer_id": i, "hours_volunteered": h} for i, h in enumerate(hours, 1)]
+    tables = build(volunteer=[{}] * 4, event_volunteers=shifts)
     report = volunteering.volunteer_status(tables, spark.range(5).toDF("volunteer_id"))
     levels = values(report, "status", by="volunteer_id")
     assert levels == ["NOT FOUND", "BEGINNER", "ACTIVE", "EXPERIENCED", "EXPERT"]
