@@ -10,14 +10,19 @@ import logging
 from collections.abc import Sequence
 from decimal import Decimal
 
+from pyspark.sql import DataFrame
+
 from almoner.catalog import JOBS
 from almoner.functions.ordering import asc, desc
 from almoner.functions.sql_metrics import register_sql
 from almoner.plans.reading_order import in_reading_order
 from almoner.session import build_session
 from almoner.sources.tables import read_tables
+from almoner.streaming.job import Pace
 
 DATE_OPTIONS = ("as_of", "date_from", "date_to")
+# Options that are text even if they look like a number.
+TEXT_OPTIONS = ("search", "name", "skills", "availability", "category", "payment_method", "status")
 
 
 def job_option(text: str) -> tuple[str, object]:
@@ -25,6 +30,8 @@ def job_option(text: str) -> tuple[str, object]:
     name, equals, value = text.partition("=")
     if not equals:
         raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+    if name in TEXT_OPTIONS:
+        return name, value
     if name in DATE_OPTIONS:
         return name, dt.date.fromisoformat(value)
     if name == "order_by":
@@ -43,6 +50,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", help="a name from `almoner list`")
     run.add_argument("--output", help="the job's output folder; give it again to resume")
     run.add_argument("--set", type=job_option, action="append", default=[], metavar="NAME=VALUE")
+    run.add_argument("--every", help='keep a stream running, with a batch every, say, "1 minute"')
+    run.add_argument("--files-per-batch", type=int, help="limit the size of a stream's batches")
     sql = commands.add_parser("sql", help="query the tables and the per-id metrics")
     sql.add_argument("statement")
     for command in (run, sql):
@@ -55,6 +64,32 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _job_options(args: argparse.Namespace) -> dict[str, object]:
+    """The keyword arguments for the chosen job, checked against its signature."""
+    if args.job not in JOBS:
+        raise ValueError(f"there is no job {args.job!r}; see `almoner list`")
+    options = dict(args.set)
+    if args.output:
+        options["output_dir"] = args.output
+    if args.every or args.files_per_batch:
+        options["pace"] = Pace(args.files_per_batch, args.every)
+    try:
+        inspect.signature(JOBS[args.job]).bind_partial(**options)
+    except TypeError as error:
+        raise ValueError(f"{args.job} {error}") from error
+    return options
+
+
+def _result(args: argparse.Namespace) -> DataFrame:
+    if args.command == "sql":
+        spark = build_session(args.master)
+        register_sql(spark, read_tables(spark, args.data))
+        return spark.sql(args.statement)
+    options = _job_options(args)
+    result = JOBS[args.job](build_session(args.master), args.data, **options)
+    return in_reading_order(args.job, result)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
@@ -63,24 +98,12 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:36}{inspect.getdoc(job).splitlines()[0]}")
         return
 
-    if args.command == "run":
-        if args.job not in JOBS:
-            parser.error(f"there is no job {args.job!r}; see `almoner list`")
-        options = dict(args.set) | ({"output_dir": args.output} if args.output else {})
-        try:
-            inspect.signature(JOBS[args.job]).bind_partial(**options)
-        except TypeError as error:
-            parser.error(f"{args.job} {error}")
-
     logging.basicConfig(format="%(message)s")
     logging.getLogger("almoner").setLevel(logging.INFO)
-    spark = build_session(args.master)
-    if args.command == "run":
-        result = in_reading_order(args.job, JOBS[args.job](spark, args.data, **options))
-    else:
-        register_sql(spark, read_tables(spark, args.data))
-        result = spark.sql(args.statement)
-
+    try:
+        result = _result(args)
+    except (FileNotFoundError, ValueError) as error:
+        parser.error(str(error))
     if args.save:
         result.write.parquet(args.save)
     else:

@@ -6,7 +6,7 @@ or that the request feed mentions, so unknown ids show up, and the listings cove
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,70 +15,77 @@ from almoner.functions.decimals import TOTAL
 from almoner.functions.sql_metrics import register_sql
 from almoner.operators import finance, organizations, volunteering
 from almoner.operators.joins import union_all
-from almoner.schema import NGO, PROJECT_EVENTS, PROJECTS, VOLUNTEER, Table
-from almoner.sources.tables import DataDir, Tables, read_tables
+from almoner.schema import FORM_REQUESTS, NGO, PROJECT_EVENTS, PROJECTS, VOLUNTEER, Table
+from almoner.sources.tables import DataDir, Tables, literal_table, read_tables
 
 Ids = Sequence[int] | None
+Operator = Callable[[Tables, DataFrame], DataFrame]
 
 
-def _given(spark: SparkSession, table: Table, ids: Ids) -> DataFrame | None:
+def _mentioned_ids(tables: Tables, table: Table) -> DataFrame:
+    ids = tables[table.name].select(table.key)
+    if FORM_REQUESTS.name in tables:
+        ids = ids.union(tables.form_requests.select(table.key))
+    return ids
+
+
+def _statement(
+    spark: SparkSession, data_dir: DataDir, operator: Operator, table: Table, ids: Ids
+) -> DataFrame:
+    tables = read_tables(spark, data_dir)
     if ids is None:
-        return None
-    return spark.range(1).select(F.explode(F.lit(list(ids)).cast("array<long>")).alias(table.key))
+        return operator(tables, _mentioned_ids(tables, table))
 
+    def narrowed(name: str) -> DataFrame:
+        """A filter on literal ids reaches the Parquet scan, which a join with them would not."""
+        rows = tables[name]
+        return rows.where(F.col(table.key).isin(*ids)) if table.key in rows.columns else rows
 
-def _wanted(spark: SparkSession, tables: Tables, table: Table, ids: Ids) -> DataFrame:
-    if ids is not None:
-        return _given(spark, table, ids)
-    sources = [name for name in (table.name, "form_requests") if name in tables]
-    return union_all(tables[name].select(table.key) for name in sources)
+    return operator(Tables(narrowed), literal_table(spark, zip(ids), f"{table.key} long"))
 
 
 def budget_utilization(spark: SparkSession, data_dir: DataDir, ids: Ids = None) -> DataFrame:
     """Look up the money raised and the share of budget spent, per project id."""
-    tables = read_tables(spark, data_dir)
-    return finance.budget_utilization(tables, _wanted(spark, tables, PROJECTS, ids))
+    return _statement(spark, data_dir, finance.budget_utilization, PROJECTS, ids)
 
 
 def project_statement(spark: SparkSession, data_dir: DataDir, ids: Ids = None) -> DataFrame:
     """Produce the full financial statement, per project id."""
-    tables = read_tables(spark, data_dir)
-    return finance.project_statement(tables, _wanted(spark, tables, PROJECTS, ids))
+    return _statement(spark, data_dir, finance.project_statement, PROJECTS, ids)
 
 
 def project_balance_report(spark: SparkSession, data_dir: DataDir, ids: Ids = None) -> DataFrame:
     """Report the balance and its sign, per project id."""
-    tables = read_tables(spark, data_dir)
-    return finance.project_balance_report(tables, _wanted(spark, tables, PROJECTS, ids))
+    return _statement(spark, data_dir, finance.project_balance_report, PROJECTS, ids)
 
 
 def volunteer_status(spark: SparkSession, data_dir: DataDir, ids: Ids = None) -> DataFrame:
     """Give total hours and experience level, per volunteer id."""
-    tables = read_tables(spark, data_dir)
-    return volunteering.volunteer_status(tables, _wanted(spark, tables, VOLUNTEER, ids))
+    return _statement(spark, data_dir, volunteering.volunteer_status, VOLUNTEER, ids)
 
 
 def volunteer_history(spark: SparkSession, data_dir: DataDir, ids: Ids = None) -> DataFrame:
     """List participations in date order with the experience level, per volunteer id."""
-    tables = read_tables(spark, data_dir)
-    return volunteering.volunteer_history(tables, _wanted(spark, tables, VOLUNTEER, ids))
+    return _statement(spark, data_dir, volunteering.volunteer_history, VOLUNTEER, ids)
 
 
 def organization_summary(spark: SparkSession, data_dir: DataDir, ids: Ids = None) -> DataFrame:
     """Give the money raised and the number of different volunteers, per organization id."""
-    tables = read_tables(spark, data_dir)
-    return organizations.organization_summary(tables, _wanted(spark, tables, NGO, ids))
+    return _statement(spark, data_dir, organizations.organization_summary, NGO, ids)
 
 
 def event_roster(spark: SparkSession, data_dir: DataDir, ids: Ids = None) -> DataFrame:
     """List each event's volunteers, most hours first."""
-    tables = read_tables(spark, data_dir)
-    return volunteering.event_roster(tables, _given(spark, PROJECT_EVENTS, ids))
+    if ids is None:
+        return volunteering.event_roster(read_tables(spark, data_dir))
+    return _statement(spark, data_dir, volunteering.event_roster, PROJECT_EVENTS, ids)
 
 
 def staff_payroll(spark: SparkSession, data_dir: DataDir, ids: Ids = None) -> DataFrame:
     """List each organization's employees by salary, with head count, payroll and mean."""
-    return organizations.staff_payroll(read_tables(spark, data_dir), _given(spark, NGO, ids))
+    if ids is None:
+        return organizations.staff_payroll(read_tables(spark, data_dir))
+    return _statement(spark, data_dir, organizations.staff_payroll, NGO, ids)
 
 
 def sql_keyed_metrics(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -95,7 +102,7 @@ def sql_keyed_metrics(spark: SparkSession, data_dir: DataDir) -> DataFrame:
             for name, metric in metrics.items()
             if metric.key == table.key
         ]
-        ids = _wanted(spark, tables, table, None).dropna().distinct().toDF("id")
+        ids = _mentioned_ids(tables, table).dropna().distinct().toDF("id")
         answers = spark.sql(f"SELECT array({', '.join(rows)}) AS answers FROM {{ids}}", ids=ids)
         return answers.select(F.inline("answers")).toDF(*columns)
 

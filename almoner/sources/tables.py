@@ -74,7 +74,11 @@ def read_tables(spark: SparkSession, data_dir: DataDir) -> Tables:
 
 def data_folders(spark: SparkSession, data_dir: DataDir) -> list[Location]:
     paths = [data_dir] if isinstance(data_dir, str | os.PathLike) else data_dir
-    return [Location(spark, path) for path in paths]
+    folders = [Location(spark, path) for path in paths]
+    for folder in folders:
+        if not folder.exists():
+            raise FileNotFoundError(f"There is no data folder {folder.path}")
+    return folders
 
 
 def find_table(spark: SparkSession, data_dir: DataDir, name: str) -> Location | None:

@@ -28,8 +28,11 @@ def read_csv_files(spark: SparkSession, *folders: str) -> DataFrame:
     earlier blocks, so no file has to pass through one task.
     """
     block = ["file_path", "file_name", "file_block_start"]
+    files = spark.read.text(list(folders), pathGlobFilter="*.csv", recursiveFileLookup=True)
+    if not files.inputFiles():
+        raise FileNotFoundError(f"No CSV files in {', '.join(folders)}")
     lines = materialize(
-        spark.read.text(list(folders), pathGlobFilter="*.csv", recursiveFileLookup=True).select(
+        files.select(
             *(f"_metadata.{name}" for name in block),
             F.monotonically_increasing_id().alias("read_as"),
             F.col("value").alias("line_text"),

@@ -24,6 +24,18 @@ def test_run_passes_options_and_saves_the_result(spark, data_dir, tmp_path):
     assert values(spark.read.parquet(saved), "amount", by="position") == ["20.00", "9.00"]
 
 
+def test_a_search_for_digits_is_still_text(data_dir, capsys):
+    main(["run", "browse_expenses", "--data", data_dir, "--set", "search=9"])
+    printed = capsys.readouterr().out
+    assert "9.00" in printed and "5.00" not in printed
+
+
+def test_a_mistyped_overlay_is_not_ignored(data_dir, capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "expense_breakdown", "--data", data_dir, "--data", f"{data_dir}-typo"])
+    assert "no data folder" in capsys.readouterr().err
+
+
 def test_run_answers_for_given_ids(data_dir, capsys):
     main(["run", "project_statement", "--data", data_dir, "--set", "ids=[1, 404]"])
     printed = capsys.readouterr().out

@@ -1,9 +1,11 @@
 """Every job whose result SQL can state, against DuckDB."""
 
+from inspect import signature
+
 import pytest
 
 from almoner.catalog import JOBS, defining_sql
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, assert_same_rows, duck, rows_of
 
 STATED = [name for name, job in JOBS.items() if defining_sql(job)]
 
@@ -19,3 +21,10 @@ def test_job_matches_its_sql(spark, request, folder, name):
 def test_other_jobs_cope_with_empty_tables(spark, empty_dir, name):
     rows = JOBS[name](spark, empty_dir).collect()
     assert all(row.row_count == 0 for row in rows)
+
+
+@pytest.mark.parametrize("name", [n for n in STATED if "ids" in signature(JOBS[n]).parameters])
+def test_asking_for_one_id_gives_its_rows_of_the_whole_result(spark, awkward_dir, name):
+    whole = duck(awkward_dir).sql(defining_sql(JOBS[name])).fetchall()
+    asked = JOBS[name](spark, awkward_dir, ids=[1, 1])
+    assert_same_rows(rows_of(asked), [row for row in whole if row[0] == 1])

@@ -80,6 +80,8 @@ def test_filters_and_literal_ids_reach_the_scan(spark, sample_dir, plan_of):
     assert "EqualTo(status,RECEIVED)" in plan and "EqualTo(donor_id,7)" in plan
     register_sql(spark, tables)
     assert "EqualTo(project_id,3)" in plan_of(spark.sql("SELECT project_balance(3)"))
+    plan = plan_of(lookups.project_statement(spark, sample_dir, ids=[3]))
+    assert plan.count("EqualTo(project_id,3)") == 3
 
 
 def test_a_small_batch_filters_the_stored_table_before_any_shuffle(spark, sample_dir, plan_of):

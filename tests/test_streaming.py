@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -39,9 +41,10 @@ class Feed:
 
     def deliver(self, *numbers):
         for number in numbers:
-            path = self._folder / f"{number}.parquet"
-            pq.write_table(arrow_table("form_requests", self._files[number]), path)
-            os.utime(path, (1_700_000_000 + number,) * 2)
+            hidden = self._folder / f".{number}.parquet"
+            pq.write_table(arrow_table("form_requests", self._files[number]), hidden)
+            os.utime(hidden, (1_700_000_000 + number,) * 2)
+            hidden.rename(self._folder / f"{number}.parquet")
 
 
 @pytest.mark.parametrize(
@@ -90,3 +93,20 @@ def test_a_stream_may_start_before_its_first_file(spark, awkward_dir, tmp_path):
         for name in ("accepted", "refused")
     }
     assert verdicts == {"accepted": {"ACCEPTED"}, "refused": {"NO_PARENT", "ALREADY_REGISTERED"}}
+
+
+def test_a_running_stream_picks_up_new_files(spark, awkward_dir, tmp_path):
+    job = volunteers.stream_volunteer_intake
+    feed = Feed(awkward_dir, tmp_path / "data", in_order=False)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, feed.data_dir, pace=Pace(interval="200 milliseconds"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for number in range(3):
+                feed.deliver(number)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), job, awkward_dir)
