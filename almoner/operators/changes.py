@@ -35,6 +35,9 @@ from almoner.schema import DONATION, EVENT_VOLUNTEERS, EXPENSES, VOLUNTEER, Tabl
 from almoner.sources.scratch import materialize
 from almoner.sources.tables import Tables
 
+# The columns by which an expense counts against a budget.
+SPENDING = ("project_id", "amount")
+
 
 def screen_changes(
     tables: Tables, table: Table, batch: DataFrame, remember: Sequence[str] = ()
@@ -113,7 +116,7 @@ def judge_expense_changes(
 
     Edits and deletes move spend at their place in the arrival order, and creates face the cap.
     """
-    screened = screen_changes(tables, EXPENSES, batch, remember=("project_id", "amount"))
+    screened = screen_changes(tables, EXPENSES, batch, remember=SPENDING)
     limits = project_limits(tables.projects, spend_by_project(tables.expenses), cap)
     tracked = track_spend(
         _first_change_only(screened, batch, EXPENSES), limits, replaces=F.col("_stored")
