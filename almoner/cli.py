@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 
 from almoner.catalog import JOBS
 from almoner.functions.ordering import asc, desc
-from almoner.functions.sql_metrics import register_sql
 from almoner.plans.reading_order import in_reading_order
 from almoner.session import build_session
 from almoner.sources.tables import read_tables
+from almoner.sql_metrics import register_sql
 from almoner.streaming.job import Pace
 
 DATE_OPTIONS = ("as_of", "date_from", "date_to")

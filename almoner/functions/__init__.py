@@ -1 +1 @@
-"""Column expressions shared by the operators, and the metrics exposed to SQL."""
+"""Column expressions shared by the operators."""

@@ -1,22 +1,22 @@
 """Suggesting a category for an expense from the words of its description and its size.
 
-Naive Bayes over hashed words trains in one pass, and its size doesn't grow with the vocabulary.
+Naive Bayes needs no iterations. It learns the most frequent words and categories only, so that
+free text can't make the model grow with the table.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.text import normalized_label
 from almoner.sources.tables import Tables
 
-WORD_SLOTS = 1 << 14
-# Small, so that the many unused slots don't drown the words of a rare category.
-SMOOTHING = 0.01
+VOCABULARY_SIZE = 20_000
+MAX_CATEGORIES = 200
 
 
 def split_expenses(tables: Tables, year: int) -> tuple[DataFrame, DataFrame]:
@@ -27,21 +27,27 @@ def split_expenses(tables: Tables, year: int) -> tuple[DataFrame, DataFrame]:
     words = F.regexp_extract_all(F.lower(F.coalesce("description", F.lit(""))), F.lit(r"\p{L}+"), 0)
     size = F.concat_ws(":", F.lit("size"), F.floor(F.log2(F.abs("amount") + 1)).cast("string"))
     label = normalized_label("category")
-    described = tables.expenses.select(
+    teaches = (label.isNotNull() & (F.year("expense_date") < year)).eqNullSafe(True)
+    columns = [
         "expense_id",
         label.alias("known_label"),
         F.array_append(F.array_distinct(words), size).alias("words"),
-        (label.isNotNull() & (F.year("expense_date") < year)).eqNullSafe(True).alias("teaches"),
-    )
-    hashed = HashingTF(numFeatures=WORD_SLOTS, inputCol="words", outputCol="features").transform(
-        described
-    )
-    return hashed.where("teaches"), hashed.where("not teaches")
+    ]
+    expenses = tables.expenses
+    return expenses.where(teaches).select(*columns), expenses.where(~teaches).select(*columns)
 
 
 def fit_categories(examples: DataFrame) -> PipelineModel:
-    stages = [StringIndexer(inputCol="taught", outputCol="label"), NaiveBayes(smoothing=SMOOTHING)]
-    return Pipeline(stages=stages).fit(examples.withColumnRenamed("known_label", "taught"))
+    """A model from `words` to `predicted_label`. There must be at least one example."""
+    frequencies = examples.groupBy("known_label").count().orderBy(F.desc("count"), "known_label")
+    categories = [row.known_label for row in frequencies.take(MAX_CATEGORIES)]
+    number = F.array_position(F.lit(categories), F.col("known_label")) - 1
+    stages = [
+        CountVectorizer(vocabSize=VOCABULARY_SIZE, inputCol="words", outputCol="features"),
+        NaiveBayes(),
+        IndexToString(inputCol="prediction", outputCol="predicted_label", labels=categories),
+    ]
+    return Pipeline(stages=stages).fit(examples.withColumn("label", number).where("label >= 0"))
 
 
 def suggest_categories(model: PipelineModel | None, expenses: DataFrame) -> DataFrame:
@@ -49,8 +55,5 @@ def suggest_categories(model: PipelineModel | None, expenses: DataFrame) -> Data
     if model is None:
         predicted = expenses.withColumn("predicted_label", F.lit(None).cast("string"))
     else:
-        names = IndexToString(
-            inputCol="prediction", outputCol="predicted_label", labels=model.stages[0].labels
-        )
-        predicted = names.transform(model.stages[-1].transform(expenses))
+        predicted = model.transform(expenses)
     return predicted.select("expense_id", "known_label", "predicted_label")

@@ -2,41 +2,24 @@
 
 This is not a running sum. With room for 150, expenses of 100, 80 and 40 admit the first and
 the last, because a refused expense uses no budget. Each verdict thus depends on all earlier
-ones, and a project's steps have to be folded in order.
-
-Projects are folded in parallel, streaming through Arrow batches. A project with very many
-steps is cut into slices, so that no task receives it whole. The spend with which each slice
-opens is found first: from the slice's totals where its steps all pass or all fail, and by
-folding that one slice where they don't. All slices are then folded in parallel too.
+ones. This module turns requests into steps on their projects' spend; `spend_fold` walks them.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
 from decimal import Decimal
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from almoner.functions.decimals import from_cents, or_zero, to_cents
-from almoner.functions.ordering import asc
-from almoner.operators.joins import join_null_safe, join_summary
+from almoner.operators.joins import join_summary
 from almoner.operators.rules import is_kind, undecided
-from almoner.operators.windows import SLICE, SplitWindow
-from almoner.session import concurrent_map
-from almoner.sources.scratch import materialize
-from almoner.sources.tables import literal_table
+from almoner.operators.spend_fold import fold_steps
 
 # A project may spend up to this multiple of its budget.
 DEFAULT_CAP = Decimal("1.5")
 
-# The fewest and most steps in a slice. A shorter one would cost more to schedule than to fold.
-SLICE_LIMITS = (20_000, 2_000_000)
-
 
 def project_limits(projects: DataFrame, spend: DataFrame, cap: Decimal = DEFAULT_CAP) -> DataFrame:
     """Each project's opening spend and ceiling in whole cents. No budget means no ceiling.
@@ -93,7 +76,7 @@ def track_spend(
         }
     )
     return (
-        _fold(_with_slice_openings(materialize(steps)))
+        fold_steps(steps)
         .where("_own")
         .select(
             *requests.columns,
@@ -101,106 +84,3 @@ def track_spend(
             F.when(F.col("_in_project"), from_cents("_spend")).alias("spend_after"),
         )
     )
-
-
-def _fold(steps: DataFrame) -> DataFrame:
-    """Walk every slice in arrival order, adding `_over_budget` and the `_spend` after each step."""
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(batch: pa.RecordBatch, *names: str) -> Iterator[tuple[int, ...]]:
-            numbers = (batch[name].cast(pa.int64()).fill_null(0).to_numpy() for name in names)
-            return zip(*(column.tolist() for column in numbers), strict=True)
-
-        current, spend, admitted = None, 0, {}
-        for batch in batches:
-            refusals, spends = [], []
-            for part, (opening, ceiling), (seq, cents, capped), (origin, assumed) in zip(
-                rows(batch, "_in_project", "_project", SLICE),
-                rows(batch, "_opening", "_ceiling"),
-                rows(batch, "seq", "_cents", "_capped"),
-                rows(batch, "_origin", "_origin_admitted"),
-                strict=True,
-            ):
-                if part != current:
-                    current, spend, admitted = part, opening, {}
-                if capped:
-                    counts = admitted[seq] = spend + cents <= ceiling
-                else:
-                    counts = admitted.get(origin, assumed)
-                if counts:
-                    spend += cents
-                refusals.append(bool(capped) and not counts)
-                spends.append(spend)
-            judged = batch.append_column("_over_budget", pa.array(refusals, pa.bool_()))
-            yield judged.append_column("_spend", pa.array(spends, pa.int64()))
-
-    results = [StructField("_over_budget", BooleanType()), StructField("_spend", LongType())]
-    return (
-        steps.repartition("_project", SLICE)
-        .sortWithinPartitions("_project", SLICE, "seq", "_own")
-        .mapInArrow(walk, StructType([*steps.schema, *results]))
-    )
-
-
-def _with_slice_openings(steps: DataFrame) -> DataFrame:
-    """Add `SLICE`, and make `_opening` the spend at the start of that slice."""
-    window = SplitWindow.fit(steps, ["_project"], [asc("seq")], SLICE_LIMITS)
-    sliced = window.with_slice(steps)
-    if not window.cuts:
-        return sliced
-
-    working_columns = ["seq", *(name for name in sliced.columns if name.startswith("_"))]
-    split = sliced.where(window.in_split_group).select(*working_columns)
-    split = materialize(split.withColumn("slice", F.col(SLICE)).repartition("slice"), ["slice"])
-    cents, capped = F.col("_cents"), F.col("_capped")
-    forced = F.when(~capped, cents).otherwise(0)
-    # One row per slice, of which `SplitWindow` allows only a fixed number.
-    totals = split.groupBy(F.col("_project").alias("project"), "slice").agg(
-        F.first("_opening").alias("opening"),
-        F.first("_ceiling").alias("ceiling"),
-        F.count_if(F.col("_origin") != F.col("seq")).alias("dependent_steps"),
-        F.min(F.when(capped, cents)).alias("smallest_capped"),
-        F.sum(cents).alias("net"),
-        F.sum(F.greatest(cents, F.lit(0))).alias("gross"),
-        F.sum(forced).alias("forced_net"),
-        F.sum(F.least(forced, F.lit(0))).alias("forced_relief"),
-    )
-    by_project = defaultdict(list)
-    for row in sorted(totals.collect(), key=lambda row: row.slice):
-        by_project[row.project].append(row)
-    spark = steps.sparkSession
-    relayed = concurrent_map(spark, lambda slices: _relay(split, slices), by_project.values())
-    openings = literal_table(
-        spark, itertools.chain(*relayed), f"_project long, {SLICE} int, _carried long"
-    )
-    return (
-        join_null_safe(sliced, F.broadcast(openings), ["_project", SLICE])
-        .withColumn("_opening", F.coalesce("_carried", "_opening"))
-        .drop("_carried")
-    )
-
-
-def _relay(split: DataFrame, slices: Sequence[Row]) -> list[tuple[int, int, int]]:
-    """Carry one project's spend from slice to slice; returns (project, slice, opening spend)."""
-    spends = [slices[0].opening]
-    for totals in slices[:-1]:
-        closing = _closing_from_totals(spends[-1], totals)
-        if closing is None:
-            one_slice = split.where(
-                (F.col("slice") == totals.slice) & F.col("_project").eqNullSafe(totals.project)
-            )
-            folded = _fold(one_slice.withColumn("_opening", F.lit(spends[-1]).cast("long")))
-            closing = folded.agg(F.max_by("_spend", F.struct("seq", "_own"))).first()[0]
-        spends.append(closing)
-    return [(row.project, row.slice, spend) for row, spend in zip(slices, spends, strict=True)]
-
-
-def _closing_from_totals(opening: int, totals: Row) -> int | None:
-    """The spend after a slice, if its totals prove that all steps pass or all capped ones fail."""
-    if totals.dependent_steps:
-        return None
-    if totals.smallest_capped is None or opening + totals.gross <= totals.ceiling:
-        return opening + totals.net
-    if opening + totals.forced_relief + totals.smallest_capped > totals.ceiling:
-        return opening + totals.forced_net
-    return None

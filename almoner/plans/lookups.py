@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.functions.decimals import TOTAL
-from almoner.functions.sql_metrics import register_sql
 from almoner.operators import finance, organizations, volunteering
 from almoner.operators.joins import union_all
 from almoner.schema import FORM_REQUESTS, NGO, PROJECT_EVENTS, PROJECTS, VOLUNTEER, Table
 from almoner.sources.tables import DataDir, Tables, literal_table, read_tables
+from almoner.sql_metrics import register_sql
 
 Ids = Sequence[int] | None
 Operator = Callable[[Tables, DataFrame], DataFrame]

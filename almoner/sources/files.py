@@ -45,13 +45,10 @@ class Location:
         return sorted(status.getPath().getParent().getName() for status in matches)
 
     def signature(self) -> str:
-        """Text that changes when files are added, removed or rewritten here."""
+        """Text that changes when this file is rewritten, or this folder gains or loses files."""
         summary = self._fs.getContentSummary(self._path)
-        entries = sorted(
-            (status.getPath().getName(), status.getModificationTime())
-            for status in self._fs.listStatus(self._path)
-        )
-        return f"{self.uri()} {summary.getFileCount()} {summary.getLength()} {entries}"
+        modified = self._fs.getFileStatus(self._path).getModificationTime()
+        return f"{self.uri()} {summary.getFileCount()} {summary.getLength()} {modified}"
 
 
 class TemporaryFolder(Location):

@@ -72,11 +72,13 @@ def open_output(
 ) -> JobOutput:
     """The output of `job`, run with `parameters` on the present files of the tables it `reads`.
 
-    If the data folder holds none of those tables, all of its files count as the input.
+    If the data folder holds none of those tables, whatever it does hold counts as the input.
     """
-    tables = [found for name in reads if (found := find_table(spark, data_dir, name))]
-    inputs = [location.signature() for location in tables or data_folders(spark, data_dir)]
-    digest = hashlib.sha256(repr((job, inputs, parameters)).encode()).hexdigest()
+    inputs = [found for name in reads if (found := find_table(spark, data_dir, name))]
+    if not inputs:
+        inputs = [top / name for top in data_folders(spark, data_dir) for name in top.children()]
+    signatures = [location.signature() for location in inputs]
+    digest = hashlib.sha256(repr((job, signatures, parameters)).encode()).hexdigest()
     return JobOutput(output_folder(spark, job, data_dir, output_dir), digest[:12])
 
 

@@ -46,6 +46,9 @@ class StreamJob:
         self.tables = read_tables(spark, data_dir)
         self._feed = locate_table(spark, data_dir, FORM_REQUESTS.name)
         self._folder = output_folder(spark, name, data_dir, output_dir)
+        self._checkpoint = self._folder / "checkpoint" / name
+        if others := set((self._folder / "checkpoint").children()) - {name}:
+            raise ValueError(f"{output_dir} already belongs to the stream {others.pop()}.")
 
     def log(self, name: str) -> BatchLog:
         return BatchLog(self._folder / name)
@@ -71,12 +74,11 @@ class StreamJob:
                 process(self.spark.read.schema(arrived.schema).parquet(path), f"batch-{batch_id}")
 
         trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-        checkpoint = self._folder / "checkpoint"
         query = (
             form_posts(self._read_feed(pace), table, kinds)
             .dropDuplicates(["seq"])
             .writeStream.foreachBatch(on_batch)
-            .option("checkpointLocation", checkpoint.path)
+            .option("checkpointLocation", self._checkpoint.path)
             .trigger(**trigger)
             .start()
         )
@@ -84,7 +86,7 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
-        if not (checkpoint / "commits").children():
+        if not (self._checkpoint / "commits").children():
             # The feed has no files yet. An empty batch gives every output its schema.
             nothing = self.spark.createDataFrame([], FORM_REQUESTS.struct)
             process(form_posts(nothing, table, kinds), "empty")

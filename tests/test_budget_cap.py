@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from almoner.operators import budget_cap, intake
+from almoner.operators import intake, spend_fold
 from almoner.operators.requests import INSERTS, form_posts
 from almoner.plans.intake import merge_expense_changes
 from almoner.schema import EXPENSES
@@ -14,7 +14,7 @@ from tests.support.records import posts, values
 
 @pytest.fixture(autouse=True)
 def short_slices(monkeypatch):
-    monkeypatch.setattr(budget_cap, "SLICE_LIMITS", (40, 40))
+    monkeypatch.setattr(spend_fold, "SLICE_LIMITS", (40, 40))
 
 
 @pytest.mark.parametrize(

@@ -124,3 +124,11 @@ def test_a_restart_after_the_load_only_reports(spark, samples, tmp_path, monkeyp
     report = loading.load_and_report(spark, samples / "sf0.001", str(tmp_path))
     assert report.count() == read_tables(spark, tmp_path).ngo.count() > 0
     assert loaded.items() <= files_in(tmp_path).items()
+
+
+def test_a_corrected_file_is_loaded_again(spark, tmp_path):
+    (tmp_path / "csv").mkdir()
+    for key, verdict in (("x", "BAD_VALUE"), ("1", "LOADED")):
+        (tmp_path / "csv" / "ngo.csv").write_text(f"header\n{key},Fund,,,,,\n")
+        verdicts = loading.load_csv_upload(spark, tmp_path / "csv", str(tmp_path / "out"))
+        assert values(verdicts, "verdict") == [verdict]

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from almoner import read_tables
 from almoner.catalog import JOBS
-from almoner.functions.sql_metrics import register_sql
 from almoner.operators import browse, intake, joins
 from almoner.plans import browsing, lookups, publishing, reports
+from almoner.sql_metrics import register_sql
 from tests.support.compare import assert_matches_sql
 from tests.support.settings import session_settings
 

@@ -1,7 +1,7 @@
 """Replaying the mixed feed in bulk gives what applying it request by request gives."""
 
 from almoner import read_tables
-from almoner.operators import budget_cap
+from almoner.operators import spend_fold
 from almoner.plans.replay import replay_all_requests
 from tests.support.awkward import awkward_records
 from tests.support.compare import assert_same_rows, rows_of
@@ -27,7 +27,7 @@ def test_feed_full_of_collisions(spark, awkward_dir, tmp_path):
 
 
 def test_feed_whose_busiest_project_is_sliced(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(budget_cap, "SLICE_LIMITS", (25, 25))
+    monkeypatch.setattr(spend_fold, "SLICE_LIMITS", (25, 25))
     data_dir = write_folder(tmp_path / "data", **awkward_records(seed=2, requests=900))
     assert_replays_row_by_row(spark, data_dir, tmp_path / "out")
 

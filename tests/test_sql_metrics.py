@@ -1,4 +1,4 @@
-from almoner.functions.sql_metrics import register_sql
+from almoner.sql_metrics import register_sql
 from tests.support.records import amounts, values
 
 

@@ -110,3 +110,9 @@ def test_a_running_stream_picks_up_new_files(spark, awkward_dir, tmp_path):
         finally:
             query.stop()
     assert_matches_sql(running.result(), job, awkward_dir)
+
+
+def test_two_streams_cannot_share_an_output_folder(spark, empty_dir, tmp_path):
+    volunteers.stream_volunteer_intake(spark, empty_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="stream_volunteer_intake"):
+        donations.stream_donation_intake(spark, empty_dir, str(tmp_path))
