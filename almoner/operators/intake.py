@@ -103,13 +103,6 @@ def as_participations(calls: DataFrame) -> DataFrame:
     return calls.withColumn("participation_status", F.lit("ASSIGNED"))
 
 
-def with_next_ids(requests: DataFrame, wanted: Column, used_ids: DataFrame) -> DataFrame:
-    """Give the `wanted` requests consecutive values of `ev_id` above all in `used_ids`."""
-    highest = used_ids.agg(or_zero(F.max("ev_id"))).scalar()
-    numbered = scan_rows(requests, [], [asc("seq")], _number=sum_through(wanted.cast("int")))
-    return numbered.withColumn("ev_id", F.when(wanted, highest + F.col("_number"))).drop("_number")
-
-
 def judge_registrations(tables: Tables, calls: DataFrame) -> DataFrame:
     """Calls to register a volunteer for an event, each with its `outcome`.
 
@@ -123,9 +116,13 @@ def judge_registrations(tables: Tables, calls: DataFrame) -> DataFrame:
         [("ALREADY_REGISTERED", F.col("_taken")), ("FAILED", ~undecided())], "REGISTERED"
     )
     registered = F.col("outcome") == "REGISTERED"
-    judged = with_next_ids(
-        paired.withColumn("outcome", outcome), registered, tables.event_volunteers
-    )
+    highest_stored = tables.event_volunteers.agg(or_zero(F.max("ev_id"))).scalar()
+    judged = scan_rows(
+        paired.withColumn("outcome", outcome),
+        [],
+        [asc("seq")],
+        _number=sum_through(registered.cast("int")),
+    ).withColumn("ev_id", highest_stored + F.col("_number"))
     new_row = [field for field in EVENT_VOLUNTEERS.fields if field.name not in PAIR]
     return judged.select(
         "seq",

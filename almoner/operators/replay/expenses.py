@@ -11,6 +11,7 @@ from almoner.operators.budget_cap import DEFAULT_CAP, project_limits, track_spen
 from almoner.operators.changes import SPENDING, is_stored, refuse_by_presence, screen_changes
 from almoner.operators.replay.fixed_point import (
     creates_row,
+    revise,
     settle,
     trace_keys,
     with_settled_verdicts,
@@ -44,8 +45,9 @@ def replay_expenses(tables: Tables, batch: DataFrame, cap: Decimal = DEFAULT_CAP
             applies=creates_row() | changes_row,
             replaces=F.col("_previous"),
             depends_on=F.when(changes_row, F.col("_life")),
-        ).withColumnRenamed("_over_budget", "_found_blocked")
-        keyed = refuse_by_presence(tracked, F.col("_present"))
-        return refuse(keyed, OVER_BUDGET=F.col("_found_blocked"))
+        )
+        over_budget = F.col("_over_budget")
+        judged = refuse(refuse_by_presence(tracked, F.col("_present")), OVER_BUDGET=over_budget)
+        return revise(judged, _blocked=over_budget)
 
     return with_settled_verdicts(screened, settle(contested, judge))

@@ -3,7 +3,8 @@
 A pass assumes which requests are `_blocked` by rows of other keys, derives in parallel what every
 request would then see, and judges all of them again. A verdict depends only on earlier ones, so
 each pass settles at least the earliest wrong one, and the only fixed point is the row-by-row
-result. The number of passes follows the longest chain of changed verdicts, not the feed's length.
+result. The number of passes is the length of the longest chain of wrong guesses that cause each
+other, typically a handful.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from almoner.functions.logic import any_of
 from almoner.operators.changes import is_stored, with_presence
 from almoner.operators.requests import Timeline
 from almoner.operators.rules import accept_rest, is_kind
@@ -21,22 +23,27 @@ from almoner.sources.scratch import materialize
 
 
 def settle(requests: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The `seq` and `verdict` of the refused requests, once a pass changes nothing.
+    """The requests with their `verdict`, once a pass confirms all that it assumed.
 
-    `requests` hold a first guess at `_blocked`. `judge` adds `_found_blocked` and `verdict`.
+    `requests` hold the first guesses. `judge` adds `verdict` and ends by calling `revise`.
     """
-    facts = [name for name in requests.columns if name != "_blocked"]
-    changed = (F.col("_found_blocked") != F.col("_blocked")).alias("_changed")
     while True:
-        judged = materialize(judge(requests).select(*facts, "_found_blocked", changed, "verdict"))
-        if judged.where("_changed").isEmpty():
-            return judged.select("seq", "verdict").dropna()
-        requests = judged.select(*facts, F.col("_found_blocked").alias("_blocked"))
+        judged = materialize(judge(requests).select(*requests.columns, "verdict", "_revised"))
+        if judged.where("_revised").isEmpty():
+            return judged
+        requests = judged.select(*requests.columns)
 
 
-def with_settled_verdicts(requests: DataFrame, refusals: DataFrame) -> DataFrame:
-    """Give the undecided requests the verdicts that `settle` found, and accept the others."""
-    joined = requests.join(refusals.withColumnRenamed("verdict", "_settled"), "seq", "left")
+def revise(requests: DataFrame, **findings: Column) -> DataFrame:
+    """Replace guessed columns by what the pass has found, noting where that differs."""
+    differs = any_of(~found.eqNullSafe(F.col(name)) for name, found in findings.items())
+    return requests.withColumns({**findings, "_revised": differs})
+
+
+def with_settled_verdicts(requests: DataFrame, settled: DataFrame, *also: str) -> DataFrame:
+    """Give the undecided requests their settled verdicts, and the columns named in `also`."""
+    outcomes = settled.select("seq", F.col("verdict").alias("_settled"), *also)
+    joined = requests.join(outcomes, "seq", "left")
     return accept_rest(joined.withColumn("verdict", F.coalesce("verdict", "_settled")))
 
 

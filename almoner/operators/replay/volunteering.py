@@ -1,7 +1,8 @@
 """Volunteers and participations in the mixed feed.
 
 A volunteer can be deleted only while they have no participations. A participation needs its
-volunteer to exist, and a new one needs its pair of event and volunteer to be free.
+volunteer to exist, and a new one needs its pair of event and volunteer to be free. A registration
+is a create whose id depends on earlier requests too, so that id is guessed and revised as well.
 """
 
 from __future__ import annotations
@@ -13,14 +14,14 @@ from pyspark.sql import functions as F
 
 from almoner.functions.logic import any_of
 from almoner.operators.changes import pair_moves, refuse_by_presence, screen_changes, with_presence
-from almoner.operators.intake import PAIR, as_participations, count_stored, with_next_ids
+from almoner.operators.intake import PAIR, as_participations, count_stored
 from almoner.operators.joins import flag_known, join_summary, union_all
-from almoner.operators.replay.fixed_point import settle, trace_keys, with_settled_verdicts
+from almoner.operators.replay.fixed_point import revise, settle, trace_keys, with_settled_verdicts
+from almoner.operators.replay.next_ids import NextIds
 from almoner.operators.requests import Timeline
 from almoner.operators.rules import (
     exceeds_column_size,
     flag_parents,
-    is_accepted,
     is_kind,
     lacks_parent,
     refuse,
@@ -47,8 +48,7 @@ def replay_volunteering(
 ) -> dict[Table, DataFrame]:
     """Judge changes to volunteers, changes to participations and registration calls together.
 
-    Returns the judged requests for each of the two tables. Registrations are numbered above
-    every `ev_id` in the table or the batch, so none takes an id that a later form names.
+    Returns the judged requests for each of the two tables.
     """
     screened = [
         screen_changes(tables, VOLUNTEER, volunteers).drop("_stored"),
@@ -60,13 +60,13 @@ def replay_volunteering(
             NO_PARENT=lacks_parent(_PARTICIPATION),
         ),
     ]
-    screened = concurrent_map(calls.sparkSession, materialize, screened)
-    refusals = _refusals(_contested(tables, *screened))
-    people, posted, called = (with_settled_verdicts(rows, refusals) for rows in screened)
-
-    used_ids = union_all([tables.event_volunteers.select("ev_id"), participations.select("ev_id")])
-    registered = with_next_ids(called, is_accepted(), used_ids)
-    return {VOLUNTEER: people, EVENT_VOLUNTEERS: union_all([posted, registered])}
+    people, posted, called = concurrent_map(calls.sparkSession, materialize, screened)
+    settled = _settle_together(tables, _contested(tables, people, union_all([posted, called])))
+    registered = with_settled_verdicts(called, settled, EVENT_VOLUNTEERS.key)
+    return {
+        VOLUNTEER: with_settled_verdicts(people, settled),
+        EVENT_VOLUNTEERS: union_all([with_settled_verdicts(posted, settled), registered]),
+    }
 
 
 def _of_volunteer() -> Column:
@@ -80,15 +80,15 @@ def _of_participation(*kinds: str) -> Column:
 def _objections(holders: Column, volunteer_exists: Column) -> tuple[Column, Column]:
     """Whether a request on a participation lacks its volunteer, and whether its pair is held."""
     return (
-        _of_participation("INSERT", "REGISTER", "UPDATE") & ~volunteer_exists,
-        _of_participation("INSERT", "REGISTER") & (holders > 0),
+        _of_participation("INSERT", "UPDATE") & ~volunteer_exists,
+        _of_participation("INSERT") & (holders > 0),
     )
 
 
-def _contested(tables: Tables, volunteers: DataFrame, *participations: DataFrame) -> DataFrame:
+def _contested(tables: Tables, volunteers: DataFrame, participations: DataFrame) -> DataFrame:
     """The undecided requests in one narrow frame, with what the stored tables say about each."""
     stored, key = tables.event_volunteers, [VOLUNTEER.key]
-    on_participations = union_all(participations).withColumn("entity", F.lit(EVENT_VOLUNTEERS.name))
+    on_participations = participations.withColumn("entity", F.lit(EVENT_VOLUNTEERS.name))
     on_volunteers = volunteers.withColumn("entity", F.lit(VOLUNTEER.name))
     holders = count_stored(stored, on_participations, PAIR, "_stored_holders")
     children = count_stored(stored, volunteers.where(is_kind("DELETE")), key, "_stored_children")
@@ -103,48 +103,74 @@ def _contested(tables: Tables, volunteers: DataFrame, *participations: DataFrame
         .where(undecided())
         .select("seq", "entity", "kind", "ev_id", *PAIR, "_stored", *counts)
         .fillna(0, counts)
+        .withColumn("_registers", is_kind("REGISTER"))
+        .replace("REGISTER", "INSERT", subset=["kind"])
     )
     requests = flag_known(requests, tables.volunteer, VOLUNTEER.key, "_volunteer_stored")
     first_guess = any_of(_objections(F.col("_stored_holders"), F.col("_volunteer_stored")))
-    return materialize(requests.withColumn("_blocked", first_guess))
+    return materialize(requests.withColumns({"_blocked": first_guess, "_drops": F.lit(False)}))
 
 
-def _refusals(contested: DataFrame) -> DataFrame:
+def _settle_together(tables: Tables, contested: DataFrame) -> DataFrame:
     likely_moves = pair_moves(contested, takes=F.lit(True), frees=F.col("_stored"))
-    by_participation, by_pair, by_volunteer = concurrently(
+    by_participation, by_pair, by_volunteer, next_ids = concurrently(
         contested.sparkSession,
         lambda: Timeline(contested, [EVENT_VOLUNTEERS.key]),
         lambda: Timeline(likely_moves, PAIR),
         lambda: Timeline(likely_moves, [VOLUNTEER.key]),
+        lambda: NextIds(tables.event_volunteers, contested),
     )
-    passes, present, exists = ~F.col("_blocked"), F.col("_present"), F.col("_volunteer_exists")
-    adds_row = passes & ~present & _of_participation("INSERT", "REGISTER")
-    changes_row = passes & present & _of_participation("UPDATE", "DELETE")
-    children = F.col("_stored_children") + F.col("_more_children")
-    has_children = _of_volunteer() & is_kind("DELETE") & (children > 0)
-    no_volunteer, pair_held = _objections(F.col("_stored_holders") + F.col("_more_holders"), exists)
 
     def judge(requests: DataFrame) -> DataFrame:
-        # Which pairs do the requests take and free?
-        moves = pair_moves(
-            trace_keys(by_participation, requests, PAIR),
-            takes=adds_row | (changes_row & is_kind("UPDATE")),
-            frees=F.when(changes_row, F.col("_previous")),
-        ).drop("_previous", "_life")
-        # How many rows does that leave on each request's pair, and with its volunteer?
-        moves = by_pair.scan(moves, _more_holders=sum_before(F.col("_holders")))
-        moves = by_volunteer.scan(moves, _more_children=sum_before(F.col("_holders")))
-        # Which volunteers can then be deleted, and so exist at each moment?
-        seen = with_presence(
-            by_volunteer,
-            moves.where("_own"),
-            passes=_of_volunteer() & ~has_children,
-            stored=F.col("_volunteer_stored"),
-            name="_volunteer_exists",
+        moves = _assumed_moves(trace_keys(by_participation, requests, PAIR))
+        judged = _judge_moves(by_pair, by_volunteer, moves)
+
+        admitted = _of_participation("INSERT") & ~F.col("_objected")
+        registers, highest = F.col("_registers"), F.col("_highest")
+        return revise(
+            next_ids.track(judged, admitted & registers, posts=admitted & ~registers),
+            _blocked=F.col("_objected"),
+            _drops=F.col("_removes") & (F.col("ev_id") >= highest),
+            ev_id=F.when(~registers, F.col("ev_id")).when(admitted, highest),
         )
-        judged = refuse(seen, NO_PARENT=no_volunteer, HAS_PARTICIPATIONS=has_children)
-        judged = refuse_by_presence(judged, F.when(_of_volunteer(), exists).otherwise(present))
-        judged = refuse(judged, ALREADY_REGISTERED=pair_held)
-        return judged.withColumn("_found_blocked", no_volunteer | pair_held)
 
     return settle(contested, judge)
+
+
+def _assumed_moves(traced: DataFrame) -> DataFrame:
+    """The pairs that the requests take and free, if the guesses are right."""
+    passes, present = ~F.col("_blocked"), F.col("_present")
+    adds_row = passes & ~present & _of_participation("INSERT")
+    changes_row = passes & present & _of_participation("UPDATE", "DELETE")
+    effects = {
+        "_adds": adds_row,
+        "_removes": changes_row & is_kind("DELETE"),
+        "_added_at": F.col("_life.seq"),
+    }
+    return pair_moves(
+        traced.withColumns(effects),
+        takes=adds_row | (changes_row & is_kind("UPDATE")),
+        frees=F.when(changes_row, F.col("_previous")),
+    ).drop("_previous", "_life")
+
+
+def _judge_moves(by_pair: Timeline, by_volunteer: Timeline, moves: DataFrame) -> DataFrame:
+    """Each request's `verdict` after the earlier moves, and whether other rows have `_objected`."""
+    moves = by_pair.scan(moves, _more_holders=sum_before(F.col("_holders")))
+    moves = by_volunteer.scan(moves, _more_children=sum_before(F.col("_holders")))
+    children = F.col("_stored_children") + F.col("_more_children")
+    has_children = _of_volunteer() & is_kind("DELETE") & (children > 0)
+    requests = with_presence(
+        by_volunteer,
+        moves.where("_own"),
+        passes=_of_volunteer() & ~has_children,
+        stored=F.col("_volunteer_stored"),
+        name="_volunteer_exists",
+    )
+
+    exists = F.col("_volunteer_exists")
+    no_volunteer, pair_held = _objections(F.col("_stored_holders") + F.col("_more_holders"), exists)
+    key_present = F.when(_of_volunteer(), exists).otherwise(F.col("_present"))
+    judged = refuse(requests, NO_PARENT=no_volunteer, HAS_PARTICIPATIONS=has_children)
+    judged = refuse(refuse_by_presence(judged, key_present), ALREADY_REGISTERED=pair_held)
+    return judged.withColumn("_objected", no_volunteer | pair_held)

@@ -17,8 +17,6 @@ class RowByRow:
             for row in rows.values():
                 self._tally(name, row, 1)
         requests = {row["seq"]: row for row in records["form_requests"]}
-        named_ids = [row["ev_id"] for row in requests.values() if row["ev_id"] is not None]
-        self.last_id = max([*self.tables["event_volunteers"], *named_ids], default=0)
         self.journal = [(seq, *self._apply(requests[seq])) for seq in sorted(requests)]
 
     def rows(self, name):
@@ -41,7 +39,8 @@ class RowByRow:
 
         row = {name: None if request[name] == "" else request[name] for name in table.columns}
         if kind == "REGISTER":
-            row |= {"ev_id": self.last_id + 1, "participation_status": "ASSIGNED"}
+            highest = max(max(self.tables["event_volunteers"], default=0), 0)
+            row |= {"ev_id": highest + 1, "participation_status": "ASSIGNED"}
             if request["hours_omitted"]:
                 row["hours_volunteered"] = 0
         if fault := self._fault("INSERT" if kind == "REGISTER" else kind, table, row):
@@ -49,7 +48,6 @@ class RowByRow:
 
         if kind == "INSERT":
             self._complete(table.name, row, request["received_at"])
-        self.last_id += kind == "REGISTER"
         if old := self.tables[table.name].pop(row[table.key], None):
             self._tally(table.name, old, -1)
         if kind != "DELETE":

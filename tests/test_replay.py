@@ -1,5 +1,7 @@
 """Replaying the mixed feed in bulk gives what applying it request by request gives."""
 
+import random
+
 from almoner import read_tables
 from almoner.operators import spend_fold
 from almoner.plans.replay import replay_all_requests
@@ -49,3 +51,47 @@ def test_requests_see_changes_to_other_tables(spark, tmp_path):
     data_dir = write_folder(tmp_path, project_events=[{}], form_requests=feed)
     journal = replay_all_requests(spark, data_dir)
     assert values(journal, "verdict", by="seq") == [verdict for _, verdict in story]
+
+
+def test_a_registration_takes_the_highest_id_of_its_moment_plus_one(spark, tmp_path):
+    story = [
+        ("REGISTER", 8, "ACCEPTED"),
+        ("INSERT", 8, "DUPLICATE_KEY"),
+        ("INSERT", 50, "ACCEPTED"),
+        ("INSERT", 20, "ACCEPTED"),
+        ("DELETE", 50, "ACCEPTED"),
+        ("REGISTER", 21, "ACCEPTED"),
+        ("UPDATE", 21, "ACCEPTED"),
+        *(("DELETE", key, "ACCEPTED") for key in (7, 8, 20, 21)),
+        ("REGISTER", 4, "ACCEPTED"),
+        *(("DELETE", key, "ACCEPTED") for key in (3, 4)),
+        ("REGISTER", 1, "ACCEPTED"),
+    ]
+    feed = [
+        {"kind": kind, "ev_id": None if kind == "REGISTER" else key}
+        | {"entity": "event_volunteers", "event_id": 1, "volunteer_id": person}
+        for person, (kind, key, _) in enumerate(story, 2)
+    ]
+    data_dir = write_folder(
+        tmp_path,
+        volunteer=[{}] * 20,
+        project_events=[{}],
+        event_volunteers=[{"ev_id": 3}, {"ev_id": 7}],
+        form_requests=feed,
+    )
+    journal = replay_all_requests(spark, data_dir)
+    assert values(journal, "kind", "row_key", "verdict", by="seq") == story
+
+
+def test_feed_that_keeps_deleting_and_reusing_the_highest_ids(spark, tmp_path):
+    pick = random.Random(3)
+    kinds = pick.choices(["REGISTER", "INSERT", "UPDATE", "DELETE"], weights=(1, 1, 1, 7), k=120)
+    feed = [
+        {"kind": kind, "entity": "event_volunteers"}
+        | ({} if kind == "REGISTER" else {"ev_id": pick.randint(-1, 7)})
+        | ({} if kind == "DELETE" else {"event_id": 1, "volunteer_id": pick.randint(1, 6)})
+        for kind in kinds
+    ]
+    tables = {"volunteer": [{}] * 5, "project_events": [{}], "event_volunteers": [{}, {}]}
+    data_dir = write_folder(tmp_path / "data", form_requests=feed, **tables)
+    assert_replays_row_by_row(spark, data_dir, tmp_path / "out")
