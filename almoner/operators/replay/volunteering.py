@@ -86,7 +86,11 @@ def _objections(holders: Column, volunteer_exists: Column) -> tuple[Column, Colu
 
 
 def _contested(tables: Tables, volunteers: DataFrame, participations: DataFrame) -> DataFrame:
-    """The undecided requests in one narrow frame, with what the stored tables say about each."""
+    """The undecided requests in one narrow frame, with what the stored tables say about each.
+
+    The first guesses are that only stored rows block a request (`_blocked`), that no delete
+    hits the highest id (`_drops`), and that registrations have no `ev_id` yet.
+    """
     stored, key = tables.event_volunteers, [VOLUNTEER.key]
     on_participations = participations.withColumn("entity", F.lit(EVENT_VOLUNTEERS.name))
     on_volunteers = volunteers.withColumn("entity", F.lit(VOLUNTEER.name))

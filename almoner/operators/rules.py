@@ -26,6 +26,7 @@ ERROR_CODES = {
     "ALREADY_REGISTERED": -20004,
 }
 
+# From this amount on, a new gift without a status is MAJOR rather than RECEIVED.
 MAJOR_GIFT = 1_000_000
 
 
