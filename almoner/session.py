@@ -19,10 +19,8 @@ SCALE_SETTINGS = {
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skew is judged by compressed size, and the rows of one key compress very well. So count a
-    # partition as skewed much sooner than by default, and allow pieces as small.
+    # partition as skewed sooner than by default.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
     # Keep sketches of a few thousand groups in memory rather than sort their input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Streams remember every request number, so their state belongs on disk, not on the heap.
