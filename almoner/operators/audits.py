@@ -7,11 +7,11 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.functions.decimals import as_total, from_cents
+from almoner.functions.decimals import as_total, or_zero
 from almoner.functions.logic import any_of
 from almoner.functions.ordering import asc
 from almoner.functions.text import empty_as_null
-from almoner.operators.budget_cap import DEFAULT_CAP, project_limits
+from almoner.operators.budget_cap import DEFAULT_CAP, ceiling
 from almoner.operators.intake import PAIR
 from almoner.operators.joins import join_summary, union_all
 from almoner.operators.rollups import spend_by_project
@@ -160,7 +160,8 @@ def _breaches(rows: DataFrame, key: str, **rules: tuple[Column, Column | None])
 
 def audit_stored_rules(tables: Tables, cap: Decimal = DEFAULT_CAP) -> DataFrame:
     """Stored rows that the intake rules would have refused or completed, one row per rule."""
-    limits = project_limits(tables.projects, spend_by_project(tables.expenses), cap)
+    projects = tables.projects.join(spend_by_project(tables.expenses), "project_id", "left")
+    spent = or_zero(F.col("spent"))
     participations = tables.event_volunteers.select("ev_id", *PAIR)
     by_pair = SplitWindow.fit(participations, PAIR, [asc("ev_id")])
     return union_all(
@@ -177,11 +178,7 @@ def audit_stored_rules(tables: Tables, cap: Decimal = DEFAULT_CAP) -> DataFrame:
                 "volunteer_id",
                 VOLUNTEER_NO_DATE=(F.col("registration_date").isNull(), None),
             ),
-            _breaches(
-                limits,
-                "_project",
-                PROJECT_OVER_CAP=(F.col("_opening") > F.col("_ceiling"), from_cents("_opening")),
-            ),
+            _breaches(projects, "project_id", PROJECT_OVER_CAP=(spent > ceiling(cap), spent)),
             _breaches(
                 by_pair.scan(participations, nth=row_number()),
                 "ev_id",

@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.functions.decimals import from_cents, or_zero, to_cents
+from almoner.functions.decimals import as_total, from_cents, or_zero, to_cents
 from almoner.operators.joins import join_summary
 from almoner.operators.rules import is_kind, undecided
 from almoner.operators.spend_fold import fold_steps
@@ -21,15 +21,21 @@ from almoner.operators.spend_fold import fold_steps
 DEFAULT_CAP = Decimal("1.5")
 
 
+def ceiling(cap: Decimal = DEFAULT_CAP) -> Column:
+    """The most that a project with this `budget` may spend, to the cent; null if unlimited."""
+    return F.floor(F.col("budget") * F.lit(Decimal(str(cap))), 2)
+
+
 def project_limits(projects: DataFrame, spend: DataFrame, cap: Decimal = DEFAULT_CAP) -> DataFrame:
-    """Each project's opening spend and ceiling in whole cents. No budget means no ceiling.
+    """Each project's `_opening` spend, and the `_room` in cents that its ceiling leaves.
 
     `spend` holds `project_id` and `spent`.
     """
+    opening = or_zero(F.col("spent")).cast("decimal(30,2)")
     return projects.join(spend, "project_id", "left").select(
         F.col("project_id").alias("_project"),
-        to_cents(or_zero("spent")).alias("_opening"),
-        F.floor(to_cents("budget") * F.lit(Decimal(str(cap)))).cast("long").alias("_ceiling"),
+        opening.alias("_opening"),
+        ((ceiling(cap) - opening) * 100).cast("decimal(33,0)").alias("_room"),
     )
 
 
@@ -37,6 +43,7 @@ def track_spend(
     requests: DataFrame,
     limits: DataFrame,
     applies: Column | None = None,
+    tested: Column | None = None,
     replaces: Column | None = None,
     depends_on: Column | None = None,
 ) -> DataFrame:
@@ -44,15 +51,17 @@ def track_spend(
 
     - `applies`: the requests that pass every other rule; by default the undecided ones. Of
       these, an INSERT faces the cap, while an UPDATE or DELETE changes spend regardless.
+    - `tested`: the requests that are held against the cap, if not just the INSERTs that apply.
     - `replaces`: `struct(project_id, amount)` of the row that an UPDATE or DELETE removes.
-    - `depends_on`: `struct(seq, admitted)` of an earlier INSERT without which the request has
-      no effect. `admitted` is assumed only if that INSERT is folded elsewhere.
+    - `depends_on`: `struct(seq, admitted, project_id)` of an earlier INSERT without which the
+      request has no effect. `admitted` is assumed only if that INSERT is folded elsewhere.
     """
     applies = undecided() if applies is None else applies
+    tested = applies & is_kind("INSERT") if tested is None else tested
     if replaces is None:
         replaces = F.lit(None).cast("struct<project_id:long, amount:decimal(15,2)>")
     if depends_on is None:
-        depends_on = F.lit(None).cast("struct<seq:long, admitted:boolean>")
+        depends_on = F.lit(None).cast("struct<seq:long, admitted:boolean, project_id:long>")
 
     def step(own: bool, project: Column, amount: Column) -> Column:
         return F.struct(
@@ -61,26 +70,16 @@ def track_spend(
 
     added = step(True, F.col("project_id"), F.when(applies & ~is_kind("DELETE"), F.col("amount")))
     released = step(False, replaces["project_id"], -replaces["amount"])
-    steps = requests.select(
-        "*",
-        F.inline(F.array_compact(F.array(added, F.when(applies & ~is_kind("INSERT"), released)))),
-        F.coalesce(depends_on["seq"], "seq").alias("_origin"),
-        F.coalesce(depends_on["admitted"], F.lit(True)).alias("_origin_admitted"),
-    )
-    steps = join_summary(steps, limits, ["_project"]).withColumns(
+    moves = F.array_compact(F.array(added, F.when(applies & ~is_kind("INSERT"), released)))
+    in_same_project = depends_on["project_id"] == F.col("_project")
+    void = ~in_same_project & ~depends_on["admitted"]
+    steps = join_summary(requests.select("*", F.inline(moves)), limits, ["_project"]).withColumns(
         {
-            "_capped": is_kind("INSERT") & (F.col("_ceiling") - F.col("_cents")).isNotNull(),
-            "_cents": or_zero("_cents"),
-            "_in_project": F.col("_opening").isNotNull(),
-            "_opening": or_zero("_opening"),
+            "_cents": F.when(void, 0).otherwise(or_zero(F.col("_cents"))),
+            "_needs": F.when(tested & F.col("_room").isNotNull(), to_cents("amount")),
+            "_origin": F.when(in_same_project, depends_on["seq"]),
+            "_origin_admitted": depends_on["admitted"],
         }
     )
-    return (
-        fold_steps(steps)
-        .where("_own")
-        .select(
-            *requests.columns,
-            "_over_budget",
-            F.when(F.col("_in_project"), from_cents("_spend")).alias("spend_after"),
-        )
-    )
+    spend_after = as_total(F.col("_opening") + from_cents("_change")).alias("spend_after")
+    return fold_steps(steps).where("_own").select(*requests.columns, "_over_budget", spend_after)

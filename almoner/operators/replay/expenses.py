@@ -28,7 +28,8 @@ def replay_expenses(tables: Tables, batch: DataFrame, cap: Decimal = DEFAULT_CAP
     """Judge any number of changes per expense, with the budget cap on creates.
 
     Edits and deletes go to the cap as steps that depend on their create. A chain inside one
-    project is thereby resolved in one pass, and only moves between projects need another.
+    project is thereby resolved in one pass, and only moves between projects need another. A create
+    whose id seems taken is held against the cap too, so a run of refused retries takes one pass.
     """
     screened = materialize(screen_changes(tables, EXPENSES, batch, remember=SPENDING))
     limits = materialize(project_limits(tables.projects, spend_by_project(tables.expenses), cap))
@@ -43,8 +44,10 @@ def replay_expenses(tables: Tables, batch: DataFrame, cap: Decimal = DEFAULT_CAP
             trace_keys(by_expense, requests, SPENDING),
             limits,
             applies=creates_row() | changes_row,
+            tested=is_kind("INSERT"),
             replaces=F.col("_previous"),
-            depends_on=F.when(changes_row, F.col("_life")),
+            # A create without an amount always passes.
+            depends_on=F.when(changes_row & F.col("_life.amount").isNotNull(), F.col("_life")),
         )
         over_budget = F.col("_over_budget")
         judged = refuse(refuse_by_presence(tracked, F.col("_present")), OVER_BUDGET=over_budget)

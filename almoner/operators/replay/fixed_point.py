@@ -19,7 +19,7 @@ from almoner.operators.changes import is_stored, with_presence
 from almoner.operators.requests import Timeline
 from almoner.operators.rules import accept_rest, is_kind
 from almoner.operators.windows import max_before
-from almoner.sources.scratch import materialize
+from almoner.sources.scratch import RevisedTable
 
 
 def settle(requests: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -27,8 +27,9 @@ def settle(requests: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> Data
 
     `requests` hold the first guesses. `judge` adds `verdict` and ends by calling `revise`.
     """
+    table = RevisedTable()
     while True:
-        judged = materialize(judge(requests).select(*requests.columns, "verdict", "_revised"))
+        judged = table.replace(judge(requests).select(*requests.columns, "verdict", "_revised"))
         if judged.where("_revised").isEmpty():
             return judged
         requests = judged.select(*requests.columns)
@@ -57,13 +58,15 @@ def trace_keys(by_key: Timeline, requests: DataFrame, remembered: Sequence[str])
 
     - `_present`: whether there is a row;
     - `_previous`: the `remembered` columns as last written;
-    - `_life`: the latest create or delete, as its `seq`, whether it `creates`, and if `admitted`.
+    - `_life`: the latest create or delete, as its `seq`, whether it `creates`, if `admitted`,
+      and its `remembered` columns.
 
     The last two follow a blocked create as if it had been admitted.
     """
     passes = ~F.col("_blocked")
     row = F.struct("seq", F.struct(*remembered).alias("row"))
-    life = F.struct("seq", is_kind("INSERT").alias("creates"), passes.alias("admitted"))
+    admitted = passes.alias("admitted")
+    life = F.struct("seq", is_kind("INSERT").alias("creates"), admitted, *remembered)
     traced = by_key.scan(
         with_presence(by_key, requests, passes, is_stored()),
         _previous=max_before(F.when(creates_row() | (passes & is_kind("UPDATE")), row)),

@@ -2,146 +2,182 @@
 
 It works on steps, which are rows with these columns (money in whole cents):
 
-- `_project`, `_in_project` (whether that project exists), its `_opening` spend and `_ceiling`;
+- `_project`, and the `_room` between its opening spend and its ceiling;
 - `seq` and `_own`, which order the steps;
-- `_cents`, the change in spend, and `_capped`, whether it applies only under the ceiling;
-- `_origin`, the `seq` of a capped step without which this one has no effect, or else its own
-  `seq`; and `_origin_admitted`, which is assumed if that step isn't in the same slice.
-
-Projects are folded in parallel, streaming through Arrow batches. A project with very many
-steps is cut into slices, so that no task receives it whole. The spend with which each slice
-opens is found first: from the totals of the slice before if its steps all pass or all fail, and
-otherwise by folding that one slice. All slices are then folded in parallel too.
+- `_cents`, the change in spend, and the room that it `_needs` (null if it faces no cap);
+- `_origin`, the `seq` of a capped step of the project without which this one has no effect, if
+  any; and `_origin_admitted`, which is assumed if the two are walked in different slices.
+
+Window functions settle most steps. Up to a project's first refusal its spend is a running sum,
+so a project that has none needs nothing else. After it, a bound on the room proves most refusals.
+Only the steps that are left are walked in Python, as bare numbers and with projects in parallel.
+If one project has too many of those for a task, each of its slices hands its room to the next.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from almoner.functions.ordering import asc
-from almoner.operators.joins import join_null_safe
-from almoner.operators.windows import SLICE, SplitWindow
-from almoner.session import concurrent_map
-from almoner.sources.scratch import materialize
-from almoner.sources.tables import literal_table
+from almoner.operators.joins import join_summary, union_all
+from almoner.operators.windows import SLICE, Measure, SplitWindow, max_before, sum_before
+from almoner.sources.scratch import RevisedTable, materialize
 
 # The fewest and most steps in a slice. A shorter one would cost more to schedule than to fold.
 SLICE_LIMITS = (20_000, 2_000_000)
 
+_STEP = ["seq", "_own"]
+_NUMBERS = ["_project", *_STEP, "_cents", "_needs", "_origin", "_origin_admitted"]
+# Wide enough for the sum of any number of steps.
+_WIDE = "decimal(24,0)"
+
 
 def fold_steps(steps: DataFrame) -> DataFrame:
-    """Add `_over_budget`, and the project's `_spend` after each step."""
-    return _fold_slices(_with_slice_openings(materialize(steps)))
+    """Add `_over_budget`, and the project's `_change` in spend up to and including each step."""
+    steps = materialize(steps)
+    window = _by_project(steps, SLICE_LIMITS)
+    contested = contested_steps(steps.select(*_NUMBERS, "_room"), window)
+    walked = _relay(contested) if window.cuts else _walk(contested)
+
+    own = F.when(F.col("_left").isNotNull(), F.struct(*_STEP, "_left"))
+    outcomes = steps.join(walked.select(*_STEP, "_admitted", "_left"), _STEP, "left")
+    scanned = window.scan(outcomes, _sum=_sum_of_cents(), _walked=max_before(own))
+    left = F.greatest(own, "_walked")["_left"]
+    refused = left.isNotNull() & ~F.col("_admitted").eqNullSafe(True)
+    return scanned.withColumns(
+        {
+            "_over_budget": F.col("_needs").isNotNull() & refused,
+            "_change": F.coalesce(F.col("_room") - left, F.col("_sum") + F.col("_cents")),
+        }
+    )
 
 
-def _fold_slices(steps: DataFrame) -> DataFrame:
-    """Walk every slice in arrival order, starting from its `_opening`.
+def contested_steps(steps: DataFrame, window: SplitWindow) -> DataFrame:
+    """Each project's first refusal and the undecided steps after it, with the `_room` there.
 
-    `walk` is nested and self-contained, so that executors need not have this package.
+    An expense leaves less room than it needs if it is refused, and the room less itself if not.
+    So the room is at most what some earlier refusal would have left, had all steps since passed.
+    And it is at most any earlier such bound, plus the refunds since.
     """
 
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(batch: pa.RecordBatch, *names: str) -> Iterator[tuple[int, ...]]:
-            numbers = (batch[name].cast(pa.int64()).fill_null(0).to_numpy() for name in names)
-            return zip(*(column.tolist() for column in numbers), strict=True)
-
-        current, spend, admitted = None, 0, {}
-        for batch in batches:
-            refusals, spends = [], []
-            for part, (opening, ceiling), (seq, cents, capped), (origin, assumed) in zip(
-                rows(batch, "_in_project", "_project", SLICE),
-                rows(batch, "_opening", "_ceiling"),
-                rows(batch, "seq", "_cents", "_capped"),
-                rows(batch, "_origin", "_origin_admitted"),
-                strict=True,
-            ):
-                if part != current:
-                    current, spend, admitted = part, opening, {}
-                if capped:
-                    counts = admitted[seq] = spend + cents <= ceiling
-                else:
-                    counts = admitted.get(origin, assumed)
-                if counts:
-                    spend += cents
-                refusals.append(bool(capped) and not counts)
-                spends.append(spend)
-            judged = batch.append_column("_over_budget", pa.array(refusals, pa.bool_()))
-            yield judged.append_column("_spend", pa.array(spends, pa.int64()))
-
-    results = [StructField("_over_budget", BooleanType()), StructField("_spend", LongType())]
-    return (
-        steps.repartition("_project", SLICE)
-        .sortWithinPartitions("_project", SLICE, "seq", "_own")
-        .mapInArrow(walk, StructType([*steps.schema, *results]))
-    )
+    def scan(rows: DataFrame, **measures: Measure) -> DataFrame:
+        scanned = window.scan(rows, **measures)
+        # A split project is read twice by the next scan.
+        return materialize(scanned) if window.cuts else scanned
 
+    cents, needs = F.col("_cents"), F.col("_needs")
+    # The least that a step takes from the room, unless it is an expense that is refused.
+    taken = F.when(F.col("_origin").isNull(), cents).otherwise(F.least(cents, F.lit(0)))
+    summed = scan(
+        steps,
+        _sum=_sum_of_cents(),
+        _taken=sum_before(taken.cast(_WIDE)),
+        _refunded=sum_before(F.greatest(-cents, F.lit(0)).cast(_WIDE)),
+    ).withColumn("_left", F.col("_room") - F.col("_sum"))
 
-def _with_slice_openings(steps: DataFrame) -> DataFrame:
-    """Add `SLICE`, and make `_opening` the spend at the start of that slice."""
-    window = SplitWindow.fit(steps, ["_project"], [asc("seq")], SLICE_LIMITS)
-    sliced = window.with_slice(steps)
-    if not window.cuts:
-        return sliced
-
-    working_columns = ["seq", *(name for name in sliced.columns if name.startswith("_"))]
-    split = sliced.where(window.in_split_group).select(*working_columns)
-    split = materialize(split.withColumn("slice", F.col(SLICE)).repartition("slice"), ["slice"])
-    cents, capped = F.col("_cents"), F.col("_capped")
-    forced = F.when(~capped, cents).otherwise(0)
-    # One row per slice, of which `SplitWindow` allows only a fixed number.
-    totals = split.groupBy(F.col("_project").alias("project"), "slice").agg(
-        F.first("_opening").alias("opening"),
-        F.first("_ceiling").alias("ceiling"),
-        F.count_if(F.col("_origin") != F.col("seq")).alias("dependent_steps"),
-        F.min(F.when(capped, cents)).alias("smallest_capped"),
-        F.sum(cents).alias("net"),
-        F.sum(F.greatest(cents, F.lit(0))).alias("gross"),
-        F.sum(forced).alias("forced_net"),
-        F.sum(F.least(forced, F.lit(0))).alias("forced_relief"),
-    )
-    by_project = defaultdict(list)
-    for row in sorted(totals.collect(), key=lambda row: row.slice):
-        by_project[row.project].append(row)
-    spark = steps.sparkSession
-    relayed = concurrent_map(spark, lambda slices: _relay(split, slices), by_project.values())
-    openings = literal_table(
-        spark, itertools.chain(*relayed), f"_project long, {SLICE} int, _carried long"
-    )
-    return (
-        join_null_safe(sliced, F.broadcast(openings), ["_project", SLICE])
-        .withColumn("_opening", F.coalesce("_carried", "_opening"))
-        .drop("_carried")
+    overflows = needs > F.col("_left")
+    if_refused = needs - 1 + F.col("_taken") + cents
+    # The earliest refusal has the highest mark.
+    mark = F.when(overflows, F.struct(F.bitwise_not("seq").alias("priority"), "_left"))
+    bounded = scan(
+        summed, _refusal=max_before(mark), _peak=max_before(F.when(cents > 0, if_refused))
+    ).withColumn("_bound", F.greatest("_peak", "_room") - F.col("_taken"))
+    tightened = window.scan(bounded, _tightest=max_before(F.col("_refunded") - F.col("_bound")))
+
+    at_most = F.least("_bound", F.col("_refunded") - F.col("_tightest"))
+    undecided = F.coalesce(needs <= at_most, cents != 0)
+    wanted = F.when(F.col("_refusal").isNotNull(), undecided).otherwise(overflows)
+    room = F.coalesce("_refusal._left", "_left").cast(steps.schema["_room"].dataType)
+    since = F.col("seq").alias("_since")
+    return tightened.where(wanted).select(*_NUMBERS, room.alias("_room"), since)
+
+
+def _sum_of_cents() -> Measure:
+    return sum_before(F.col("_cents").cast(_WIDE))
+
+
+def _by_project(steps: DataFrame, limits: tuple[int, int]) -> SplitWindow:
+    return SplitWindow.fit(steps, ["_project"], [asc(name) for name in _STEP], limits)
+
+
+def _relay(contested: DataFrame) -> DataFrame:
+    """Walk every project's first slice, then the second slices with the room left, and so on.
+
+    Without the refused steps the bounds get tighter, so they are applied for as long as that
+    halves the steps of the projects that need several slices.
+    """
+    table, before = RevisedTable(), math.inf
+    while True:
+        contested = table.replace(contested)
+        window = _by_project(contested, (SLICE_LIMITS[1],) * 2)
+        if not window.cuts:
+            return materialize(_walk(contested))
+        if (remaining := contested.where(window.in_split_group).count()) > before / 2:
+            break
+        contested, before = contested_steps(contested, window), remaining
+
+    sliced = window.with_slice(contested)
+    slices = sliced.where(window.in_split_group).select("_project", SLICE).distinct()
+    leg = F.row_number().over(Window.partitionBy("_project").orderBy(SLICE)) - 1
+    legs = join_summary(sliced, slices.withColumn("leg", leg), ["_project", SLICE])
+    legs = materialize(legs.fillna({"leg": 0}), partition_by=["leg"])
+
+    walked, carried = [], None
+    for number in range(legs.agg(F.max("leg")).first()[0] + 1):
+        steps = legs.where(F.col("leg") == number)
+        if number:
+            steps = join_summary(steps.drop("_room", "_since"), carried, ["_project"])
+        walked.append(materialize(_walk(steps)))
+        carried = walked[-1].where("_last").selectExpr("_project", "_left AS _room", "_since")
+    return union_all(walked)
+
+
+def _walk(steps: DataFrame) -> DataFrame:
+    """Each project's first, last and `_admitted` steps, with the room `_left` after them.
+
+    A project's first step says how much `_room` it has, and that all steps before `_since` passed.
+    The functions are nested and self-contained, so that executors need not have this package.
+    """
+    schema = pa.schema(
+        dict.fromkeys(["_project", "seq", "_since"], pa.int64())
+        | dict.fromkeys(["_own", "_admitted", "_last"], pa.bool_())
+        | {"_left": pa.decimal128(38, 0)}
     )
 
+    def walk_project(rows: Iterator[tuple]) -> Iterator[tuple]:
+        first, admitted = next(rows), set()
+        start, left, since = first[1], int(first[-2]), first[-1]
+        for row, following in itertools.pairwise(itertools.chain([first], rows, [None])):
+            project, seq, own, cents, needs, origin, assumed, *_ = row
+            if needs is not None:
+                counts = needs <= left
+            elif origin is None or origin < since:
+                counts = True
+            else:
+                counts = origin in admitted if origin >= start else assumed
+            if counts:
+                left -= cents
+                admitted.add(seq)
+            if counts or row is first or not following:
+                yield project, seq, since, own, counts, not following, left
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        projects = itertools.groupby(rows, key=lambda row: row[0])
+        results = (result for _, own_rows in projects for result in walk_project(own_rows))
+        while chunk := list(itertools.islice(results, 10_000)):
+            yield pa.record_batch(list(zip(*chunk, strict=True)), schema)
 
-def _relay(split: DataFrame, slices: Sequence[Row]) -> list[tuple[int, int, int]]:
-    """Carry one project's spend from slice to slice; returns (project, slice, opening spend)."""
-    spends = [slices[0].opening]
-    for totals in slices[:-1]:
-        closing = _closing_from_totals(spends[-1], totals)
-        if closing is None:
-            one_slice = split.where(
-                (F.col("slice") == totals.slice) & F.col("_project").eqNullSafe(totals.project)
-            )
-            folded = _fold_slices(one_slice.withColumn("_opening", F.lit(spends[-1]).cast("long")))
-            closing = folded.agg(F.max_by("_spend", F.struct("seq", "_own"))).first()[0]
-        spends.append(closing)
-    return [(row.project, row.slice, spend) for row, spend in zip(slices, spends, strict=True)]
-
-
-def _closing_from_totals(opening: int, totals: Row) -> int | None:
-    """The spend after a slice, if its totals prove that all steps pass or all capped ones fail."""
-    if totals.dependent_steps:
-        return None
-    if totals.smallest_capped is None or opening + totals.gross <= totals.ceiling:
-        return opening + totals.net
-    if opening + totals.forced_relief + totals.smallest_capped > totals.ceiling:
-        return opening + totals.forced_net
-    return None
+    return (
+        steps.select(*_NUMBERS, "_room", "_since")
+        .repartition("_project")
+        .sortWithinPartitions("_project", *_STEP)
+        .mapInArrow(walk, from_arrow_schema(schema))
+    )

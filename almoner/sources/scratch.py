@@ -40,11 +40,23 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
     The table lasts until the application ends, or until the enclosing `scratch_scope` does.
     """
-    spark = rows.sparkSession
-    folder = _scoped_folder.get() or _application_folder(spark)
-    path = f"{folder.path}/{uuid.uuid4().hex}"
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_into(_current_folder(rows.sparkSession), rows, partition_by)
+
+
+class RevisedTable:
+    """An intermediate table that a loop writes again and again. Only the latest one is kept."""
+
+    def __init__(self):
+        self._folder: TemporaryFolder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`. `rows` may derive from the table that they replace."""
+        superseded = self._folder
+        self._folder = TemporaryFolder(_current_folder(rows.sparkSession), uuid.uuid4().hex)
+        table = _write_into(self._folder, rows)
+        if superseded:
+            superseded.remove()
+        return table
 
 
 @contextmanager
@@ -59,6 +71,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[Location]:
         folder.remove()
 
 
+def _write_into(folder: Location, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    path = f"{folder.path}/{uuid.uuid4().hex}"
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    return _scoped_folder.get() or _application_folder(spark)
+
+
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
     application = spark.sparkContext.applicationId
     with _application_folders_lock:

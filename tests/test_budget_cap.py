@@ -1,15 +1,17 @@
 """A project that is cut into slices gets the verdicts of one uninterrupted walk."""
 
 import random
+from decimal import Decimal
 
 import pytest
 
 from almoner.operators import intake, spend_fold
+from almoner.operators.audits import audit_stored_rules
 from almoner.operators.requests import INSERTS, form_posts
 from almoner.plans.intake import merge_expense_changes
 from almoner.schema import EXPENSES
 from tests.support.compare import assert_matches_sql
-from tests.support.records import posts, values
+from tests.support.records import amounts, posts, values
 
 
 @pytest.fixture(autouse=True)
@@ -17,38 +19,81 @@ def short_slices(monkeypatch):
     monkeypatch.setattr(spend_fold, "SLICE_LIMITS", (40, 40))
 
 
-@pytest.mark.parametrize(
-    ("budget", "lowest"),
-    [(10**6, 1), (2000, 1), (2000, -30), (None, 1), (-10, -30)],
-    ids=["never full", "full for good", "refunds make room", "no budget", "over from the start"],
-)
-def test_sliced_project_equals_a_walk(build, budget, lowest):
-    generator = random.Random(lowest)
+@pytest.fixture
+def walked(monkeypatch):
+    """The `seq` of every step that is handed to Python, once for each time."""
+    seen, walk = [], spend_fold._walk
+
+    def noting(steps):
+        seen.extend(values(steps, "seq"))
+        return walk(steps)
+
+    monkeypatch.setattr(spend_fold, "_walk", noting)
+    return seen
+
+
+def assert_equals_a_walk(build, budget, expenses):
+    """`expenses` are pairs of a project (1, 2 or None) and an amount. Returns their verdicts."""
     requests = [
-        {
-            "expense_id": key,
-            "staff_id": 1,
-            "project_id": generator.choice([1, 1, 1, 2, None]),
-            "amount": generator.randint(lowest, 99),
-        }
-        for key in range(500)
+        {"expense_id": key, "staff_id": 1, "project_id": project, "amount": amount}
+        for key, (project, amount) in enumerate(expenses)
     ]
     tables = build(
         projects=[{"budget": budget}] * 2, staff=[{}], form_requests=posts("expenses", *requests)
     )
 
     spend, expected = {1: 0, 2: 0}, []
-    for request in requests:
-        project = request["project_id"]
+    for project, amount in expenses:
         if project is None:
             expected.append(("NO_PROJECT", None))
             continue
-        fits = budget is None or spend[project] + request["amount"] <= 1.5 * budget
-        spend[project] += request["amount"] * fits
+        fits = budget is None or spend[project] + amount <= 1.5 * budget
+        spend[project] += amount * fits
         expected.append(("ACCEPTED" if fits else "OVER_BUDGET", f"{spend[project]}.00"))
 
     judged = intake.judge_expenses(tables, form_posts(tables.form_requests, EXPENSES, INSERTS))
     assert values(judged, "verdict", "spend_after", by="seq") == expected
+    return [verdict for verdict, _ in expected]
+
+
+@pytest.mark.parametrize(
+    ("budget", "lowest"),
+    [(10**6, 1), (2000, 1), (2000, -30), (None, 1), (-10, -30)],
+    ids=["never full", "full for good", "refunds make room", "no budget", "over from the start"],
+)
+def test_sliced_project_equals_a_walk(build, walked, budget, lowest):
+    chance = random.Random(lowest)
+    expenses = [(chance.choice([1, 1, 1, 2, None]), chance.randint(lowest, 99)) for _ in range(500)]
+    verdicts = assert_equals_a_walk(build, budget, expenses)
+    assert bool(walked) == ("OVER_BUDGET" in verdicts)
+
+
+def test_only_the_contested_steps_of_a_full_project_are_walked_and_only_once(
+    build, walked, monkeypatch
+):
+    monkeypatch.setattr(spend_fold, "SLICE_LIMITS", (300, 300))
+    chance = random.Random(1)
+    signs = chance.choices([1, -1], weights=[99, 1], k=6000)
+    expenses = [(1, sign * chance.randint(1, 999)) for sign in signs]
+    expenses[::100] = [(2, 5)] * 60
+    assert_equals_a_walk(build, 100_000, expenses)
+    assert 300 < len(walked) == len(set(walked)) < len(expenses) / 5
+    assert {expenses[seq - 1][0] for seq in walked} == {1}
+
+
+def test_spend_may_exceed_what_a_long_holds_in_cents(build):
+    largest = "9999999999999.99"
+    request = {"expense_id": 0, "project_id": 1, "staff_id": 1, "amount": 1}
+    tables = build(
+        projects=[{"budget": 1}],
+        staff=[{}],
+        expenses=amounts(*[largest] * 10_000),
+        form_requests=posts("expenses", request),
+    )
+    total = str(Decimal(largest) * 10_000)
+    judged = intake.judge_expenses(tables, form_posts(tables.form_requests, EXPENSES, INSERTS))
+    assert values(judged, "verdict", "spend_after") == [("OVER_BUDGET", total)]
+    assert values(audit_stored_rules(tables), "rule", "measure") == [("PROJECT_OVER_CAP", total)]
 
 
 def test_edits_and_deletes_carry_across_slices(spark, sample_dir):
