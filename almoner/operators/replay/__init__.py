@@ -2,7 +2,7 @@
 
 The feed falls into four parts that can't affect each other: gifts, expenses, tasks, and
 volunteers together with their participations. Gifts and tasks need only the ordinary batch
-operators. In the other two, verdicts depend on each other across keys; see `fixed_point`.
+operators. In the other two, verdicts depend on each other across keys, and are found in passes.
 """
 
 from almoner.operators.replay.expenses import replay_expenses
@@ -11,9 +11,11 @@ from almoner.operators.replay.journal import (
     journal_of_closings,
     journal_of_other_requests,
 )
+from almoner.operators.replay.lookups import answer_lookups
 from almoner.operators.replay.volunteering import replay_volunteering
 
 __all__ = [
+    "answer_lookups",
     "journal_of_changes",
     "journal_of_closings",
     "journal_of_other_requests",

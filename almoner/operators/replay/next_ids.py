@@ -1,97 +1,56 @@
-"""The id that a registration takes in the mixed feed: the highest at that moment, plus one.
+"""The ids that registrations take in the mixed feed: the highest at that moment, plus one.
 
-A registration raises the highest id by one, and a form post raises it to its own id if that is
-larger. Less the number of registrations so far, the highest id is thus a running maximum. Only
-deleting the highest row lowers it. After such a drop, the maximum starts again from the highest
-row that is left.
+A block follows the ids that its own requests name. Of all others it needs only the highest one
+that exists when it opens, its *floor*.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from almoner.functions.ordering import asc
-from almoner.operators.joins import join_summary, union_all
-from almoner.operators.windows import SplitWindow, max_before, sum_through
-from almoner.sources.scratch import materialize
-
-
-class NextIds:
-    """Follows the highest `ev_id` through a batch. It never counts as less than 0."""
-
-    def __init__(self, stored: DataFrame, batch: DataFrame):
-        self._stored_ids = stored.select("ev_id")
-        self._opening = max(self._stored_ids.agg(F.max("ev_id")).first()[0] or 0, 0)
-        self._in_order = SplitWindow.fit(batch, [], [asc("seq")])
+from collections.abc import Mapping, Sequence
 
-    def track(self, requests: DataFrame, registers: Column, posts: Column) -> DataFrame:
-        """Add `_highest`: the id that a request takes if it `registers`, else the highest it finds.
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-        A request that `posts` leaves a row with its `ev_id`. The requests also say whether they
-        are a drop (`_drops`), whether they add a row (`_adds`) or remove one (`_removes`), and
-        the `seq` that added the removed row (`_added_at`, null for a stored row).
-        """
-        requests = materialize(requests)
-        counted = self._in_order.scan(
-            requests,
-            _registered=sum_through(registers.cast("int")),
-            _drop=sum_through(F.col("_drops").cast("int")),
-        )
-        reached = F.when(posts, F.col("ev_id"))
-        if drops := requests.where("_drops").count():
-            counted = materialize(counted)
-            counted = counted.join(self._highest_left(counted, drops), "seq", "left")
-            reached = F.coalesce("_left", reached)
+Floors = dict[int, int | None]
 
-        def mark(drop: Column, base: Column) -> Column:
-            return F.struct(drop.cast("long").alias("drop"), base.cast("long").alias("base"))
 
-        own = F.when(reached.isNotNull(), mark(F.col("_drop"), reached - F.col("_registered")))
-        latest = F.greatest("_mark", mark(F.lit(0), F.lit(self._opening)))
-        return self._in_order.scan(counted, _mark=max_before(own)).select(
-            *requests.columns, (latest["base"] + F.col("_registered")).alias("_highest")
-        )
+def highest_covering(lives: DataFrame, blocks: Sequence[int]) -> Floors:
+    """For each block, the highest `ev_id` whose range of blocks from `first` to `last` has it.
 
-    def _highest_left(self, counted: DataFrame, drops: int) -> DataFrame:
-        """For the `seq` of each drop, the highest id that is `_left` after it."""
-        drop = F.col("_drop")
-        added = counted.where("_adds").select(
-            "ev_id", F.col("seq").alias("_added_at"), (drop + 1).alias("first")
-        )
-        removed = counted.where("_removes").select(
-            "ev_id", "_added_at", (drop - F.col("_drops").cast("int")).alias("last")
-        )
-        untouched = self._stored_ids.join(removed.where("_added_at IS NULL"), "ev_id", "left_anti")
-        # Each row outlives a range of drops, by default all of them.
-        lives = (
-            union_all([added, removed, untouched.agg(F.max("ev_id").alias("ev_id"))])
-            .groupBy("ev_id", "_added_at")
-            .agg(F.max("first").alias("first"), F.max("last").alias("last"))
-            .fillna({"first": 1, "last": drops})
-        )
-        return _highest_covering(lives, counted.where("_drops"), drops)
+    Ranges are not paired with blocks. A range is covered by at most two aligned stretches of each
+    power-of-two size, and a block lies in one stretch of each size. That leaves about two maxima
+    per block to collect.
+    """
+    sizes = [1 << level for level in range((max(blocks) + 1).bit_length())]
+    size, last = F.col("size"), F.coalesce("last", F.lit(max(blocks)))
+    ends = F.ceil(F.col("first") / size), F.floor((last + 1) / size) - 1
+    stretches = (
+        lives.withColumn("size", F.explode(F.lit(sizes)))
+        .where(ends[0] <= ends[1])
+        .withColumn("stretch", F.explode(F.array(*ends)))
+        .groupBy("size", "stretch")
+        .agg(F.max("ev_id"))
+    )
+    highest = {(size, stretch): ev_id for size, stretch, ev_id in stretches.collect()}
+    return {b: _highest(*(highest.get((size, b // size)) for size in sizes)) for b in blocks}
 
 
-def _highest_covering(lives: DataFrame, asked: DataFrame, drops: int) -> DataFrame:
-    """Per `seq` of `asked`, the highest `ev_id` whose range from `first` to `last` has its `_drop`.
+def anticipate(found: Floors, used: Floors, closings: Mapping[int, tuple]) -> Floors:
+    """Carry a block's change of floor on to all later blocks, rather than to one per pass.
 
-    Ranges are not paired with drops. A range is covered by at most two aligned blocks of each
-    power-of-two size, and a drop lies in exactly one block of each size, so they meet by block.
+    `closings` holds each block's last highest id and its number of lasting registrations. After a
+    block whose floor stays as `used`, the floor `found` stands, so guesses never outlast the truth.
     """
-    sizes = F.explode(F.lit([1 << level for level in range(drops.bit_length())]))
-    size = F.col("size")
-    first_block, last_block = F.ceil(F.col("first") / size), F.floor((F.col("last") + 1) / size) - 1
-    blocks = (
-        lives.withColumn("size", sizes)
-        .where(first_block <= last_block)
-        .withColumn("block", F.explode(F.array(first_block, last_block)))
-        .groupBy("size", "block")
-        .agg(F.max("ev_id").alias("highest"))
-    )
-    places = asked.withColumn("size", sizes).withColumn("block", F.floor(F.col("_drop") / size))
-    return (
-        join_summary(places, blocks, ["size", "block"])
-        .groupBy("seq")
-        .agg(F.greatest(F.max("highest"), F.lit(0)).alias("_left"))
-    )
+    floors, expected = {}, None
+    for block, floor in found.items():
+        floors[block] = floor if expected is None else expected
+        expected = None
+        if block in closings and floors[block] != used[block]:
+            closing, registrations = closings[block]
+            from_a_form = closing if closing != (used[block] or 0) + registrations else None
+            expected = _highest((floors[block] or 0) + registrations, from_a_form)
+    return floors
+
+
+def _highest(*ids: int | None) -> int | None:
+    return max((ev_id for ev_id in ids if ev_id is not None), default=None)

@@ -2,23 +2,30 @@
 
 A volunteer can be deleted only while they have no participations. A participation needs its
 volunteer to exist, and a new one needs its pair of event and volunteer to be free. A registration
-is a create whose id depends on earlier requests too, so that id is guessed and revised as well.
+is a create whose id depends on earlier requests too.
+
+The feed is cut into blocks of consecutive requests, which are walked in parallel, so a chain of
+any length inside a block takes one pass. Between passes, each block learns what earlier ones did
+to its keys, and is walked again only if that has changed. A block depends only on earlier ones,
+so each pass settles at least one more, and the passes end with the row-by-row result.
 """
 
 from __future__ import annotations
 
 import dataclasses
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from almoner.functions.logic import any_of
-from almoner.operators.changes import pair_moves, refuse_by_presence, screen_changes, with_presence
+from almoner.functions.ordering import asc
+from almoner.operators.changes import is_stored, screen_changes
 from almoner.operators.intake import PAIR, as_participations, count_stored
 from almoner.operators.joins import flag_known, join_summary, union_all
-from almoner.operators.replay.fixed_point import revise, settle, trace_keys, with_settled_verdicts
-from almoner.operators.replay.next_ids import NextIds
-from almoner.operators.requests import Timeline
+from almoner.operators.replay import block_walk as facts
+from almoner.operators.replay.fixed_point import with_settled_verdicts
+from almoner.operators.replay.next_ids import Floors, anticipate, highest_covering
 from almoner.operators.rules import (
     exceeds_column_size,
     flag_parents,
@@ -27,12 +34,17 @@ from almoner.operators.rules import (
     refuse,
     undecided,
 )
-from almoner.operators.windows import sum_before
+from almoner.operators.windows import SLICE, SplitWindow
 from almoner.schema import EVENT_VOLUNTEERS, VOLUNTEER, Table
 from almoner.session import concurrent_map, concurrently
-from almoner.sources.scratch import materialize
+from almoner.sources.scratch import RevisedTable, materialize
 from almoner.sources.tables import Tables
 
+# The fewest and most requests in a block.
+BLOCK_LIMITS = (10_000, 200_000)
+
+_FACT = ["fact", "a", "b"]
+
 # Volunteers come and go during the feed, so that foreign key is checked at each request's moment.
 _PARTICIPATION = dataclasses.replace(
     EVENT_VOLUNTEERS,
@@ -62,35 +74,17 @@ def replay_volunteering(
     ]
     people, posted, called = concurrent_map(calls.sparkSession, materialize, screened)
     settled = _settle_together(tables, _contested(tables, people, union_all([posted, called])))
-    registered = with_settled_verdicts(called, settled, EVENT_VOLUNTEERS.key)
+    # A call on a pair that is taken is skipped, whatever else is wrong with it.
+    reopened = called.withColumn("verdict", F.lit(None).cast("string"))
+    registered = with_settled_verdicts(reopened, settled, EVENT_VOLUNTEERS.key)
     return {
         VOLUNTEER: with_settled_verdicts(people, settled),
         EVENT_VOLUNTEERS: union_all([with_settled_verdicts(posted, settled), registered]),
     }
 
 
-def _of_volunteer() -> Column:
-    return F.col("entity") == VOLUNTEER.name
-
-
-def _of_participation(*kinds: str) -> Column:
-    return ~_of_volunteer() & is_kind(*kinds)
-
-
-def _objections(holders: Column, volunteer_exists: Column) -> tuple[Column, Column]:
-    """Whether a request on a participation lacks its volunteer, and whether its pair is held."""
-    return (
-        _of_participation("INSERT", "UPDATE") & ~volunteer_exists,
-        _of_participation("INSERT") & (holders > 0),
-    )
-
-
 def _contested(tables: Tables, volunteers: DataFrame, participations: DataFrame) -> DataFrame:
-    """The undecided requests in one narrow frame, with what the stored tables say about each.
-
-    The first guesses are that only stored rows block a request (`_blocked`), that no delete
-    hits the highest id (`_drops`), and that registrations have no `ev_id` yet.
-    """
+    """The calls and undecided posts in one narrow frame, with what is stored about each."""
     stored, key = tables.event_volunteers, [VOLUNTEER.key]
     on_participations = participations.withColumn("entity", F.lit(EVENT_VOLUNTEERS.name))
     on_volunteers = volunteers.withColumn("entity", F.lit(VOLUNTEER.name))
@@ -104,77 +98,137 @@ def _contested(tables: Tables, volunteers: DataFrame, participations: DataFrame)
                 join_summary(on_volunteers, children, key),
             ]
         )
-        .where(undecided())
-        .select("seq", "entity", "kind", "ev_id", *PAIR, "_stored", *counts)
+        .where(undecided() | is_kind("REGISTER"))
+        .select("seq", "entity", "kind", "verdict", "ev_id", *PAIR, "_stored", *counts)
         .fillna(0, counts)
-        .withColumn("_registers", is_kind("REGISTER"))
-        .replace("REGISTER", "INSERT", subset=["kind"])
     )
-    requests = flag_known(requests, tables.volunteer, VOLUNTEER.key, "_volunteer_stored")
-    first_guess = any_of(_objections(F.col("_stored_holders"), F.col("_volunteer_stored")))
-    return materialize(requests.withColumns({"_blocked": first_guess, "_drops": F.lit(False)}))
+    return materialize(flag_known(requests, tables.volunteer, VOLUNTEER.key, "_volunteer_stored"))
 
 
 def _settle_together(tables: Tables, contested: DataFrame) -> DataFrame:
-    likely_moves = pair_moves(contested, takes=F.lit(True), frees=F.col("_stored"))
-    by_participation, by_pair, by_volunteer, next_ids = concurrently(
-        contested.sparkSession,
-        lambda: Timeline(contested, [EVENT_VOLUNTEERS.key]),
-        lambda: Timeline(likely_moves, PAIR),
-        lambda: Timeline(likely_moves, [VOLUNTEER.key]),
-        lambda: NextIds(tables.event_volunteers, contested),
+    """Each request's `seq`, `verdict` and `ev_id`. Only a few numbers per block are collected."""
+    spark = contested.sparkSession
+    window = SplitWindow.fit(contested, [], [asc("seq")], BLOCK_LIMITS)
+    requests = window.with_slice(contested).withColumnRenamed(SLICE, "block")
+    blocks = range(len(window.cuts) + 1)
+    questions = materialize(_questions(tables, requests))
+
+    results = spark.createDataFrame(facts.RESULTS.empty_table())
+    stored_results, stored_history = RevisedTable(), RevisedTable()
+    used_floors, used_digests = {}, {}
+    while True:
+        history = stored_history.replace(_follow_facts(questions, results))
+        told = history.where("asked and (state is not null or change != 0)")
+        found, digests, closings = _summaries(history, told, results, blocks)
+        floors = anticipate(found, used_floors, closings)
+        stale = {
+            block: floor
+            for block, floor in floors.items()
+            if (block, floor) not in used_floors.items()
+            or digests.get(block) != used_digests.get(block)
+        }
+        if not stale:
+            verdicts = results.where(F.col("fact") == facts.VERDICT)
+            return verdicts.select(F.col("a").alias("seq"), "verdict", F.col("b").alias("ev_id"))
+        settled = results.where(~F.col("block").isin(*stale))
+        results = stored_results.replace(settled.union(_walk_blocks(requests, told, stale)))
+        used_floors, used_digests = floors, digests
+
+
+def _questions(tables: Tables, requests: DataFrame) -> DataFrame:
+    """The facts that each block has `asked` for, and as block -1 the stored rows that matter."""
+
+    def ask(fact: str, when: Column, a: str, b: Column | int = 0) -> Column:
+        return F.when(when & F.col(a).isNotNull(), _fact(fact, F.col(a), b))
+
+    always, person = F.lit(True), VOLUNTEER.key
+    wanted = F.array(
+        ask(facts.ROW, always, "ev_id"),
+        ask(facts.VOLUNTEER, always, person),
+        ask(facts.HOLDERS, is_kind("INSERT", "REGISTER"), "event_id", F.col(person)),
+        ask(facts.CHILDREN, is_kind("DELETE"), person),
     )
+    asked = requests.select("block", F.inline(F.array_compact(wanted)), F.lit(True).alias("asked"))
 
-    def judge(requests: DataFrame) -> DataFrame:
-        moves = _assumed_moves(trace_keys(by_participation, requests, PAIR))
-        judged = _judge_moves(by_pair, by_volunteer, moves)
-
-        admitted = _of_participation("INSERT") & ~F.col("_objected")
-        registers, highest = F.col("_registers"), F.col("_highest")
-        return revise(
-            next_ids.track(judged, admitted & registers, posts=admitted & ~registers),
-            _blocked=F.col("_objected"),
-            _drops=F.col("_removes") & (F.col("ev_id") >= highest),
-            ev_id=F.when(~registers, F.col("ev_id")).when(admitted, highest),
-        )
+    pair = F.array(*(f"_stored.{key}" for key in PAIR)).alias("state")
+    named = requests.where(is_stored()).select("ev_id", pair).distinct()
+    others = tables.event_volunteers.join(named, "ev_id", "left_anti").agg(F.max("ev_id"))
+    stored = union_all([named.toDF("a", "state"), others.toDF("a")])
+    constants = {"block": -1, "fact": facts.ROW, "b": 0, "exists": True}
+    return union_all([asked, stored.withColumns({k: F.lit(v) for k, v in constants.items()})])
 
-    return settle(contested, judge)
 
+def _follow_facts(questions: DataFrame, results: DataFrame) -> DataFrame:
+    """Per fact and block: the `state` or total `change` before it, and whether a row `exists`
+    from after it to the `last` block that doesn't follow that row itself.
 
-def _assumed_moves(traced: DataFrame) -> DataFrame:
-    """The pairs that the requests take and free, if the guesses are right."""
-    passes, present = ~F.col("_blocked"), F.col("_present")
-    adds_row = passes & ~present & _of_participation("INSERT")
-    changes_row = passes & present & _of_participation("UPDATE", "DELETE")
-    effects = {
-        "_adds": adds_row,
-        "_removes": changes_row & is_kind("DELETE"),
-        "_added_at": F.col("_life.seq"),
-    }
-    return pair_moves(
-        traced.withColumns(effects),
-        takes=adds_row | (changes_row & is_kind("UPDATE")),
-        frees=F.when(changes_row, F.col("_previous")),
-    ).drop("_previous", "_life")
-
-
-def _judge_moves(by_pair: Timeline, by_volunteer: Timeline, moves: DataFrame) -> DataFrame:
-    """Each request's `verdict` after the earlier moves, and whether other rows have `_objected`."""
-    moves = by_pair.scan(moves, _more_holders=sum_before(F.col("_holders")))
-    moves = by_volunteer.scan(moves, _more_children=sum_before(F.col("_holders")))
-    children = F.col("_stored_children") + F.col("_more_children")
-    has_children = _of_volunteer() & is_kind("DELETE") & (children > 0)
-    requests = with_presence(
-        by_volunteer,
-        moves.where("_own"),
-        passes=_of_volunteer() & ~has_children,
-        stored=F.col("_volunteer_stored"),
-        name="_volunteer_exists",
+    A fact has one row per block at most, so no key is hot.
+    """
+    through = Window.partitionBy(*_FACT).orderBy("block")
+    before = through.rowsBetween(Window.unboundedPreceding, -1)
+    is_count = F.col("fact").isin(facts.HOLDERS, facts.CHILDREN)
+
+    def per_block(asked: DataFrame, news: DataFrame, *merged: Column) -> DataFrame:
+        both = union_all([asked, news]).repartition(*_FACT)
+        return both.groupBy(*_FACT, "block").agg(F.max("asked").alias("asked"), *merged)
+
+    written = results.where(F.col("fact").isin(facts.ROW, facts.VOLUNTEER))
+    states = per_block(
+        questions.where(~is_count),
+        written.withColumn("exists", F.array_size("state") > 0),
+        F.max("exists").alias("exists"),
+        F.max("state").alias("written"),
+    ).withColumns(
+        {
+            "state": F.last("written", ignorenulls=True).over(before),
+            "exists": F.last("exists", ignorenulls=True).over(through),
+            "last": F.lead(F.col("block") - F.col("asked").isNotNull().cast("int")).over(through),
+        }
     )
+    rows = states.where(F.col("fact") == facts.ROW)
+    changes = _count_changes(rows.where("written is not null and block >= 0"))
+    counts = per_block(questions.where(is_count), changes, F.sum("change").alias("change"))
+    return union_all([states, counts.withColumn("change", F.sum("change").over(before))])
+
+
+def _count_changes(rows: DataFrame) -> DataFrame:
+    """What it does to pairs and volunteers that rows go from their `state` to that `written`."""
+    changes = []
+    for name, change in (("state", -1), ("written", 1)):
+        event, person = F.get(name, 0), F.get(name, 1)
+        for key in (_fact(facts.HOLDERS, event, person), _fact(facts.CHILDREN, person)):
+            changes.append(F.when(person.isNotNull(), key.withField("change", F.lit(change))))
+    return rows.select("block", F.inline(F.array_compact(F.array(*changes))))
+
 
-    exists = F.col("_volunteer_exists")
-    no_volunteer, pair_held = _objections(F.col("_stored_holders") + F.col("_more_holders"), exists)
-    key_present = F.when(_of_volunteer(), exists).otherwise(F.col("_present"))
-    judged = refuse(requests, NO_PARENT=no_volunteer, HAS_PARTICIPATIONS=has_children)
-    judged = refuse(refuse_by_presence(judged, key_present), ALREADY_REGISTERED=pair_held)
-    return judged.withColumn("_objected", no_volunteer | pair_held)
+def _fact(kind: str, a: Column, b: Column | int = 0) -> Column:
+    return F.struct(F.lit(kind).alias("fact"), a.alias("a"), F.lit(b).cast("long").alias("b"))
+
+
+def _summaries(history: DataFrame, told: DataFrame, results: DataFrame, blocks: range) -> list:
+    """By block: its floor, a digest of what it is told, and how it last closed."""
+    lives = history.where((F.col("fact") == facts.ROW) & F.col("exists")).select(
+        F.col("a").alias("ev_id"), (F.col("block") + 1).alias("first"), "last"
+    )
+    digests = told.groupBy("block").agg(F.bit_xor(F.xxhash64(*_FACT, "state", "change")))
+    closings = results.where(F.col("fact") == facts.CLOSING).select("block", F.struct("a", "b"))
+    return concurrently(
+        history.sparkSession,
+        lambda: highest_covering(lives, blocks),
+        lambda: dict(digests.collect()),
+        lambda: dict(closings.collect()),
+    )
+
+
+def _walk_blocks(requests: DataFrame, told: DataFrame, floors: Floors) -> DataFrame:
+    """Walk the blocks that have an entry in `floors`."""
+
+    def walk(key, own_requests, own_facts):
+        block = key[0].as_py()
+        return facts.walk_block(block, own_requests, own_facts, floors[block])
+
+    left, right = (
+        rows.where(F.col("block").isin(*floors)).repartition(len(floors), "block").groupBy("block")
+        for rows in (requests, told)
+    )
+    return left.cogroup(right).applyInArrow(walk, from_arrow_schema(facts.RESULTS))

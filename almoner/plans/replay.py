@@ -22,8 +22,8 @@ from almoner.operators.rules import is_accepted
 from almoner.schema import DONATION, EVENT_TASKS, EVENT_VOLUNTEERS, EXPENSES, VOLUNTEER, Table
 from almoner.session import concurrent_map, concurrently
 from almoner.sources.increments import UpsertTable
-from almoner.sources.outputs import open_output
-from almoner.sources.tables import DataDir, read_tables
+from almoner.sources.outputs import JobOutput, open_output
+from almoner.sources.tables import DataDir, Tables, read_tables
 
 
 def replay_all_requests(
@@ -39,28 +39,13 @@ def replay_all_requests(
     A request that asks for no change, such as a lookup, has the verdict NO_CHANGE.
     """
     tables = read_tables(spark, data_dir)
-    output = open_output(spark, "replay_all_requests", data_dir, output_dir, cap)
+    output = open_output(spark, "replay", data_dir, output_dir, cap)
     feed = tables.form_requests
 
-    def posts(table: Table) -> DataFrame:
-        return as_batch(form_posts(feed, table, CHANGES))
-
-    def apply(table: Table, judged: DataFrame) -> DataFrame:
-        judged = output.publish(f"{table.name}_verdicts", judged)
-        output.publish(table.name, changes.apply_changes(tables, table, judged))
-        return replay.journal_of_changes(table, judged)
-
-    def gifts() -> DataFrame:
-        return apply(DONATION, changes.judge_donation_changes(tables, posts(DONATION)))
-
-    def expenses() -> DataFrame:
-        return apply(EXPENSES, replay.replay_expenses(tables, posts(EXPENSES), cap))
-
-    def volunteering() -> DataFrame:
-        judged = replay.replay_volunteering(
-            tables, posts(VOLUNTEER), posts(EVENT_VOLUNTEERS), as_batch(registration_calls(feed))
-        )
-        return union_all(concurrent_map(spark, lambda table: apply(table, judged[table]), judged))
+    def changed_tables() -> DataFrame:
+        judged = _replayed(tables, output, cap)
+        output.publish_all(**{t.name: changes.apply_changes(tables, t, judged[t]) for t in judged})
+        return union_all(replay.journal_of_changes(table, judged[table]) for table in judged)
 
     def tasks() -> DataFrame:
         calls = as_batch(closing_calls(feed))
@@ -68,12 +53,58 @@ def replay_all_requests(
         return replay.journal_of_closings(intake.count_closed_tasks(tables, calls))
 
     def journal() -> DataFrame:
-        parts = concurrently(spark, gifts, expenses, volunteering, tasks)
+        parts = concurrently(spark, changed_tables, tasks)
         return union_all([*parts, replay.journal_of_other_requests(feed)])
 
     return output.resume("journal", journal)
 
 
+def answer_lookups(
+    spark: SparkSession,
+    data_dir: DataDir,
+    output_dir: str | None = None,
+    cap: Decimal = DEFAULT_CAP,
+) -> DataFrame:
+    """Answer each lookup in the feed from the tables as all earlier requests leave them.
+
+    Publishes `lookup_answers`. In the output folder of a replay, its verdicts are reused.
+    """
+    tables = read_tables(spark, data_dir)
+    output = open_output(spark, "replay", data_dir, output_dir, cap)
+    return output.resume(
+        "lookup_answers", lambda: replay.answer_lookups(tables, _replayed(tables, output, cap))
+    )
+
+
+def _replayed(tables: Tables, output: JobOutput, cap: Decimal) -> dict[Table, DataFrame]:
+    """The judged requests on each table that forms can change, published as `<table>_verdicts`."""
+    feed = tables.form_requests
+    names = {t: f"{t.name}_verdicts" for t in (DONATION, EXPENSES, VOLUNTEER, EVENT_VOLUNTEERS)}
+
+    def posts(table: Table) -> DataFrame:
+        return form_posts(feed, table, CHANGES)
+
+    def gifts() -> DataFrame:
+        return changes.judge_donation_changes(tables, as_batch(posts(DONATION)))
+
+    def expenses() -> DataFrame:
+        return replay.replay_expenses(tables, as_batch(posts(EXPENSES)), cap)
+
+    def volunteering() -> dict[str, DataFrame]:
+        sent = [posts(VOLUNTEER), posts(EVENT_VOLUNTEERS), registration_calls(feed)]
+        batches = concurrent_map(feed.sparkSession, as_batch, sent)
+        return {names[t]: rows for t, rows in replay.replay_volunteering(tables, *batches).items()}
+
+    on_gifts, on_expenses, on_people = concurrently(
+        feed.sparkSession,
+        lambda: output.resume(names[DONATION], gifts),
+        lambda: output.resume(names[EXPENSES], expenses),
+        lambda: output.resume_all([names[VOLUNTEER], names[EVENT_VOLUNTEERS]], volunteering),
+    )
+    people = {table: on_people[names[table]] for table in (VOLUNTEER, EVENT_VOLUNTEERS)}
+    return {DONATION: on_gifts, EXPENSES: on_expenses} | people
+
+
 def intake_and_refresh_risk(
     spark: SparkSession,
     data_dir: DataDir,

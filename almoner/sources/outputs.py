@@ -51,11 +51,18 @@ class JobOutput:
 
         The intermediate tables of that work are removed once the result is written.
         """
-        target = VersionedFolder(self.folder / name)
-        if version := self._finished(target):
-            return target.read(version)
+        return self.resume_all([name], lambda: {name: build()})[name]
+
+    def resume_all(
+        self, names: Sequence[str], build: Callable[[], dict[str, DataFrame]]
+    ) -> dict[str, DataFrame]:
+        """Like `resume`, for several results of the same work."""
+        targets = {name: VersionedFolder(self.folder / name) for name in names}
+        versions = {name: self._finished(target) for name, target in targets.items()}
+        if all(versions.values()):
+            return {name: targets[name].read(version) for name, version in versions.items()}
         with scratch_scope(self.folder.spark):
-            return self.publish(name, build())
+            return self.publish_all(**build())
 
     def _finished(self, target: VersionedFolder) -> Version | None:
         latest = target.latest()

@@ -17,6 +17,7 @@ class RowByRow:
             for row in rows.values():
                 self._tally(name, row, 1)
         requests = {row["seq"]: row for row in records["form_requests"]}
+        self.answers = []
         self.journal = [(seq, *self._apply(requests[seq])) for seq in sorted(requests)]
 
     def rows(self, name):
@@ -33,13 +34,16 @@ class RowByRow:
         """Returns the verdict and the number of rows changed."""
         kind, table = request["kind"], STORED_TABLES[request["entity"]]
         if kind == "LOOKUP":
+            self.answers.append((request["seq"], table.name, *self._answer(table, request)))
             return "NO_CHANGE", 0
         if kind == "CLOSE_TASKS":
             return "ACCEPTED", self._close_tasks(request["event_id"])
 
         row = {name: None if request[name] == "" else request[name] for name in table.columns}
         if kind == "REGISTER":
-            highest = max(max(self.tables["event_volunteers"], default=0), 0)
+            if self.pairs[row["event_id"], row["volunteer_id"]]:
+                return "ALREADY_REGISTERED", 0
+            highest = max(self.tables["event_volunteers"], default=0)
             row |= {"ev_id": highest + 1, "participation_status": "ASSIGNED"}
             if request["hours_omitted"]:
                 row["hours_volunteered"] = 0
@@ -55,6 +59,30 @@ class RowByRow:
             self._tally(table.name, row, 1)
         return "ACCEPTED", 1
 
+    def _answer(self, table, request):
+        def total(name, column, key, ids):
+            return sum(row[column] or 0 for row in self.tables[name].values() if row[key] in ids)
+
+        def having(name, key, ids):
+            return {own: row for own, row in self.tables[name].items() if row[key] in ids}
+
+        key = request[table.key] if table.name in ("ngo", "projects", "volunteer") else None
+        found = key in self.tables[table.name]
+        raised = people = balance = hours = level = None
+        if table.name == "ngo":
+            projects = having("projects", "ngo_id", {key})
+            events = having("project_events", "project_id", projects)
+            visits = having("event_volunteers", "event_id", events).values()
+            people = len({visit["volunteer_id"] for visit in visits})
+            raised = total("donation", "amount", "project_id", projects) if found else None
+        if table.name == "projects" and found:
+            balance = total("donation", "amount", "project_id", {key}) - self.spend[key]
+        if table.name == "volunteer":
+            hours = total("event_volunteers", "hours_volunteered", "volunteer_id", {key})
+            rank = sum(hours >= least for least in (10, 50, 100))
+            level = ["BEGINNER", "ACTIVE", "EXPERIENCED", "EXPERT"][rank] if found else "NOT FOUND"
+        return key, found, raised, people, balance, hours, level
+
     def _close_tasks(self, event_id):
         closed = 0
         for task in self.tables["event_tasks"].values():

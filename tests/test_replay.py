@@ -1,10 +1,15 @@
 """Replaying the mixed feed in bulk gives what applying it request by request gives."""
 
 import random
+from unittest import mock
+
+import pytest
 
 from almoner import read_tables
 from almoner.operators import spend_fold
-from almoner.plans.replay import replay_all_requests
+from almoner.operators.replay import expenses, volunteering
+from almoner.plans.intake import register_volunteers
+from almoner.plans.replay import answer_lookups, replay_all_requests
 from tests.support.awkward import awkward_records
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.records import posts, read_folder, values, write_folder
@@ -18,6 +23,13 @@ def assert_replays_row_by_row(spark, data_dir, output_dir):
     written = read_tables(spark, output_dir)
     for name in ("volunteer", "donation", "expenses", "event_volunteers", "event_tasks"):
         assert_same_rows(rows_of(written[name]), expected.rows(name))
+    if expected.answers:
+        answers = answer_lookups(spark, data_dir, str(output_dir))
+        assert_same_rows(rows_of(answers), expected.answers)
+
+
+def spy_on(module, name):
+    return mock.patch.object(module, name, wraps=getattr(module, name))
 
 
 def test_sample_feed(spark, sample_dir, tmp_path):
@@ -28,7 +40,8 @@ def test_feed_full_of_collisions(spark, awkward_dir, tmp_path):
     assert_replays_row_by_row(spark, awkward_dir, tmp_path)
 
 
-def test_feed_whose_busiest_project_is_sliced(spark, tmp_path, monkeypatch):
+def test_feed_that_is_cut_into_blocks_and_slices(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(volunteering, "BLOCK_LIMITS", (40, 40))
     monkeypatch.setattr(spend_fold, "SLICE_LIMITS", (25, 25))
     data_dir = write_folder(tmp_path / "data", **awkward_records(seed=2, requests=900))
     assert_replays_row_by_row(spark, data_dir, tmp_path / "out")
@@ -83,7 +96,8 @@ def test_a_registration_takes_the_highest_id_of_its_moment_plus_one(spark, tmp_p
     assert values(journal, "kind", "row_key", "verdict", by="seq") == story
 
 
-def test_feed_that_keeps_deleting_and_reusing_the_highest_ids(spark, tmp_path):
+def test_feed_that_keeps_deleting_and_reusing_the_highest_ids(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(volunteering, "BLOCK_LIMITS", (20, 20))
     pick = random.Random(3)
     kinds = pick.choices(["REGISTER", "INSERT", "UPDATE", "DELETE"], weights=(1, 1, 1, 7), k=120)
     feed = [
@@ -95,3 +109,53 @@ def test_feed_that_keeps_deleting_and_reusing_the_highest_ids(spark, tmp_path):
     tables = {"volunteer": [{}] * 5, "project_events": [{}], "event_volunteers": [{}, {}]}
     data_dir = write_folder(tmp_path / "data", form_requests=feed, **tables)
     assert_replays_row_by_row(spark, data_dir, tmp_path / "out")
+
+
+@pytest.mark.parametrize(
+    ("cancels", "block", "passes"), [(True, 10_000, 1), (True, 21, 3), (False, 21, 3)]
+)
+def test_long_chains_of_registrations_take_few_passes(
+    spark, tmp_path, monkeypatch, cancels, block, passes
+):
+    monkeypatch.setattr(volunteering, "BLOCK_LIMITS", (block, block))
+    feed = []
+    for number in range(1, 201):
+        pair = {"event_id": 1, "volunteer_id": 1 if cancels else number}
+        feed += posts("event_volunteers", pair, kind="REGISTER")
+        feed += posts("event_volunteers", {"ev_id": 8}, kind="DELETE") * cancels
+    stored = [{"ev_id": 7, "event_id": 2}]
+    tables = {"volunteer": [{}] * 200, "project_events": [{}], "event_volunteers": stored}
+    data_dir = write_folder(tmp_path / "data", form_requests=feed, **tables)
+    with spy_on(volunteering, "_walk_blocks") as walks:
+        assert_replays_row_by_row(spark, data_dir, tmp_path / "out")
+    assert walks.call_count <= passes
+
+
+def test_retries_of_a_refused_expense_take_few_passes(spark, tmp_path):
+    expense = {"expense_id": 1, "project_id": 1, "staff_id": 1}
+    feed = posts("expenses", *(expense | {"amount": amount} for amount in range(300, 100, -1)))
+    tables = {"projects": [{"budget": 100}], "staff": [{}]}
+    data_dir = write_folder(tmp_path / "data", form_requests=feed, **tables)
+    with spy_on(expenses, "track_spend") as folds:
+        assert_replays_row_by_row(spark, data_dir, tmp_path / "out")
+    assert folds.call_count <= 3
+
+
+def test_a_feed_of_registrations_agrees_with_the_bulk_job(spark, tmp_path):
+    calls = [
+        {"event_id": event, "volunteer_id": person, "hours_volunteered": hours}
+        for event, person in ((1, 1), (1, 2), (9, 9), (1, 3), (None, 1), (1, None))
+        for hours in (20_000, 2, 20_000)
+    ]
+    data_dir = write_folder(
+        tmp_path,
+        volunteer=[{}, {}],
+        project_events=[{}],
+        event_volunteers=[{"ev_id": -5}, {"ev_id": -6, "event_id": 9, "volunteer_id": 9}],
+        form_requests=posts("event_volunteers", *calls, kind="REGISTER"),
+    )
+    outcomes = {"ACCEPTED": "REGISTERED", "ALREADY_REGISTERED": "ALREADY_REGISTERED"}
+    journal = values(replay_all_requests(spark, data_dir), "verdict", "row_key", by="seq")
+    in_bulk = values(register_volunteers(spark, data_dir), "outcome", "ev_id", by="seq")
+    assert [(outcomes.get(verdict, "FAILED"), key) for verdict, key in journal] == in_bulk
+    assert in_bulk[0] == ("ALREADY_REGISTERED", None) and in_bulk[4] == ("REGISTERED", -4)
