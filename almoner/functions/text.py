@@ -31,6 +31,11 @@ def month_of(timestamp: str) -> Column:
     return F.trunc(F.col(timestamp).cast("date"), "month")
 
 
+def new_year(year: int) -> Column:
+    """The moment that a year begins. Unlike a test on `year(...)`, this bound reaches the scan."""
+    return F.lit(f"{year:04d}-01-01").cast("timestamp_ntz")
+
+
 def year_of(timestamp: str) -> Column:
     """The first day of the year."""
     return F.trunc(F.col(timestamp).cast("date"), "year")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.decimals import or_zero
+from almoner.functions.text import new_year
 from almoner.models.logistic import fit_classifier, with_probability
 from almoner.operators.joins import join_summary
 from almoner.sources.scratch import materialize
@@ -49,7 +50,7 @@ def _times(attended: bool) -> Column:
 def attendance_record(tables: Tables, year: int) -> DataFrame:
     """How many `times` each volunteer came or didn't before `year`: at most four rows each."""
     return materialize(
-        _outcomes(tables, F.year("event_date") < year)
+        _outcomes(tables, F.col("event_date") < new_year(year))
         .groupBy("volunteer_id", "weekend", "attended")
         .agg(F.count("*").alias("times"))
     )
@@ -82,7 +83,7 @@ def score_attendance(
         _times(True).alias("presences"), _times(False).alias("absences")
     )
     volunteers = tables.volunteer.join(totals, "volunteer_id", "left")
-    upcoming = _outcomes(tables, F.year("event_date") >= year)
+    upcoming = _outcomes(tables, F.col("event_date") >= new_year(year))
     described = join_summary(upcoming, volunteers, ["volunteer_id"], "inner").select(
         "ev_id",
         "event_id",

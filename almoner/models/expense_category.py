@@ -1,22 +1,24 @@
 """Suggesting a category for an expense from the words of its description and its size.
 
-Naive Bayes needs no iterations. It learns the most frequent words and categories only, so that
-free text can't make the model grow with the table.
+The model is naive Bayes, kept as a table with one row per word and label that occur together. It
+is counted and applied by joins, so there may be any number of labels and words.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.functions.text import normalized_label
+from almoner.functions.text import new_year, normalized_label
+from almoner.operators.joins import join_summary
+from almoner.sources.scratch import materialize
 from almoner.sources.tables import Tables
 
-VOCABULARY_SIZE = 20_000
-MAX_CATEGORIES = 200
+# The share of a word's probability under a label that comes from its frequency under all labels.
+# A word then counts the same for every label that never had it, so those need no row.
+SMOOTHING = 0.1
+# Every expense has this word, which speaks only for the most common label.
+_ANY_EXPENSE = ""
 
 
 def split_expenses(tables: Tables, year: int) -> tuple[DataFrame, DataFrame]:
@@ -25,9 +27,9 @@ def split_expenses(tables: Tables, year: int) -> tuple[DataFrame, DataFrame]:
     An expense's `known_label` is its category in lower case, without surrounding spaces.
     """
     words = F.regexp_extract_all(F.lower(F.coalesce("description", F.lit(""))), F.lit(r"\p{L}+"), 0)
-    size = F.concat_ws(":", F.lit("size"), F.floor(F.log2(F.abs("amount") + 1)).cast("string"))
-    label = normalized_label("category")
-    teaches = (label.isNotNull() & (F.year("expense_date") < year)).eqNullSafe(True)
+    size = F.concat_ws(":", F.lit("size:"), F.floor(F.log2(F.abs("amount") + 1)).cast("string"))
+    label, date = normalized_label("category"), F.col("expense_date")
+    teaches = label.isNotNull() & date.isNotNull() & (date < new_year(year))
     columns = [
         "expense_id",
         label.alias("known_label"),
@@ -37,23 +39,45 @@ def split_expenses(tables: Tables, year: int) -> tuple[DataFrame, DataFrame]:
     return expenses.where(teaches).select(*columns), expenses.where(~teaches).select(*columns)
 
 
-def fit_categories(examples: DataFrame) -> PipelineModel:
-    """A model from `words` to `predicted_label`. There must be at least one example."""
-    frequencies = examples.groupBy("known_label").count().orderBy(F.desc("count"), "known_label")
-    categories = [row.known_label for row in frequencies.take(MAX_CATEGORIES)]
-    number = F.array_position(F.lit(categories), F.col("known_label")) - 1
-    stages = [
-        CountVectorizer(vocabSize=VOCABULARY_SIZE, inputCol="words", outputCol="features"),
-        NaiveBayes(),
-        IndexToString(inputCol="prediction", outputCol="predicted_label", labels=categories),
-    ]
-    return Pipeline(stages=stages).fit(examples.withColumn("label", number).where("label >= 0"))
+def fit_categories(examples: DataFrame) -> DataFrame:
+    """The model: the `evidence` of each `word` for a `label`, and that label's `prior`."""
+    counts = materialize(
+        examples.select(F.col("known_label").alias("label"), _each_word())
+        .groupBy("word", "label")
+        .agg(F.count("*").alias("uses"))
+    )
+    is_word = F.col("word") != _ANY_EXPENSE
+    labels = counts.groupBy("label").agg(
+        _exactly_summable(F.log(F.sum(F.when(~is_word, F.col("uses"))))).alias("prior"),
+        F.sum(F.when(is_word, F.col("uses"))).alias("label_uses"),
+    )
+    words = counts.where(is_word).groupBy("word").agg(F.sum("uses").alias("word_uses"))
+    overall = F.col("word_uses") / counts.where(is_word).agg(F.sum("uses")).scalar()
+    lift = (1 - SMOOTHING) * F.col("uses") / F.col("label_uses") / (SMOOTHING * overall)
+    learned = join_summary(join_summary(counts, words, ["word"], "inner"), labels, ["label"])
+    commonest = labels.orderBy(F.desc("prior"), "label").limit(1)
+    return learned.select(
+        "word", "label", "prior", _exactly_summable(F.log1p(lift)).alias("evidence")
+    ).union(commonest.select(F.lit(_ANY_EXPENSE), "label", "prior", F.lit(0)))
+
+
+def suggest_categories(model: DataFrame, expenses: DataFrame) -> DataFrame:
+    """Each expense's `predicted_label`, null if there was nothing to learn the model from."""
+    expense = ["expense_id", "known_label"]
+    return (
+        expenses.select(*expense, _each_word())
+        .join(model, "word", "left")
+        .groupBy(*expense, "label")
+        .agg((F.max("prior") + F.sum("evidence")).alias("score"))
+        .groupBy(*expense)
+        .agg(F.max(F.struct("score", "label"))["label"].alias("predicted_label"))
+    )
+
+
+def _each_word() -> Column:
+    return F.explode(F.array_append("words", _ANY_EXPENSE)).alias("word")
 
 
-def suggest_categories(model: PipelineModel | None, expenses: DataFrame) -> DataFrame:
-    """Each expense's `predicted_label`, null if there was nothing to learn a model from."""
-    if model is None:
-        predicted = expenses.withColumn("predicted_label", F.lit(None).cast("string"))
-    else:
-        predicted = model.transform(expenses)
-    return predicted.select("expense_id", "known_label", "predicted_label")
+def _exactly_summable(logarithm: Column) -> Column:
+    """In billionths, so that the order of summing can't change a prediction."""
+    return (logarithm * 1e9).cast("long")

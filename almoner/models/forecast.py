@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.decimals import or_zero
-from almoner.functions.text import month_of
+from almoner.functions.text import month_of, new_year
 from almoner.operators.joins import join_summary
 from almoner.sources.tables import Tables
 
@@ -31,9 +31,9 @@ def donation_forecast(tables: Tables, year: int, history_years: int = 6) -> Data
     months_ahead = 6 * (history_years + 1)
 
     monthly = (
-        tables.donation.where(
-            F.col("amount").isNotNull() & F.year("donation_date").between(first_year, last_year)
-        )
+        tables.donation.where(F.col("amount").isNotNull())
+        .where(F.col("donation_date") >= new_year(first_year))
+        .where(F.col("donation_date") < new_year(year))
         .groupBy("project_id", month_of("donation_date").alias("first_day"))
         .agg(F.sum("amount").alias("raised"))
     )

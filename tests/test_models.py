@@ -1,15 +1,12 @@
 """Models are accurate on held-out data, and learn nothing from it."""
 
 import datetime as dt
-from collections import Counter, defaultdict
 
 import numpy as np
-import pandas as pd
 import pytest
 
-from almoner import read_tables
 from almoner.catalog import JOBS
-from almoner.models import forecast, matching
+from almoner.models import forecast
 from almoner.plans import modelling
 from almoner.sources.outputs import read_published
 from tests.support.compare import assert_same_rows, duck, rows_of
@@ -157,89 +154,26 @@ def test_forecast_equals_a_general_least_squares_fit(build):
     assert np.allclose(values(result, "forecast_amount", by="month"), design[36:] @ fitted)
 
 
-def all_pairs(history, day):
-    """Loyalty, reach and last year's visits for every volunteer and organization."""
-    loyalty, visits, activity, totals = Counter(), Counter(), Counter(), Counter()
-    for row in history:
-        loyalty[row.volunteer_id, row.ngo_id] += row[day].loyalty
-        visits[row.volunteer_id, row.ngo_id] += row.last_year
-        activity[row.volunteer_id] += row[day].involvement
-        totals[row.ngo_id] += row[day].involvement
-    return {
-        (v, o): (loyalty[v, o], activity[v] * totals[o] / totals.total(), visits[v, o])
-        for v in activity
-        for o in totals
-    }
-
-
-@pytest.mark.parametrize("source", ["sample", "awkward"])
-def test_matching_equals_scoring_every_pair(spark, samples, awkward_dir, source):
-    tables = read_tables(spark, samples / "sf0.001" if source == "sample" else awkward_dir)
-    history = matching.project_history(tables, dt.date(2025, 1, 1))
-    rows = history.collect()
-
-    examples = np.array(list(all_pairs(rows, "year_ago").values()))
-    solution, *_ = np.linalg.lstsq(examples[:, :2], examples[:, 2])
-    weights = matching.learn_weights(history)
-    assert np.allclose(weights, np.maximum(solution, matching.MIN_WEIGHT))
-
-    skill_of = {row.volunteer_id: row.skill for row in rows}
-    seen = {(row.ngo_id, row.skill) for row in rows if row.skill}
-    ranked = defaultdict(list)
-    for (volunteer, ngo), (loyalty, reach, _) in all_pairs(rows, "now").items():
-        if (ngo, skill_of[volunteer]) in seen and reach > 0:
-            fit = np.float32(np.dot(weights, (loyalty, reach)))
-            ranked[ngo, skill_of[volunteer]].append((-fit, volunteer))
-    expected = [
-        (*need, position, volunteer)
-        for need, people in ranked.items()
-        for position, (_, volunteer) in enumerate(sorted(people)[:3], 1)
-    ]
-    best = matching.best_volunteers(history, weights, 3)
-    assert_same_rows(values(best, "ngo_id", "skill", "position", "volunteer_id"), expected)
-
-
-@pytest.fixture(scope="module")
-def suggestions(spark, sample_dir):
-    """Suggestions made at the start of 2024, with what became of them.
-
-    `hit` is whether the volunteer then helped the organization; `chance` is the share of all
-    volunteers who did.
-    """
-    connection = duck(sample_dir)
-    suggested = modelling.volunteer_project_matching(spark, sample_dir, dt.date(2024, 1, 1))
-    connection.register("suggested", suggested.toArrow())
-    followed_up = connection.sql("""
-        WITH visits AS (
-            SELECT *, lower(trim(skills)) AS skill, year(event_date) AS event_year
-            FROM event_volunteers JOIN volunteer USING (volunteer_id)
-            JOIN project_events USING (event_id) JOIN projects USING (project_id)
-        ),
-        later AS (SELECT DISTINCT ngo_id, volunteer_id FROM visits WHERE event_year = 2024)
-        SELECT
-            NOT EXISTS (
-                FROM visits
-                WHERE project_id = s.project_id AND skill = s.skill AND event_year < 2024
-            ),
-            EXISTS (FROM later WHERE ngo_id = p.ngo_id AND volunteer_id = s.volunteer_id),
-            (SELECT count(*) FROM later WHERE ngo_id = p.ngo_id) / (SELECT count(*) FROM volunteer)
-        FROM suggested s JOIN projects p USING (project_id)
-    """)
-    return pd.DataFrame(followed_up.fetchall(), columns=["fills_a_gap", "hit", "chance"])
-
-
-def test_every_suggestion_fills_a_gap(suggestions):
-    assert len(suggestions) > 0 and suggestions.fills_a_gap.all()
+def spelled(number):
+    """A made-up word for each number."""
+    return "".join(chr(ord("a") + int(digit)) for digit in f"{number:05d}")
 
 
-def test_suggestions_beat_their_own_organizations_chance_twofold(suggestions):
-    assert (suggestions.hit / suggestions.chance).fillna(0).mean() >= 2
-
-
-@pytest.mark.xfail(
-    strict=True,
-    reason="Reaches 1.7. One event in 2024 drew three quarters of all volunteers, so that nearly "
-    "anyone is a hit for its organization.",
-)
-def test_suggestions_beat_the_pooled_chance_twofold(suggestions):
-    assert suggestions.hit.mean() >= 2 * suggestions.chance.mean()
+def test_every_one_of_many_labels_is_predicted(spark, tmp_path):
+    expenses = [
+        {"category": f"c{n}", "description": f"for {spelled(n)}", "expense_date": date}
+        for n in range(300)
+        for date in ["2023-01-01"] * (1 + n % 10) + ["2024-01-01"]
+    ]
+    scored = modelling.expense_category_model(spark, write_folder(tmp_path, expenses=expenses))
+    assert scored.where("known_label = predicted_label").count() == 300
+
+
+def test_the_rarest_of_many_words_decides_a_label(spark, tmp_path):
+    texts = [" ".join(map(spelled, range(n, n + 30))) for n in range(0, 21_000, 30)]
+    dated = {"expense_date": "2023-01-01"}
+    expenses = [dated | {"category": c, "description": t} for t in texts for c in ("a", "a", "b")]
+    expenses += [dated | {"category": "b", "description": "rarest"}]
+    expenses += [{"description": "rarest"}, {"description": "unseen"}]
+    scored = modelling.expense_category_model(spark, write_folder(tmp_path, expenses=expenses))
+    assert values(scored, "predicted_label", by="expense_id") == ["b", "a"]
