@@ -19,6 +19,7 @@ from almoner.operators.rules import is_accepted
 from almoner.schema import FORM_REQUESTS, Table
 from almoner.session import concurrently
 from almoner.sources.increments import BatchLog, UpsertTable
+from almoner.sources.key_sets import KeySet
 from almoner.sources.outputs import output_folder
 from almoner.sources.scratch import scratch_scope
 from almoner.sources.tables import DataDir, locate_table, read_tables
@@ -57,6 +58,10 @@ class StreamJob:
         """A written table that starts as `opening` when the job first runs."""
         return UpsertTable.start(self._folder / name, opening, keys, "opening")
 
+    def key_set(self, name: str, opening: DataFrame) -> KeySet:
+        """A set of keys in the job's state, which starts as `opening` when the job first runs."""
+        return KeySet(self._folder / "state" / name, opening)
+
     def run(
         self,
         table: Table,

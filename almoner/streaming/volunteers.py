@@ -24,6 +24,7 @@ from almoner.operators.rules import (
 from almoner.operators.windows import sum_before
 from almoner.schema import EVENT_VOLUNTEERS, VOLUNTEER
 from almoner.session import concurrently
+from almoner.sources.key_sets import KeySet
 from almoner.sources.scratch import materialize
 from almoner.sources.tables import DataDir
 from almoner.streaming.job import CATCH_UP, Pace, StreamJob
@@ -48,11 +49,13 @@ def stream_volunteer_intake(
     return job.verdicts().select("seq", *person, "date_defaulted", "verdict")
 
 
-def _judge_pairs(job: StreamJob, batch: DataFrame, stamp: str, **faults: Column) -> DataFrame:
-    """Refuse a pair that is stored, in the log `accepted`, or earlier in this batch."""
-    taken = job.tables.event_volunteers.select(*PAIR)
-    if (earlier := job.log("accepted").read(before=stamp)) is not None:
-        taken = taken.unionByName(earlier.select(*PAIR))
+def _taken_pairs(job: StreamJob) -> KeySet:
+    """The stored participations are read for this once, and not again by any batch."""
+    return job.key_set("taken_pairs", job.tables.event_volunteers.select(*PAIR))
+
+
+def _judge_pairs(job: StreamJob, batch: DataFrame, taken: DataFrame, **faults: Column) -> DataFrame:
+    """Refuse a pair that is `taken`, or was accepted earlier in this batch."""
     checked = refuse(
         flag_parents(batch, job.tables, EVENT_VOLUNTEERS),
         NO_PARENT=lacks_parent(EVENT_VOLUNTEERS),
@@ -70,9 +73,11 @@ def stream_registrations(
     Writes the logs `accepted` and `refused`, and returns all verdicts so far.
     """
     job = StreamJob(spark, "stream_registrations", data_dir, output_dir)
+    pairs = _taken_pairs(job)
 
     def process(batch: DataFrame, stamp: str) -> None:
-        job.record_verdicts(materialize(_judge_pairs(job, batch, stamp)), stamp)
+        judged = materialize(_judge_pairs(job, batch, pairs.near(batch, before=stamp)))
+        job.record_verdicts(judged, stamp, lambda: pairs.add(judged.where(is_accepted()), stamp))
 
     job.run(EVENT_VOLUNTEERS, INSERTS, process, pace)
     return job.verdicts().select("seq", "ev_id", *PAIR, "verdict", "error_code")
@@ -113,16 +118,18 @@ def stream_volunteer_promotions(
         )
 
     hours = job.table("volunteer_hours", ["volunteer_id"], total_hours(job.tables.event_volunteers))
+    pairs = _taken_pairs(job)
 
     def process(batch: DataFrame, stamp: str) -> None:
         too_many_hours = too_large_for(EVENT_VOLUNTEERS.field("hours_volunteered"))
-        judged = _judge_pairs(job, batch, stamp, TOO_LARGE=too_many_hours)
+        judged = _judge_pairs(job, batch, pairs.near(batch, before=stamp), TOO_LARGE=too_many_hours)
         accepted = materialize(judged.where(is_accepted()))
         changes = _level_changes(accepted, hours.read(before=stamp))
         concurrently(
             spark,
             lambda: job.log("level_changes").append(changes, stamp),
             lambda: job.log("accepted").append(accepted, stamp),
+            lambda: pairs.add(accepted, stamp),
             lambda: hours.add(total_hours(accepted), stamp),
         )
 

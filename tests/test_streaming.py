@@ -12,7 +12,9 @@ from pyspark.errors import StreamingQueryException
 
 from almoner import read_published, read_tables
 from almoner.plans.intake import merge_donation_changes
-from almoner.sources import increments
+from almoner.sources import increments, key_sets
+from almoner.sources.files import Location
+from almoner.sources.tables import literal_table
 from almoner.streaming import donations, expenses, volunteers
 from almoner.streaming.job import Pace
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -112,6 +114,31 @@ def test_a_running_stream_picks_up_new_files(spark, awkward_dir, tmp_path):
     assert_matches_sql(running.result(), job, awkward_dir)
 
 
+def test_later_batches_never_read_the_stored_participations(spark, awkward_dir, tmp_path):
+    job = volunteers.stream_registrations
+    feed, output_dir = Feed(awkward_dir, tmp_path / "data", in_order=True), str(tmp_path / "out")
+    feed.deliver(0)
+    job(spark, feed.data_dir, output_dir)
+    (tmp_path / "data" / "event_volunteers.parquet").write_text("made unreadable for the test")
+    feed.deliver(1, 2)
+    assert_matches_sql(job(spark, feed.data_dir, output_dir, FILE_BY_FILE), job, awkward_dir)
+
+
+def test_a_batch_reads_few_buckets_of_few_folders_of_taken_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_sets, "KEYS_PER_BUCKET", 10)
+    taken = key_sets.KeySet(Location(spark, tmp_path), spark.range(-320, 0))
+    for number in range(24):
+        batch, stamp = spark.range(3 * number, 3 * number + 3), f"batch-{number}"
+        for _ in range(2):
+            taken.add(batch, stamp)
+        known = {-1 - number, 3 * number // 2 - 1, 3 * number - 1}
+        asked = literal_table(spark, zip([*known, 3 * number]), "id long")
+        near = taken.near(asked, before=stamp)
+        read = set(values(near, "id"))
+        assert known <= read and 3 * number not in read and len(read) < 120
+        assert len({Path(file).parents[1] for file in near.inputFiles()}) <= 1 + number.bit_count()
+
+
 def test_two_streams_cannot_share_an_output_folder(spark, empty_dir, tmp_path):
     volunteers.stream_volunteer_intake(spark, empty_dir, str(tmp_path))
     with pytest.raises(ValueError, match="stream_volunteer_intake"):
