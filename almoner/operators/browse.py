@@ -25,6 +25,9 @@ from almoner.functions.text import contains_text, full_name
 from almoner.operators.windows import row_number, scan_rows
 from almoner.sources.tables import Tables
 
+# A longer page is numbered in slices, like a whole list.
+MAX_ROWS_IN_ONE_TASK = 100_000
+
 Search = str | Mapping[str, str] | None
 
 
@@ -184,8 +187,9 @@ def _listing(
     order = list(order_by)
     if all(sort_key.name != key for sort_key in order):
         order.append(asc(key))
-    if limit is None:
+    if limit is None or limit > MAX_ROWS_IN_ONE_TASK:
         numbered = scan_rows(rows, [], order, position=row_number())
+        numbered = numbered.where(F.col("position") <= limit) if limit else numbered
     else:
         position = F.row_number().over(Window.orderBy(*sort_columns(order))).cast("long")
         numbered = rows.orderBy(*sort_columns(order)).limit(limit).withColumn("position", position)

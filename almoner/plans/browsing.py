@@ -1,7 +1,7 @@
 """The four list views.
 
 Each takes the filters, `search`, `order_by` and `limit` of its operator in
-`almoner.operators.browse`. Called without any of them, it runs its saved search.
+`almoner.operators.browse`. These refine its saved search, and None clears a saved filter.
 """
 
 from __future__ import annotations
@@ -18,13 +18,13 @@ from almoner.sources.tables import DataDir, read_tables
 def browse_volunteers(spark: SparkSession, data_dir: DataDir, **options: Any) -> DataFrame:
     """Filter, search and sort volunteers by name, skills and availability."""
     saved = {"name": "EL", "skills": "aid", "availability": "week"}
-    return browse.browse_volunteers(read_tables(spark, data_dir), **(options or saved))
+    return browse.browse_volunteers(read_tables(spark, data_dir), **(saved | options))
 
 
 def browse_donations(spark: SparkSession, data_dir: DataDir, **options: Any) -> DataFrame:
     """Filter, search and sort gifts by donor, project, payment method and status."""
     saved = {"donor": "an", "project": "CARE", "payment_method": "Card", "status": "RECEIVED"}
-    return browse.browse_donations(read_tables(spark, data_dir), **(options or saved))
+    return browse.browse_donations(read_tables(spark, data_dir), **(saved | options))
 
 
 def browse_expenses(spark: SparkSession, data_dir: DataDir, **options: Any) -> DataFrame:
@@ -35,10 +35,10 @@ def browse_expenses(spark: SparkSession, data_dir: DataDir, **options: Any) -> D
         "date_from": dt.date(2022, 7, 1),
         "date_to": dt.date(2024, 6, 30),
     }
-    return browse.browse_expenses(read_tables(spark, data_dir), **(options or saved))
+    return browse.browse_expenses(read_tables(spark, data_dir), **(saved | options))
 
 
 def browse_participations(spark: SparkSession, data_dir: DataDir, **options: Any) -> DataFrame:
     """Filter, search and sort who took part in which event."""
     saved = {"event": "day", "volunteer": "Mar", "status": "PRESENT"}
-    return browse.browse_participations(read_tables(spark, data_dir), **(options or saved))
+    return browse.browse_participations(read_tables(spark, data_dir), **(saved | options))

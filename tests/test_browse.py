@@ -4,6 +4,7 @@ import pytest
 
 from almoner.functions.ordering import desc
 from almoner.operators import browse
+from almoner.plans import browsing
 from tests.support.records import values
 
 
@@ -74,3 +75,17 @@ def test_a_date_range_includes_both_of_its_days(tables):
 def test_participations_by_event_name(tables):
     listed = browse.browse_participations(tables, event="night")
     assert values(listed, "volunteer_name") == ["Émile Abel"]
+
+
+@pytest.mark.parametrize("longest_page", [100, 2])
+def test_options_refine_the_saved_search(spark, sample_dir, monkeypatch, longest_page):
+    monkeypatch.setattr(browse, "MAX_ROWS_IN_ONE_TASK", longest_page)
+    page = browsing.browse_donations(spark, sample_dir, limit=3).orderBy("position")
+    whole = browsing.browse_donations(spark, sample_dir).orderBy("position")
+    assert page.collect() == whole.take(3)
+
+
+def test_none_clears_a_saved_filter(spark, sample_dir):
+    listed = browsing.browse_donations(spark, sample_dir, payment_method=None)
+    assert set(values(listed, "status")) == {"RECEIVED"}
+    assert set(values(listed, "payment_method")) > {"Card"}

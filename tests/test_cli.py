@@ -7,8 +7,9 @@ from tests.support.records import amounts, values, write_folder
 
 @pytest.fixture
 def data_dir(spark, tmp_path):
-    expenses = amounts(5, 20, 9, expense_date="2024-03-01")
-    return write_folder(tmp_path / "data", projects=[{"budget": 100}], expenses=expenses)
+    expenses = amounts(5, 20, 9, expense_date="2024-03-01", category="Supplies")
+    projects = [{"name": "Water", "budget": 100}]
+    return write_folder(tmp_path / "data", projects=projects, expenses=expenses)
 
 
 def test_list_describes_every_job(capsys):
