@@ -76,7 +76,7 @@ def expense_breakdown(tables: Tables) -> DataFrame:
         "category",
         "expense_count",
         as_total("spent").alias("cat_total"),
-        percent("spent", F.sum("spent").over(Window.partitionBy())).alias("pct_of_total"),
+        percent("spent", categories.agg(F.sum("spent")).scalar()).alias("pct_of_total"),
         "avg_expense_amount",
         "max_single_expense",
     ).where(F.col("category").isNotNull())

@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from almoner.functions.decimals import as_total, mean, percent, ratio
 from almoner.functions.grades import donor_class, donor_tier
 from almoner.functions.ordering import asc, desc, sort_columns
-from almoner.functions.text import month_of, year_of
-from almoner.operators.joins import join_summary
-from almoner.operators.rollups import fundraising_by_organization, gifts_by, giving_donors
+from almoner.functions.text import year_of
+from almoner.operators.joins import join_null_safe, join_summary
+from almoner.operators.rollups import (
+    fundraising_by_organization,
+    gifts_by,
+    gifts_per_month,
+    giving_donors,
+)
 from almoner.operators.windows import (
     TIED,
     group_size,
@@ -20,6 +25,7 @@ from almoner.operators.windows import (
     scan_values,
     sum_through,
 )
+from almoner.sources.scratch import materialize
 from almoner.sources.tables import Tables
 
 _LARGEST_DONOR_FIRST = (desc("raised"), asc("donor_id"))
@@ -51,9 +57,7 @@ def monthly_donation_trend(tables: Tables, window: int = 3) -> DataFrame:
     Months without gifts are not filled in, so "previous" means the previous row. Undated
     gifts form a last row. The windows run over one row per month.
     """
-    months = tables.donation.groupBy(month_of("donation_date").alias("month")).agg(
-        F.sum("amount").alias("total"), F.count("*").alias("donation_count")
-    )
+    months = gifts_per_month(tables)
     calendar = Window.orderBy(asc("month").column)
     recent = calendar.rowsBetween(1 - window, Window.currentRow)
     year_to_date = Window.partitionBy(F.year("month")).orderBy("month")
@@ -87,7 +91,7 @@ def donor_retention(tables: Tables) -> DataFrame:
 def payment_preferences(tables: Tables) -> DataFrame:
     """Gifts per donor type and payment method. The share is of the type's gifts, not its money."""
     by_donor = gifts_by(tables.donation, "donor_id", "payment_method")
-    cells = (
+    cells = materialize(
         join_summary(by_donor, tables.donor, ["donor_id"], "inner")
         .groupBy("donor_type", "payment_method")
         .agg(
@@ -95,8 +99,9 @@ def payment_preferences(tables: Tables) -> DataFrame:
             as_total(F.sum("raised")).alias("total_amount"),
         )
     )
-    gifts_of_type = F.sum("transaction_count").over(Window.partitionBy("donor_type"))
-    return cells.withColumn("pct_within_type", percent("transaction_count", gifts_of_type))
+    types = cells.groupBy("donor_type").agg(F.sum("transaction_count").alias("gifts_of_type"))
+    share = percent("transaction_count", "gifts_of_type").alias("pct_within_type")
+    return join_null_safe(cells, types, ["donor_type"]).select(*cells.columns, share)
 
 
 def donor_pareto(tables: Tables, cutoff: int = 80) -> DataFrame:
@@ -126,9 +131,7 @@ def donor_pareto(tables: Tables, cutoff: int = 80) -> DataFrame:
 
 def seasonal_donations(tables: Tables) -> DataFrame:
     """Each year's giving by quarter. Undated gifts form a null year with only an annual total."""
-    months = tables.donation.groupBy(month_of("donation_date").alias("month")).agg(
-        F.sum("amount").alias("total")
-    )
+    months = gifts_per_month(tables)
     quarters = [
         F.sum(F.when(F.quarter("month") == quarter, F.col("total")).otherwise(0))
         for quarter in (1, 2, 3, 4)

@@ -17,7 +17,7 @@ from almoner.functions.text import full_name
 from almoner.operators.joins import look_up, restrict_to, union_all
 from almoner.operators.rollups import (
     fundraising_by_organization,
-    gifts_by,
+    gifts_per_project,
     staffing_by_organization,
     volunteering_by_organization,
 )
@@ -50,7 +50,7 @@ def staff_performance(tables: Tables, corrected: bool = False) -> DataFrame:
     """
     weight = F.lit(1) if corrected else F.coalesce("gift_count", F.lit(1))
     portfolios = (
-        tables.projects.join(gifts_by(tables.donation, "project_id"), "project_id", "left")
+        tables.projects.join(gifts_per_project(tables), "project_id", "left")
         .groupBy("staff_id")
         .agg(
             F.sum(weight).alias("projects_managed"),

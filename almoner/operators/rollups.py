@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almoner.functions.decimals import total_or_zero
+from almoner.functions.decimals import or_zero, total_or_zero
+from almoner.functions.text import month_of
 from almoner.operators.joins import join_summary
-from almoner.sources.tables import Tables
+from almoner.sources.tables import Tables, shareable
 
 
 def gifts_by(donation: DataFrame, *keys: str) -> DataFrame:
@@ -33,22 +34,58 @@ def hours_by_volunteer(participations: DataFrame) -> DataFrame:
     )
 
 
+@shareable
+def gifts_per_project(tables: Tables) -> DataFrame:
+    return gifts_by(tables.donation, "project_id")
+
+
+@shareable
+def gifts_per_donor(tables: Tables) -> DataFrame:
+    return gifts_by(tables.donation, "donor_id")
+
+
+@shareable
+def gifts_per_month(tables: Tables) -> DataFrame:
+    return tables.donation.groupBy(month_of("donation_date").alias("month")).agg(
+        F.sum("amount").alias("total"), F.count("*").alias("donation_count")
+    )
+
+
+@shareable
+def activity_per_volunteer(tables: Tables) -> DataFrame:
+    return tables.event_volunteers.groupBy("volunteer_id").agg(
+        F.count_distinct("event_id").alias("events_participated"),
+        or_zero(F.sum("hours_volunteered")).alias("total_hours"),
+        F.count_if(F.col("participation_status") == "PRESENT").alias("times_present"),
+    )
+
+
+@shareable
+def _distinct_gifts(tables: Tables) -> DataFrame:
+    return gifts_by(tables.donation.select("project_id", "amount").distinct(), "project_id")
+
+
+@shareable
+def _distinct_spend(tables: Tables) -> DataFrame:
+    return spend_by_project(tables.expenses.select("project_id", "amount").distinct())
+
+
 def giving_donors(tables: Tables) -> DataFrame:
     """The donors with at least one gift, with the columns of `gifts_by`."""
-    return tables.donor.join(gifts_by(tables.donation, "donor_id"), "donor_id")
+    return tables.donor.join(gifts_per_donor(tables), "donor_id")
 
 
 def with_project_money(
     projects: DataFrame, tables: Tables, equal_amounts_once: bool = False
 ) -> DataFrame:
     """Add `raised` and `spent`, each 0 if there is nothing, to one row per `project_id`."""
-    gifts = tables.donation.select("project_id", "amount")
-    expenses = tables.expenses.select("project_id", "amount")
     if equal_amounts_once:
-        gifts, expenses = gifts.distinct(), expenses.distinct()
+        gifts, spend = _distinct_gifts(tables), _distinct_spend(tables)
+    else:
+        gifts, spend = gifts_per_project(tables), spend_by_project(tables.expenses)
     return (
-        projects.join(gifts_by(gifts, "project_id"), "project_id", "left")
-        .join(spend_by_project(expenses), "project_id", "left")
+        projects.join(gifts, "project_id", "left")
+        .join(spend, "project_id", "left")
         .select(*projects.columns, total_or_zero("raised"), total_or_zero("spent"))
     )
 
@@ -56,7 +93,7 @@ def with_project_money(
 def fundraising_by_organization(tables: Tables) -> DataFrame:
     """Per `ngo_id` that has projects: `project_count` and the columns of `gifts_by`."""
     return (
-        tables.projects.join(gifts_by(tables.donation, "project_id"), "project_id", "left")
+        tables.projects.join(gifts_per_project(tables), "project_id", "left")
         .groupBy("ngo_id")
         .agg(
             F.count("*").alias("project_count"),

@@ -16,7 +16,7 @@ from almoner.functions.grades import experience_level
 from almoner.functions.ordering import asc, desc
 from almoner.functions.text import full_name, year_of
 from almoner.operators.joins import join_null_safe, join_summary, look_up, restrict_to, union_all
-from almoner.operators.rollups import hours_by_volunteer
+from almoner.operators.rollups import activity_per_volunteer
 from almoner.operators.windows import (
     TIED,
     group_size,
@@ -37,7 +37,7 @@ ENGAGEMENT_WEIGHTS = {
 
 
 def _volunteers_with_hours(volunteers: DataFrame, tables: Tables) -> DataFrame:
-    hours = hours_by_volunteer(tables.event_volunteers)
+    hours = activity_per_volunteer(tables).select("volunteer_id", "total_hours")
     return volunteers.join(hours, "volunteer_id", "left").withColumn(
         "total_hours", or_zero("total_hours")
     )
@@ -152,14 +152,9 @@ def task_completion(tables: Tables) -> DataFrame:
 
 def volunteer_engagement(tables: Tables, n: int = 20) -> DataFrame:
     """The `n` most engaged volunteers, scored by `ENGAGEMENT_WEIGHTS`."""
-    activity = tables.event_volunteers.groupBy("volunteer_id").agg(
-        F.count_distinct("event_id").alias("events_participated"),
-        or_zero(F.sum("hours_volunteered")).alias("total_hours"),
-        F.count_if(F.col("participation_status") == "PRESENT").alias("times_present"),
-    )
     score = sum(F.col(name) * F.lit(weight) for name, weight in ENGAGEMENT_WEIGHTS.items())
     return (
-        tables.volunteer.join(activity, "volunteer_id")
+        tables.volunteer.join(activity_per_volunteer(tables), "volunteer_id")
         .select(
             "volunteer_id",
             full_name().alias("volunteer_name"),
@@ -196,12 +191,10 @@ def volunteer_history(tables: Tables, ids: DataFrame | None = None) -> DataFrame
         full_name().alias("full_name"),
         experience_level(F.col("total_hours")).alias("status"),
     )
-    people = look_up(levels, "volunteer_id", ids)
-    events = tables.project_events.select(
-        "event_id", F.col("name").alias("event_name"), "event_date"
-    )
+    people = look_up(tables.volunteer.select("volunteer_id"), "volunteer_id", ids)
+    dates = tables.project_events.select("event_id", "event_date")
     listed = join_summary(tables.event_volunteers, people.where("found"), ["volunteer_id"], "inner")
-    listed = join_summary(listed, events, ["event_id"], "inner")
+    listed = join_summary(listed, dates, ["event_id"], "inner")
 
     # Everyone also gets a blank entry, which sorts last and stays only if it is the first too.
     # An outer join from the volunteers could not split one volunteer's many participations.
@@ -210,8 +203,10 @@ def volunteer_history(tables: Tables, ids: DataFrame | None = None) -> DataFrame
         ["volunteer_id"],
         [asc("event_date"), asc("ev_id")],
         position=row_number(),
-    )
-    return entries.where(F.col("ev_id").isNotNull() | (F.col("position") == 1)).select(
+    ).where(F.col("ev_id").isNotNull() | (F.col("position") == 1))
+    names = tables.project_events.select("event_id", F.col("name").alias("event_name"))
+    named = join_summary(entries, restrict_to(levels, ids, ["volunteer_id"]), ["volunteer_id"])
+    return join_summary(named, names, ["event_id"]).select(
         "volunteer_id",
         "position",
         "found",
@@ -230,12 +225,12 @@ def event_roster(tables: Tables, ids: DataFrame | None = None) -> DataFrame:
     participations = restrict_to(tables.event_volunteers, ids, ["event_id"])
     people = tables.volunteer.select("volunteer_id", full_name().alias("full_name"), "skills")
     roster = scan_rows(
-        join_summary(participations, people, ["volunteer_id"], "inner"),
+        join_summary(participations, people, ["volunteer_id"], "left_semi"),
         ["event_id"],
         [desc("hours_volunteered"), asc("ev_id")],
         position=row_number(),
     )
-    return roster.select(
+    return join_summary(roster, people, ["volunteer_id"], "inner").select(
         "event_id",
         "position",
         "ev_id",

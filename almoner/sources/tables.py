@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextvars
 import functools
 import os
+import threading
 from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
@@ -14,6 +16,7 @@ from almoner.schema import ALL_TABLES
 from almoner.session import apply_scale_settings
 from almoner.sources.files import Location
 from almoner.sources.increments import read_current
+from almoner.sources.scratch import materialize
 from almoner.sources.versions import VersionedFolder
 
 # One folder, or several laid over each other: the last one that holds a table supplies it.
@@ -29,6 +32,10 @@ class Tables:
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self._open_table = functools.cache(open_table)
 
+    def summary(self, build: Callable[[Tables], DataFrame]) -> DataFrame:
+        """Totals that several reports start from; `SharedTables` computes them only once."""
+        return build(self)
+
     @classmethod
     def of(cls, **frames: DataFrame) -> Tables:
         """Bundle DataFrames from any source, such as a catalog or JDBC."""
@@ -54,12 +61,35 @@ class Tables:
         return self[name]
 
 
-def read_tables(spark: SparkSession, data_dir: DataDir) -> Tables:
+class SharedTables(Tables):
+    """A bundle for running many reports, from any thread, that stores each `summary` for all."""
+
+    def __init__(self, tables: Tables):
+        super().__init__(tables.__getitem__)
+        self._scope = contextvars.copy_context()
+        self._locks, self._stored = {}, {}
+
+    def summary(self, build: Callable[[Tables], DataFrame]) -> DataFrame:
+        with self._locks.setdefault(build, threading.Lock()):
+            if build not in self._stored:
+                self._stored[build] = self._scope.copy().run(materialize, build(self))
+        return self._stored[build]
+
+
+def shareable(build: Callable[[Tables], DataFrame]) -> Callable[[Tables], DataFrame]:
+    """Make a function of the tables go through their `summary`."""
+    return functools.wraps(build)(lambda tables: tables.summary(build))
+
+
+def read_tables(spark: SparkSession, data_dir: DataDir | Tables) -> Tables:
     """Open the Parquet tables of a folder under their declared schemas.
 
     A table is `<name>.parquet` (a file or a folder), or what a job published as `<name>`. One
     job's output folder can thus be the next one's input. The session gets the scale settings.
+    Tables that are open already are returned as they are.
     """
+    if isinstance(data_dir, Tables):
+        return data_dir
     apply_scale_settings(spark)
 
     def open_table(name: str) -> DataFrame:
