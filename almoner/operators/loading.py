@@ -3,21 +3,17 @@
 from __future__ import annotations
 
 import graphlib
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from almoner.functions.csv_fields import parse_field, split_fields
-from almoner.functions.logic import any_of
+from almoner.functions.grades import first_label
+from almoner.operators.joins import join_summary
 from almoner.operators.requests import Timeline
-from almoner.operators.rules import (
-    flag_parents,
-    lacks_parent,
-    lacks_required_value,
-    refuse,
-    undecided,
-)
+from almoner.operators.rules import flag_parents
 from almoner.operators.windows import sum_before
 from almoner.schema import STORED_TABLES, UPLOAD_LINES, Table
 from almoner.session import concurrent_map
@@ -50,7 +46,8 @@ def judge_upload(upload: DataFrame) -> dict[str, DataFrame]:
 
     The verdict is the first of MALFORMED, BAD_VALUE, MISSING, NO_PARENT and DUPLICATE_KEY that
     applies, else LOADED. Parents are judged before their children, wherever they stand in the
-    upload, so a refusal cascades. Of several valid lines with one key, the first loads.
+    upload, so a refusal cascades. Of several valid lines with one key, the first loads. Only a
+    refused line keeps its text; it names the `column_name` at fault and any `parent` it lacks.
     """
     lines = materialize(data_lines(upload), partition_by=["entity"])
     by_key = Timeline(lines, ["row_key"], order="line_id")
@@ -61,13 +58,8 @@ def judge_upload(upload: DataFrame) -> dict[str, DataFrame]:
         own_lines = lines.where(F.col("entity") == name)
         judged[name] = materialize(_judge_lines(own_lines, STORED_TABLES[name], loaded, by_key))
 
-    order = graphlib.TopologicalSorter(
-        {name: [key.parent for key in table.foreign_keys] for name, table in STORED_TABLES.items()}
-    )
-    order.prepare()
-    while ready := order.get_ready():
+    for ready in _parents_first():
         concurrent_map(upload.sparkSession, judge, ready)
-        order.done(*ready)
     return judged
 
 
@@ -75,27 +67,73 @@ def loaded_rows(judged: DataFrame, table: Table) -> DataFrame:
     return judged.where(F.col("verdict") == LOADED).select(*table.columns)
 
 
+def trace_refusals(refused: DataFrame) -> DataFrame:
+    """Follow each refused line of `judge_upload` to the line that must be mended first.
+
+    A line that lacks its parent was caused by the first line that has that parent's key, if there
+    is one. Its root is where such causes end, and `lines_lost` counts all lines with that root.
+    """
+    parents = refused.groupBy(F.struct("entity", "row_key").alias("parent")).agg(
+        F.min("line_id").alias("cause")
+    )
+    own = ["line_id", "entity", "verdict", "column_name"]
+    lines = join_summary(refused, parents, ["parent"])
+    lines = lines.select(*own, F.coalesce("cause", "line_id").alias("root_line_id"))
+    # Each pass doubles the number of causes followed.
+    for _ in range((len(list(_parents_first())) - 2).bit_length()):
+        lines = materialize(lines)
+        above = lines.select("line_id", "root_line_id").toDF("root_line_id", "up")
+        lines = lines.join(above, "root_line_id").select(*own, F.col("up").alias("root_line_id"))
+    lines = materialize(lines)
+    is_root = F.col("line_id") == F.col("root_line_id")
+    roots = lines.groupBy("root_line_id").agg(
+        F.max(F.when(is_root, F.col("verdict"))).alias("root_verdict"),
+        F.max(F.when(is_root, F.col("column_name"))).alias("root_column"),
+        F.count("*").alias("lines_lost"),
+    )
+    return join_summary(lines, roots, ["root_line_id"]).select(*own, *roots.columns)
+
+
+def _parents_first() -> Iterator[tuple[str, ...]]:
+    """The tables in groups, each of which refers only to earlier groups."""
+    order = graphlib.TopologicalSorter(
+        {name: [key.parent for key in table.foreign_keys] for name, table in STORED_TABLES.items()}
+    )
+    order.prepare()
+    while ready := order.get_ready():
+        yield ready
+        order.done(*ready)
+
+
 def _judge_lines(lines: DataFrame, table: Table, loaded: Tables, by_key: Timeline) -> DataFrame:
-    values, bad_values = {}, []
+    values, bad_values = {}, {}
     for position, field in enumerate(table.fields):
         text = F.col("fields")[position]
         values[field.name] = parse_field(text, field.dtype)
         if field.max_length:
-            bad_values.append(F.length(text) > field.max_length)
+            bad_values[field.name] = F.length(text) > field.max_length
         else:
-            bad_values.append((text != "") & F.col(field.name).isNull())
-
-    parsed = refuse(
-        lines.withColumns(values),
-        MALFORMED=F.col("fields").isNull(),
-        BAD_VALUE=any_of(bad_values),
-        MISSING=lacks_required_value(table),
-    )
-    linked = refuse(flag_parents(parsed, loaded, table), NO_PARENT=lacks_parent(table))
-    counted = by_key.scan(linked, _earlier=sum_before(undecided().cast("int")))
-    return refuse(counted, DUPLICATE_KEY=F.col("_earlier") > 0).select(
+            bad_values[field.name] = (text != "") & F.col(field.name).isNull()
+
+    # By precedence, each fault as its verdict and the column that earns it.
+    faults = {"MALFORMED": F.col("fields").isNull()}
+    faults |= {f"BAD_VALUE {name}": bad for name, bad in bad_values.items()}
+    faults |= {f"MISSING {f.name}": F.col(f.name).isNull() for f in table.fields if f.required}
+    faults |= {f"NO_PARENT {f.name}": ~F.col(f"_known_{f.name}") for f in table.foreign_keys}
+    linked = flag_parents(lines.withColumns(values), loaded, table)
+    linked = linked.withColumn("_fault", first_label(faults.items())).drop("fields")
+    counted = by_key.scan(linked, _earlier=sum_before(F.col("_fault").isNull().cast("int")))
+
+    fault = F.coalesce("_fault", F.when(F.col("_earlier") > 0, f"DUPLICATE_KEY {table.key}"))
+    parent = F.lit(None).cast("struct<entity: string, row_key: long>")
+    for key in table.foreign_keys:
+        sought = F.struct(F.lit(key.parent).alias("entity"), F.col(key.name).alias("row_key"))
+        parent = F.when(F.col("_fault") == f"NO_PARENT {key.name}", sought).otherwise(parent)
+    return counted.withColumn("line_text", F.when(fault.isNotNull(), F.col("line_text"))).select(
         *UPLOAD_LINES.columns,
         "row_key",
-        F.coalesce("verdict", F.lit(LOADED)).alias("verdict"),
+        F.coalesce(F.substring_index(fault, " ", 1), F.lit(LOADED)).alias("verdict"),
+        F.get(F.split(fault, " "), 1).alias("column_name"),
+        parent.alias("parent"),
         *table.columns,
     )

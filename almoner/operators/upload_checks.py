@@ -1,18 +1,20 @@
 """Reports on everything that is wrong with an upload, one kind of constraint at a time.
 
 Unlike loading, which stops at a line's first fault, these list every fault, and none cascades.
-They look at well-formed data lines only. All ten tables are checked in the same scan.
+The checks of values look at well-formed data lines only. All ten tables share one scan.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from almoner.functions.csv_fields import parse_field, type_fault
+from almoner.functions.csv_fields import parse_field, split_fields, type_fault
+from almoner.functions.grades import first_label
 from almoner.operators.joins import join_summary, union_all
 from almoner.operators.loading import data_lines
 from almoner.schema import STORED_TABLES, Field
@@ -41,6 +43,56 @@ def _cells(upload: DataFrame, wanted: Callable[[int, Field], bool]) -> DataFrame
     return cells.join(F.broadcast(columns), ["entity", "position"])
 
 
+def check_files(upload: DataFrame, listing: DataFrame | None = None) -> DataFrame:
+    """A verdict on each file's name and header, with counts of the lines below that.
+
+    The verdict is the first of UNKNOWN_TABLE, WRONG_NAME, NO_HEADER, WRONG_COLUMNS and WRONG_ORDER
+    that applies, else OK. Header names may be quoted and in any ASCII case. A `listing` of a folder
+    adds its empty and unread files, and lets the parts of an export pass under their own names.
+    """
+    file = ["file_name", "entity"]
+    tables = STORED_TABLES.values()
+    declared = F.create_map(*(F.lit(item) for t in tables for item in (t.name, t.columns)))
+    expected, text, is_data = declared[F.col("entity")], F.col("line_text"), F.col("line_no") > 1
+
+    def names_in(line: Column) -> Column:
+        return split_fields(F.translate(line, string.ascii_uppercase, string.ascii_lowercase))
+
+    well_formed = F.array_size(split_fields(text)).eqNullSafe(F.array_size(expected))
+    # Every header starts with an id column, which spares other lines a second parsing.
+    is_header = text.rlike('(?i)^"?[a-z]+_id') & (names_in(text) == expected)
+    files = (
+        (upload if listing is None else union_all([upload, listing]))
+        .groupBy(*file)
+        .agg(
+            F.min_by(text, F.when(F.col("line_no") == 1, F.col("line_id"))).alias("header"),
+            F.count_if(is_data).alias("line_count"),
+            F.count_if(is_data & ~well_formed).alias("malformed_lines"),
+            F.count_if(is_data & is_header).alias("repeated_headers"),
+        )
+        .withColumn("header", names_in(F.col("header")))
+    )
+
+    well_named = F.regexp_extract("file_name", r"\A(.*?)(_[0-9]+)?\.csv\z", 1) == F.col("entity")
+    if listing is not None:
+        well_named |= F.col("file_name").like("part-%.csv")
+    header = F.col("header")
+    faults = {
+        "UNKNOWN_TABLE": expected.isNull(),
+        "WRONG_NAME": ~well_named,
+        "NO_HEADER": header.isNull() | ~F.arrays_overlap(header, expected),
+        "WRONG_COLUMNS": F.sort_array(header) != F.sort_array(expected),
+        "WRONG_ORDER": header != expected,
+    }
+    return files.select(
+        *file,
+        first_label(faults.items(), "OK").alias("verdict"),
+        "line_count",
+        F.when(expected.isNotNull(), F.col("malformed_lines")).alias("malformed_lines"),
+        F.when(expected.isNotNull(), F.col("repeated_headers")).alias("repeated_headers"),
+    )
+
+
 def check_primary_keys(upload: DataFrame) -> DataFrame:
     """Lines whose key is empty (NULL_KEY), and all lines that share one (REPEATED_KEY)."""
     is_empty = (F.col("fields")[0] == "").alias("is_empty")

@@ -1,12 +1,33 @@
-"""Checks of an upload before it is loaded, and audits of the stored tables."""
+"""Checks of uploads and forms before they are applied, and audits of the stored tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from almoner.operators import audits, upload_checks
+from almoner.operators.request_checks import faulty_requests
+from almoner.sources.outputs import open_output
 from almoner.sources.tables import DataDir, read_tables
-from almoner.sources.uploads import read_upload
+from almoner.sources.uploads import list_upload_files, read_upload
+
+
+def check_request_fields(
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
+) -> DataFrame:
+    """Tell the sender of each create or edit form which of its fields are invalid, and why.
+
+    Returns one row per faulty field, and publishes each faulty form once in `quarantine`.
+    """
+    output = open_output(spark, "check_request_fields", data_dir, output_dir)
+    quarantine = output.publish("quarantine", faulty_requests(read_tables(spark, data_dir)))
+    return quarantine.select("seq", "kind", "entity", "row_key", F.inline("faults"))
+
+
+def check_upload_files(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Check each uploaded file's name and header, so that none is skipped or misread unnoticed."""
+    listing = list_upload_files(spark, data_dir)
+    return upload_checks.check_files(read_upload(spark, data_dir), listing)
 
 
 def check_primary_keys(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.operators.joins import union_all
-from almoner.operators.loading import LOADED, judge_upload, loaded_rows
+from almoner.operators.loading import LOADED, judge_upload, loaded_rows, trace_refusals
 from almoner.operators.organizations import organization_overview
+from almoner.operators.upload_checks import check_files
 from almoner.schema import STORED_TABLES, UPLOAD_LINES
-from almoner.sources.outputs import JobOutput, open_output
+from almoner.sources.outputs import JobOutput, open_output, read_published
 from almoner.sources.tables import DataDir, read_tables
-from almoner.sources.uploads import read_upload
+from almoner.sources.uploads import list_upload_files, read_upload
 
 
 def _open_load(spark: SparkSession, data_dir: DataDir, output_dir: str | None) -> JobOutput:
@@ -22,11 +23,12 @@ def _load(spark: SparkSession, data_dir: DataDir, output: JobOutput) -> DataFram
     """Publish the tables and the quarantine, and last the verdicts, which mark the load done."""
 
     def load_tables() -> DataFrame:
-        judged = judge_upload(read_upload(spark, data_dir))
-        lines = union_all(
-            rows.select(*UPLOAD_LINES.columns, "row_key", "verdict") for rows in judged.values()
-        )
+        upload = read_upload(spark, data_dir)
+        judged = judge_upload(upload)
+        findings = [*UPLOAD_LINES.columns, "row_key", "verdict", "column_name", "parent"]
+        lines = union_all(rows.select(*findings) for rows in judged.values())
         output.publish_all(
+            files=check_files(upload, list_upload_files(spark, data_dir)),
             quarantine=lines.where(F.col("verdict") != LOADED),
             **{name: loaded_rows(judged[name], table) for name, table in STORED_TABLES.items()},
         )
@@ -42,11 +44,25 @@ def load_csv_upload(
 
     `data_dir` holds the files, or their lines as the table `upload_lines`. The output folder
     gets the ten typed tables and a `quarantine`, and can serve as any other job's data folder.
+    Its table `files` shows which files were skipped or have a doubtful header.
     Returns every data line's verdict. The intake rules don't apply to a load.
     """
     return _load(spark, data_dir, _open_load(spark, data_dir, output_dir))
 
 
+def trace_upload_refusals(
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
+) -> DataFrame:
+    """Name the field behind each line that a load refuses, and the line to mend first.
+
+    Works from the load's `quarantine`, and runs the load unless the output folder has it already.
+    """
+    output = _open_load(spark, data_dir, output_dir)
+    _load(spark, data_dir, output)
+    quarantine = read_published(spark, output.folder.path, "quarantine")
+    return output.resume("refusal_roots", lambda: trace_refusals(quarantine))
+
+
 def load_and_report(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:

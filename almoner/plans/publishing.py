@@ -10,11 +10,12 @@ from almoner.operators.joins import union_all
 from almoner.operators.loading import data_lines
 from almoner.plans import reports
 from almoner.plans.reading_order import in_reading_order
-from almoner.schema import STORED_TABLES
+from almoner.schema import STORED_TABLES, Table
 from almoner.session import concurrent_map
 from almoner.sources.outputs import open_output
-from almoner.sources.tables import DataDir, read_tables
-from almoner.sources.uploads import read_csv_files, write_csv_files
+from almoner.sources.scratch import scratch_scope
+from almoner.sources.tables import DataDir, SharedTables, read_tables
+from almoner.sources.uploads import read_csv_files, spans_lines, write_csv_files
 
 STANDARD_REPORTS = {
     report.__name__: report
@@ -51,19 +52,23 @@ def publish_reports(
 ) -> DataFrame:
     """Publish the twenty standard reports, or `only` one, each sorted and in its own folder.
 
-    A restart completes the missing reports. Returns the number of rows in each folder.
+    Totals that several reports need are computed once. A restart completes the missing reports.
+    Returns the number of rows in each folder.
     """
     if only is not None and only not in STANDARD_REPORTS:
         raise ValueError(f"{only!r} is not one of: {', '.join(STANDARD_REPORTS)}")
     output = open_output(spark, "publish_reports", data_dir, output_dir, reads=STORED_TABLES)
 
-    def publish(name: str) -> DataFrame:
-        published = output.resume(
-            name, lambda: in_reading_order(name, STANDARD_REPORTS[name](spark, data_dir))
-        )
-        return published.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
+    with scratch_scope(spark):
+        tables = SharedTables(read_tables(spark, data_dir))
+
+        def publish(name: str) -> DataFrame:
+            published = output.resume(
+                name, lambda: in_reading_order(name, STANDARD_REPORTS[name](spark, tables))
+            )
+            return published.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
 
-    return union_all(concurrent_map(spark, publish, [only] if only else STANDARD_REPORTS))
+        return union_all(concurrent_map(spark, publish, [only] if only else STANDARD_REPORTS))
 
 
 def write_yearly_ledgers(
@@ -101,18 +106,33 @@ def export_csv_tables(
 ) -> DataFrame:
     """Export the ten tables as CSV files that another installation can load.
 
-    The files are published together as `csv` and read back as a check. Per table with rows,
-    the result counts the lines written and the well-formed ones among them. The two differ if
-    a text holds a line break, which the format can't carry.
+    The files are published together as `csv`. A row with a line break can't be written there, so
+    it goes whole to `quarantine`, in a column named after its table. Per table with rows, the
+    result counts its `source_rows`, the well-formed lines read back, and the refused rows.
     """
     tables = read_tables(spark, data_dir)
     output = open_output(spark, "export_csv_tables", data_dir, output_dir, reads=STORED_TABLES)
+    declared = STORED_TABLES.values()
 
     def write_all(folder: str) -> None:
-        concurrent_map(spark, lambda name: write_csv_files(tables, name, folder), STORED_TABLES)
+        concurrent_map(spark, lambda t: write_csv_files(tables[t.name], t, folder), declared)
 
+    def named(table: Table) -> DataFrame:
+        return tables[table.name].withColumn("table_name", F.lit(table.name))
+
+    refused = union_all(
+        named(t).where(spans_lines(t)).select("table_name", F.struct(*t.columns).alias(t.name))
+        for t in declared
+    )
+    quarantine = output.publish("quarantine", refused)
+    lines = data_lines(read_csv_files(spark, output.publish_with("csv", write_all)))
+    counted = {
+        "source_rows": union_all(named(table).select("table_name") for table in declared),
+        "exported_rows": lines.where("fields is not null").selectExpr("entity AS table_name"),
+        "refused_rows": quarantine,
+    }
     return (
-        data_lines(read_csv_files(spark, output.publish_with("csv", write_all)))
-        .groupBy(F.col("entity").alias("table_name"))
-        .agg(F.count("*").alias("lines"), F.count("fields").alias("well_formed_lines"))
+        union_all(rows.select("table_name", F.lit(1).alias(name)) for name, rows in counted.items())
+        .groupBy("table_name")
+        .agg(*(F.count(name).alias(name) for name in counted))
     )

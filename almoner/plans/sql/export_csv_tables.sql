@@ -1,13 +1,18 @@
-WITH sizes(table_name, lines) AS (
-    SELECT 'ngo', count(*) FROM ngo
-    UNION ALL SELECT 'staff', count(*) FROM staff
-    UNION ALL SELECT 'volunteer', count(*) FROM volunteer
-    UNION ALL SELECT 'donor', count(*) FROM donor
-    UNION ALL SELECT 'projects', count(*) FROM projects
-    UNION ALL SELECT 'donation', count(*) FROM donation
-    UNION ALL SELECT 'project_events', count(*) FROM project_events
-    UNION ALL SELECT 'event_tasks', count(*) FROM event_tasks
-    UNION ALL SELECT 'event_volunteers', count(*) FROM event_volunteers
-    UNION ALL SELECT 'expenses', count(*) FROM expenses
+WITH texts(table_name, content) AS (
+    SELECT 'ngo', concat(*COLUMNS(*)) FROM ngo
+    UNION ALL SELECT 'staff', concat(*COLUMNS(*)) FROM staff
+    UNION ALL SELECT 'volunteer', concat(*COLUMNS(*)) FROM volunteer
+    UNION ALL SELECT 'donor', concat(*COLUMNS(*)) FROM donor
+    UNION ALL SELECT 'projects', concat(*COLUMNS(*)) FROM projects
+    UNION ALL SELECT 'donation', concat(*COLUMNS(*)) FROM donation
+    UNION ALL SELECT 'project_events', concat(*COLUMNS(*)) FROM project_events
+    UNION ALL SELECT 'event_tasks', concat(*COLUMNS(*)) FROM event_tasks
+    UNION ALL SELECT 'event_volunteers', concat(*COLUMNS(*)) FROM event_volunteers
+    UNION ALL SELECT 'expenses', concat(*COLUMNS(*)) FROM expenses
 )
-SELECT *, lines AS well_formed_lines FROM sizes WHERE lines > 0
+SELECT
+    table_name,
+    count(*) AS source_rows,
+    count(*) FILTER (NOT regexp_matches(content, '[\r\n]')) AS exported_rows,
+    count(*) FILTER (regexp_matches(content, '[\r\n]')) AS refused_rows
+FROM texts GROUP BY table_name

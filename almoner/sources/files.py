@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 
 from pyspark.sql import SparkSession
@@ -45,10 +46,16 @@ class Location:
         return sorted(status.getPath().getParent().getName() for status in matches)
 
     def signature(self) -> str:
-        """Text that changes when this file is rewritten, or this folder gains or loses files."""
-        summary = self._fs.getContentSummary(self._path)
-        modified = self._fs.getFileStatus(self._path).getModificationTime()
-        return f"{self.uri()} {summary.getFileCount()} {summary.getLength()} {modified}"
+        """A digest of the path, length and time of change of every file here, however deep."""
+        described, folders = [], [self._path]
+        while folders:
+            for status in self._fs.listStatus(folders.pop()):
+                if status.isDirectory():
+                    folders.append(status.getPath())
+                else:
+                    path = status.getPath().toString()
+                    described.append((path, status.getLen(), status.getModificationTime()))
+        return hashlib.sha256(repr(sorted(described)).encode()).hexdigest()
 
 
 class TemporaryFolder(Location):

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from almoner.functions.decimals import or_zero
 from almoner.functions.text import empty_as_null
-from almoner.schema import STORED_TABLES, UPLOAD_LINES
+from almoner.schema import UPLOAD_LINES, Table
 from almoner.sources.scratch import materialize
-from almoner.sources.tables import DataDir, Tables, data_folders, find_table, read_tables
+from almoner.sources.tables import DataDir, data_folders, find_table, literal_table, read_tables
 
 
 def read_upload(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -20,6 +20,26 @@ def read_upload(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return read_csv_files(spark, *(folder.path for folder in data_folders(spark, data_dir)))
 
 
+def list_upload_files(spark: SparkSession, data_dir: DataDir) -> DataFrame | None:
+    """The `file_name` and `entity` of every file in an upload of CSV files, whatever its type.
+
+    Hidden files, whose names start with `.` or `_`, don't count. None for an upload of lines.
+    """
+    if find_table(spark, data_dir, UPLOAD_LINES.name):
+        return None
+    folders = [folder.path for folder in data_folders(spark, data_dir)]
+    paths = spark.read.text(folders, recursiveFileLookup=True).inputFiles()
+    files = ((path, path.rpartition("/")[2]) for path in paths)
+    listing = literal_table(spark, files, "file_path string, file_name string")
+    return listing.select("file_name", _entity())
+
+
+def _entity() -> Column:
+    by_name = F.regexp_replace("file_name", r"(_[0-9]+)?\.[^.]*$", "")
+    by_folder = F.regexp_extract("file_path", r"/([^/]*)/part-[^/]*$", 1)
+    return F.lower(F.coalesce(empty_as_null(by_folder), by_name)).alias("entity")
+
+
 def read_csv_files(spark: SparkSession, *folders: str) -> DataFrame:
     """Number the lines of the `*.csv` files under these folders, taking files in path order.
 
@@ -44,12 +64,10 @@ def read_csv_files(spark: SparkSession, *folders: str) -> DataFrame:
         earlier = window.orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
         return or_zero(F.sum("size").over(earlier)) + 1 - F.col("first")
 
-    by_name = F.regexp_replace("file_name", r"(_[0-9]+)?\.csv$", "")
-    by_folder = F.regexp_extract("file_path", r"/([^/]*)/part-[^/]*$", 1)
     placed = materialize(
         blocks.select(
             *block,
-            F.lower(F.coalesce(empty_as_null(by_folder), by_name)).alias("entity"),
+            _entity(),
             shift(Window.partitionBy()).alias("in_upload"),
             shift(Window.partitionBy("file_path")).alias("in_file"),
         )
@@ -63,12 +81,20 @@ def read_csv_files(spark: SparkSession, *folders: str) -> DataFrame:
     )
 
 
-def write_csv_files(tables: Tables, name: str, folder: str) -> None:
-    """Write a table as `<folder>/<name>/part-*.csv`. The format keeps times to the second."""
-    tables[name].select(*STORED_TABLES[name].columns).write.options(
+def spans_lines(table: Table) -> Column:
+    """Whether a row has a line break, which a format of one record per line can't carry."""
+    return F.concat_ws("", *(f.name for f in table.fields if f.max_length)).rlike(r"[\r\n]")
+
+
+def write_csv_files(rows: DataFrame, table: Table, folder: str) -> None:
+    """Write `<folder>/<table>/part-*.csv`, without any row that `spans_lines`.
+
+    The format keeps times to the second, and reads empty text back as null.
+    """
+    rows.where(~spans_lines(table)).select(*table.columns).write.options(
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
-    ).csv(f"{folder}/{name}")
+    ).csv(f"{folder}/{table.name}")

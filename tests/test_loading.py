@@ -8,7 +8,7 @@ from almoner.functions.csv_fields import split_fields
 from almoner.operators import upload_checks
 from almoner.operators.joins import union_all
 from almoner.operators.loading import judge_upload
-from almoner.plans import loading, publishing
+from almoner.plans import integrity, loading, publishing
 from almoner.schema import STORED_TABLES
 from almoner.sources.outputs import read_published
 from almoner.sources.uploads import read_csv_files
@@ -112,9 +112,56 @@ def test_an_export_loads_back_unchanged(spark, samples, tmp_path):
         assert_same_rows(rows_of(loaded[name]), rows_of(original[name]))
 
 
-def test_an_export_shows_up_text_that_the_format_cannot_carry(spark, tmp_path):
-    data_dir = write_folder(tmp_path, donor=[{"name": ' "a", \\'}, {"name": "two\nlines"}])
-    assert rows_of(publishing.export_csv_tables(spark, data_dir)) == [("donor", 3, 1)]
+def test_an_export_sets_aside_rows_that_would_load_as_others(spark, tmp_path):
+    forged = "1 Main St\n99,Ghost,,,,\nTown"
+    donors = [{"name": ' "a", \\'}, {"address": forged}, {"name": "carriage\rreturn"}]
+    data_dir = write_folder(tmp_path / "data", donor=donors)
+    counts = publishing.export_csv_tables(spark, data_dir, str(tmp_path / "export"))
+    assert rows_of(counts) == [("donor", 3, 1, 2)]
+    quarantine = read_published(spark, tmp_path / "export", "quarantine").select("donor.*")
+
+    loading.load_csv_upload(spark, next(tmp_path.glob("export/csv/v*")), str(tmp_path / "out"))
+    together = read_tables(spark, tmp_path / "out").donor.union(quarantine)
+    assert_same_rows(rows_of(together), rows_of(read_tables(spark, data_dir).donor))
+
+
+def test_every_file_of_a_folder_is_reported(spark, tmp_path):
+    header, record = "donor_id,name,donor_type,phone,email,address\n", "1,Ann,,,,\n"
+    files = {
+        "donor.csv": (header + record + "cut\n" + header.upper(), "OK", 3, 1, 1),
+        "donor_1.csv": (header.replace("name", '"Name"'), "OK", 0, 0, 0),
+        "donor_2.csv": (record, "NO_HEADER", 0, 0, 0),
+        "donor_3.csv": ("", "NO_HEADER", 0, 0, 0),
+        "donor_4.csv": (header.replace("phone,email", "email,phone"), "WRONG_ORDER", 0, 0, 0),
+        "donor_5.csv": (header.replace("phone", "email"), "WRONG_COLUMNS", 0, 0, 0),
+        "Donor_6.csv": (header, "WRONG_NAME", 0, 0, 0),
+        "donor.xlsx": (header, "WRONG_NAME", 0, 0, 0),
+        "events.csv": (header + record, "UNKNOWN_TABLE", 1, None, None),
+    }
+    (tmp_path / "csv").mkdir()
+    for name, (text, *_) in files.items():
+        (tmp_path / "csv" / name).write_text(text)
+    expected = [(name, *findings) for name, (_, *findings) in files.items()]
+
+    checked = integrity.check_upload_files(spark, tmp_path / "csv")
+    assert_same_rows(rows_of(checked.drop("entity")), expected)
+    loading.load_csv_upload(spark, tmp_path / "csv", str(tmp_path / "out"))
+    assert_same_rows(rows_of(read_published(spark, tmp_path / "out", "files")), rows_of(checked))
+
+
+def test_a_refusal_is_traced_through_every_generation(spark, tmp_path):
+    upload = lines(
+        event_tasks=["1,1,Task,,,"],
+        project_events=["1,1,Day,,,"],
+        projects=["1,2,1,Wells,,,,"],
+        staff=["1,1,A,B,,,,,"],
+        ngo=["1,Trust,,,,,soon", "2,Fund,,,,,"],
+    )
+    traced = loading.trace_upload_refusals(spark, write_folder(tmp_path, upload_lines=upload))
+    columns = ["event_id", "project_id", "staff_id", "ngo_id", "founded_date"]
+    assert values(traced, "column_name", "root_line_id", "lines_lost", by="line_id") == [
+        (column, 5, 5) for column in columns
+    ]
 
 
 def test_a_restart_after_the_load_only_reports(spark, samples, tmp_path, monkeypatch):

@@ -1,13 +1,14 @@
 """Batch jobs write what they say, and can be stopped and run again."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from almoner import read_published, read_tables
 from almoner.catalog import defining_sql
-from almoner.plans import intake, publishing, replay, reports
+from almoner.plans import intake, integrity, loading, publishing, replay, reports
 from tests.support.compare import assert_matches_sql, assert_same_rows, duck, rows_of
-from tests.support.records import amounts, files_in, values, write_folder
+from tests.support.records import amounts, arrow_table, files_in, values, write_folder
 from tests.support.settings import stop_while_writing
 
 
@@ -127,6 +128,34 @@ def test_a_rerun_on_changed_data_replaces_the_ledger(spark, tmp_path):
     assert values(totals, "row_count", "total_amount") == [(3, "7.00")]
 
 
+def test_a_part_file_that_is_rewritten_at_equal_size_counts_as_a_change(spark, tmp_path):
+    data_dir = write_folder(tmp_path / "data", donation=None)
+    part = tmp_path / "data" / "donation.parquet" / "part-0.parquet"
+    part.parent.mkdir()
+    sizes = set()
+    for amount in ("100.00", "900.00"):
+        pq.write_table(arrow_table("donation", amounts(amount)), part, compression="none")
+        sizes.add(part.stat().st_size)
+        totals = publishing.write_yearly_ledgers(spark, data_dir, str(tmp_path / "out"))
+        assert values(totals, "total_amount") == [amount]
+    assert len(sizes) == 1
+
+
+def test_a_nested_csv_file_that_is_rewritten_at_equal_size_counts_as_a_change(spark, tmp_path):
+    (tmp_path / "csv" / "march").mkdir(parents=True)
+    for key in (1, 2):
+        (tmp_path / "csv" / "march" / "ngo.csv").write_text(f"header\n{key},Fund,,,,,\n")
+        verdicts = loading.load_csv_upload(spark, tmp_path / "csv", str(tmp_path / "out"))
+        assert values(verdicts, "row_key") == [key]
+
+
+def test_each_faulty_form_is_quarantined_once(spark, awkward_dir, tmp_path):
+    job = integrity.check_request_fields
+    faults = stop_and_restart(spark, job, awkward_dir, tmp_path, "quarantine")
+    quarantined = read_published(spark, tmp_path, "quarantine").select("seq", F.size("faults"))
+    assert_same_rows(rows_of(quarantined), rows_of(faults.groupBy("seq").count()))
+
+
 def test_output_inside_the_input_is_refused(spark, awkward_dir):
     with pytest.raises(ValueError, match="input folder"):
         intake.intake_donations(spark, awkward_dir, f"{awkward_dir}/out")
