@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.operators import (
+    approvals,
     donors,
     estimates,
     finance,
@@ -15,6 +17,7 @@ from almoner.operators import (
     organizations,
     volunteering,
 )
+from almoner.operators.budget_cap import DEFAULT_CAP
 from almoner.plans.periods import REPORTING_DATE
 from almoner.sources.tables import DataDir, read_tables
 
@@ -104,6 +107,13 @@ def expense_breakdown(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return finance.expense_breakdown(read_tables(spark, data_dir))
 
 
+def expense_approvals(
+    spark: SparkSession, data_dir: DataDir, cap: Decimal = DEFAULT_CAP
+) -> DataFrame:
+    """Track what each employee approved, for whose projects, and how much of it beyond the cap."""
+    return approvals.expense_approvals(read_tables(spark, data_dir), cap)
+
+
 def unfunded_projects(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the projects that have received no gift."""
     return finance.unfunded_projects(read_tables(spark, data_dir))
