@@ -27,6 +27,8 @@ from almoner.sources.scratch import materialize
 from almoner.sources.tables import literal_table
 
 CAPACITY = 2048
+# The fewest and most pieces of one length that a task numbers. Each may carry kilobytes of ids.
+SLICE_LIMITS = (0, 100_000)
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PLAN = "length long, taken long, bins long, per_bin long, first_bin long, first_offset long"
@@ -114,7 +116,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         raise ValueError(f"Every piece must be 1 to {capacity} tokens long.")
     plan = literal_table(pieces.sparkSession, _slots(counts, capacity), _PLAN)
 
-    by_length = SplitWindow.fit(keyed, ["length"], [asc("doc_id"), asc("piece")])
+    by_length = SplitWindow.fit(keyed, ["length"], [asc("doc_id"), asc("piece")], SLICE_LIMITS)
     place = F.col("number") - 1 - F.col("taken")
     placed = (
         by_length.scan(keyed, number=row_number())
