@@ -31,6 +31,8 @@ TIED = "_tied"
 
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 20
+# Unless rows are wide, a shorter slice would cost more to set up than to sort.
+MIN_SLICE_ROWS = 20_000
 # Bounds the sample, the cut points and the broadcast carry table at any input size.
 MAX_SLICES = 10_000
 
@@ -97,7 +99,7 @@ class SplitWindow:
         rows: DataFrame,
         partition_by: Sequence[str],
         order_by: Sequence[SortKey],
-        slice_limits: tuple[float, float] = (0, math.inf),
+        slice_limits: tuple[float, float] | None = None,
     ) -> SplitWindow:
         """Sample `rows` to find the cut points.
 
@@ -108,7 +110,7 @@ class SplitWindow:
         key_rows = rows.select(*(key.name for key in keys))
         count = rows.count()
         fair_share = count / (SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
-        fewest, most = slice_limits
+        fewest, most = slice_limits or (MIN_SLICE_ROWS, math.inf)
         slice_rows = max(min(fair_share, most), fewest, count / MAX_SLICES, SAMPLES_PER_SLICE)
 
         cuts = []

@@ -1,9 +1,11 @@
 import os
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from almoner import build_session
+from almoner.operators import windows
 from tests.support.awkward import awkward_records
 from tests.support.records import tables_of, write_folder
 
@@ -14,6 +16,9 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2m",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -22,9 +27,17 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def small_groups_are_sliced():
+    with mock.patch.object(windows, "MIN_SLICE_ROWS", 0):
+        yield
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

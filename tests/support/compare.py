@@ -7,6 +7,14 @@ import duckdb
 from almoner.catalog import defining_sql
 from almoner.schema import ALL_TABLES
 
+# DuckDB's names where they differ from Spark's. Its sums of integers are of type HUGEINT.
+_SPARK_TYPES = {
+    "VARCHAR": ["string"],
+    "INTEGER": ["int"],
+    "HUGEINT": ["bigint"],
+    "TIMESTAMP": ["timestamp_ntz"],
+}
+
 
 def duck(data_dir):
     connection = duckdb.connect()
@@ -39,4 +47,6 @@ def assert_same_rows(actual, expected):
 def assert_matches_sql(result, job, data_dir):
     expected = duck(data_dir).sql(defining_sql(job))
     assert result.columns == list(expected.columns)
+    for (name, dtype), stated in zip(result.dtypes, map(str, expected.types), strict=True):
+        assert dtype in _SPARK_TYPES.get(stated, [stated.lower()]), f"{name}: {dtype}, not {stated}"
     assert_same_rows(rows_of(result), expected.fetchall())

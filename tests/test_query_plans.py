@@ -1,7 +1,6 @@
 """The plans have the shape that large, skewed tables need."""
 
 import datetime as dt
-import inspect
 import re
 
 import pytest
@@ -10,27 +9,34 @@ from pyspark.sql import functions as F
 from almoner import read_tables
 from almoner.catalog import JOBS
 from almoner.operators import browse, intake, joins
-from almoner.plans import browsing, lookups, publishing, reports
+from almoner.plans import browsing, lookups, modelling, publishing, reports
 from almoner.sql_metrics import register_sql
 from tests.support.compare import assert_matches_sql
 from tests.support.settings import session_settings
 
-READ_ONLY_JOBS = [
-    name for name, job in JOBS.items() if "output_dir" not in inspect.signature(job).parameters
-]
-
-# These order one row per month, year, category or organization, or the rows of a top list.
+# These order one row per month, year, organization or block of a file, or the rows of a top list.
 MAY_USE_A_GLOBAL_WINDOW = {
     "monthly_donation_trend",
     "monthly_expense_change",
     "volunteer_cohorts",
-    "expense_breakdown",
     "organization_impact",
-    "volunteer_project_matching",
+    "load_and_report",
+    "publish_reports",
+    "export_csv_tables",
     "top_donors",
     "top_donor_tiers",
 }
 
+# Verdicts that depend on each other are walked in Python.
+MAY_USE_PYTHON = {
+    "intake_expenses",
+    "merge_expense_changes",
+    "intake_and_refresh_risk",
+    "stream_expense_cap",
+    "replay_all_requests",
+    "answer_lookups",
+}
+
 LARGE_TABLES = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "32",
@@ -50,12 +56,35 @@ def plan_of(spark, capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", READ_ONLY_JOBS)
-def test_no_cross_join_python_or_unbounded_global_window(spark, sample_dir, plan_of, name):
-    plan = plan_of(JOBS[name](spark, sample_dir))
-    assert not re.search("Cartesian|NestedLoop|Python|Pandas|InArrow", plan)
+@pytest.fixture
+def plans_of(spark, sample_dir, monkeypatch):
+    """Run a job, and return the plans of its result and of all that it writes or collects."""
+    plans = []
+
+    def note(frame):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return frame
+
+    frames = type(spark.range(0))
+    write, collect = frames.write.fget, frames.collect
+    monkeypatch.setattr(frames, "write", property(lambda frame: write(note(frame))))
+    monkeypatch.setattr(frames, "collect", lambda frame: collect(note(frame)))
+
+    def run(job):
+        with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            note(job(spark, sample_dir))
+        return plans
+
+    return run
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_no_cross_join_python_or_unbounded_global_window(plans_of, name):
+    plans = "".join(plans_of(JOBS[name]))
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plans)
+    assert name in MAY_USE_PYTHON or not re.search("EvalPython|InPandas|InArrow", plans)
     if name not in MAY_USE_A_GLOBAL_WINDOW:
-        globally_ordered = re.findall(r"windowspecdefinition\((\w+)(?:#\w+ (?:ASC|DESC)|\()", plan)
+        globally_ordered = re.findall(r"windowspecdefinition\((\w+)(?:#\w+ (?:ASC|DESC)|\()", plans)
         assert set(globally_ordered) <= {"_slice"}
 
 
@@ -64,6 +93,38 @@ def test_the_largest_event_is_numbered_in_slices(spark, sample_dir, plan_of):
     assert re.search(r"hashpartitioning\(event_id#\w+, _slice#", plan)
 
 
+@pytest.mark.parametrize("job", [lookups.event_roster, lookups.volunteer_history])
+def test_listings_are_numbered_before_names_are_attached(plans_of, job):
+    *numbering, result = plans_of(job)
+    assert "name" not in "".join(numbering) and "first_name" in result
+
+
+def test_published_reports_share_their_totals(plans_of):
+    plans = "".join(plans_of(publishing.publish_reports))
+    assert plans.count("/donation.parquet]") <= 5 and plans.count("/event_volunteers.parquet]") <= 3
+
+
+@pytest.mark.parametrize(
+    ("job", "column"),
+    [
+        (modelling.donation_forecast, "donation_date"),
+        (modelling.attendance_model, "event_date"),
+        (modelling.expense_category_model, "expense_date"),
+    ],
+)
+def test_the_training_years_reach_the_scan(plans_of, job, column):
+    assert f"LessThan({column}," in "".join(plans_of(job))
+
+
+def test_opening_a_folder_leaves_partition_sizes_alone(spark, sample_dir):
+    sizes = [key for key in LARGE_TABLES if key.endswith("InBytes")]
+    session = spark.newSession()
+    for key in sizes:
+        session.conf.unset(key)
+    read_tables(session, sample_dir)
+    assert [session.conf.get(key, None) for key in sizes] == [None, None]
+
+
 def test_a_top_list_is_not_a_full_sort(spark, sample_dir, plan_of):
     plan = plan_of(reports.volunteer_engagement(spark, sample_dir))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
