@@ -26,10 +26,12 @@ TEXT_OPTIONS = ("search", "name", "skills", "availability", "category", "payment
 
 
 def job_option(text: str) -> tuple[str, object]:
-    """Read `name=value`. Numbers and lists are JSON; `order_by=-amount,status` sorts."""
+    """Read `name=value`. Numbers, lists and null are JSON; `order_by=-amount,status` sorts."""
     name, equals, value = text.partition("=")
     if not equals:
         raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+    if value == "null":
+        return name, None
     if name in TEXT_OPTIONS:
         return name, value
     if name in DATE_OPTIONS:

@@ -1,7 +1,7 @@
 import pytest
 
 from almoner.catalog import JOBS
-from almoner.cli import main
+from almoner.cli import job_option, main
 from tests.support.records import amounts, values, write_folder
 
 
@@ -31,6 +31,10 @@ def test_a_search_for_digits_is_still_text(data_dir, capsys):
     assert "9.00" in printed and "5.00" not in printed
 
 
+def test_null_clears_a_filter_of_any_type():
+    assert [job_option(f"{name}=null")[1] for name in ("status", "date_to", "donor")] == [None] * 3
+
+
 def test_a_mistyped_overlay_is_not_ignored(data_dir, capsys):
     with pytest.raises(SystemExit):
         main(["run", "expense_breakdown", "--data", data_dir, "--data", f"{data_dir}-typo"])
