@@ -46,6 +46,7 @@ BLOCK_DOCUMENTS = 500
 
 _SETS = "doc_id long, n_shingles long, fingerprint binary, owner long, slack long"
 _PARCELS = "shard long, signatures binary, owners binary"
+_REPLIES = "shard long, owners binary"
 _ENTRIES = "doc_id long, band int, spare int, segment int, signature long, whole boolean"
 _CELL = ["band", "cell"]
 # Stands in for the owners of a signature that a batch has seen to be shared.
@@ -108,9 +109,9 @@ def _screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
             signed.where("shard is not null")
             .select("shard", "signatures", "owners")
             .groupBy("shard")
+            .applyInArrow(lambda parcels: _report_shared(parcels, shards), _REPLIES)
+            .groupBy("shard")
             .applyInArrow(_count_shared, "owner long, shared long")
-            .groupBy("owner")
-            .agg(F.sum("shared").alias("shared"))
         )
         sets = signed.where("shard is null")
         is_open = F.coalesce("shared", F.lit(0)) > F.col("slack")
@@ -144,22 +145,13 @@ def _sign(
         sets = pa.concat_tables(parts).combine_chunks()
         signatures, offsets = arrays.list_view(sets["segments"])
         holders = arrays.owners_of(offsets)
-        _, first, repeats = np.unique(signatures, return_index=True, return_counts=True)
+        distinct, first, repeats = np.unique(signatures, return_index=True, return_counts=True)
         alone = np.bincount(holders[first[repeats == 1]], minlength=len(sets))
         slack = pa.array(alone - sets["differences"].to_numpy() - 1)
         sets = sets.drop_columns(["segments", "differences"]).append_column("slack", slack)
 
         owners = np.where(repeats == 1, sets["owner"].to_numpy()[holders[first]], _SEVERAL)
-        shard = (signatures[first] % np.uint64(shards)).view(np.int64)
-        order = np.argsort(shard * len(signatures) + first)
-        runs = arrays.run_offsets(shard[order])
-        parcels = pa.table(
-            {
-                "shard": shard[order][runs[:-1]],
-                "signatures": arrays.binary_column(signatures[first[order]], runs),
-                "owners": arrays.binary_column(owners[order], runs),
-            }
-        )
+        parcels = _parcels(distinct % np.uint64(shards), first, signatures=distinct, owners=owners)
         yield from pa.concat_tables([sets, parcels], promote_options="default").to_batches()
 
 
@@ -188,7 +180,16 @@ def _sets(similarity: Similarity, rows: pa.RecordBatch) -> Iterator[pa.Table]:
         yield described(part.rows, visiting, part.differences, part.signatures[filled], bounds)
 
 
-def _count_shared(parcels: pa.Table) -> pa.Table:
+def _parcels(shards: np.ndarray, places: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """One row per shard, with its values of each column as bytes, in the order of their places."""
+    order = np.argsort(shards.view(np.int64) << 32 | places)
+    runs = arrays.run_offsets(shards[order])
+    packed = {name: arrays.binary_column(values[order], runs) for name, values in columns.items()}
+    return pa.table({"shard": shards[order[runs[:-1]]].view(np.int64), **packed})
+
+
+def _report_shared(parcels: pa.Table, shards: int) -> pa.Table:
+    """Name the owner of each signature that has arrived more than once, in parcels by owner."""
     signatures, owners = (
         np.frombuffer(b"".join(parcels[name].to_pylist()), np.int64)
         for name in ("signatures", "owners")
@@ -196,8 +197,14 @@ def _count_shared(parcels: pa.Table) -> pa.Table:
     order = np.argsort(signatures)
     sizes = np.diff(arrays.run_offsets(signatures[order]))
     sharing = owners[order[np.repeat(sizes > 1, sizes)]]
-    counted = np.unique(sharing[sharing != _SEVERAL], return_counts=True)
-    return pa.table(list(counted), ["owner", "shared"])
+    sharing = np.sort(sharing[sharing != _SEVERAL])
+    homes = arrays.mix(sharing) % np.uint64(shards)
+    return _parcels(homes, np.arange(len(sharing)), owners=sharing)
+
+
+def _count_shared(replies: pa.Table) -> pa.Table:
+    owners = np.frombuffer(b"".join(replies["owners"].to_pylist()), np.int64)
+    return pa.table(list(np.unique(owners, return_counts=True)), ["owner", "shared"])
 
 
 def _index(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
