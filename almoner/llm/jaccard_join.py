@@ -47,7 +47,9 @@ BLOCK_DOCUMENTS = 500
 _SETS = "doc_id long, n_shingles long, fingerprint binary, owner long, slack long"
 _PARCELS = "shard long, signatures binary, owners binary"
 _REPLIES = "shard long, owners binary"
-_ENTRIES = "doc_id long, band int, spare int, segment int, signature long, whole boolean"
+_ENTRIES = (
+    "doc_id long, band int, visiting boolean, spare int, segment int, signature long, whole boolean"
+)
 _CELL = ["band", "cell"]
 # Stands in for the owners of a signature that a batch has seen to be shared.
 _SEVERAL = np.iinfo(np.int64).min
@@ -213,7 +215,8 @@ def _index(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterato
     A set has two units per segment, of which it may leave `spare` unspent.
     """
     for rows in arrays.text_slices(batches):
-        for part in similarity.partitions(*similarity.hashed_sets(rows["text"])):
+        sets = similarity.hashed_sets(rows["text"])
+        for visiting, part in enumerate(similarity.partitions(*sets)):
             counts, subsets = np.diff(part.offsets), np.arange(len(part.signatures))
             reduced = np.repeat(subsets, part.sizes)
             signatures = np.concatenate([part.signatures, part.signatures[reduced] - part.terms])
@@ -223,6 +226,7 @@ def _index(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterato
                 {
                     "doc_id": rows["doc_id"].take(part.rows[owners]),
                     "band": part.bands.astype(np.int32)[owners],
+                    "visiting": np.full(len(owners), visiting, bool),
                     "spare": (2 * counts - part.differences - 1).astype(np.int32)[owners],
                     "segment": arrays.count_up(counts).astype(np.int32)[segments],
                     "signature": signatures.view(np.int64),
@@ -234,9 +238,9 @@ def _index(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterato
 def _candidate_cells(texts: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
     """Put each candidate pair into a common cell, in which at least one of the two `probes`.
 
-    A cell unites the probed lists that have the same lowest member, so a group of near copies
-    meets in a few cells rather than once per shared segment. `block` is the number of its
-    documents that one task can compare at once, and `size` is how many it has.
+    A cell is named after the lowest member of a probed list, and unites several such lists.
+    `block` is the number of its documents that a task can compare at once, and `size` how many
+    it has.
     """
     with workspace(texts.sparkSession) as keep:
         entries = texts.mapInArrow(functools.partial(_index, similarity), _ENTRIES)
@@ -246,25 +250,34 @@ def _candidate_cells(texts: DataFrame, similarity: Similarity, block_documents:
             F.min(whole).alias("first_whole"),
             F.count(reduced).alias("n_reduced"),
             F.min(reduced).alias("first_reduced"),
+            F.min("visiting").alias("only_visitors"),
         )
-        lists = lists.where("n_whole > 0 and n_whole + n_reduced > 1")
+        lists = lists.where("n_whole > 0 and n_whole + n_reduced > 1 and not only_visitors")
         listed = materialize(join_summary(entries, lists, ["signature"], "inner"))
         probes = materialize(_allocate(listed))
 
         probed = probes.select("signature", "whole", "cell").distinct()
         found = join_summary(listed, probed, ["signature", "whole"], "inner")
-        members = materialize(
-            probes.select(*_CELL, "doc_id", F.lit(True).alias("probes"))
-            .union(found.select(*_CELL, "doc_id", F.lit(False)))
-            .groupBy(*_CELL, "doc_id")
-            .agg(F.max("probes").alias("probes"))
-        )
+        probers = probes.select(*_CELL, "doc_id", F.lit(True).alias("probes"))
+        members = _merge_cells(probers.union(found.select(*_CELL, "doc_id", F.lit(False))))
         blocks = [max(min(BLOCK_SHINGLES // n, block_documents), 1) for n in similarity.band_tops()]
         sizes = members.groupBy(*_CELL).agg(F.count("*").alias("size"))
         sized = join_summary(members, sizes, _CELL)
         return keep(sized.withColumn("block", F.get(F.lit(blocks), F.col("band"))))
 
 
+def _merge_cells(memberships: DataFrame) -> DataFrame:
+    """Merge each cell into the one in which its lowest member appears most often.
+
+    A group of near copies then meets in one cell, rather than once for each variant of a segment.
+    """
+    probes, lists = F.max("probes").alias("probes"), F.count("*").alias("lists")
+    members = materialize(memberships.groupBy(*_CELL, "doc_id").agg(probes, lists))
+    homes = members.groupBy("band", "doc_id").agg(F.min(F.struct(-F.col("lists"), "cell"))["cell"])
+    moved = join_summary(members, homes.toDF(*_CELL, "home"), _CELL)
+    return materialize(moved.groupBy("band", F.col("home").alias("cell"), "doc_id").agg(probes))
+
+
 def _allocate(listed: DataFrame) -> DataFrame:
     """The lists that each set probes, after leaving its dearest units unspent.
 
