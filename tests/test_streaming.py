@@ -25,9 +25,9 @@ FILE_BY_FILE = Pace(files_per_batch=1)
 
 
 class Feed:
-    """A copy of a data folder whose requests are delivered in three files, with late copies."""
+    """A copy of a data folder whose requests are delivered in several files, with late copies."""
 
-    def __init__(self, source, folder, in_order):
+    def __init__(self, source, folder, in_order, cut_at=(0.2, 0.5)):
         records = read_folder(source)
         self.data_dir = write_folder(folder, **records | {"form_requests": None})
         self._folder = Path(folder) / "form_requests.parquet"
@@ -35,7 +35,7 @@ class Feed:
         requests = records["form_requests"]
         if in_order:
             requests.sort(key=lambda request: request["seq"])
-        cuts = [0, len(requests) // 5, len(requests) // 2, len(requests)]
+        cuts = [int(share * len(requests)) for share in (0, *cut_at, 1)]
         self._files = [
             requests[start:end] + random.Random(end).sample(requests[:start], start // 4)
             for start, end in zip(cuts, cuts[1:], strict=False)
@@ -114,14 +114,25 @@ def test_a_running_stream_picks_up_new_files(spark, awkward_dir, tmp_path):
     assert_matches_sql(running.result(), job, awkward_dir)
 
 
-def test_later_batches_never_read_the_stored_participations(spark, awkward_dir, tmp_path):
-    job = volunteers.stream_registrations
-    feed, output_dir = Feed(awkward_dir, tmp_path / "data", in_order=True), str(tmp_path / "out")
+def test_later_batches_read_neither_the_stored_pairs_nor_every_earlier_batch(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    folders_read, near = [], key_sets.KeySet.near
+
+    def noting(*arguments, **options):
+        keys = near(*arguments, **options)
+        folders_read.append(len({Path(file).parents[1] for file in keys.inputFiles()}))
+        return keys
+
+    monkeypatch.setattr(key_sets.KeySet, "near", noting)
+    job, output_dir = volunteers.stream_registrations, str(tmp_path / "out")
+    feed = Feed(awkward_dir, tmp_path / "data", True, [n / 20 for n in range(1, 20)])
     feed.deliver(0)
     job(spark, feed.data_dir, output_dir)
     (tmp_path / "data" / "event_volunteers.parquet").write_text("made unreadable for the test")
-    feed.deliver(1, 2)
+    feed.deliver(*range(1, 20))
     assert_matches_sql(job(spark, feed.data_dir, output_dir, FILE_BY_FILE), job, awkward_dir)
+    assert len(folders_read) == 20 and max(folders_read) <= 5
 
 
 def test_a_batch_reads_few_buckets_of_few_folders_of_taken_keys(spark, tmp_path, monkeypatch):
