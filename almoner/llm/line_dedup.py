@@ -82,7 +82,7 @@ class TemplateTree:
             )
 
     def mine(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Match sorted distinct lines to templates, leaving out those that can't recur."""
+        """Match sorted lines to templates, leaving out those that can't recur."""
         matches = (
             match
             for (leaf, _, sliced), rows in arrays.row_groups(batches, keys=3)
@@ -92,7 +92,9 @@ class TemplateTree:
             yield pa.record_batch(list(zip(*chunk, strict=True)), _MATCHES)
 
     def _mine_leaf(self, leaf: int, sliced: bool, rows: Iterator[tuple]) -> Iterator[tuple]:
-        while part := list(itertools.islice(rows, 2 * self.leaf_lines)):
+        equal = itertools.groupby(rows, key=lambda row: row[:-1])
+        distinct = ((*line, sum(row[-1] for row in copies)) for line, copies in equal)
+        while part := list(itertools.islice(distinct, 2 * self.leaf_lines)):
             *_, lines, codes, copies = zip(*part, strict=True)
             sliced = sliced or len(part) == 2 * self.leaf_lines
             needed = 1 if sliced else self.min_documents
@@ -163,9 +165,8 @@ def _match_templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     window = SplitWindow.fit(distinct, ["leaf"], order, (tree.leaf_lines, tree.leaf_lines))
     return (
         window.with_slice(coded)
+        .select("leaf", SLICE, window.in_split_group.alias("sliced"), "line", "codes", "copies")
         .repartition("leaf", SLICE)
-        .groupBy("leaf", SLICE, window.in_split_group.alias("sliced"), "line", "codes")
-        .agg(F.sum("copies"))
         .sortWithinPartitions("leaf", SLICE, "codes", "line")
         .mapInArrow(tree.mine, "line long, template_id long, fields array<int>")
     )

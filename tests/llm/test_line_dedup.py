@@ -3,6 +3,7 @@ import random
 from almoner.llm.line_dedup import TemplateTree, drop_recurring_lines, recurring_templates
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.settings import session_settings
 
 
 def pages(count):
@@ -19,7 +20,8 @@ def pages(count):
 
 def test_numbers_and_varying_words_become_fields(spark):
     texts, _ = pages(8)
-    found = recurring_templates(documents(spark, enumerate(texts)))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = recurring_templates(documents(spark, enumerate(texts)))
     assert {(row.template, row.n_documents) for row in found.collect()} == {
         ("Page <*> of <*>", 8),
         ("Posted by <*> in the main forum", 8),
