@@ -148,11 +148,10 @@ def recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree()) -
         places = lines.select("doc_id", "line_no", "line")
         matched = materialize(places.join(_match_templates(lines, tree), "line").drop("line"))
         recurring = (
-            matched.groupBy("template_id")
-            .agg(
-                F.count_distinct("doc_id").alias("n_documents"),
-                F.min("doc_id").alias("first_doc_id"),
-            )
+            matched.select("template_id", "doc_id")
+            .distinct()
+            .groupBy("template_id")
+            .agg(F.count("*").alias("n_documents"), F.min("doc_id").alias("first_doc_id"))
             .where(F.col("n_documents") >= tree.min_documents)
         )
         return keep(join_summary(matched, recurring, ["template_id"], "inner"))
