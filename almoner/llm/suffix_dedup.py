@@ -1,6 +1,6 @@
 """Removing passages that an earlier document has, with a logarithmic family of suffix arrays.
 
-One shuffle sends every window of text to the shard of its seed (see `fragments`). A shard takes
+A shuffle sends every window of text to the shard of its seed (see `fragments`). A shard takes
 its share in batches of rising `doc_id`. Each batch gets a suffix array, is scanned against the
 shard's levels for long matches, and is merged with levels of its own size (see `suffix_levels`).
 Matches are compared byte for byte; hashes only choose seeds and shards.
@@ -12,7 +12,8 @@ therefore served in several passes, each of which frees its shuffle files before
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -40,6 +41,8 @@ SHARD_FRAGMENTS = 160_000
 BATCHES_PER_SHARD = 4
 PASSES = 2
 BUFFERED_FRAGMENTS = 200_000
+# Spread any wider, a buffer makes parcels too small to compress, so more shards take more hops.
+MAX_FAN_OUT = 16_000
 # A seed is crowded from this many sightings in a sample that is sized to suit.
 CROWDED_SIGHTINGS = 32
 MAX_CROWDED_SEEDS = 1_000_000
@@ -58,34 +61,60 @@ _SPANS = "array<struct<start: int, end: int>>"
 class Sharding:
     """Where windows go: to one of the `shards` of one of the `passes`, by their seed.
 
-    Those with a `crowded` seed are spread over their pass by their whole content instead.
+    Those with a `crowded` seed are spread over their pass by their whole content instead. On each
+    hop, a parcel is addressed to a run of shards; `strides` are their lengths, ending with 1.
     """
 
     geometry: Geometry
     passes: int
     shards: int
+    strides: tuple[int, ...]
     batch_fragments: int
     crowded: np.ndarray
 
     def route(self, turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn texts into one pass's compressed parcels, after settling the repeats among them."""
-        for fragments in _buffered(self.geometry, batches, turn, self.passes):
-            fragments, spans = self._combine(fragments)
-            keys = hash_rows(self.geometry.seeds(fragments))
-            if (crowded := np.isin(keys, self.crowded)).any():
-                singles, more = self._combine(self.geometry.single_windows(fragments[crowded]))
-                fragments = np.concatenate([fragments.compress(~crowded), singles])
-                keys = np.concatenate([keys[~crowded], hash_rows(singles["context"])])
-                spans = np.concatenate([spans, more])
-            shards = (keys % np.uint64(self.shards)).astype(np.min_scalar_type(self.shards))
-            order = np.argsort(shards, kind="stable")
-            parcels = []
-            for members in np.split(order, arrays.run_offsets(shards[order])[1:-1]):
-                places, text = self.geometry.pack(fragments.take(members))
-                shard = turn * self.shards + int(shards[members[0]])
-                parcels.append({"shard": shard, "places": places, "text": text})
-            parcels[len(spans) % len(parcels)]["spans"] = merge_spans(spans).tobytes()
-            yield pa.RecordBatch.from_pylist(parcels, _PARCEL_SCHEMA)
+        """Turn texts into one pass's parcels for the first hop."""
+        cut = (part for batch in batches for part in self.geometry.cut(batch, turn, self.passes))
+        for fragments in _buffered(cut):
+            yield self._parcels(fragments, turn, self.strides[0], [])
+
+    def forward(
+        self, turn: int, stride: int, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """Repack parcels, which arrive sorted by address, for the next hop."""
+        known = []
+
+        def opened(parcels: Iterator[tuple]) -> Iterator[np.ndarray]:
+            for *_, places, text, spans in parcels:
+                known.append(np.frombuffer(spans or b"", SPAN))
+                yield self.geometry.unpack(places, text)
+
+        for _, parcels in arrays.row_groups(batches, keys=1):
+            for fragments in _buffered(opened(parcels)):
+                yield self._parcels(fragments, turn, stride, known)
+                known.clear()
+
+    def _parcels(
+        self, fragments: np.ndarray, turn: int, stride: int, known: list[np.ndarray]
+    ) -> pa.RecordBatch:
+        """Settle the repeats among the fragments, and pack the rest for each `stride` of shards."""
+        fragments, spans = self._combine(fragments)
+        keys = hash_rows(self.geometry.seeds(fragments))
+        if (crowded := np.isin(keys, self.crowded)).any():
+            singles, more = self._combine(self.geometry.single_windows(fragments[crowded]))
+            fragments = np.concatenate([fragments.compress(~crowded), singles])
+            keys = np.concatenate([keys[~crowded], hash_rows(singles["context"])])
+            spans = np.concatenate([spans, more])
+        addresses = (keys % self.shards // stride).astype(np.min_scalar_type(self.shards))
+        order = np.argsort(addresses, kind="stable")
+        parcels = []
+        for members in np.split(order, arrays.run_offsets(addresses[order])[1:-1]):
+            places, text = self.geometry.pack(fragments.take(members))
+            shard = turn * self.shards + int(addresses[members[0]]) * stride
+            parcels.append({"shard": shard, "places": places, "text": text})
+        spans = merge_spans(np.concatenate([spans, *known]))
+        parcels[len(spans) % len(parcels)]["spans"] = spans.tobytes()
+        return pa.RecordBatch.from_pylist(parcels, _PARCEL_SCHEMA)
 
     def _combine(self, fragments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of identical fragments send only the lowest document's; the others' spans are known.
@@ -134,7 +163,7 @@ def _plan_shards(
     """Plan for `size` bytes. The sample decides only how evenly the work is spread."""
 
     def sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for fragments in _buffered(geometry, batches):
+        for fragments in (part for batch in batches for part in geometry.cut(batch)):
             parts = geometry.seeds(fragments), geometry.contents(fragments)
             yield pa.record_batch([hash_rows(p).view(np.int64) for p in parts], ["seed", "kind"])
 
@@ -149,21 +178,20 @@ def _plan_shards(
     )
     seeds = crowded.toArrow()["seed"].to_numpy().view(np.uint64)
     shards = shard_count(texts.sparkSession, size * geometry.density / passes, capacity)
-    return Sharding(geometry, passes, shards, max(capacity // BATCHES_PER_SHARD, 1), seeds)
+    hops = max(math.ceil(math.log(shards, MAX_FAN_OUT)), 1)
+    strides = tuple(math.ceil(shards ** (1 / hops)) ** hop for hop in reversed(range(hops)))
+    return Sharding(geometry, passes, shards, strides, max(capacity // BATCHES_PER_SHARD, 1), seeds)
 
 
-def _buffered(
-    geometry: Geometry, batches: Iterator[pa.RecordBatch], share: int = 0, shares: int = 1
-) -> Iterator[np.ndarray]:
+def _buffered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     buffer = bytearray()
-    for batch in batches:
-        for fragments in geometry.cut(batch, share, shares):
-            buffer += fragments.view(np.uint8).data
-            if len(buffer) >= BUFFERED_FRAGMENTS * fragments.itemsize:
-                yield np.frombuffer(buffer, geometry.dtype)
-                buffer = bytearray()
+    for part in parts:
+        buffer += part.view(np.uint8).data
+        if len(buffer) >= BUFFERED_FRAGMENTS * part.itemsize:
+            yield np.frombuffer(buffer, part.dtype)
+            buffer = bytearray()
     if buffer:
-        yield np.frombuffer(buffer, geometry.dtype)
+        yield np.frombuffer(buffer, part.dtype)
 
 
 @dataclass(frozen=True)
@@ -220,8 +248,12 @@ class SuffixIndex:
         def one_pass(turn: int) -> DataFrame:
             route = functools.partial(sharding.route, turn)
             levels = self.levels.where(F.floor(F.col("shard") / sharding.shards) == turn)
-            parcels = identified_texts(documents).mapInArrow(route, _PARCELS).unionByName(levels)
-            return parcels.groupBy("shard").applyInArrow(match, _FINDINGS)
+            parcels = identified_texts(documents).mapInArrow(route, _PARCELS)
+            for stride in sharding.strides[1:]:
+                forward = functools.partial(sharding.forward, turn, stride)
+                gathered = parcels.hint("rebalance", "shard").sortWithinPartitions("shard")
+                parcels = gathered.mapInArrow(forward, _PARCELS)
+            return parcels.unionByName(levels).groupBy("shard").applyInArrow(match, _FINDINGS)
 
         with workspace(documents.sparkSession) as keep:
             return union_all([keep(one_pass(turn)) for turn in range(sharding.passes)])

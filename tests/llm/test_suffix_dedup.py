@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from almoner.llm import suffix_dedup
 from almoner.llm.fragments import Geometry
 from almoner.llm.suffix_dedup import SuffixIndex, remove_repeated_passages
 from almoner.llm.suffix_levels import SuffixLevels
@@ -41,11 +42,13 @@ def corpus(seed):
     return list(zip(chance.sample(range(-500, 10**12), len(texts)), texts, strict=True))
 
 
-@pytest.mark.parametrize("length", [11, 50])
-def test_spans_match_brute_force_over_many_levels(spark, length):
+@pytest.mark.parametrize(("length", "fan_out", "hops"), [(11, 100, 1), (50, 100, 1), (50, 2, 3)])
+def test_spans_match_brute_force_over_many_levels(spark, monkeypatch, length, fan_out, hops):
+    monkeypatch.setattr(suffix_dedup, "MAX_FAN_OUT", fan_out)
     rows = corpus(length)
     docs = documents(spark, rows, partitions=7)
     index = SuffixIndex.empty(docs, length, expected_bytes=0, shard_fragments=400)
+    assert len(index.sharding.strides) == hops
     assert spans_of(index.repeated_spans(docs)) == brute_force(rows, length)
 
 
