@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from almoner.functions.ordering import asc
 from almoner.llm.frames import workspace
-from almoner.operators.joins import join_summary
+from almoner.operators.joins import join_summary, union_all
 from almoner.operators.windows import max_before, row_number, scan_rows
 from almoner.sources.scratch import materialize
 
@@ -138,21 +138,30 @@ def _parents(parsed: DataFrame) -> DataFrame:
 
 
 def _ancestry(parents: DataFrame) -> DataFrame:
-    """Add each reply's first `ancestor` and its `depth`, doubling the reach with every pass."""
-    replies = parents.withColumns({"ancestor": F.col("parent_id"), "depth": F.lit(1).cast("long")})
+    """Add each reply's first `ancestor` and its `depth`.
+
+    Every pass doubles the reach of the replies that haven't arrived there yet.
+    """
+    climbing = parents.selectExpr("*", "parent_id AS ancestor", "1L AS depth", "false AS arrived")
+    arrived = []
     while True:
-        above = replies.select("message_id", "ancestor", "depth").toDF("ancestor", "next", "more")
-        replies = materialize(
-            join_summary(replies, above, ["ancestor"]).select(
+        known = union_all([climbing, *arrived]).select(
+            F.col("message_id").alias("ancestor"),
+            F.struct("ancestor", "depth", "arrived").alias("above"),
+        )
+        climbed = materialize(
+            join_summary(climbing, known, ["ancestor"]).select(
                 "message_id",
                 "parent_id",
-                F.coalesce("next", "ancestor").alias("ancestor"),
-                (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                F.col("next").isNotNull().alias("moved"),
+                F.coalesce("above.ancestor", "ancestor").alias("ancestor"),
+                (F.col("depth") + F.coalesce("above.depth", F.lit(0))).alias("depth"),
+                F.coalesce("above.arrived", F.lit(True)).alias("arrived"),
             )
         )
-        if replies.where("moved").isEmpty():
-            return replies.drop("moved")
+        arrived.append(climbed.where("arrived"))
+        climbing = climbed.where("not arrived")
+        if climbing.isEmpty():
+            return union_all(arrived).drop("arrived")
 
 
 def format_conversations(linked: DataFrame, turns_per_part: int = 100) -> DataFrame:
