@@ -14,7 +14,7 @@ from almoner.functions.grades import balance_status, risk_level
 from almoner.functions.ordering import asc
 from almoner.functions.text import full_name, month_of
 from almoner.operators.joins import join_summary, look_up, union_all
-from almoner.operators.rollups import spend_by_project, with_project_money
+from almoner.operators.rollups import gifts_per_project, spend_by_project, with_project_money
 from almoner.sources.tables import Tables
 
 
@@ -84,7 +84,7 @@ def expense_breakdown(tables: Tables) -> DataFrame:
 
 def unfunded_projects(tables: Tables) -> DataFrame:
     """Projects without a single gift, with organization and manager. Any amount is funding."""
-    funded = tables.donation.select("project_id").distinct()
+    funded = gifts_per_project(tables)
     organizations = tables.ngo.select("ngo_id", F.col("name").alias("ngo_name"))
     managers = tables.staff.select("staff_id", full_name().alias("manager"))
     return (
