@@ -23,6 +23,8 @@ SCALE_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Keep sketches of a few thousand groups in memory rather than sort their input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # Rows may hold long texts, so limit what a Python worker and its JVM buffer at once.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Streams remember every request number, so their state belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
