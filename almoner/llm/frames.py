@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from almoner.operators.components import connected_components
 from almoner.operators.joins import join_summary
-from almoner.session import shuffle_partitions
+from almoner.session import apply_scale_settings, shuffle_partitions
 from almoner.sources.scratch import materialize, scratch_scope
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -50,8 +50,10 @@ def draw(*columns: Column | str) -> Column:
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Free a block's shuffle files after each action, and its tables when it ends.
 
-    The block gets a function that materializes a result so that it outlasts the block.
+    The block gets a function that materializes a result so that it outlasts the block. The
+    session gets the library's scale settings.
     """
+    apply_scale_settings(spark)
     outside = contextvars.copy_context()
     cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")

@@ -310,9 +310,8 @@ def remove_repeated_passages(
         found = keep(SuffixIndex.empty(documents, match_bytes).repeated_spans(documents))
     joined, name = attach(documents, broadcast_if_small(found, 40 + 32 * F.size("spans")))
     spans, text = F.col(name), F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    # The mark keeps Spark from calling the function a second time for a filter on its result.
+    shortened = remainder.asNondeterministic()(F.when(spans.isNotNull(), text), spans)
     return joined.withColumns(
-        {
-            "spans": F.coalesce(spans, F.array().cast(_SPANS)),
-            "kept": F.coalesce(remainder(F.when(spans.isNotNull(), text), spans), text),
-        }
+        {"spans": F.coalesce(spans, F.array().cast(_SPANS)), "kept": F.coalesce(shortened, text)}
     ).drop(name)

@@ -32,8 +32,7 @@ def encode_by_words(
     `word_starts` marks the bytes at which a token starts whatever surrounds them, and
     `encode_words` gives a list of ids for each of the words between such marks.
     """
-    for batch in arrays.text_slices(batches, CACHED_BYTES, max_rows=CACHED_BYTES):
-        slices = list(arrays.text_slices([batch]))
+    for slices in _sharing_a_cache(arrays.text_slices(batches)):
         cut = [_cut_words(rows["text"], word_starts) for rows in slices]
         coded = pa.chunked_array([words for words, _ in cut]).dictionary_encode().combine_chunks()
         distinct = coded.dictionary.cast(pa.string())
@@ -48,6 +47,18 @@ def encode_by_words(
             yield rows, ids, word_offsets[offsets]
 
 
+def _sharing_a_cache(slices: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    gathered, size = [], 0
+    for rows in slices:
+        gathered.append(rows)
+        size += rows.nbytes
+        if size >= CACHED_BYTES:
+            yield gathered
+            gathered, size = [], 0
+    if gathered:
+        yield gathered
+
+
 def _cut_words(
     texts: pa.Array, word_starts: Callable[[np.ndarray], np.ndarray]
 ) -> tuple[pa.Array, np.ndarray]:
