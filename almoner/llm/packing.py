@@ -8,6 +8,7 @@ The packing thus spans the whole corpus and doesn't depend on how that is partit
 
 from __future__ import annotations
 
+import json
 import os
 from collections import Counter
 from collections.abc import Iterator, Mapping
@@ -16,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 from almoner.functions.ordering import asc
 from almoner.llm import arrays
@@ -47,7 +48,7 @@ def cut_pieces(
     empty text is `end_id` alone. Every row is a document, even with a null or repeated id.
     """
     definition = read_tokenizer_file(tokenizer_path, "byte_bpe_50k.json")
-    _require_byte_level(Tokenizer.from_buffer(definition))
+    _require_byte_level(json.loads(definition))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_buffer(definition)
@@ -78,14 +79,14 @@ def cut_pieces(
     return texts_of(documents).mapInArrow(cut, _PIECES)
 
 
-def _require_byte_level(tokenizer: Tokenizer) -> None:
-    splitter = tokenizer.pre_tokenizer
-    plain = isinstance(splitter, pre_tokenizers.ByteLevel) and tokenizer.normalizer is None
-    if not plain or splitter.add_prefix_space or not splitter.use_regex:
+def _require_byte_level(definition: dict) -> None:
+    splitter = definition["pre_tokenizer"] or {}
+    plain = splitter.get("type") == "ByteLevel" and definition["normalizer"] is None
+    if not plain or splitter["add_prefix_space"] or not splitter.get("use_regex", True):
         raise ValueError("The tokenizer must be byte-level, with no normalizer or prefix space.")
-    for token in tokenizer.get_added_tokens_decoder().values():
-        if token.lstrip or token.rstrip or set(token.content) & set(" ,.\n"):
-            raise ValueError(f"The added token {token.content!r} may reach across words.")
+    for token in definition["added_tokens"]:
+        if token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" ,.\n"):
+            raise ValueError(f"The added token {token['content']!r} may reach across words.")
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:

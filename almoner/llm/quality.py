@@ -7,6 +7,7 @@ coordinate descent (Hsieh et al., 2008).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,6 +26,7 @@ WORD_NGRAM, SHAPE_NGRAM = 2, 4
 # The score of a text on the edge of the margin is 0.98, or 0.02 on the other side.
 LOG_ODDS_PER_MARGIN = 4.0
 ACCEPT_FROM = 0.3
+SOLVER_BYTES_PER_TASK = 12 << 20
 
 
 @dataclass(frozen=True)
@@ -55,12 +57,14 @@ def fit_quality_model(
     labels: DataFrame,
     cost: float = 1.0,
     max_labels: int = 1_000_000,
-    max_solver_bytes: int = 24 << 20,
+    max_solver_bytes: int = 96 << 20,
 ) -> QualityModel:
     """Learn from the documents whose `doc_id` has a `quality` of 0 or 1 in `labels`.
 
     The ratios are counted over up to `max_labels` of them. The weights are fitted to a share of
-    those that has about `max_solver_bytes` of text. Both are chosen by a hash of the id.
+    those that has about `max_solver_bytes` of text. Both are chosen by a hash of the id. If the
+    share is too large for one task, several fit a part of it each and their weights are averaged.
+
     Other labels, null ids and ids with both labels are ignored; a repeated document counts again.
     Without labels every score is 0.5, and with only one class every text is put in that class.
     """
@@ -78,11 +82,28 @@ def fit_quality_model(
         # Every example takes some room, however short its text is.
         size = examples.agg(F.sum(F.octet_length("text") + 200)).first()[0] or 1
         sample = examples.where(draw("doc_id") < max_solver_bytes / size)
-        table = sample.mapInArrow(_indicators, "doc_id long, label double, features array<int>")
-        table = table.toArrow().sort_by("doc_id")
-    features, offsets = arrays.list_view(table["features"])
+        tasks = math.ceil(min(size, max_solver_bytes) / SOLVER_BYTES_PER_TASK)
+        solutions = (
+            sample.mapInArrow(_indicators, "doc_id long, label double, features array<int>")
+            .withColumn("task", F.pmod(F.hash("doc_id"), F.lit(tasks)))
+            .repartitionById(tasks, "task")
+            .groupBy("task")
+            .applyInArrow(lambda part: _solve(part, ratios, cost), "weights binary, bias double")
+            .collect()
+        )
+    weights, bias = np.zeros_like(ratios), 0.0
+    for solution in sorted(solutions):
+        weights += np.frombuffer(solution.weights, np.float32) / len(solutions)
+        bias += solution.bias / len(solutions)
+    return QualityModel(ratios, weights, bias)
+
+
+def _solve(examples: pa.Table, ratios: np.ndarray, cost: float) -> pa.Table:
+    examples = examples.sort_by("doc_id")
+    features, offsets = arrays.list_view(examples["features"])
     rows = _scaled(SparseRows(offsets, features, np.ones(len(features), bool)), ratios)
-    return QualityModel(ratios, *fit_hinge_loss(rows, 2 * table["label"].to_numpy() - 1, cost))
+    weights, bias = fit_hinge_loss(rows, 2 * examples["label"].to_numpy() - 1, cost)
+    return pa.table({"weights": [weights.tobytes()], "bias": [bias]})
 
 
 def fit_hinge_loss(

@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from almoner.llm import jobs
+from almoner.llm import jobs, quality
 from almoner.llm.language import Ftrl, fit_language_model
 from almoner.llm.quality import fit_hinge_loss, fit_quality_model
 from almoner.llm.sparse import SparseRows, count_ngrams
@@ -27,7 +27,9 @@ def test_the_solver_finds_the_widest_margin():
     assert (weights[0], bias) == pytest.approx((2, 0), abs=1e-3)
 
 
-def test_quality_on_held_out_documents(spark, sample_dir):
+@pytest.mark.parametrize("task_bytes", [quality.SOLVER_BYTES_PER_TASK, 300_000])
+def test_quality_on_held_out_documents(spark, sample_dir, monkeypatch, task_bytes):
+    monkeypatch.setattr(quality, "SOLVER_BYTES_PER_TASK", task_bytes)
     labels = read_corpus_table(spark, sample_dir, "labels")
     judged = jobs.quality_classifier(spark, sample_dir).where("held_out").join(labels, "doc_id")
     accepted = dict(judged.groupBy("quality").agg(F.avg("predicted")).collect())
