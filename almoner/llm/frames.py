@@ -55,13 +55,21 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
     """
     apply_scale_settings(spark)
     outside = contextvars.copy_context()
-    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    with switched_on(spark, _SHUFFLE_CLEANUP), scratch_scope(spark):
+        yield lambda rows: outside.run(materialize, rows)
+
+
+@contextmanager
+def switched_on(spark: SparkSession, *options: str) -> Iterator[None]:
+    """Enable some options of the session for the length of a block."""
+    before = {option: spark.conf.get(option) for option in options}
     try:
-        with scratch_scope(spark):
-            yield lambda rows: outside.run(materialize, rows)
+        for option in options:
+            spark.conf.set(option, "true")
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+        for option, value in before.items():
+            spark.conf.set(option, value)
 
 
 def broadcast_if_small(table: DataFrame, row_bytes: Column | int) -> DataFrame:

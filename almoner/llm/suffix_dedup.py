@@ -29,6 +29,7 @@ from almoner.llm.frames import (
     draw,
     identified_texts,
     shard_count,
+    switched_on,
     text_bytes,
     workspace,
 )
@@ -47,6 +48,13 @@ MAX_FAN_OUT = 16_000
 CROWDED_SIGHTINGS = 32
 MAX_CROWDED_SEEDS = 1_000_000
 
+# What a task packs together depends on the order of its rows. If it is run again after an executor
+# is lost and packs differently, all shards must read its new parcels.
+_CONSISTENT_RETRIES = (
+    "spark.sql.shuffle.orderIndependentChecksum.enabled",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch",
+)
+
 # A parcel holds new fragments, a stored level, or spans that are known already.
 _PARCELS = "shard long, level int, places binary, text binary, spans binary"
 _PARCEL_SCHEMA = pa.schema(
@@ -255,7 +263,8 @@ class SuffixIndex:
                 parcels = gathered.mapInArrow(forward, _PARCELS)
             return parcels.unionByName(levels).groupBy("shard").applyInArrow(match, _FINDINGS)
 
-        with workspace(documents.sparkSession) as keep:
+        spark = documents.sparkSession
+        with workspace(spark) as keep, switched_on(spark, *_CONSISTENT_RETRIES):
             return union_all([keep(one_pass(turn)) for turn in range(sharding.passes)])
 
 
