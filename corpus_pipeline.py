@@ -18,7 +18,7 @@ from almoner.llm.packing import cut_pieces, place_pieces
 from almoner.llm.quality import fit_quality_model
 from almoner.llm.suffix_dedup import remove_repeated_passages
 from almoner.llm.tables import read_corpus_table, spread
-from almoner.sources.scratch import materialize
+from almoner.sources.scratch import RevisedTable
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +62,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir, "documents")
     *cleaning, packing = (stage for _, stage in STAGES)
     with workspace(spark) as keep:
+        latest = RevisedTable()
         for stage in cleaning:
-            docs = spread(materialize(stage(spark, docs, sf_dir)))
+            docs = spread(latest.replace(stage(spark, docs, sf_dir)))
         return keep(packing(spark, docs, sf_dir))
 
 
