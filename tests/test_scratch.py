@@ -7,7 +7,8 @@ from urllib.parse import urlparse
 import pytest
 
 from almoner.session import SCALE_SETTINGS, apply_scale_settings, concurrently
-from almoner.sources.scratch import materialize, scratch_scope, shared_folder
+from almoner.sources.files import Location
+from almoner.sources.scratch import RevisedTable, materialize, scratch_scope, shared_folder
 from tests.support.settings import session_settings
 
 
@@ -41,3 +42,11 @@ def test_a_sessions_own_settings_are_kept(spark):
     with session_settings(spark, {key: "9"}):
         apply_scale_settings(spark)
         assert spark.conf.get(key) == "9" != SCALE_SETTINGS[key]
+
+
+def test_a_revised_table_keeps_only_its_latest_rows(spark):
+    table = RevisedTable()
+    first = table.replace(spark.range(3))
+    first_files = [Location(spark, file) for file in first.inputFiles()]
+    second = table.replace(first.where("id > 0"))
+    assert second.count() == 2 and not any(file.exists() for file in first_files)
