@@ -41,6 +41,8 @@ from almoner.operators.joins import join_summary
 from almoner.sources.scratch import materialize
 
 TEXT_BYTES_PER_SHARD = 16 << 20
+# The index has an entry for every few bytes of text, and a task aggregates its own in memory.
+INDEXED_BYTES_PER_TASK = 2 << 20
 BLOCK_SHINGLES = 200_000
 BLOCK_DOCUMENTS = 500
 
@@ -243,7 +245,9 @@ def _candidate_cells(texts: DataFrame, similarity: Similarity, block_documents:
     it has.
     """
     with workspace(texts.sparkSession) as keep:
-        entries = texts.mapInArrow(functools.partial(_index, similarity), _ENTRIES)
+        tasks = shard_count(texts.sparkSession, text_bytes(texts), INDEXED_BYTES_PER_TASK)
+        index = functools.partial(_index, similarity)
+        entries = texts.repartition(tasks, "doc_id").mapInArrow(index, _ENTRIES)
         whole, reduced = (F.when(F.col("whole") == kind, F.col("doc_id")) for kind in (True, False))
         lists = entries.groupBy("signature").agg(
             F.count(whole).alias("n_whole"),
