@@ -38,6 +38,7 @@ from almoner.llm.frames import (
 )
 from almoner.llm.segments import Similarity
 from almoner.operators.joins import join_summary
+from almoner.session import shuffle_partitions
 from almoner.sources.scratch import materialize
 
 TEXT_BYTES_PER_SHARD = 16 << 20
@@ -390,11 +391,12 @@ def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         while chunk := list(itertools.islice(found, arrays.SLICE_ROWS)):
             yield pa.record_batch(list(np.hstack(chunk)), ["doc_id", "lowest"])
 
-    tile = [*_CELL, "tile"]
+    # A cell's tiles go to the tasks in turn; hashing would give some tasks several.
+    tile, tasks = [*_CELL, "tile"], shuffle_partitions(tiles.sparkSession)
     return materialize(
         tiles.join(texts, "doc_id")
         .select(*tile, "doc_id", "probes", "listed", "text")
-        .repartition(*tile)
+        .repartitionById(tasks, F.pmod(F.hash(*_CELL) + F.col("tile"), F.lit(tasks)).cast("int"))
         .sortWithinPartitions(*tile, "doc_id")
         .mapInArrow(verify, "doc_id long, lowest long")
     )
