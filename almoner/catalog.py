@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import re
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -47,7 +47,7 @@ JOBS: dict[str, Job] = {
     if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
 }
 
-_SHARED_SQL = resources.files("almoner.plans") / "sql" / "shared"
+_SHARED_SQL = Path(__file__).parent / "plans" / "sql" / "shared"
 _INCLUDE = re.compile(r"^ *-- include (\w+)$", re.MULTILINE)
 
 
@@ -57,7 +57,7 @@ def defining_sql(job: Job) -> str | None:
     The statement is `sql/<job name>.sql` beside the job. A line `-- include <name>` stands for
     the common table expressions in `plans/sql/shared/<name>.sql`.
     """
-    file = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    file = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
     return _with_includes(file.read_text("utf-8")) if file.is_file() else None
 
 

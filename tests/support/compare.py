@@ -1,11 +1,11 @@
 """Comparing results with DuckDB and with each other, regardless of row order."""
 
 import math
+from pathlib import Path
 
 import duckdb
 
 from almoner.catalog import defining_sql
-from almoner.schema import ALL_TABLES
 
 # DuckDB's names where they differ from Spark's. Its sums of integers are of type HUGEINT.
 _SPARK_TYPES = {
@@ -18,8 +18,8 @@ _SPARK_TYPES = {
 
 def duck(data_dir):
     connection = duckdb.connect()
-    for name in ALL_TABLES:
-        connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    for file in Path(data_dir).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {file.stem} AS FROM '{file}'")
     return connection
 
 
