@@ -17,7 +17,8 @@ def linked(spark, texts):
 def test_nested_levels_are_parsed_and_left_out_of_the_body():
     parsed = parse_message("Hi\n\nJo wrote:\n> Lee wrote:\n> > One\n>>\n>> Two\n> Three\n\n  Bye\n")
     assert parsed["body"] == "Hi\n\n  Bye"
-    assert {(level, n) for level, _, n in parsed["passages"]} == {(0, 2), (0, 3), (1, 5), (2, 3)}
+    alone, in_context = [(0, 2), (0, 3), (1, 5), (2, 3), (2, 3)], [(0, 4), (0, 6), (1, 10)]
+    assert sorted((level, n) for level, _, n in parsed["passages"]) == sorted(alone + in_context)
 
 
 def test_replies_find_their_parents(spark):
