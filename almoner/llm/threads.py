@@ -22,11 +22,13 @@ from pyspark.sql.pandas.types import from_arrow_type
 from almoner.functions.ordering import asc
 from almoner.llm.frames import workspace
 from almoner.operators.joins import join_summary, union_all
-from almoner.operators.windows import max_before, row_number, scan_rows
+from almoner.operators.windows import SplitWindow, max_before, row_number, scan_rows
 from almoner.sources.scratch import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 UNKNOWN_ROLE = "unknown"
+# The fewest and most uses of one passage that a task puts in order.
+SLICE_LIMITS = (0, 2_000_000)
 
 _QUOTE_MARKS = re.compile(r"(?: {0,3}>)*")
 _ATTRIBUTION = re.compile(r".{0,200}\b(?:wrote|writes):\s*")
@@ -124,10 +126,11 @@ def _parents(parsed: DataFrame) -> DataFrame:
     """Join quotes to their originals as of their time, so a common passage yields no pairs."""
     passages = parsed.select("message_id", "sent_at", F.inline("passages"))
     passages = passages.withColumn("own", F.col("level") == 0)
+    by_passage = SplitWindow.fit(passages, ["digest"], [*_IN_TIME, asc("own")], SLICE_LIMITS)
     moment = F.struct(F.col("sent_at").isNull().alias("undated"), "sent_at", "message_id")
     latest_author = max_before(F.when(F.col("own"), moment))
     return (
-        scan_rows(passages, ["digest"], [*_IN_TIME, asc("own")], source=latest_author)
+        by_passage.scan(passages, source=latest_author)
         .where("not own and source is not null")
         .groupBy("message_id", "level", "source")
         .agg(F.sum("weight").alias("weight"))
