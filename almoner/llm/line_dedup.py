@@ -4,6 +4,9 @@ The tree is that of Drain (He et al., 2017). Tokens with a digit are variable fi
 token count and leading tokens choose its leaf; there it joins the most similar template, whose
 differing positions become variable too. The path to a leaf is the shuffle key, so leaves are
 mined in parallel, and tokens travel as 32-bit codes.
+
+A crowded leaf is mined in slices. The line that founded each of their templates is then mined
+once more, together with the founders from other slices that could be similar to it.
 """
 
 from __future__ import annotations
@@ -15,8 +18,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from almoner.functions.ordering import asc
 from almoner.llm import arrays
@@ -29,9 +33,12 @@ VARIABLE = 0
 WILDCARD = "<*>"
 
 _LINES = "doc_id long, line_no int, leaf long, line long, copies long, codes binary"
+# `n_lines` and `copies` are the template's. Only a founder in a sliced leaf keeps its `codes`.
 _MATCHES = pa.schema(
-    {"line": pa.int64(), "template_id": pa.int64(), "fields": pa.list_(pa.int32())}
+    dict.fromkeys(["leaf", "line", "template_id", "n_lines", "copies"], pa.int64())
+    | {"fields": pa.list_(pa.int32()), "codes": pa.binary()}
 )
+_CODE_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -39,8 +46,7 @@ class TemplateTree:
     """How lines are matched to templates, and when a template recurs.
 
     A line joins a template if they agree in a share `similarity` of their positions. A leaf with
-    more than `leaf_lines` distinct lines is mined in slices along its sort order, which keeps
-    similar lines together; equal templates of different slices are counted as one.
+    more than `leaf_lines` distinct lines is mined in slices, whose templates are then united.
     """
 
     min_documents: int = 5
@@ -85,7 +91,7 @@ class TemplateTree:
         """Match sorted lines to templates, leaving out those that can't recur."""
         matches = (
             match
-            for (leaf, _, sliced), rows in arrays.row_groups(batches, keys=3)
+            for (*_, leaf, sliced), rows in arrays.row_groups(batches, keys=4)
             for match in self._mine_leaf(leaf, sliced, rows)
         )
         while chunk := list(itertools.islice(matches, arrays.SLICE_ROWS)):
@@ -102,10 +108,15 @@ class TemplateTree:
                 continue
             tokens = np.frombuffer(b"".join(codes), np.uint32).reshape(len(part), -1)
             templates, chosen = self._generalise(tokens)
-            for member in np.flatnonzero(np.bincount(chosen, copies)[chosen] >= needed):
-                template = templates[chosen[member]]
-                template_id = xxhash.xxh64_intdigest(template.tobytes(), leaf % (1 << 64)) >> 1
-                yield lines[member], template_id, np.flatnonzero(template == VARIABLE).tolist()
+            sizes, uses = np.bincount(chosen), np.bincount(chosen, copies).astype(np.int64)
+            founded = set()
+            for member in np.flatnonzero(uses[chosen] >= needed):
+                at = chosen[member]
+                template_id = xxhash.xxh64_intdigest(templates[at].tobytes(), leaf % (1 << 64)) >> 1
+                fields = np.flatnonzero(templates[at] == VARIABLE).tolist()
+                founder = codes[member] if sliced and at not in founded else None
+                founded.add(at)
+                yield leaf, lines[member], template_id, sizes[at], uses[at], fields, founder
 
     def _generalise(self, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The templates of equally long lines, and which one each line joined."""
@@ -121,6 +132,21 @@ class TemplateTree:
             chosen[number] = best
         return templates[:count], chosen
 
+    def segments(self, leaf: Column, codes: Column) -> Column:
+        """Hashes of interleaved segments of a line, one more than similar lines can differ in."""
+        length = (F.length(codes) / _CODE_BYTES).cast("int")
+        agreeing = F.greatest(F.ceil(length * self.similarity - 1e-9).cast("int"), F.lit(1))
+        count = length - agreeing + 1
+
+        def signature(first: Column) -> Column:
+            positions = F.sequence(first, length - 1, count)
+            tokens = F.transform(
+                positions, lambda at: F.substring(codes, at * _CODE_BYTES + 1, _CODE_BYTES)
+            )
+            return F.xxhash64(leaf, first, tokens)
+
+        return F.transform(F.sequence(F.lit(0), count - 1), signature)
+
 
 def _masked_tokens(
     data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lines: np.ndarray
@@ -158,16 +184,58 @@ def recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree()) -
 
 
 def _match_templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    coded = lines.where("copies > 0").withColumn("opening", F.substring("codes", 1, 24))
+    """The `template_id` and `fields` of each distinct `line` whose template could recur."""
+    matches = materialize(_mine(lines.where("copies > 0"), "leaf", tree))
+    own = matches.select("line", "template_id", "fields")
+    founders = matches.where("codes is not null").withColumn("line", F.col("template_id"))
+    if founders.isEmpty():
+        return own
+    united = (
+        _mine(_meetings(founders.select("leaf", "line", "codes", "copies"), tree), "meeting", tree)
+        .where("n_lines > 1")
+        .groupBy("line")
+        .agg(F.max(F.struct("copies", "template_id", "fields")))
+    )
+    fields = F.array_sort(F.array_union("fields", "united.fields"))
+    return join_summary(own, united.toDF("template_id", "united"), ["template_id"]).select(
+        "line",
+        F.coalesce("united.template_id", "template_id").alias("template_id"),
+        F.coalesce(fields, "fields").alias("fields"),
+    )
+
+
+def _meetings(founders: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each founder once per `meeting` with those that share one of its segments.
+
+    The lines of a template all share the segments that have no field. A meeting is named after
+    the lowest sharer, so lines that share many segments still meet only once.
+    """
+    signature = F.explode(tree.segments(F.col("leaf"), F.col("codes"))).alias("signature")
+    segments = founders.select("line", "copies", signature)
+    could_recur = (F.min("line") < F.max("line")) & (F.sum("copies") >= tree.min_documents)
+    shared = (
+        segments.groupBy("signature")
+        .agg(F.min("line").alias("meeting"), could_recur.alias("could_recur"))
+        .where("could_recur")
+    )
+    invited = join_summary(segments, shared, ["signature"], "inner").select("line", "meeting")
+    return materialize(join_summary(founders, invited.distinct(), ["line"], "inner"))
+
+
+def _mine(lines: DataFrame, group: str, tree: TemplateTree) -> DataFrame:
+    """Mine each group of lines of one leaf in a task, or in sorted slices if it is crowded."""
+    opening = F.substring("codes", 1, 6 * _CODE_BYTES)
+    lines = lines.withColumns({"group": F.col(group), "opening": opening})
     order = [asc("opening"), asc("line")]
-    distinct = materialize(coded.select("leaf", "opening", "line").distinct())
-    window = SplitWindow.fit(distinct, ["leaf"], order, (tree.leaf_lines, tree.leaf_lines))
+    distinct = materialize(lines.select("group", "opening", "line").distinct())
+    window = SplitWindow.fit(distinct, ["group"], order, (tree.leaf_lines, tree.leaf_lines))
     return (
-        window.with_slice(coded)
-        .select("leaf", SLICE, window.in_split_group.alias("sliced"), "line", "codes", "copies")
-        .repartition("leaf", SLICE)
-        .sortWithinPartitions("leaf", SLICE, "codes", "line")
-        .mapInArrow(tree.mine, "line long, template_id long, fields array<int>")
+        window.with_slice(lines)
+        .withColumn("sliced", window.in_split_group)
+        .repartition(group, SLICE)
+        .sortWithinPartitions(group, SLICE, "codes", "line")
+        .select(F.col(group).alias("group"), SLICE, "leaf", "sliced", "line", "codes", "copies")
+        .mapInArrow(tree.mine, from_arrow_schema(_MATCHES))
     )
 
 

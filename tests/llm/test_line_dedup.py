@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from almoner.llm.line_dedup import TemplateTree, drop_recurring_lines, recurring_templates
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words
 from tests.support.compare import assert_same_rows, rows_of
@@ -49,6 +51,26 @@ def test_a_crowded_leaf_is_sliced_and_still_generalised(spark):
     assert [cleaned[n].text for n in range(900)] == own
 
 
+@pytest.mark.parametrize("leaf_lines", [20, 5_000])
+def test_a_rare_template_is_found_however_its_leaf_is_sliced(spark, leaf_lines):
+    chance = random.Random(4)
+    own = [f"It was {prose(chance, 8)}" for _ in range(600)]
+    names = ["".join(words(chance, 4)) for _ in range(20)]
+    too_rare = [f"It was {name} that rang the bell at the gate" for name in names[:4]]
+    one_field = [f"It was {name} who wrote this page for our readers" for name in names[4:9]]
+    three_fields = [f"It was {name} {name}s {name}n and kin last seen here" for name in names[9:]]
+    docs = documents(spark, enumerate(own + too_rare + one_field + three_fields))
+
+    tree = TemplateTree(leaf_lines=leaf_lines)
+    cleaned = by_id(drop_recurring_lines(docs, tree))
+    assert [cleaned[n].text for n in range(len(cleaned))] == own + too_rare + [""] * 16
+    found = recurring_templates(docs, tree)
+    assert {(row.template, row.n_documents) for row in found.collect()} == {
+        ("It was <*> who wrote this page for our readers", 5),
+        ("It was <*> <*> <*> and kin last seen here", 11),
+    }
+
+
 def test_a_very_long_text_is_cleaned_to_its_end(spark):
     chance = random.Random(3)
     own = [prose(chance, 9) for _ in range(30_000)]
