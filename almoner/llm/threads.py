@@ -1,8 +1,9 @@
 """Turning mail and forum messages into chat conversations, by what they quote.
 
 A message has a unique integer `message_id`, a `sent_at` of any sortable type, a `role` and a
-`text`, in which quoted lines start with one `>` per level. Passages are paragraphs, compared by a
-hash that ignores case and white space, so a quote may be rewrapped.
+`text`, in which quoted lines start with one `>` per level or follow an "Original Message" rule.
+Passages are paragraphs and their sentences, compared by a hash that ignores case and white space,
+so a quote may be rewrapped and trimmed.
 """
 
 from __future__ import annotations
@@ -29,9 +30,14 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 UNKNOWN_ROLE = "unknown"
 # The fewest and most uses of one passage that a task puts in order.
 SLICE_LIMITS = (0, 2_000_000)
+# A shorter sentence is too common to tell where it was taken from.
+MIN_SENTENCE_CHARS = 30
 
 _QUOTE_MARKS = re.compile(r"(?: {0,3}>)*")
 _ATTRIBUTION = re.compile(r".{0,200}\b(?:wrote|writes):\s*")
+_ORIGINAL_RULE = re.compile(r" *-{2,} ?original message ?-{2,}\s*", re.IGNORECASE)
+_HEADER = re.compile(r" *(?:from|sent|date|to|cc|subject):", re.IGNORECASE)
+_SENTENCE_END = re.compile(r"(?<=[.!?]) |(?<=。) ?")
 _PASSAGE = pa.struct({"level": pa.int32(), "digest": pa.int64(), "weight": pa.int64()})
 _PARSED = pa.struct({"body": pa.string(), "passages": pa.list_(_PASSAGE)})
 _IN_TIME = [asc("sent_at"), asc("message_id")]
@@ -40,19 +46,12 @@ _IN_TIME = [asc("sent_at"), asc("message_id")]
 def parse_message(text: str | None) -> dict:
     """A message's own `body`, and the `passages` of all its quote levels, its own being level 0.
 
-    Each passage is hashed alone, and together with what its author was quoting. The second hash
-    tells apart messages that say the same, such as "Thanks", in answer to different things.
+    Each paragraph is hashed alone, and together with what its author was quoting. The second hash
+    tells apart messages that say the same, such as "Thanks", in answer to different things. The
+    sentences of the body and of the message being answered are hashed as well.
     """
-    lines = []
-    for line in (text or "").split("\n"):
-        marks = _QUOTE_MARKS.match(line)[0]
-        level = marks.count(">")
-        if lines and level > lines[-1][0] and _ATTRIBUTION.fullmatch(lines[-1][1]):
-            lines.pop()
-        lines.append((level, line[len(marks) :]))
-
     paragraphs, own = defaultdict(list), []
-    for level, run in itertools.groupby(lines, key=lambda line: line[0]):
+    for level, run in itertools.groupby(_levelled_lines(text or ""), key=lambda line: line[0]):
         block = [line for _, line in run]
         paragraphs[level] += _paragraphs(block)
         if level == 0 and "".join(block).strip():
@@ -65,9 +64,34 @@ def parse_message(text: str | None) -> dict:
         contexts = [(0, 1), (xxhash.xxh3_64_intdigest(answered), 2)] if answered else [(0, 1)]
         for paragraph, (seed, factor) in itertools.product(found, contexts):
             weights[level, xxhash.xxh3_64_intdigest(paragraph, seed) >> 1] = factor * len(paragraph)
+    for level in (0, 1):
+        for sentence in itertools.chain.from_iterable(map(_SENTENCE_END.split, paragraphs[level])):
+            if len(sentence) >= MIN_SENTENCE_CHARS:
+                weights[level, xxhash.xxh3_64_intdigest(sentence) >> 1] = len(sentence)
     return {"body": "\n\n".join(own), "passages": [(*key, n) for key, n in weights.items()]}
 
 
+def _levelled_lines(text: str) -> list[tuple[int, str]]:
+    """Each line's quote level and content, without the lines that only introduce a quote."""
+    lines, open_rules, in_header = [], [], False
+    for line in text.split("\n"):
+        marks = _QUOTE_MARKS.match(line)[0]
+        marked, content = marks.count(">"), line[len(marks) :]
+        while open_rules and open_rules[-1] > marked:
+            open_rules.pop()
+        if rule := _ORIGINAL_RULE.fullmatch(content):
+            open_rules.append(marked)
+        if in_header := rule or (in_header and _HEADER.match(content)):
+            continue
+        level = marked + len(open_rules)
+        if lines and level > lines[-1][0]:
+            last = -1 if lines[-1][1].strip() or len(lines) == 1 else -2
+            if level > lines[last][0] and _ATTRIBUTION.fullmatch(lines[last][1]):
+                del lines[last:]
+        lines.append((level, content))
+    return lines
+
+
 def _paragraphs(lines: Iterable[str]) -> list[str]:
     return [
         " ".join(unicodedata.normalize("NFKC", " ".join(run)).casefold().split())

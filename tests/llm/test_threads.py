@@ -21,6 +21,29 @@ def test_nested_levels_are_parsed_and_left_out_of_the_body():
     assert sorted((level, n) for level, _, n in parsed["passages"]) == sorted(alone + in_context)
 
 
+def test_an_original_message_rule_quotes_what_follows_it():
+    rule = "-----Original Message-----\r\nFrom: Jo\r\nSubject: Keys\r\n\r\n"
+    assert parse_message(f"Good\n{rule}I do\n{rule}Who has the keys?") == parse_message(
+        "Good\n\nOn Monday, Jo wrote:\n\n> I do\n> > Who has the keys?"
+    )
+    inside_a_quote = parse_message("> I do\n> --- original message ---\n> Who?\nTo: all, thanks")
+    assert inside_a_quote == parse_message("> I do\n> > Who?\nTo: all, thanks")
+    assert inside_a_quote["body"] == "To: all, thanks"
+
+
+def test_a_trimmed_quote_links_by_its_whole_sentences(spark):
+    notice = "Thanks. The hall is free on Monday evening. Somebody must still fetch the keys."
+    texts = [
+        notice,
+        "> evening. Somebody must\n> still fetch the keys.\nI will",
+        "> Thanks.\nNot at all",
+        "As I said. The hall is free on Monday evening.",
+        f"> {notice}\nNoted",
+    ]
+    rows = by_id(linked(spark, texts), "message_id")
+    assert [rows[n].parent_id for n in range(5)] == [None, 0, None, None, 0]
+
+
 def test_replies_find_their_parents(spark):
     texts = [
         "Shall we meet on Monday?\n\nAnd who brings the keys?",
