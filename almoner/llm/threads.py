@@ -122,10 +122,9 @@ def link_replies(messages: DataFrame) -> DataFrame:
         parsed = materialize(
             messages.where(F.col("message_id").isNotNull())
             .select("message_id", "sent_at", role, parse("text").alias("parsed"))
-            .groupBy("message_id")
-            .agg(F.min(F.struct("sent_at", "role", "parsed.body", "parsed.passages")).alias("row"))
-            .select("message_id", "row.*")
+            .select("message_id", "sent_at", "role", "parsed.*")
         )
+        parsed = _one_row_per_id(parsed)
         parents = materialize(_parents(parsed))
         placed = (
             parsed.select("message_id", "sent_at")
@@ -146,6 +145,23 @@ def link_replies(messages: DataFrame) -> DataFrame:
         )
 
 
+def _one_row_per_id(parsed: DataFrame) -> DataFrame:
+    """Keep each id's earliest row. Only the rows of repeated ids are shuffled for that."""
+    counts = parsed.groupBy("message_id").count()
+    repeated = materialize(counts.where("count > 1").select("message_id"))
+    if repeated.isEmpty():
+        return parsed
+    row = F.struct(F.col("sent_at").isNull(), *parsed.drop("message_id").columns)
+    earliest = (
+        parsed.join(repeated, "message_id", "left_semi")
+        .groupBy("message_id")
+        .agg(F.min(row).alias("row"))
+        .select("message_id", "row.*")
+    )
+    single = parsed.join(repeated, "message_id", "left_anti")
+    return materialize(single.union(earliest.select(*parsed.columns)))
+
+
 def _parents(parsed: DataFrame) -> DataFrame:
     """Join quotes to their originals as of their time, so a common passage yields no pairs."""
     passages = parsed.select("message_id", "sent_at", F.inline("passages"))

@@ -87,7 +87,7 @@ def test_chat_text_has_no_quotes_or_forged_turns(spark):
 
 def test_nulls_ties_repeats_and_clashing_columns(spark):
     rows = [(None, 0, "a", "Hi"), (1, 5, None, "Hi"), (1, 5, None, "Hi"), (2, 5, "b", "> Hi")]
-    rows += [(0, None, "c", "> Hi\nLate"), (3, 1, "d", None)]
+    rows += [(0, None, "c", "> Hi\nLate"), (3, 1, "d", None), (3, None, "a", "x"), (3, 2, "a", "x")]
     messages = literal_table(spark, rows, COLUMNS)
     messages = messages.withColumns(dict.fromkeys(["body", "parsed", "depth", "turn"], F.lit("x")))
     assert sorted(map(tuple, link_replies(messages).collect())) == [
