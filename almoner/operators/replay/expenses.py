@@ -20,6 +20,7 @@ from almoner.operators.requests import Timeline
 from almoner.operators.rollups import spend_by_project
 from almoner.operators.rules import is_kind, refuse, undecided
 from almoner.schema import EXPENSES
+from almoner.session import concurrent_map
 from almoner.sources.scratch import materialize
 from almoner.sources.tables import Tables
 
@@ -31,8 +32,9 @@ def replay_expenses(tables: Tables, batch: DataFrame, cap: Decimal = DEFAULT_CAP
     project is thereby resolved in one pass, and only moves between projects need another. A create
     whose id seems taken is held against the cap too, so a run of refused retries takes one pass.
     """
-    screened = materialize(screen_changes(tables, EXPENSES, batch, remember=SPENDING))
-    limits = materialize(project_limits(tables.projects, spend_by_project(tables.expenses), cap))
+    screened = screen_changes(tables, EXPENSES, batch, remember=SPENDING)
+    limits = project_limits(tables.projects, spend_by_project(tables.expenses), cap)
+    screened, limits = concurrent_map(batch.sparkSession, materialize, [screened, limits])
     contested = screened.where(undecided()).select(
         "seq", "kind", EXPENSES.key, *SPENDING, "_stored", F.lit(False).alias("_blocked")
     )

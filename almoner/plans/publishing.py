@@ -11,7 +11,7 @@ from almoner.operators.loading import data_lines
 from almoner.plans import reports
 from almoner.plans.reading_order import in_reading_order
 from almoner.schema import STORED_TABLES, Table
-from almoner.session import concurrent_map
+from almoner.session import concurrent_map, concurrently
 from almoner.sources.outputs import open_output
 from almoner.sources.scratch import scratch_scope
 from almoner.sources.tables import DataDir, SharedTables, read_tables
@@ -124,8 +124,12 @@ def export_csv_tables(
         named(t).where(spans_lines(t)).select("table_name", F.struct(*t.columns).alias(t.name))
         for t in declared
     )
-    quarantine = output.publish("quarantine", refused)
-    lines = data_lines(read_csv_files(spark, output.publish_with("csv", write_all)))
+    quarantine, folder = concurrently(
+        spark,
+        lambda: output.publish("quarantine", refused),
+        lambda: output.publish_with("csv", write_all),
+    )
+    lines = data_lines(read_csv_files(spark, folder))
     counted = {
         "source_rows": union_all(named(table).select("table_name") for table in declared),
         "exported_rows": lines.where("fields is not null").selectExpr("entity AS table_name"),
