@@ -137,14 +137,26 @@ class Searcher:
     threshold: float
 
     def neighbours(self, queries: np.ndarray, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of a query and a node at the threshold or above, some queries at a time."""
+        """Pairs of a query and a node at the threshold or above, some queries at a time.
+
+        A beam full of hits may have left out any number more, so its query is compared with the
+        whole shard instead.
+        """
         step = int(np.clip(BATCH * 64 // beam, 1, 2 * BATCH))
         for start in range(0, len(queries), step):
-            nodes, cosines = self.graph.search(queries[start : start + step], beam)
-            asking, column = np.nonzero(cosines >= self.threshold - _ROUNDING)
-            asking, found = asking + start, nodes[asking, column]
-            close = np.vecdot(queries[asking], self.vectors[found]) >= self.threshold
-            yield asking[close], found[close]
+            block = queries[start : start + step]
+            nodes, cosines = self.graph.search(block, beam)
+            hits = cosines >= self.threshold - _ROUNDING
+            full = (hits | (nodes < 0)).all(axis=1)
+
+            asking, column = np.nonzero(hits & ~full[:, None])
+            found = nodes[asking, column]
+            close = np.vecdot(block[asking], self.vectors[found]) >= self.threshold
+            yield start + asking[close], found[close]
+
+            if full.any():
+                asking, found = np.nonzero(block[full] @ self.vectors.T >= self.threshold)
+                yield start + np.flatnonzero(full)[asking], found
 
     def audited_beam(self, queries: np.ndarray, recall: float) -> int:
         """Double the beam until it reaches `recall` against brute force, in two audits.
@@ -160,8 +172,8 @@ class Searcher:
         return beam
 
     def recall(self, queries: np.ndarray, beam: int) -> float:
-        """The mean share found of a query's neighbours, of which a beam holds only so many."""
-        wanted = np.minimum((queries @ self.vectors.T >= self.threshold).sum(axis=1), beam)
+        """The mean share found of all of a query's neighbours."""
+        wanted = (queries @ self.vectors.T >= self.threshold).sum(axis=1)
         asking = np.concatenate([asking for asking, _ in self.neighbours(queries, beam)])
         found = np.bincount(asking, minlength=len(queries))
         return (found[wanted > 0] / wanted[wanted > 0]).mean() if wanted.any() else 1.0
@@ -194,7 +206,7 @@ def _link_shards(rows: pa.Table, threshold: float, recall: float) -> pa.Table:
             united = arrays.lowest_linked(len(rows), roots[asking[queries]], roots[stored[found]])
             roots = united[roots]
 
-    # A beam holds only part of a large group, so links are counted within each group found.
+    # A search may find a pair twice or not at all, so links are counted within each group found.
     links, lowest = np.zeros(len(rows), np.int64), node_ids.copy()
     copies = rows["copies"].to_numpy()
     for root in np.flatnonzero(np.bincount(roots) > 1):

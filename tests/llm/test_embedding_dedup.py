@@ -35,6 +35,31 @@ def test_links_match_brute_force_with_a_hot_cluster(spark, shard_size):
     assert_same_rows(rows_of(found), brute_force(vectors, labels))
 
 
+def adjacent_groups(size):
+    """Two groups with cosines of about 0.999 inside each and 0.95 between them."""
+    centres = np.zeros((2, 64))
+    centres[:, :2] = [[1, 0], [0.95, math.sqrt(1 - 0.95**2)]]
+    noise = 0.004 * np.random.default_rng(3).standard_normal((2 * size, 64))
+    return unit(np.repeat(centres, size, axis=0) + noise)
+
+
+@pytest.mark.parametrize("shard_size", [8_000, 300])
+def test_two_adjacent_dense_groups_are_one_component(spark, shard_size):
+    rows = [(n, vector, 1) for n, vector in enumerate(adjacent_groups(500).tolist())]
+    found = near_duplicate_vectors(literal_table(spark, rows, COLUMNS), shard_size=shard_size)
+    assert_same_rows(rows_of(found), [(n, 999, 0, n == 0) for n in range(1_000)])
+
+
+def test_recall_counts_the_neighbours_beyond_the_beam(monkeypatch):
+    vectors = adjacent_groups(100)
+    searcher = Searcher(SmallWorld.build(vectors), vectors, 0.93)
+    assert searcher.recall(vectors, FIRST_BEAM) == 1
+
+    one_beam = np.zeros(FIRST_BEAM, int), np.arange(FIRST_BEAM)
+    monkeypatch.setattr(Searcher, "neighbours", lambda *_: [one_beam])
+    assert searcher.recall(vectors[:1], FIRST_BEAM) == FIRST_BEAM / 200
+
+
 def test_the_audited_beam_reaches_its_recall_on_other_queries():
     chance = np.random.default_rng(2)
     vectors = unit(chance.standard_normal((4_000, 64)))
