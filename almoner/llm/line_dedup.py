@@ -3,10 +3,11 @@
 The tree is that of Drain (He et al., 2017). Tokens with a digit are variable fields. A line's
 token count and leading tokens choose its leaf; there it joins the most similar template, whose
 differing positions become variable too. The path to a leaf is the shuffle key, so leaves are
-mined in parallel, and tokens travel as 32-bit codes.
+mined in parallel, and tokens travel as 40-bit codes.
 
 A crowded leaf is mined in slices. The line that founded each of their templates is then mined
-once more, together with the founders from other slices that could be similar to it.
+once more, together with the founders from other slices that could be similar to it. Such a
+meeting is never sliced: it is split only in ways that keep every two similar founders together.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from almoner.functions.ordering import asc
 from almoner.llm import arrays
 from almoner.llm.frames import attach, broadcast_if_small, identified_texts, unused_name, workspace
-from almoner.operators.joins import join_summary
+from almoner.operators.joins import join_summary, restrict_to, union_all
 from almoner.operators.windows import SLICE, SplitWindow
 from almoner.sources.scratch import materialize
 
@@ -38,7 +39,8 @@ _MATCHES = pa.schema(
     dict.fromkeys(["leaf", "line", "template_id", "n_lines", "copies"], pa.int64())
     | {"fields": pa.list_(pa.int32()), "codes": pa.binary()}
 )
-_CODE_BYTES = 4
+# With four bytes, some of the names in a leaf of 100,000 lines would share a code.
+_CODE_BYTES = 5
 
 
 @dataclass(frozen=True)
@@ -71,7 +73,7 @@ class TemplateTree:
             _, first, repeats = np.unique(identity, return_index=True, return_counts=True)
             copies = np.zeros(len(counts), np.int64)
             copies[first] = repeats
-            codes = tokens[np.repeat(copies > 0, counts)].astype(np.uint32)
+            codes = _packed(tokens[np.repeat(copies > 0, counts)])
 
             begins = starts[lines[:-1]]
             owners = np.searchsorted(offsets, begins, "right") - 1
@@ -87,26 +89,33 @@ class TemplateTree:
                 }
             )
 
-    def mine(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Match sorted lines to templates, leaving out those that can't recur."""
+    def mine(
+        self, batches: Iterator[pa.RecordBatch], slice_lines: int | None = None
+    ) -> Iterator[pa.RecordBatch]:
+        """Match sorted lines to templates, leaving out those that can't recur.
+
+        Each group is mined whole, or in further slices of `slice_lines`.
+        """
         matches = (
             match
-            for (*_, leaf, sliced), rows in arrays.row_groups(batches, keys=4)
-            for match in self._mine_leaf(leaf, sliced, rows)
+            for (*_, leaf, sliced), rows in arrays.row_groups(batches, keys=3)
+            for match in self._mine_leaf(leaf, sliced, rows, slice_lines)
         )
         while chunk := list(itertools.islice(matches, arrays.SLICE_ROWS)):
             yield pa.record_batch(list(zip(*chunk, strict=True)), _MATCHES)
 
-    def _mine_leaf(self, leaf: int, sliced: bool, rows: Iterator[tuple]) -> Iterator[tuple]:
+    def _mine_leaf(
+        self, leaf: int, sliced: bool, rows: Iterator[tuple], slice_lines: int | None
+    ) -> Iterator[tuple]:
         equal = itertools.groupby(rows, key=lambda row: row[:-1])
         distinct = ((*line, sum(row[-1] for row in copies)) for line, copies in equal)
-        while part := list(itertools.islice(distinct, 2 * self.leaf_lines)):
+        while part := list(itertools.islice(distinct, slice_lines)):
             *_, lines, codes, copies = zip(*part, strict=True)
-            sliced = sliced or len(part) == 2 * self.leaf_lines
+            sliced = sliced or len(part) == slice_lines
             needed = 1 if sliced else self.min_documents
             if sum(copies) < needed:
                 continue
-            tokens = np.frombuffer(b"".join(codes), np.uint32).reshape(len(part), -1)
+            tokens = _unpacked(b"".join(codes)).reshape(len(part), -1)
             templates, chosen = self._generalise(tokens)
             sizes, uses = np.bincount(chosen), np.bincount(chosen, copies).astype(np.int64)
             founded = set()
@@ -132,22 +141,45 @@ class TemplateTree:
             chosen[number] = best
         return templates[:count], chosen
 
-    def segments(self, leaf: Column, codes: Column) -> Column:
-        """Hashes of interleaved segments of a line, one more than similar lines can differ in."""
-        length = (F.length(codes) / _CODE_BYTES).cast("int")
+    def segments(self, codes: Column, positions: Column | None = None) -> Column:
+        """Hashes of interleaved segments of a line, one more than similar lines can differ in.
+
+        The segments cover the whole line, or only its `positions`. Some may then be empty.
+        """
+        length = _token_count(codes)
         agreeing = F.greatest(F.ceil(length * self.similarity - 1e-9).cast("int"), F.lit(1))
         count = length - agreeing + 1
+        covered = length if positions is None else F.size(positions)
+
+        def token(at: Column) -> Column:
+            return _token(codes, at if positions is None else F.get(positions, at))
 
         def signature(first: Column) -> Column:
-            positions = F.sequence(first, length - 1, count)
-            tokens = F.transform(
-                positions, lambda at: F.substring(codes, at * _CODE_BYTES + 1, _CODE_BYTES)
-            )
-            return F.xxhash64(leaf, first, tokens)
+            tokens = F.transform(F.sequence(first, covered - 1, count), token)
+            return F.xxhash64(first, F.when(first < covered, tokens))
 
         return F.transform(F.sequence(F.lit(0), count - 1), signature)
 
 
+def _packed(tokens: np.ndarray) -> np.ndarray:
+    """The low bytes of each token hash."""
+    low = tokens.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :_CODE_BYTES]
+    return low.ravel().view(f"V{_CODE_BYTES}")
+
+
+def _unpacked(codes: bytes) -> np.ndarray:
+    numbers = arrays.eight_bytes(np.frombuffer(codes, np.uint8))[::_CODE_BYTES]
+    return numbers & np.uint64((1 << 8 * _CODE_BYTES) - 1)
+
+
+def _token_count(codes: Column) -> Column:
+    return (F.length(codes) / _CODE_BYTES).cast("int")
+
+
+def _token(codes: Column, position: Column) -> Column:
+    return F.substring(codes, position * _CODE_BYTES + 1, _CODE_BYTES)
+
+
 def _masked_tokens(
     data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lines: np.ndarray
 ) -> np.ndarray:
@@ -185,13 +217,14 @@ def recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree()) -
 
 def _match_templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The `template_id` and `fields` of each distinct `line` whose template could recur."""
-    matches = materialize(_mine(lines.where("copies > 0"), "leaf", tree))
+    matches = materialize(_mine_leaves(lines.where("copies > 0"), tree))
     own = matches.select("line", "template_id", "fields")
     founders = matches.where("codes is not null").withColumn("line", F.col("template_id"))
     if founders.isEmpty():
         return own
+    meetings = _meetings(founders.select("leaf", "line", "codes", "copies"), tree)
     united = (
-        _mine(_meetings(founders.select("leaf", "line", "codes", "copies"), tree), "meeting", tree)
+        _mine(meetings.withColumn("sliced", F.lit(False)), "meeting", tree)
         .where("n_lines > 1")
         .groupBy("line")
         .agg(F.max(F.struct("copies", "template_id", "fields")))
@@ -205,37 +238,96 @@ def _match_templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _meetings(founders: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each founder once per `meeting` with those that share one of its segments.
+    """Each founder once per `meeting`, so that the founders of any one template all meet.
+
+    A crowded meeting is split by segments of the positions in which its founders differ, again
+    and again until it fits. It stays whole if its parts would hold no fewer pairs than it does,
+    as when its founders are nearly all alike.
+    """
+    meetings, settled = _split(founders.withColumn("crowd", F.col("leaf")), tree), []
+    pairs = F.pow("count", 2)
+    while True:
+        sizes = meetings.groupBy("meeting").count()
+        crowded = materialize(sizes.where(F.col("count") > tree.leaf_lines))
+        if crowded.isEmpty():
+            return union_all([*settled, meetings])
+        members = restrict_to(meetings, crowded, ["meeting"])
+        members = members.withColumn("crowd", F.col("meeting")).drop("meeting")
+        parts = _split(members, tree, _differing_positions(members))
+        inseparable = materialize(
+            parts.groupBy("crowd", "meeting")
+            .count()
+            .groupBy("crowd")
+            .agg(F.sum(pairs).alias("pairs_left"))
+            .join(crowded.toDF("crowd", "count"), "crowd")
+            .where(F.col("pairs_left") >= pairs)
+            .select("crowd")
+        )
+        settled.append(join_summary(meetings, crowded, ["meeting"], "left_anti"))
+        settled.append(restrict_to(meetings, inseparable.toDF("meeting"), ["meeting"]))
+        meetings = join_summary(parts, inseparable, ["crowd"], "left_anti")
+
+
+def _split(
+    founders: DataFrame, tree: TemplateTree, differing: DataFrame | None = None
+) -> DataFrame:
+    """Each founder once per `meeting` with those of its `crowd` that share one of its segments.
 
     The lines of a template all share the segments that have no field. A meeting is named after
     the lowest sharer, so lines that share many segments still meet only once.
     """
-    signature = F.explode(tree.segments(F.col("leaf"), F.col("codes"))).alias("signature")
-    segments = founders.select("line", "copies", signature)
+    described, positions = founders, None
+    if differing is not None:
+        described, positions = join_summary(founders, differing, ["crowd"]), F.col("positions")
+    signature = F.explode(tree.segments(F.col("codes"), positions)).alias("signature")
+    segments = described.select("crowd", "line", "copies", signature)
     could_recur = (F.min("line") < F.max("line")) & (F.sum("copies") >= tree.min_documents)
     shared = (
-        segments.groupBy("signature")
-        .agg(F.min("line").alias("meeting"), could_recur.alias("could_recur"))
+        segments.groupBy("crowd", "signature")
+        .agg(F.xxhash64("crowd", F.min("line")).alias("meeting"), could_recur.alias("could_recur"))
         .where("could_recur")
     )
-    invited = join_summary(segments, shared, ["signature"], "inner").select("line", "meeting")
-    return materialize(join_summary(founders, invited.distinct(), ["line"], "inner"))
+    invited = join_summary(segments, shared, ["crowd", "signature"], "inner")
+    invited = invited.select("crowd", "line", "meeting").distinct()
+    return materialize(join_summary(founders, invited, ["crowd", "line"], "inner"))
+
+
+def _differing_positions(founders: DataFrame) -> DataFrame:
+    """The `positions` that a `crowd` doesn't share, most varied first so each segment gets one."""
+    codes = F.col("codes")
+    tokens = F.transform(F.sequence(F.lit(0), _token_count(codes) - 1), lambda n: _token(codes, n))
+    ranked = F.array_sort(F.collect_list(F.struct("commonest", "position")))
+    return materialize(
+        founders.select("crowd", F.posexplode(tokens).alias("position", "token"))
+        .groupBy("crowd", "position", "token")
+        .count()
+        .groupBy("crowd", "position")
+        .agg(F.max("count").alias("commonest"), F.count("*").alias("tokens"))
+        .where("tokens > 1")
+        .groupBy("crowd")
+        .agg(ranked["position"].alias("positions"))
+    )
 
 
-def _mine(lines: DataFrame, group: str, tree: TemplateTree) -> DataFrame:
-    """Mine each group of lines of one leaf in a task, or in sorted slices if it is crowded."""
-    opening = F.substring("codes", 1, 6 * _CODE_BYTES)
-    lines = lines.withColumns({"group": F.col(group), "opening": opening})
+def _mine_leaves(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Mine each leaf in a task, or in sorted slices if it is crowded."""
+    lines = lines.withColumn("opening", F.substring("codes", 1, 6 * _CODE_BYTES))
     order = [asc("opening"), asc("line")]
-    distinct = materialize(lines.select("group", "opening", "line").distinct())
-    window = SplitWindow.fit(distinct, ["group"], order, (tree.leaf_lines, tree.leaf_lines))
+    distinct = materialize(lines.select("leaf", "opening", "line").distinct())
+    window = SplitWindow.fit(distinct, ["leaf"], order, (tree.leaf_lines, tree.leaf_lines))
+    sliced = window.with_slice(lines).withColumn("sliced", window.in_split_group)
+    return _mine(sliced, SLICE, tree, 2 * tree.leaf_lines)
+
+
+def _mine(
+    lines: DataFrame, part: str, tree: TemplateTree, slice_lines: int | None = None
+) -> DataFrame:
+    """Mine each `part` of a leaf in a task."""
     return (
-        window.with_slice(lines)
-        .withColumn("sliced", window.in_split_group)
-        .repartition(group, SLICE)
-        .sortWithinPartitions(group, SLICE, "codes", "line")
-        .select(F.col(group).alias("group"), SLICE, "leaf", "sliced", "line", "codes", "copies")
-        .mapInArrow(tree.mine, from_arrow_schema(_MATCHES))
+        lines.repartition("leaf", part)
+        .sortWithinPartitions("leaf", part, "codes", "line")
+        .select(part, "leaf", "sliced", "line", "codes", "copies")
+        .mapInArrow(lambda batches: tree.mine(batches, slice_lines), from_arrow_schema(_MATCHES))
     )
 
 

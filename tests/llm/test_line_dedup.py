@@ -71,6 +71,39 @@ def test_a_rare_template_is_found_however_its_leaf_is_sliced(spark, leaf_lines):
     }
 
 
+def spelled(number):
+    return "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
+@pytest.mark.parametrize("leaf_lines", [20, 5_000])
+def test_templates_that_share_only_a_crowded_segment_are_all_found(spark, leaf_lines):
+    # Made-up bylines: 200 forums with five, one with very many, and one with too few.
+    sizes = {f"forum{spelled(n)}": 5 for n in range(200)} | {"lobby": 1_500, "attic": 4}
+    forums = [forum for forum, size in sizes.items() for _ in range(size)]
+    texts = [f"Posted by user{spelled(n)} in {forum}" for n, forum in enumerate(forums)]
+    tree = TemplateTree(leaf_lines=leaf_lines)
+    found = recurring_templates(documents(spark, enumerate(texts)), tree)
+    assert {(row.template, row.n_documents) for row in found.collect()} == {
+        (f"Posted by <*> in {forum}", size) for forum, size in sizes.items() if size >= 5
+    }
+
+
+def test_a_crowded_meeting_of_alike_founders_is_mined_whole(spark):
+    # Made-up bylines, so thinly spread that a slice rarely holds two of one forum.
+    texts = [f"Posted by user{spelled(n)} in forum{spelled(n % 30)}" for n in range(600)]
+    tree = TemplateTree(min_documents=20, leaf_lines=3)
+    cleaned = drop_recurring_lines(documents(spark, enumerate(texts)), tree)
+    assert [row.text for row in cleaned.collect()] == [""] * 600
+
+
+def test_names_whose_hashes_share_four_bytes_stay_apart(spark):
+    # Made-up bylines. The hashes of the first two names agree in their low four bytes.
+    names = ["userbbiae", "userihhgb"]
+    texts = [f"Posted by {name} in forum{spelled(n)}" for n, name in enumerate(names)]
+    found = recurring_templates(documents(spark, enumerate(texts)), TemplateTree(min_documents=2))
+    assert found.collect() == []
+
+
 def test_a_very_long_text_is_cleaned_to_its_end(spark):
     chance = random.Random(3)
     own = [prose(chance, 9) for _ in range(30_000)]
