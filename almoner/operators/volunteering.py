@@ -15,7 +15,14 @@ from almoner.functions.decimals import as_total, or_zero, percent, total_or_zero
 from almoner.functions.grades import experience_level
 from almoner.functions.ordering import asc, desc
 from almoner.functions.text import full_name, year_of
-from almoner.operators.joins import join_null_safe, join_summary, look_up, restrict_to, union_all
+from almoner.operators.joins import (
+    join_hashed,
+    join_null_safe,
+    join_summary,
+    look_up,
+    restrict_to,
+    union_all,
+)
 from almoner.operators.rollups import activity_per_volunteer
 from almoner.operators.windows import (
     TIED,
@@ -26,6 +33,7 @@ from almoner.operators.windows import (
     scan_values,
     sum_before,
 )
+from almoner.session import tasks_for
 from almoner.sources.tables import Tables
 
 # What one event, one hour and one attendance add to a volunteer's engagement score.
@@ -186,15 +194,25 @@ def volunteer_history(tables: Tables, ids: DataFrame | None = None) -> DataFrame
 
     Someone with nothing to list keeps one row, and so does an unknown id, marked as not found.
     """
-    levels = _volunteers_with_hours(tables.volunteer, tables).select(
-        "volunteer_id",
+    person, visits = ["volunteer_id"], tables.event_volunteers
+    tasks = tasks_for(visits.sparkSession, union_all([visits, tables.volunteer]).count())
+
+    def spread(rows: DataFrame) -> DataFrame:
+        # Ids compress so well that Spark would give millions of them to one task.
+        return rows.repartition(tasks, *person)
+
+    volunteers = spread(tables.volunteer)
+    hours = spread(visits).groupBy(*person).agg(F.sum("hours_volunteered").alias("total_hours"))
+    levels = volunteers.join(hours.hint("shuffle_hash"), person, "left").select(
+        *person,
         full_name().alias("full_name"),
-        experience_level(F.col("total_hours")).alias("status"),
+        experience_level(or_zero("total_hours")).alias("status"),
     )
-    people = look_up(tables.volunteer.select("volunteer_id"), "volunteer_id", ids)
+    asked = None if ids is None else spread(ids.select(*person).dropna())
+    people = look_up(volunteers.select(*person), "volunteer_id", asked)
     dates = tables.project_events.select("event_id", "event_date")
-    listed = join_summary(tables.event_volunteers, people.where("found"), ["volunteer_id"], "inner")
-    listed = join_summary(listed, dates, ["event_id"], "inner")
+    listed = join_hashed(visits, people.where("found"), person, "inner")
+    listed = join_hashed(listed, dates, ["event_id"], "inner")
 
     # Everyone also gets a blank entry, which sorts last and stays only if it is the first too.
     # An outer join from the volunteers could not split one volunteer's many participations.
@@ -205,8 +223,7 @@ def volunteer_history(tables: Tables, ids: DataFrame | None = None) -> DataFrame
         position=row_number(),
     ).where(F.col("ev_id").isNotNull() | (F.col("position") == 1))
     names = tables.project_events.select("event_id", F.col("name").alias("event_name"))
-    named = join_summary(entries, restrict_to(levels, ids, ["volunteer_id"]), ["volunteer_id"])
-    return join_summary(named, names, ["event_id"]).select(
+    return join_hashed(join_hashed(entries, levels, person), names, ["event_id"]).select(
         "volunteer_id",
         "position",
         "found",

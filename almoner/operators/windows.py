@@ -14,7 +14,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, StructType
 from almoner.functions.decimals import or_zero
 from almoner.functions.ordering import SortKey, asc, sort_columns
 from almoner.operators.joins import join_null_safe
-from almoner.session import shuffle_partitions
+from almoner.session import ROWS_PER_TASK, shuffle_partitions, tasks_for
 from almoner.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -92,6 +92,9 @@ class SplitWindow:
     key_type: StructType
     cuts: tuple[str, ...]
     split_groups: frozenset[int]
+    row_count: int
+    # The number of tasks that a scan is spread over; None leaves that to Spark.
+    tasks: int | None = None
 
     @classmethod
     def fit(
@@ -130,6 +133,7 @@ class SplitWindow:
             key_rows.schema,
             tuple(point for _, point in cuts),
             frozenset(group for group, _ in cuts),
+            count,
         )
 
     @property
@@ -147,7 +151,8 @@ class SplitWindow:
         sliced = self.with_slice(rows)
         keys = [*self.partition_by, SLICE]
         inside = Window.partitionBy(*keys).orderBy(*sort_columns(self.order_by))
-        result = sliced.withColumns(
+        spread = sliced.repartition(self.tasks, *keys) if self.tasks else sliced
+        result = spread.withColumns(
             {
                 name: measure.aggregate(measure.value).over(inside.rowsBetween(*measure.frame))
                 for name, measure in measures.items()
@@ -207,7 +212,10 @@ def scan_rows(
 ) -> DataFrame:
     """Add measures that advance row by row. The sort order should leave no ties."""
     rows = materialize(rows)
-    return SplitWindow.fit(rows, partition_by, order_by).scan(rows, **measures)
+    window = SplitWindow.fit(rows, partition_by, order_by, (MIN_SLICE_ROWS, ROWS_PER_TASK))
+    if window.row_count > ROWS_PER_TASK:
+        window = replace(window, tasks=tasks_for(rows.sparkSession, window.row_count))
+    return window.scan(rows, **measures)
 
 
 def scan_values(

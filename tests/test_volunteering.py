@@ -1,3 +1,8 @@
+from unittest import mock
+
+from pyspark.sql import functions as F
+
+from almoner import session
 from almoner.operators import volunteering
 from tests.support.records import values
 
@@ -63,6 +68,15 @@ def test_history_keeps_a_row_for_the_idle_and_the_unknown(spark, build):
     ]
 
 
+def test_history_spreads_the_requested_ids_over_tasks(spark, build, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 250, raising=False)
+    tables = build(volunteer=[{}] * 2000, project_events=[{}], event_volunteers=[{}])
+    with mock.patch.object(volunteering, "scan_rows", wraps=volunteering.scan_rows) as scan:
+        history = volunteering.volunteer_history(tables, spark.range(2100).toDF("volunteer_id"))
+    tasks = scan.call_args.args[0].groupBy(F.spark_partition_id()).count()
+    assert max(values(tasks, "count")) <= 500 and history.count() == 2100
+
+
 def test_roster_of_one_event_lists_unknown_hours_first(spark, build):
     shifts = [{"hours_volunteered": hours} for hours in (1, None, 5, 5)]
     tables = build(volunteer=[{}], event_volunteers=[*shifts, {"event_id": 2}])

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from almoner import session
 from almoner.functions.ordering import asc, desc, sort_columns
 from almoner.operators import windows
 from almoner.operators.windows import SLICE, TIED, SplitWindow
@@ -84,6 +85,15 @@ def test_no_slice_exceeds_a_fair_share_even_among_ties(rows):
     assert len(window.split_groups) == 2
 
 
+def test_a_long_scan_takes_more_tasks_rather_than_larger_ones(rows, monkeypatch):
+    for module in (session, windows):
+        monkeypatch.setattr(module, "ROWS_PER_TASK", 100, raising=False)
+    numbered = windows.scan_rows(rows, ["team"], [asc("id")], position=windows.row_number())
+    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("position")).collect()
+    assert max(size for _, size, _ in tasks) <= 600
+    assert max(position for _, _, position in tasks) == 1000
+
+
 def test_the_number_of_cuts_is_bounded(rows, monkeypatch):
     monkeypatch.setattr(windows, "MAX_SLICES", 5)
     assert 0 < len(SplitWindow.fit(rows, [], [asc("id")], slice_limits=(20, 20)).cuts) <= 10
