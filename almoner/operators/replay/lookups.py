@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from almoner.functions.decimals import as_total, or_zero
 from almoner.functions.grades import experience_level
 from almoner.functions.ordering import SortKey, asc
-from almoner.operators.intake import PAIR, count_stored
-from almoner.operators.joins import join_summary, restrict_to, union_all
+from almoner.operators.intake import PAIR
+from almoner.operators.joins import join_hashed, join_summary, restrict_to, union_all
 from almoner.operators.requests import Timeline
 from almoner.operators.rollups import participations_by_organization
 from almoner.operators.rules import is_accepted, is_kind
 from almoner.operators.windows import max_before, scan_rows, sum_before
 from almoner.schema import DONATION, EVENT_VOLUNTEERS, EXPENSES, NGO, PROJECTS, VOLUNTEER, Table
-from almoner.session import concurrent_map
+from almoner.session import concurrent_map, concurrently, tasks_for
 from almoner.sources.scratch import materialize
 from almoner.sources.tables import Tables
 
@@ -34,6 +34,7 @@ _COUNTED = {
     EVENT_VOLUNTEERS: (*PAIR, "hours_volunteered"),
 }
 _ACCOUNT = ["entity", "lookup_id"]
+_TIE = ["ngo_id", "volunteer_id"]
 _TOTALS = ["exists", "quantity", "people"]
 
 
@@ -48,10 +49,12 @@ def answer_lookups(tables: Tables, judged: Mapping[Table, DataFrame]) -> DataFra
     lookups = tables.form_requests.withColumn("lookup_id", F.coalesce(*ids))
     lookups = materialize(lookups.where(is_kind("LOOKUP")).select("seq", *_ACCOUNT).distinct())
 
-    moved = concurrent_map(spark, lambda table: _row_moves(tables, table, judged[table]), _COUNTED)
-    entries = _entries(tables, dict(zip(_COUNTED, moved, strict=True)))
-    summed = entries.groupBy(*_ACCOUNT, "seq").agg(*(F.sum(name).alias(name) for name in _TOTALS))
-    wanted = restrict_to(summed, lookups, _ACCOUNT)
+    def moves() -> dict[Table, DataFrame]:
+        moved = concurrent_map(spark, lambda t: _row_moves(tables, t, judged[t]), _COUNTED)
+        return dict(zip(_COUNTED, moved, strict=True))
+
+    entries = _entries(tables, lookups, *concurrently(spark, moves, lambda: _stored_ties(tables)))
+    wanted = entries.groupBy(*_ACCOUNT, "seq").agg(*(F.sum(name).alias(name) for name in _TOTALS))
     balances = scan_rows(
         union_all([wanted, lookups.withColumn("asks", F.lit(True))]),
         _ACCOUNT,
@@ -90,14 +93,18 @@ def _row_moves(tables: Tables, table: Table, judged: DataFrame) -> DataFrame:
     return materialize(traced.select("seq", F.inline(F.array_compact(moves))))
 
 
-def _entries(tables: Tables, moves: Mapping[Table, DataFrame]) -> DataFrame:
-    """What each row adds to each account: stored rows with a null `seq`, and the `moves`."""
+def _entries(
+    tables: Tables, lookups: DataFrame, moves: Mapping[Table, DataFrame], ties: DataFrame
+) -> DataFrame:
+    """What stored rows (with a null `seq`) and `moves` add to the accounts that are looked up."""
 
     def rows(table: Table) -> DataFrame:
         return union_all([tables[table.name].withColumn("sign", F.lit(1)), moves[table]])
 
     def post(source: DataFrame, owner: Table, **totals: Column) -> DataFrame:
         account = F.lit(owner.name).alias("entity"), F.col(owner.key).alias("lookup_id")
+        asked = lookups.where(F.col("entity") == owner.name)
+        source = restrict_to(source, asked.withColumnRenamed("lookup_id", owner.key), [owner.key])
         return source.select(*account, "seq", *(v.alias(name) for name, v in totals.items()))
 
     sign, money = F.col("sign"), F.col("sign") * F.col("amount")
@@ -107,7 +114,7 @@ def _entries(tables: Tables, moves: Mapping[Table, DataFrame]) -> DataFrame:
         [
             post(tables.ngo.withColumn("seq", F.lit(None)), NGO, exists=F.lit(1)),
             post(by_organization, NGO, quantity=F.col("raised")),
-            post(_head_counts(tables, moves[EVENT_VOLUNTEERS]), NGO, people=F.col("people")),
+            post(_head_counts(tables, ties, moves[EVENT_VOLUNTEERS]), NGO, people=F.col("people")),
             post(tables.projects.withColumn("seq", F.lit(None)), PROJECTS, exists=F.lit(1)),
             post(gifts, PROJECTS, quantity=F.col("raised")),
             post(rows(EXPENSES), PROJECTS, quantity=-money),
@@ -117,15 +124,25 @@ def _entries(tables: Tables, moves: Mapping[Table, DataFrame]) -> DataFrame:
     )
 
 
-def _head_counts(tables: Tables, moves: DataFrame) -> DataFrame:
+def _stored_ties(tables: Tables) -> DataFrame:
+    """The number of `stored` participations of each volunteer with each organization."""
+    visits = tables.event_volunteers
+    owners = tables.projects.select("project_id", "ngo_id")
+    events = join_summary(tables.project_events, owners, ["project_id"], "inner")
+    hosted = join_hashed(visits, events, ["event_id"], "inner")
+    # Few ties repeat within a task, so they are counted only after the shuffle.
+    hosted = hosted.repartition(tasks_for(visits.sparkSession, visits.count()), *_TIE)
+    return materialize(hosted.groupBy(*_TIE).agg(F.count("*").alias("stored")))
+
+
+def _head_counts(tables: Tables, ties: DataFrame, moves: DataFrame) -> DataFrame:
     """Changes in an organization's `people`: someone's first participation, or loss of the last."""
-    tie = ["ngo_id", "volunteer_id"]
-    stored = participations_by_organization(tables)
     moved = participations_by_organization(tables.replace(event_volunteers=moves))
-    moved = moved.groupBy(*tie, "seq").agg(F.sum("sign").alias("sign"))
-    counted = join_summary(moved, count_stored(stored, moved, tie, "stored"), tie)
-    counted = scan_rows(counted, tie, [asc("seq")], earlier=sum_before(F.col("sign")))
+    moved = materialize(moved.groupBy(*_TIE, "seq").agg(F.sum("sign").alias("sign")))
+    touched = join_hashed(ties, moved.select(*_TIE).distinct(), _TIE, "left_semi")
+    counted = join_summary(moved, touched, _TIE)
+    counted = scan_rows(counted, _TIE, [asc("seq")], earlier=sum_before(F.col("sign")))
     before = or_zero(F.col("stored")) + F.col("earlier")
     change = (before + F.col("sign") > 0).cast("int") - (before > 0).cast("int")
-    opening = stored.groupBy("ngo_id").agg(F.count_distinct("volunteer_id").alias("people"))
+    opening = ties.groupBy("ngo_id").agg(F.count("volunteer_id").alias("people"))
     return union_all([opening, counted.select("ngo_id", "seq", change.alias("people"))])
