@@ -55,4 +55,4 @@ def replay_expenses(tables: Tables, batch: DataFrame, cap: Decimal = DEFAULT_CAP
         judged = refuse(refuse_by_presence(tracked, F.col("_present")), OVER_BUDGET=over_budget)
         return revise(judged, _blocked=over_budget)
 
-    return with_settled_verdicts(screened, settle(contested, judge))
+    return with_settled_verdicts(screened, settle(contested, judge, EXPENSES.key, "project_id"))

@@ -25,7 +25,9 @@ def highest_covering(lives: DataFrame, blocks: Sequence[int]) -> Floors:
     size, last = F.col("size"), F.coalesce("last", F.lit(max(blocks)))
     ends = F.ceil(F.col("first") / size), F.floor((last + 1) / size) - 1
     stretches = (
-        lives.withColumn("size", F.explode(F.lit(sizes)))
+        lives.groupBy("first", "last")
+        .agg(F.max("ev_id").alias("ev_id"))
+        .withColumn("size", F.explode(F.lit(sizes)))
         .where(ends[0] <= ends[1])
         .withColumn("stretch", F.explode(F.array(*ends)))
         .groupBy("size", "stretch")

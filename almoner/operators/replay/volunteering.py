@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from almoner.functions.logic import any_of
+from almoner.functions.logic import all_of, any_of
 from almoner.functions.ordering import asc
 from almoner.operators.changes import is_stored, screen_changes
 from almoner.operators.intake import PAIR, as_participations, count_stored
-from almoner.operators.joins import flag_known, join_summary, union_all
+from almoner.operators.joins import flag_known, join_hashed, join_summary, union_all
 from almoner.operators.replay import block_walk as facts
 from almoner.operators.replay.fixed_point import with_settled_verdicts
 from almoner.operators.replay.next_ids import Floors, anticipate, highest_covering
@@ -36,7 +36,7 @@ from almoner.operators.rules import (
 )
 from almoner.operators.windows import SLICE, SplitWindow
 from almoner.schema import EVENT_VOLUNTEERS, VOLUNTEER, Table
-from almoner.session import concurrent_map, concurrently
+from almoner.session import concurrent_map, concurrently, shuffle_partitions
 from almoner.sources.scratch import RevisedTable, materialize
 from almoner.sources.tables import Tables
 
@@ -44,6 +44,7 @@ from almoner.sources.tables import Tables
 BLOCK_LIMITS = (10_000, 200_000)
 
 _FACT = ["fact", "a", "b"]
+_COUNTS = [facts.HOLDERS, facts.CHILDREN]
 
 # Volunteers come and go during the feed, so that foreign key is checked at each request's moment.
 _PARTICIPATION = dataclasses.replace(
@@ -88,7 +89,10 @@ def _contested(tables: Tables, volunteers: DataFrame, participations: DataFrame)
     stored, key = tables.event_volunteers, [VOLUNTEER.key]
     on_participations = participations.withColumn("entity", F.lit(EVENT_VOLUNTEERS.name))
     on_volunteers = volunteers.withColumn("entity", F.lit(VOLUNTEER.name))
-    holders = count_stored(stored, on_participations, PAIR, "_stored_holders")
+    # Nearly every stored pair is different, so counting before restricting would save nothing.
+    claimed = participations.where(is_kind("INSERT", "REGISTER")).select(*PAIR).distinct()
+    holders = join_hashed(stored, claimed, PAIR, "left_semi")
+    holders = holders.groupBy(*PAIR).agg(F.count("*").alias("_stored_holders"))
     children = count_stored(stored, volunteers.where(is_kind("DELETE")), key, "_stored_children")
     counts = ["_stored_holders", "_stored_children"]
     requests = (
@@ -109,16 +113,19 @@ def _settle_together(tables: Tables, contested: DataFrame) -> DataFrame:
     """Each request's `seq`, `verdict` and `ev_id`. Only a few numbers per block are collected."""
     spark = contested.sparkSession
     window = SplitWindow.fit(contested, [], [asc("seq")], BLOCK_LIMITS)
-    requests = window.with_slice(contested).withColumnRenamed(SLICE, "block")
+    requests = materialize(window.with_slice(contested).withColumnRenamed(SLICE, "block"))
     blocks = range(len(window.cuts) + 1)
     questions = materialize(_questions(tables, requests))
 
     results = spark.createDataFrame(facts.RESULTS.empty_table())
-    stored_results, stored_history = RevisedTable(), RevisedTable()
+    stored_results, stored_history, stored_counts = RevisedTable(), RevisedTable(), RevisedTable()
     used_floors, used_digests = {}, {}
     while True:
-        history = stored_history.replace(_follow_facts(questions, results))
-        told = history.where("asked and (state is not null or change != 0)")
+        history = stored_history.replace(_follow_states(questions, results))
+        told = history.where("asked and state is not null")
+        told = told.withColumn("change", F.lit(None).cast("long"))
+        if used_floors:
+            told = union_all([told, stored_counts.replace(_follow_counts(questions, history))])
         found, digests, closings = _summaries(history, told, results, blocks)
         floors = anticipate(found, used_floors, closings)
         stale = {
@@ -136,59 +143,81 @@ def _settle_together(tables: Tables, contested: DataFrame) -> DataFrame:
 
 
 def _questions(tables: Tables, requests: DataFrame) -> DataFrame:
-    """The facts that each block has `asked` for, and as block -1 the stored rows that matter."""
+    """The facts that each block has `asked` for, and as block -1 the stored rows that matter.
 
-    def ask(fact: str, when: Column, a: str, b: Column | int = 0) -> Column:
-        return F.when(when & F.col(a).isNotNull(), _fact(fact, F.col(a), b))
+    A block doesn't ask about a volunteer or a count that no earlier block can change. It asks about
+    all its rows, since a registration may have taken any id.
+    """
+
+    def mention(asked: bool, fact: str, when: Column, *key: str) -> Column:
+        named = _fact(fact, *map(F.col, key)).withField("asked", F.lit(asked))
+        return F.when(when & all_of(F.col(name).isNotNull() for name in key), named)
 
     always, person = F.lit(True), VOLUNTEER.key
-    wanted = F.array(
-        ask(facts.ROW, always, "ev_id"),
-        ask(facts.VOLUNTEER, always, person),
-        ask(facts.HOLDERS, is_kind("INSERT", "REGISTER"), "event_id", F.col(person)),
-        ask(facts.CHILDREN, is_kind("DELETE"), person),
+    on_volunteer = F.col("entity") == VOLUNTEER.name
+    mentions = F.array(
+        mention(True, facts.ROW, always, "ev_id"),
+        mention(True, facts.VOLUNTEER, always, person),
+        mention(True, facts.HOLDERS, is_kind("INSERT", "REGISTER"), *PAIR),
+        mention(True, facts.CHILDREN, is_kind("DELETE"), person),
+        mention(False, facts.VOLUNTEER, on_volunteer & is_kind("INSERT", "DELETE"), person),
+        mention(False, facts.HOLDERS, always, *PAIR),
+        mention(False, facts.HOLDERS, always, *(f"_stored.{key}" for key in PAIR)),
+        mention(False, facts.CHILDREN, ~on_volunteer, person),
+        mention(False, facts.CHILDREN, always, f"_stored.{person}"),
+    )
+    first_change = F.min(F.when(F.col("changes"), F.col("block"))).over(Window.partitionBy(*_FACT))
+    asked = (
+        requests.select("block", F.inline(mentions))
+        .where("fact is not null")
+        .groupBy(*_FACT, "block")
+        .agg(F.max("asked").alias("asked"), F.max(~F.col("asked")).alias("changes"))
+        .withColumn("open", (F.col("fact") == facts.ROW) | (first_change < F.col("block")))
+        .where("asked and open")
+        .drop("changes", "open")
     )
-    asked = requests.select("block", F.inline(F.array_compact(wanted)), F.lit(True).alias("asked"))
 
     pair = F.array(*(f"_stored.{key}" for key in PAIR)).alias("state")
     named = requests.where(is_stored()).select("ev_id", pair).distinct()
-    others = tables.event_volunteers.join(named, "ev_id", "left_anti").agg(F.max("ev_id"))
-    stored = union_all([named.toDF("a", "state"), others.toDF("a")])
-    constants = {"block": -1, "fact": facts.ROW, "b": 0, "exists": True}
+    others = join_hashed(tables.event_volunteers, named, ["ev_id"], "left_anti")
+    stored = union_all([named.toDF("a", "state"), others.agg(F.max("ev_id").alias("a"))])
+    constants = {"block": -1, "fact": facts.ROW, "b": 0}
     return union_all([asked, stored.withColumns({k: F.lit(v) for k, v in constants.items()})])
 
 
-def _follow_facts(questions: DataFrame, results: DataFrame) -> DataFrame:
-    """Per fact and block: the `state` or total `change` before it, and whether a row `exists`
-    from after it to the `last` block that doesn't follow that row itself.
+def _follow_states(questions: DataFrame, results: DataFrame) -> DataFrame:
+    """Each question and write of a row or volunteer, with the `state` before its block, and whether
+    it `exists` from after that block to the `last` one that doesn't follow the row itself.
 
-    A fact has one row per block at most, so no key is hot.
+    A fact has two rows per block at most, so no key is hot.
     """
-    through = Window.partitionBy(*_FACT).orderBy("block")
+    through = Window.partitionBy(*_FACT).orderBy("block", F.col("asked").asc_nulls_last())
     before = through.rowsBetween(Window.unboundedPreceding, -1)
-    is_count = F.col("fact").isin(facts.HOLDERS, facts.CHILDREN)
-
-    def per_block(asked: DataFrame, news: DataFrame, *merged: Column) -> DataFrame:
-        both = union_all([asked, news]).repartition(*_FACT)
-        return both.groupBy(*_FACT, "block").agg(F.max("asked").alias("asked"), *merged)
-
     written = results.where(F.col("fact").isin(facts.ROW, facts.VOLUNTEER))
-    states = per_block(
-        questions.where(~is_count),
-        written.withColumn("exists", F.array_size("state") > 0),
-        F.max("exists").alias("exists"),
-        F.max("state").alias("written"),
-    ).withColumns(
+    both = union_all([questions.where(~F.col("fact").isin(_COUNTS)), written])
+    states = both.select(*_FACT, "block", "asked", F.col("state").alias("written")).withColumns(
         {
             "state": F.last("written", ignorenulls=True).over(before),
-            "exists": F.last("exists", ignorenulls=True).over(through),
             "last": F.lead(F.col("block") - F.col("asked").isNotNull().cast("int")).over(through),
         }
     )
-    rows = states.where(F.col("fact") == facts.ROW)
-    changes = _count_changes(rows.where("written is not null and block >= 0"))
-    counts = per_block(questions.where(is_count), changes, F.sum("change").alias("change"))
-    return union_all([states, counts.withColumn("change", F.sum("change").over(before))])
+    exists = (F.col("block") < 0) | (F.array_size(F.coalesce("written", "state")) > 0)
+    return states.withColumn("exists", exists).where(F.col("exists").isNotNull())
+
+
+def _follow_counts(questions: DataFrame, history: DataFrame) -> DataFrame:
+    """The counts that a block has asked for and that earlier ones `change`."""
+    asked = questions.where(F.col("fact").isin(_COUNTS))
+    rows = history.where(F.col("fact") == facts.ROW).where("written is not null and block >= 0")
+    changes = join_hashed(_count_changes(rows), asked.select(*_FACT), _FACT, "left_semi")
+    before = Window.partitionBy(*_FACT).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        union_all([asked, changes])
+        .groupBy(*_FACT, "block")
+        .agg(F.max("asked").alias("asked"), F.sum("change").alias("change"))
+        .withColumn("change", F.sum("change").over(before))
+        .where("asked and change != 0")
+    )
 
 
 def _count_changes(rows: DataFrame) -> DataFrame:
@@ -198,7 +227,7 @@ def _count_changes(rows: DataFrame) -> DataFrame:
         event, person = F.get(name, 0), F.get(name, 1)
         for key in (_fact(facts.HOLDERS, event, person), _fact(facts.CHILDREN, person)):
             changes.append(F.when(person.isNotNull(), key.withField("change", F.lit(change))))
-    return rows.select("block", F.inline(F.array_compact(F.array(*changes))))
+    return rows.select("block", F.inline(F.array(*changes))).where("fact is not null")
 
 
 def _fact(kind: str, a: Column, b: Column | int = 0) -> Column:
@@ -228,7 +257,10 @@ def _walk_blocks(requests: DataFrame, told: DataFrame, floors: Floors) -> DataFr
         return facts.walk_block(block, own_requests, own_facts, floors[block])
 
     left, right = (
-        rows.where(F.col("block").isin(*floors)).repartition(len(floors), "block").groupBy("block")
-        for rows in (requests, told)
+        rows.where(F.col("block").isin(*floors))
+        .select("block", *columns)
+        .repartition(min(len(floors), shuffle_partitions(rows.sparkSession)), "block")
+        .groupBy("block")
+        for rows, columns in ((requests, facts.REQUEST), (told, facts.TOLD))
     )
     return left.cogroup(right).applyInArrow(walk, from_arrow_schema(facts.RESULTS))

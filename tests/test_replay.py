@@ -141,6 +141,44 @@ def test_retries_of_a_refused_expense_take_few_passes(spark, tmp_path):
     assert folds.call_count <= 3
 
 
+def test_blocks_ask_only_about_what_earlier_ones_can_change(spark, tmp_path, monkeypatch):
+    asked, real_questions = [], volunteering._questions
+
+    def questions(tables, requests):
+        rows = real_questions(tables, requests)
+        asked.extend(values(rows.where("asked"), "fact", "a", "b"))
+        return rows
+
+    monkeypatch.setattr(volunteering, "BLOCK_LIMITS", (21, 21))
+    monkeypatch.setattr(volunteering, "_questions", questions)
+    calls = [{"event_id": 1, "volunteer_id": person} for person in (*range(1, 61), 2)]
+    feed = posts("event_volunteers", *calls, kind="REGISTER")
+    data_dir = write_folder(tmp_path, volunteer=[{}] * 60, project_events=[{}], form_requests=feed)
+    verdicts = values(replay_all_requests(spark, data_dir), "verdict", by="seq")
+    assert verdicts == ["ACCEPTED"] * 60 + ["ALREADY_REGISTERED"]
+    assert asked == [("holders", 1, 2)]
+
+
+def test_only_projects_that_a_wrong_guess_reaches_are_judged_again(spark, tmp_path, monkeypatch):
+    sizes, real_track_spend = [], expenses.track_spend
+
+    def track_spend(requests, limits, **rules):
+        sizes.append(requests.count())
+        return real_track_spend(requests, limits, **rules)
+
+    def spend(key, project, amount, kind="INSERT"):
+        row = {"expense_id": key, "project_id": project, "staff_id": 1, "amount": amount}
+        return posts("expenses", row, kind=kind)
+
+    monkeypatch.setattr(expenses, "track_spend", track_spend)
+    feed = spend(1, 1, 200) + spend(1, 2, 140, "UPDATE") + spend(2, 2, 100)
+    feed += [request for key in range(3, 43) for request in spend(key, 3, 10)]
+    tables = {"projects": [{"budget": 100}] * 3, "staff": [{}]}
+    data_dir = write_folder(tmp_path / "data", form_requests=feed, **tables)
+    assert_replays_row_by_row(spark, data_dir, tmp_path / "out")
+    assert sizes == [43, 3]
+
+
 def test_a_feed_of_registrations_agrees_with_the_bulk_job(spark, tmp_path):
     calls = [
         {"event_id": event, "volunteer_id": person, "hours_volunteered": hours}
